@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import suffixed
-from tickloom.operators.network.iteration import both_ways, partner_counts
-from tickloom.operators.network.rings import rings
+from tickloom.operators.joins import join_summary, suffixed
+from tickloom.operators.network.iteration import both_ways
+from tickloom.operators.network.rings import ring_labels
+from tickloom.operators.network.triangles import link_weights
 from tickloom.sources.scratch import materialize, materialize_measured
 
 MAX_COMMUNITY_SIZE = 25
@@ -16,21 +17,17 @@ def communities(links: DataFrame, max_size: int = MAX_COMMUNITY_SIZE) -> DataFra
 
     A ring that is small enough is one community. In larger rings every login starts alone, and
     linked communities merge, best gain first, until no merge within the size limit would raise the
-    ring's modularity.
+    ring's modularity. Links weigh more the more partners their ends share, so bridges merge last.
 
     The columns are `login, ring_id, community_id` (its smallest login), `community_size`,
     `community_links`, and the login's `partners` and `partners_inside` its community.
     """
-    members = materialize(
-        rings(links)
-        .join(partner_counts(links), "login")
-        .withColumn("community", F.expr(f"if(ring_size <= {max_size}, ring_id, login)")),
-        "communities",
-    )
+    neighbours = both_ways(materialize(link_weights(links), "link-weights"), "weight")
+    members = materialize(_starting_communities(links, neighbours, max_size), "communities")
     while True:
         contested = members.where(f"ring_size > {max_size}")
         wishes, count = materialize_measured(
-            _best_merges(links, contested, max_size), "merges", F.count("*")
+            _best_merges(neighbours, contested, max_size), "merges", F.count("*")
         )
         if count == 0:
             return _described(links, members)
@@ -41,27 +38,40 @@ def communities(links: DataFrame, max_size: int = MAX_COMMUNITY_SIZE) -> DataFra
         )
 
 
-def _best_merges(links: DataFrame, members: DataFrame, max_size: int) -> DataFrame:
+def _starting_communities(links: DataFrame, neighbours: DataFrame, max_size: int) -> DataFrame:
+    """Each login's first `community`, and the weight of its links and of its ring's."""
+    logins = (
+        neighbours.groupBy("login")
+        .agg(F.count("*").alias("partners"), F.sum("weight").alias("volume"))
+        .join(ring_labels(links).drop("parity"), "login")
+    )
+    totals = logins.groupBy("ring_id").agg(
+        F.count("*").alias("ring_size"), F.sum("volume").alias("ring_volume")
+    )
+    community = F.expr(f"if(ring_size <= {max_size}, ring_id, login)")
+    return join_summary(logins, totals, ["ring_id"], "inner").withColumn("community", community)
+
+
+def _best_merges(neighbours: DataFrame, members: DataFrame, max_size: int) -> DataFrame:
     """For each community, the neighbour whose merge with it fits and gains the most."""
     community = Window.partitionBy("community")
     sized = members.select(
         "login",
         "community",
-        "ring_links",
+        "ring_volume",
         F.count("*").over(community).alias("size"),
-        F.sum("partners").over(community).alias("volume"),
+        F.sum("volume").over(community).alias("volume"),
     )
-    gain = "count - double(volume1) * volume2 / (2 * ring_links1)"
+    between = neighbours.toDF("login1", "login2", "weight")
+    for end in "12":
+        between = join_summary(between, suffixed(sized, end, []), [f"login{end}"], "inner")
+    gain = "weight - double(volume1) * volume2 / ring_volume1"
     # Both ends must rank a tie alike. A hash keeps a chain of ties from resolving one by one.
     pair = "least(community1, community2), greatest(community1, community2)"
     return (
-        both_ways(links)
-        .toDF("login1", "login2")
-        .join(suffixed(sized, "1", []).hint("rebalance"), "login1")
-        .join(suffixed(sized, "2", []).hint("rebalance"), "login2")
-        .where(f"community1 != community2 AND size1 + size2 <= {max_size}")
-        .groupBy("community1", "community2", "size1", "size2", "volume1", "volume2", "ring_links1")
-        .count()
+        between.where(f"community1 != community2 AND size1 + size2 <= {max_size}")
+        .groupBy("community1", "community2", "size1", "size2", "volume1", "volume2", "ring_volume1")
+        .agg(F.sum("weight").alias("weight"))
         .where(f"{gain} > 0")
         .withColumn("merit", F.expr(f"struct({gain}, xxhash64({pair}), {pair})"))
         .groupBy(F.col("community1").alias("community"), F.col("size1").alias("size"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.sources.scratch import materialize_measured
 
 
-def both_ways(links: DataFrame) -> DataFrame:
-    """Each link as two rows of `login, partner`."""
-    return links.selectExpr("stack(2, login1, login2, login2, login1) AS (login, partner)")
+def both_ways(links: DataFrame, *extra: str) -> DataFrame:
+    """Each link as two rows of `login, partner`, with any `extra` columns."""
+    return links.selectExpr("stack(2, login1, login2, login2, login1) AS (login, partner)", *extra)
 
 
 def partner_counts(links: DataFrame) -> DataFrame:

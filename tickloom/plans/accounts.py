@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import trade_reports, training
 from tickloom.models import anomalies
-from tickloom.operators.network import centrality, communities, distances, rings
+from tickloom.operators.network import centrality, communities, distances, rings, triangles
 from tickloom.operators.trades import account_pairs, marks, mirrors, similarity, sliding_pairs
 from tickloom.plans.shared import read_links, read_openings, read_unmarked_trades
 from tickloom.sources.inputs import read_input, read_trade_logs
@@ -79,7 +79,7 @@ def account_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trios of mutually opposed accounts that each account belongs to."""
-    return centrality.triangles(read_links(spark, data_dir))
+    return triangles.clustering(read_links(spark, data_dir))
 
 
 def hops_from_marked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,20 @@
+"""Finding the ready-made queries by name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.plans import accounts, deliveries, rates, streams, trades
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every public function of the query modules."""
+    return {
+        name: function
+        for module in (trades, accounts, deliveries, rates, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -9,7 +9,7 @@ from tickloom.schemas import HOURLY_RATES
 from tickloom.sources.inputs import read_input, read_trade_logs
 from tickloom.sources.landing import landed_input
 from tickloom.sources.scratch import scratch_path
-from tickloom.sources.stores import RateStore
+from tickloom.sources.stores import MonitorStore, RateStore
 from tickloom.streaming import rates, trades
 
 
@@ -74,7 +74,7 @@ def stream_account_pair_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         mt5_deals=_arriving(spark, data_dir, "mt5_deals"),
     )
     trades.stream_alerts(logs, store).awaitTermination()
-    return store.alerts_with_evidence()
+    return trades.alerts_with_evidence(store)
 
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,5 +85,5 @@ def _rate_store(spark: SparkSession) -> RateStore:
     return RateStore(spark, scratch_path(spark, "rate-store"))
 
 
-def _monitor_store(spark: SparkSession) -> trades.MonitorStore:
-    return trades.MonitorStore(spark, scratch_path(spark, "monitor-store"))
+def _monitor_store(spark: SparkSession) -> MonitorStore:
+    return MonitorStore(spark, scratch_path(spark, "monitor-store"))

@@ -15,6 +15,9 @@ from tickloom.sources.scratch import materialize
 # Formats in which a file holds bare response bodies: one per file, or one per line.
 BODY_FILES, BODY_LINES = "body-files", "body-lines"
 
+# Spark reports file names percent-encoded.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 # A CSV file's name starts with its table; `mt4_marked_trades` is accepted for `mt4_marks`.
 _TABLE_IN_FILE_NAME = r"^(mt[45]_(?:trade|deal|mark))"
 
@@ -54,7 +57,7 @@ class Landing:
             return reader.schema(self.schema).load(path, self.format, mode="FAILFAST")
         return reader.text(path, wholetext=self.format == BODY_FILES).selectExpr(
             "_metadata.file_modification_time AS fetched_at",
-            "regexp_extract(_metadata.file_name, '^[^_.]*', 0) AS asset",
+            f"regexp_extract({_FILE_NAME}, '^[^_.]*', 0) AS asset",
             "200 AS http_status",
             "value AS body",
         )
@@ -73,7 +76,7 @@ def read_csv_delivery(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = materialize(
         spark.read.text(path).selectExpr(
-            "_metadata.file_name AS file_name",
+            f"{_FILE_NAME} AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS row",
             "value AS line_text",

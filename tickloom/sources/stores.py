@@ -1,22 +1,34 @@
-"""The layout of the two stores that the jobs maintain."""
+"""The layout of the stores that the jobs maintain."""
 
 from pyspark.sql import SparkSession
 
 from tickloom import schemas
 from tickloom.rules import LOCAL_ZONE
-from tickloom.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, TEXT, columns
+from tickloom.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INSTANT, INT, TEXT, WALL_TIME, columns
 from tickloom.sources.files import Location
 from tickloom.sources.inputs import TradeLogs
 from tickloom.sources.table import Table
 
 
-class RateStore:
-    """The tables of the rate feed under one folder. Days are those of `zone`."""
+class Store:
+    """Tables that lie under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, zone: str = LOCAL_ZONE):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.root = Location(spark, str(path))
+
+    def checkpoint(self, job: str) -> Location:
+        """Where an incremental job records which input it has consumed."""
+        return self.root / "_checkpoints" / job
+
+
+class RateStore(Store):
+    """The tables of the rate feed. Days are those of `zone`."""
+
+    def __init__(self, spark: SparkSession, path: str, zone: str = LOCAL_ZONE):
+        super().__init__(spark, path)
+        root = self.root
         self.zone = zone
-        self.root = root = Location(spark, path)
         self.raw = Table(
             root / "raw",
             columns(schemas.RAW_LOG, day_key=INT),
@@ -52,17 +64,13 @@ class RateStore:
         for table in (self.raw, self.hourly, self.history):
             table.create()
 
-    def checkpoint(self, job: str) -> Location:
-        """Where an incremental job records which input it has consumed."""
-        return self.root / "_checkpoints" / job
-
 
-class TradeStore:
+class TradeStore(Store):
     """The four trade tables, in a namespace per platform, and the records of their loads."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.root = root = Location(spark, path)
+        super().__init__(spark, path)
+        root = self.root
         self.tables = {
             name: Table(root / name.replace("_", "/"), schema)
             for name, schema in schemas.TRADE_TABLES.items()
@@ -92,6 +100,48 @@ class TradeStore:
         for table in self.tables.values():
             table.create()
 
+    def exists(self) -> bool:
+        return any(table.location.exists() for table in self.tables.values())
+
     def logs(self) -> TradeLogs:
         """The current rows of the four tables."""
         return TradeLogs(**{name: table.read() for name, table in self.tables.items()})
+
+
+class MonitorStore(Store):
+    """The tables that the trade streams write."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        root = self.root
+        self.short_counts = Table(
+            root / "short_counts",
+            columns(login=BIGINT, deals_1_minute=BIGINT, last_close_time=WALL_TIME),
+            key=("login",),
+        )
+        period = columns(positionid=BIGINT, login=BIGINT, open_time=WALL_TIME, close_time=WALL_TIME)
+        self.positions = Table(
+            root / "positions",
+            columns(period, deals=BIGINT, is_short=BOOLEAN),
+            key=("positionid", "login"),
+        )
+        tickets = columns(ticket1=BIGINT, ticket2=BIGINT, login=BIGINT, symbol=TEXT)
+        self.opposite_pairs = Table(
+            root / "opposite_pairs", columns(tickets, open_time1=WALL_TIME, open_time2=WALL_TIME)
+        )
+        episode = columns(
+            login1=BIGINT, login2=BIGINT, time_bucket=WALL_TIME, symbol=TEXT, pair_count=BIGINT
+        )
+        self.alerts = Table(root / "alerts", episode)
+        self.episodes = Table(root / "episodes", episode)
+        seen = columns(date=DATE, symbol=TEXT, login=BIGINT, action=INT)
+        self.seen_openings = Table(
+            root / "seen" / "openings",
+            columns(seen, open_time=WALL_TIME, trade_id=BIGINT),
+            sort_by=("date", "open_time"),
+        )
+        self.seen_activity = Table(
+            root / "seen" / "activity",
+            columns(seen, time_bucket=WALL_TIME, openings=BIGINT),
+            sort_by=("date", "time_bucket"),
+        )

@@ -1,11 +1,11 @@
 """Streams that watch trades as they are booked.
 
 Trades can be booked days late, so none of these uses a watermark and none drops a row. Aggregates
-keep one row of state per key. The two pairing jobs keep what they have seen in tables partitioned
-by date, and read back only the dates that a batch touches.
+keep one row of state per key. The two pairing jobs keep what they have seen in tables sorted by
+date, and read back only the dates that a batch touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,75 +23,12 @@ from tickloom.operators.trades.openings import mt4_openings, pairable, unmarked_
 from tickloom.operators.trades.opposite_pairs import opposite_pairs
 from tickloom.operators.trades.positions import opens_and_closes, period_bounds
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD, PAIR_WINDOW_SECONDS
-from tickloom.schemas import BIGINT, BOOLEAN, DATE, INT, TEXT, WALL_TIME, columns
 from tickloom.session import cached
-from tickloom.sources.files import Location
 from tickloom.sources.inputs import TradeLogs
+from tickloom.sources.stores import MonitorStore
 from tickloom.sources.table import Table
 from tickloom.streaming.runner import aggregate_into, for_each_batch
 
-_EPISODE = columns(
-    login1=BIGINT, login2=BIGINT, time_bucket=WALL_TIME, symbol=TEXT, pair_count=BIGINT
-)
-
-
-class MonitorStore:
-    """The tables that the trade streams write, under one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.root = root = Location(spark, path)
-        self.short_counts = Table(
-            root / "short_counts",
-            columns(login=BIGINT, deals_1_minute=BIGINT, last_close_time=WALL_TIME),
-            key=("login",),
-        )
-        self.positions = Table(
-            root / "positions",
-            columns(
-                positionid=BIGINT,
-                login=BIGINT,
-                open_time=WALL_TIME,
-                close_time=WALL_TIME,
-                deals=BIGINT,
-                is_short=BOOLEAN,
-            ),
-            key=("positionid", "login"),
-        )
-        self.opposite_pairs = Table(
-            root / "opposite_pairs",
-            columns(
-                ticket1=BIGINT,
-                ticket2=BIGINT,
-                login=BIGINT,
-                symbol=TEXT,
-                open_time1=WALL_TIME,
-                open_time2=WALL_TIME,
-            ),
-        )
-        self.alerts = Table(root / "alerts", _EPISODE)
-        self.episodes = Table(root / "episodes", _EPISODE)
-        self.seen_openings = Table(
-            root / "seen" / "openings",
-            columns(
-                login=BIGINT, trade_id=BIGINT, open_time=WALL_TIME, symbol=TEXT, action=INT, date=DATE
-            ),
-            sort_by=("date", "open_time"),
-        )
-        self.seen_activity = Table(
-            root / "seen" / "activity",
-            columns(
-                time_bucket=WALL_TIME, symbol=TEXT, login=BIGINT, action=INT, openings=BIGINT, date=DATE
-            ),
-            sort_by=("date", "time_bucket"),
-        )
-
-    def checkpoint(self, job: str) -> Location:
-        return self.root / "_checkpoints" / job
-
-    def alerts_with_evidence(self) -> DataFrame:
-        """Each alerted pair with its earliest episode and that bucket's full count, as known now."""
-        return first_episodes(self.episodes.read()).join(self.alerts.read(), ACCOUNT_PAIR, "left_semi")
-
 
 def stream_short_counts(
     trades: DataFrame, marks: DataFrame, store: MonitorStore, every: str | None = None
@@ -152,7 +89,7 @@ def stream_alerts(
     """Append one alert per account pair, in the batch that first takes it over the threshold.
 
     The trades and deals of `logs` are streams. An alert is never changed. Its bucket can still fill
-    up, and a late trade can reveal an earlier one; `MonitorStore.alerts_with_evidence` shows that.
+    up, and a late trade can reveal an earlier one; `alerts_with_evidence` shows that.
     """
 
     def alert(batch: DataFrame, label: str) -> None:
@@ -172,6 +109,11 @@ def stream_alerts(
     return for_each_batch(unmarked_openings(logs), store.checkpoint("alerts"), alert, every)
 
 
+def alerts_with_evidence(store: MonitorStore) -> DataFrame:
+    """Each alerted pair with its earliest episode and that bucket's full count, as known now."""
+    return first_episodes(store.episodes.read()).join(store.alerts.read(), ACCOUNT_PAIR, "left_semi")
+
+
 def _on_dates(table: Table, arrived: DataFrame, dates: str) -> DataFrame:
     """The table's rows on the dates that `arrived` names. The calendar bounds that list."""
     wanted = arrived.selectExpr(f"{dates} AS date").agg(F.collect_set("date")).first()[0]
