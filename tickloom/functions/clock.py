@@ -46,8 +46,13 @@ def wall_time(micros: str) -> Column:
 
 
 def floor_div(value: str, width: int) -> Column:
-    """Integer division towards minus infinity, so times before 1970 fall in equal slots too."""
-    return F.expr(f"(({value}) - pmod({value}, {width}L)) div {width}L")
+    """The slot of a non-null number. It is rounded down, so slots before 1970 are as wide as any."""
+    return F.expr(_floor_div(value, width))
+
+
+def slots_between(low: str, high: str, width: int) -> Column:
+    """A generator of every slot that the range from `low` to `high` touches."""
+    return F.expr(f"explode(sequence({_floor_div(low, width)}, {_floor_div(high, width)}))")
 
 
 def time_bucket(time: str, seconds: float) -> Column:
@@ -80,6 +85,11 @@ def day_key(instant: str, zone: str) -> Column:
     return F.expr(f"year({date}) * 10000 + month({date}) * 100 + day({date})")
 
 
+def _floor_div(value: str, width: int) -> str:
+    # A column that cannot be null spares later joins a null check that would compute it again.
+    return f"coalesce((({value}) - pmod({value}, {width}L)) div {width}L, 0)"
+
+
 def _local_micros(instant: str, zone: str) -> str:
     return f"unix_micros(from_utc_timestamp({instant}, '{zone}'))"
 

@@ -7,7 +7,7 @@ lose a whole object over one value of the wrong type. Each function gives null o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _ISO_DATE = r"\A\d{4}-\d\d-\d\d\z"
 
 
@@ -45,16 +45,19 @@ def as_text(value: str) -> Column:
     return _of_type(value, "STRING")
 
 
-def entries(value: str) -> Column:
-    """The `key` and `value` of each member of a JSON object, as an array."""
-    return F.expr(f"map_entries(try_cast({value} AS MAP<STRING, VARIANT>))")
+def members(value: str) -> Column:
+    """A JSON object as a map from each key to the text of its value, quoted or not."""
+    return F.expr(f"try_cast({value} AS MAP<STRING, STRING>)")
 
 
-def number_at(members: Column, key: Column) -> Column:
-    """The finite number, quoted or not, under `key` in a JSON object."""
-    text = F.try_element_at(members.try_cast("map<string, string>"), key)
-    number = F.regexp_extract(text, _DECIMAL_NUMBER, 0).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+def nested_members(value: str) -> Column:
+    """An object of objects as an array of each `key` and its `members` as `value`."""
+    return F.expr(f"map_entries(try_cast({value} AS MAP<STRING, MAP<STRING, STRING>>))")
+
+
+def decimal_number(text: Column) -> Column:
+    """A number in decimal notation. One too large for a double comes out infinite."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.cast("double"))
 
 
 def iso_date(text: Column) -> Column:

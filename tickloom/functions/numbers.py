@@ -4,8 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_finite(value: Column) -> Column:
+    """False for infinite and NaN values (Spark sorts NaN above infinity)."""
+    return F.abs(value) < float("inf")
+
+
 def is_positive_finite(value: str) -> Column:
-    """False for zero, negative, infinite and NaN values (Spark sorts NaN above infinity)."""
+    """False for zero, negative, infinite and NaN values."""
     return F.expr(f"{value} > 0 AND {value} < double('Infinity')")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.rates import history, hourly, responses
 from tickloom.rules import BACKFILL_DAYS
-from tickloom.session import cached
+from tickloom.session import cached, spread
 from tickloom.sources.stores import RateStore
 
 _ADOPTED = "adopted"
@@ -24,7 +24,7 @@ def adopt_history(rows: DataFrame, store: RateStore) -> None:
 def log_responses(live: DataFrame, store: RateStore, label: str) -> None:
     """Append the accepted responses to the raw log, and quarantine those that yield no quote."""
     store.raw.create()
-    with cached(responses.parse_live(live)) as parsed:
+    with cached(responses.parse_live(spread(live))) as parsed:
         store.raw.append(responses.raw_log_rows(parsed, store.zone), label)
         store.rejected_responses.append(responses.rejected(parsed, responses.LIVE), label)
 
@@ -52,7 +52,7 @@ def load_logged_quotes(store: RateStore) -> None:
     for commit in store.raw.appends():
         pending = [] if f"raw-{commit.id}" in loaded else [*pending, commit]
     if pending:
-        logged = responses.logged_responses(store.raw.read_commits(pending))
+        logged = responses.logged_responses(spread(store.raw.read_commits(pending)))
         quotes = responses.usable_quotes(responses.parse_live(logged), store.zone)
         append_new_hours(quotes, store, f"raw-{pending[-1].id}")
 
@@ -61,7 +61,7 @@ def backfill_new_pairs(
     timeframe: DataFrame, store: RateStore, label: str, days: int = BACKFILL_DAYS
 ) -> None:
     """Backfill each pair that has no history yet, and quarantine the failed responses."""
-    checked = responses.check_responses(timeframe)
+    checked = responses.check_responses(spread(timeframe))
     store.rejected_responses.append(responses.rejected(checked, responses.TIMEFRAME), label)
     rows = history.backfill_rows(responses.provider_days(checked, days))
     known = store.history.read().select("currency_pair").distinct()

@@ -6,11 +6,12 @@ A timeframe response holds a rate per day:
     {"success": true, "quotes": {"2024-01-31": {"BTCUSD": 36120.5}, ...}}
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_values as json
 from tickloom.functions.clock import SECOND, day_key, floor_instant, local_date, local_hour
+from tickloom.functions.numbers import is_finite
 from tickloom.operators.once import with_columns_once
 from tickloom.rules import BACKFILL_DAYS, LOCAL_ZONE, QUOTE_CURRENCY
 from tickloom.schemas import RESPONSES
@@ -110,17 +111,19 @@ def provider_days(
         }
     )
     listed = F.transform(
-        json.entries("payload.quotes"),
+        json.nested_members("payload.quotes"),
         lambda day: F.struct(
             json.iso_date(day.key).alias("date"),
-            json.number_at(day.value, F.col("currency_pair")).alias("rate"),
+            json.decimal_number(F.try_element_at(day.value, "currency_pair")).alias("rate"),
         ),
     )
-    wanted = F.filter(
-        listed, lambda day: F.datediff("fetched_on", day.date).between(1, days) & (day.rate != 0)
-    )
+
+    def is_wanted(day: Column) -> Column:
+        age = F.datediff("fetched_on", day.date)
+        return age.between(1, days) & is_finite(day.rate) & (day.rate != 0)
+
     return (
-        with_columns_once(accepted, days=wanted)
+        with_columns_once(accepted, days=F.filter(listed, is_wanted))
         .where("size(days) > 0")
         .select("currency_pair", "fetched_at", "body", "days")
     )
@@ -134,14 +137,20 @@ def _with_payload(rows: DataFrame, body: str) -> DataFrame:
 
 def _with_quote(checked: DataFrame, currency: str) -> DataFrame:
     fields = with_columns_once(
-        checked, epoch=json.as_integer("payload.timestamp"), source=json.as_text("payload.source")
+        checked,
+        epoch=json.as_integer("payload.timestamp"),
+        source=json.as_text("payload.source"),
+        quotes=json.members("payload.quotes"),
+    ).withColumn("currency_pair", F.concat_ws("", "source", F.lit(currency)))
+    number = json.decimal_number(F.try_element_at("quotes", "currency_pair"))
+    in_range = F.col("epoch").between(0, MAX_EPOCH_SECONDS)
+    return (
+        with_columns_once(fields, number=number)
+        .withColumns(
+            {
+                "quoted_at": F.when(in_range, F.timestamp_seconds("epoch")),
+                "rate": F.when(is_finite(F.col("number")), F.col("number")),
+            }
+        )
+        .drop("payload", "epoch", "quotes", "number")
     )
-    pair = F.concat_ws("", "source", F.lit(currency))
-    return with_columns_once(
-        fields,
-        quoted_at=F.expr(
-            f"if(epoch BETWEEN 0 AND {MAX_EPOCH_SECONDS}, timestamp_seconds(epoch), NULL)"
-        ),
-        currency_pair=pair,
-        rate=json.number_at(F.col("payload.quotes"), pair),
-    ).drop("payload", "epoch")

@@ -6,55 +6,55 @@ distinct profiles. So profiles are compared, not accounts, and only profile pair
 threshold are expanded. Every pair of accounts that is built belongs to the result.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import pairs_between_cells, suffixed
-from tickloom.operators.trades.openings import IS_BUY_OR_SELL, pairable, with_time_bucket
+from tickloom.operators.joins import join_summary, pairs_between_cells, suffixed
+from tickloom.operators.trades.openings import (
+    IS_BUY,
+    IS_BUY_OR_SELL,
+    IS_SELL,
+    pairable,
+    with_time_bucket,
+)
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD
+from tickloom.sources.scratch import materialize
 
 BUCKET = ["time_bucket", "symbol"]
 ACCOUNT_PAIR = ["login1", "login2"]
 
-# Trade pairs between two profiles, `cell1` and `cell2`, that hold `total1` and `total2` openings.
-EQUAL_SIDES = """aggregate(cell1, 0L, (pairs, a) -> pairs + a.openings *
-    aggregate(cell2, 0L, (same, b) -> same + if(a.action = b.action, b.openings, 0)))"""
-UNEQUAL_SIDES = f"total1 * total2 - {EQUAL_SIDES}"
 
+def in_buckets(openings: DataFrame, seconds: float = BUCKET_SECONDS) -> DataFrame:
+    """Activity rows, `time_bucket, symbol, login, action, openings`, one for each opening."""
+    bucketed = with_time_bucket(pairable(openings), seconds)
+    return bucketed.selectExpr(*BUCKET, "login", "action", "1L AS openings")
 
-def bucket_activity(openings: DataFrame, seconds: float = BUCKET_SECONDS) -> DataFrame:
-    """The number of `openings` per time bucket, symbol, login and side."""
-    return (
-        with_time_bucket(pairable(openings), seconds)
-        .groupBy(*BUCKET, "login", "action")
-        .agg(F.count("*").alias("openings"))
-    )
+
+def summed_by_side(activity: DataFrame) -> DataFrame:
+    """One activity row per bucket, symbol, login and side."""
+    return activity.groupBy(*BUCKET, "login", "action").agg(F.sum("openings").alias("openings"))
 
 
 def episodes(
-    activity: DataFrame, more_than: int = PAIR_THRESHOLD, counting: str = UNEQUAL_SIDES
+    activity: DataFrame, more_than: int = PAIR_THRESHOLD, same_side: bool = False
 ) -> DataFrame:
     """Each bucket and symbol in which two logins made `more_than` trade pairs.
 
-    `activity` is as `bucket_activity` gives it. The columns are
+    A pair has unequal sides, or equal ones with `same_side`. The columns are
     `login1, login2, time_bucket, symbol, pair_count`, with `login1 < login2`.
     """
-    profiles = activity.groupBy(*BUCKET, "login").agg(
-        F.expr("sort_array(collect_list(struct(action, openings))) AS cell"),
-        F.sum("openings").alias("total"),
-    )
-    cells = profiles.groupBy(*BUCKET, "cell", "total").agg(F.count("*").alias("size"))
-    # Two totals multiply to more than the threshold only if the larger one's square does.
-    larger = cells.where(f"double(total) * total > {more_than}")
+    profiles = materialize(_contending_profiles(activity, more_than, same_side), "profiles")
+    cells = profiles.groupBy(*BUCKET, "cell").agg(F.count("*").alias("size"))
     qualifying = (
-        suffixed(larger, "1", BUCKET)
+        suffixed(cells.where(_is_busy("cell.total", more_than)), "1", BUCKET)
         .join(suffixed(cells, "2", BUCKET), BUCKET)
-        .where("total1 > total2 OR (total1 = total2 AND cell1 >= cell2)")
-        .selectExpr(*BUCKET, "cell1", "cell2", "size1", "size2", f"{counting} AS pair_count")
-        .where(f"pair_count > {more_than}")
+        .withColumn("pair_count", _pairs_of_profiles(same_side))
+        .where(f"cell1 >= cell2 AND pair_count > {more_than}")
     )
     return (
-        pairs_between_cells(profiles.drop("total"), qualifying, BUCKET)
+        pairs_between_cells(profiles, qualifying, BUCKET)
         .where("login1 < login2 OR cell1 != cell2")
         .selectExpr(
             "least(login1, login2) AS login1",
@@ -69,7 +69,7 @@ def opposite_episodes(
     openings: DataFrame, seconds: float = BUCKET_SECONDS, more_than: int = PAIR_THRESHOLD
 ) -> DataFrame:
     """Each bucket and symbol in which two logins made `more_than` pairs on unequal sides."""
-    return episodes(bucket_activity(openings, seconds), more_than)
+    return episodes(in_buckets(openings, seconds), more_than)
 
 
 def account_pairs(
@@ -114,9 +114,9 @@ def same_side_pairs(
     openings: DataFrame, seconds: float = BUCKET_SECONDS, more_than: int = PAIR_THRESHOLD
 ) -> DataFrame:
     """Account pairs with episodes of buying or selling together, and how many on how many days."""
-    activity = bucket_activity(openings.where(IS_BUY_OR_SELL), seconds)
+    activity = in_buckets(openings.where(IS_BUY_OR_SELL), seconds)
     return (
-        episodes(activity, more_than, counting=EQUAL_SIDES)
+        episodes(activity, more_than, same_side=True)
         .groupBy(*ACCOUNT_PAIR)
         .agg(
             F.count("*").alias("episodes"),
@@ -135,7 +135,7 @@ def crowded_buckets(
     less those of one login, less those of one side, plus those of one login and side.
     """
     margins = (
-        bucket_activity(openings, seconds)
+        summed_by_side(in_buckets(openings, seconds))
         .groupingSets([[*BUCKET, "login"], [*BUCKET, "action"]], *BUCKET, "login", "action")
         .agg(
             F.sum("openings").alias("n"),
@@ -157,3 +157,58 @@ def crowded_buckets(
         .where(f"bucket_rank <= {per_symbol}")
         .select("symbol", "bucket_rank", "time_bucket", "openings", "accounts", "opposite_pairs")
     )
+
+
+def _is_busy(total: str, more_than: int) -> str:
+    """Two totals multiply to more than the threshold only if the larger one's square does."""
+    return f"{total} > {math.isqrt(more_than)}"
+
+
+def _facing(total: str, on_that_side: str, same_side: bool) -> str:
+    """How many of a login's openings pair with one that another login made on a given side."""
+    return on_that_side if same_side else f"({total} - {on_that_side})"
+
+
+def _pairs_of_profiles(same_side: bool) -> Column:
+    def pairs(first: str, second: str) -> str:
+        return f"{first} * {_facing('cell2.total', second, same_side)}"
+
+    alike = "coalesce(get(filter(cell2.others, b -> b.action = a.action), 0).openings, 0)"
+    others = f"coalesce(aggregate(cell1.others, 0L, (n, a) -> n + {pairs('a.openings', alike)}), 0)"
+    return F.expr(
+        f"{pairs('cell1.buys', 'cell2.buys')} + {pairs('cell1.sells', 'cell2.sells')} + {others}"
+    )
+
+
+def _contending_profiles(activity: DataFrame, more_than: int, same_side: bool) -> DataFrame:
+    """The profile (`cell`) of each login that is busy in a bucket, or could qualify with one that is.
+
+    Nearly all openings are buys or sells, which two counters cover. The rest are listed by side.
+    """
+    totals = activity.groupBy(*BUCKET, "login").agg(
+        F.sum("openings").alias("total"),
+        F.expr(f"sum(if({IS_BUY}, openings, 0)) AS buys"),
+        F.expr(f"sum(if({IS_SELL}, openings, 0)) AS sells"),
+    )
+    is_busy = _is_busy("total", more_than)
+    ceilings = (
+        totals.where(is_busy)
+        .groupBy(*BUCKET)
+        .agg(
+            F.expr(f"max({_facing('total', 'buys', same_side)}) AS per_buy"),
+            F.expr(f"max({_facing('total', 'sells', same_side)}) AS per_sell"),
+            F.max("total").alias("per_other"),
+        )
+    )
+    most_pairs = "buys * per_buy + sells * per_sell + (total - buys - sells) * per_other"
+    others = (
+        summed_by_side(activity.where(f"NOT {IS_BUY_OR_SELL}"))
+        .groupBy(*BUCKET, "login")
+        .agg(F.expr("sort_array(collect_list(struct(action, openings))) AS others"))
+    )
+    return (
+        join_summary(totals, ceilings, BUCKET, "inner")
+        .where(f"{is_busy} OR {most_pairs} > {more_than}")
+        .join(others, [*BUCKET, "login"], "left")
+        .selectExpr(*BUCKET, "login", "struct(total, buys, sells, others) AS cell")
+    )

@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_div, to_micros
+from tickloom.functions.clock import floor_div, slots_between, to_micros
 from tickloom.operators.joins import pairs_between_cells, suffixed
 from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR
 from tickloom.operators.trades.openings import market_trades, with_micros
 from tickloom.rules import BUY, PAIR_THRESHOLD, PAIR_WINDOW_SECONDS, SELL
+from tickloom.sources.scratch import materialize
+
+# Cells meet in square blocks, so that only those at a block's edge are shuffled more than once.
+_CELLS_PER_BLOCK = 8
 
 
 def mirrored_accounts(
     trades: DataFrame, within: float = PAIR_WINDOW_SECONDS, more_than: int = PAIR_THRESHOLD
 ) -> DataFrame:
-    """`login1 < login2` with `more_than` mirrored MT4 trade pairs, and the trades of each in them."""
+    """`login1 < login2` with `more_than` mirrored MT4 trade pairs, and the trades of each in them.
+
+    Trades are points on a grid of opening time by closing time. Only a buy and a sell in
+    neighbouring cells are compared, and a login's identical trades are compared once.
+    """
     reach = to_micros(within)
     width = max(reach, 1)
     copies = (
@@ -25,20 +33,14 @@ def mirrored_accounts(
     cell = F.struct(
         floor_div("opened", width).alias("x"), floor_div("closed", width).alias("y"), "cmd"
     )
-    members = with_micros(copies, opened="open_time", closed="close_time").select(
-        "symbol", cell.alias("cell"), "login", "ticket", "opened", "closed", "copies"
+    members = materialize(
+        with_micros(copies, opened="open_time", closed="close_time").select(
+            "symbol", cell.alias("cell"), "login", "ticket", "opened", "closed", "copies"
+        ),
+        "round-trips",
     )
-    cells = members.groupBy("symbol", "cell").agg(F.count("*").alias("size"))
-    keys = ["x", "y", "symbol"]
-    buys = (
-        cells.where(f"cell.cmd = {BUY}")
-        .withColumn("x", F.expr("explode(sequence(cell.x - 1, cell.x + 1))"))
-        .withColumn("y", F.expr("explode(sequence(cell.y - 1, cell.y + 1))"))
-    )
-    sells = cells.where(f"cell.cmd = {SELL}").select("*", "cell.x", "cell.y")
-    adjacent = suffixed(buys, "1", keys).join(suffixed(sells, "2", keys), keys).drop("x", "y")
-    matches = pairs_between_cells(members, adjacent, ["symbol"]).where(
-        f"login1 != login2 AND abs(opened1 - opened2) <= {reach} AND abs(closed1 - closed2) <= {reach}"
+    matches = pairs_between_cells(members, _adjacent_cells(members), ["symbol"]).where(
+        f"login1 != login2 AND greatest(abs(opened1 - opened2), abs(closed1 - closed2)) <= {reach}"
     )
     per_trade = (
         matches.selectExpr(
@@ -60,3 +62,20 @@ def mirrored_accounts(
         )
         .where(f"mirrored_pairs > {more_than}")
     )
+
+
+def _adjacent_cells(members: DataFrame) -> DataFrame:
+    """Each cell of buys with each cell of sells at the same or a neighbouring grid point."""
+    cells = members.groupBy("symbol", "cell").agg(F.count("*").alias("size"))
+    buys, sells = cells.where(f"cell.cmd = {BUY}"), cells.where(f"cell.cmd = {SELL}")
+    for axis in "xy":
+        place = f"cell.{axis}"
+        buys = buys.withColumn(axis, slots_between(f"{place} - 1", f"{place} + 1", _CELLS_PER_BLOCK))
+        sells = sells.withColumn(axis, floor_div(place, _CELLS_PER_BLOCK))
+    block = ["x", "y", "symbol"]
+    return (
+        suffixed(buys, "1", block)
+        .join(suffixed(sells, "2", block), block)
+        .where("abs(cell1.x - cell2.x) <= 1 AND abs(cell1.y - cell2.y) <= 1")
+        .drop("x", "y")
+    )

@@ -5,7 +5,6 @@ ticket or the MT5 position id, and `action` is the side.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions.clock import time_bucket, wall_micros
 from tickloom.operators.trades.marks import unmarked_positions, unmarked_trades
@@ -67,6 +66,5 @@ def with_time_bucket(openings: DataFrame, seconds: float = BUCKET_SECONDS) -> Da
 
 
 def with_micros(rows: DataFrame, **times: str) -> DataFrame:
-    """Add, for each `name=column`, that non-null wall-clock time in microseconds."""
-    # A column that cannot be null spares later joins a null check that would compute it again.
-    return rows.withColumns({name: F.zeroifnull(wall_micros(t)) for name, t in times.items()})
+    """Add, for each `name=column`, that wall-clock time in microseconds."""
+    return rows.withColumns({name: wall_micros(time) for name, time in times.items()})

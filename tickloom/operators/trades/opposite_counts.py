@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, floor_div, to_micros
+from tickloom.functions.clock import MINUTE, floor_div, slots_between, to_micros
 from tickloom.operators.trades.marks import excluded_keys
 from tickloom.operators.trades.openings import mt4_openings, mt5_openings, pairable, with_micros
 from tickloom.rules import MT4, MT5, PAIR_WINDOW_SECONDS
@@ -124,10 +124,9 @@ def _pairs_per_login(openings: DataFrame, counts: dict[str, tuple[float, str]])
 def _in_slices(instants: DataFrame, behind: int, ahead: int = 0) -> DataFrame:
     """Put each instant in its own slice (`at_home`) and in any neighbour that can reach it."""
     width = max(_MIN_SLICE, _REACHES_PER_SLICE * (behind + ahead))
-    first, last = floor_div(f"at - {ahead}", width), floor_div(f"at + {behind}", width)
     return (
         with_micros(instants, at="open_time")
-        .withColumn("slice", F.explode(F.sequence(first, last)))
+        .withColumn("slice", slots_between(f"at - {ahead}", f"at + {behind}", width))
         .withColumn("at_home", F.col("slice") == floor_div("at", width))
     )
 

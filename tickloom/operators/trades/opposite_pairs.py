@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import SECOND, floor_div, to_micros
+from tickloom.functions.clock import SECOND, floor_div, slots_between, to_micros
 from tickloom.operators.joins import pairs_between_cells, suffixed
 from tickloom.operators.trades.openings import mt5_openings, pairable, with_micros
 from tickloom.rules import PAIR_WINDOW_SECONDS
 
 _ACCOUNT_SYMBOL = ["login", "symbol"]
 
+# Cells meet in blocks of bins, so that only those at a block's edge are shuffled twice.
+_BINS_PER_BLOCK = 4
+
 
 def opposite_pairs(
     openings: DataFrame,
@@ -71,15 +74,16 @@ def _facing_cells(members: DataFrame, reach: int) -> DataFrame:
         F.max("at").alias("last"),
         F.expr("if(min(trade_id) = max(trade_id), min(trade_id), NULL) AS only_trade"),
     )
-    keys = [*_ACCOUNT_SYMBOL, "bin"]
-    earlier = cells.withColumn("bin", F.expr("explode(array(cell.bin, cell.bin + 1))"))
-    later = cells.withColumn("bin", F.col("cell.bin"))
+    keys = ["block", *_ACCOUNT_SYMBOL]
+    earlier = cells.withColumn("block", slots_between("cell.bin", "cell.bin + 1", _BINS_PER_BLOCK))
+    later = cells.withColumn("block", floor_div("cell.bin", _BINS_PER_BLOCK))
     return (
         suffixed(earlier, "1", keys)
         .join(suffixed(later, "2", keys), keys)
         .where(
-            f"""cell1.action != cell2.action AND cell1 < cell2 AND first2 - last1 <= {reach}
-            AND (cell1.wanted OR cell2.wanted) AND (only_trade1 = only_trade2) IS NOT TRUE"""
+            f"""cell1.action != cell2.action AND cell1 < cell2 AND (cell1.wanted OR cell2.wanted)
+            AND greatest(first1, first2) - least(last1, last2) <= {reach}
+            AND (only_trade1 = only_trade2) IS NOT TRUE"""
         )
         .select(*_ACCOUNT_SYMBOL, "cell1", "cell2", "size1", "size2")
     )

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_div, to_micros
+from tickloom.functions.clock import to_micros
+from tickloom.operators.joins import join_summary
 from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR, BUCKET, episodes
 from tickloom.operators.trades.openings import pairable, with_micros
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD
+from tickloom.sources.scratch import materialize
 
 
 def sliding_account_pairs(
@@ -17,18 +19,24 @@ def sliding_account_pairs(
     Every window lies inside a frame of two consecutive buckets, so only the episodes of those
     frames can qualify. For each, a window is slid over the two logins' openings.
     """
-    width = to_micros(seconds)
-    bucket = floor_div("at", width)
-    framed = with_micros(pairable(openings), at="open_time").select(
-        "symbol", "login", "action", "at", F.explode(F.array(bucket - 1, bucket)).alias(BUCKET[0])
+    frame = F.window("open_time", f"{2 * seconds} seconds", f"{seconds} seconds").start
+    framed = pairable(openings).select(
+        frame.alias("time_bucket"), "symbol", "login", "action", "open_time"
     )
-    activity = framed.groupBy(*BUCKET, "login", "action").agg(F.count("*").alias("openings"))
-    candidates = episodes(activity, more_than).selectExpr(
-        *ACCOUNT_PAIR, *BUCKET, "explode(array(login1, login2)) AS login"
+    found = episodes(framed.selectExpr("*", "1L AS openings"), more_than)
+    candidates = materialize(
+        found.selectExpr(*ACCOUNT_PAIR, *BUCKET, "explode(array(login1, login2)) AS login"),
+        "candidates",
+    )
+    party = [*BUCKET, "login"]
+    instants = with_micros(
+        join_summary(framed, candidates.select(*party).distinct(), party, "left_semi")
+        .groupBy(*party, "action", "open_time")
+        .agg(F.count("*").alias("openings")),
+        at="open_time",
     )
-    instants = framed.groupBy(*BUCKET, "login", "action", "at").agg(F.count("*").alias("openings"))
     return (
-        _pairs_in_window(instants.join(candidates, [*BUCKET, "login"]), width)
+        _pairs_in_window(instants.join(candidates, party), to_micros(seconds))
         .groupBy(*ACCOUNT_PAIR)
         .agg(F.max("pairs").alias("max_pairs"))
         .where(f"max_pairs > {more_than}")

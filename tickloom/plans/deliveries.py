@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import trade_loads, trade_reports
 from tickloom.operators.trades import delivery
 from tickloom.schemas import ANY_TRADE_ROW
+from tickloom.session import spread
 from tickloom.sources.inputs import read_input, read_trade_logs
 from tickloom.sources.scratch import materialize, scratch_path
 from tickloom.sources.stores import TradeStore
@@ -63,7 +64,7 @@ def mark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "trade_csv_lines")
+    return spread(read_input(spark, data_dir, "trade_csv_lines"))
 
 
 def _new_store(spark: SparkSession, data_dir: str, *starting_with: str) -> TradeStore:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import rate_loads, rate_steps
 from tickloom.operators.rates import history, quality, responses, series
 from tickloom.schemas import HOURLY_RATES, RATE_HISTORY, TEXT, columns
+from tickloom.session import spread
 from tickloom.sources.csv_files import read_csv
 from tickloom.sources.inputs import read_input
 from tickloom.sources.landing import landed_input
@@ -175,11 +176,11 @@ def _new_store(spark: SparkSession) -> RateStore:
 
 
 def _live(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "live_responses")
+    return spread(read_input(spark, data_dir, "live_responses"))
 
 
 def _timeframe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "timeframe_responses")
+    return spread(read_input(spark, data_dir, "timeframe_responses"))
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(configured or 0), spark.sparkContext.defaultParallelism)
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal a scan of too few files over all cores before costly parsing; leave a larger one be."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several writes read them. Lost blocks are recomputed."""

@@ -11,6 +11,7 @@ its snapshot; `Table.unused_folders` tells a retention policy what may go.
 import datetime
 import uuid
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -66,15 +67,18 @@ class Table:
     def has_label(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
-    def current_commits(self) -> list[Commit]:
-        """The last replacement and everything written since."""
-        commits = self.commits()
+    def current_commits(self, before: str | None = None) -> list[Commit]:
+        """The last replacement and everything written since, up to the label `before`."""
+        commits = list(takewhile(lambda commit: commit.label != before, self.commits()))
         replacements = [i for i, commit in enumerate(commits) if commit.kind == REPLACE]
         return commits[max(replacements, default=0) :]
 
-    def read(self) -> DataFrame:
-        """The rows as of now; none if the table is absent. Later writes don't change the frame."""
-        commits = self.current_commits()
+    def read(self, before: str | None = None) -> DataFrame:
+        """The rows as of now, or as they were before the write labelled `before`.
+
+        An absent table has no rows. Later writes don't change the returned frame.
+        """
+        commits = self.current_commits(before)
         rows = self._scan(commits)
         for commit in commits[1:]:
             if commit.kind == REPLACE_DATES:

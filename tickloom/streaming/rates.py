@@ -9,7 +9,7 @@ from tickloom.functions.numbers import to_cents
 from tickloom.jobs.rate_steps import append_new_hours, log_responses
 from tickloom.operators.rates.hourly import first_polls, latest_rates
 from tickloom.operators.rates.responses import LIVE, parse_live, rejected, usable_quotes
-from tickloom.session import cached
+from tickloom.session import cached, spread
 from tickloom.sources.stores import RateStore
 from tickloom.streaming.runner import aggregate_into, for_each_batch
 
@@ -35,7 +35,7 @@ def stream_hourly(responses: DataFrame, store: RateStore, every: str | None = No
     """
 
     def load(batch: DataFrame, label: str) -> None:
-        with cached(parse_live(batch)) as parsed:
+        with cached(parse_live(spread(batch))) as parsed:
             store.rejected_responses.append(rejected(parsed, LIVE), label)
             append_new_hours(first_polls(usable_quotes(parsed, store.zone)), store, label)
 

@@ -13,9 +13,10 @@ from tickloom.operators.joins import join_summary
 from tickloom.operators.trades.account_pairs import (
     ACCOUNT_PAIR,
     BUCKET,
-    bucket_activity,
     episodes,
     first_episodes,
+    in_buckets,
+    summed_by_side,
 )
 from tickloom.operators.trades.holds import is_short, short_trade_counts
 from tickloom.operators.trades.marks import exclude_marked, unmarked_trades
@@ -23,10 +24,8 @@ from tickloom.operators.trades.openings import mt4_openings, pairable, unmarked_
 from tickloom.operators.trades.opposite_pairs import opposite_pairs
 from tickloom.operators.trades.positions import opens_and_closes, period_bounds
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD, PAIR_WINDOW_SECONDS
-from tickloom.session import cached
 from tickloom.sources.inputs import TradeLogs
 from tickloom.sources.stores import MonitorStore
-from tickloom.sources.table import Table
 from tickloom.streaming.runner import aggregate_into, for_each_batch
 
 
@@ -65,16 +64,13 @@ def stream_pairs(
 
     def pair_up(batch: DataFrame, label: str) -> None:
         openings = pairable(mt4_openings(unmarked_trades(batch, marks), "date(open_time) AS date"))
-        with cached(openings.drop("platform")) as arrived:
-            seen = _on_dates(store.seen_openings, arrived, nearby_dates)
-            known = arrived.withColumn("is_new", F.lit(True)).unionByName(
-                seen.withColumn("is_new", F.lit(False))
-            )
-            pairs = opposite_pairs(known, within, involving="is_new")
-            tickets = {"trade_id1": "ticket1", "trade_id2": "ticket2"}
-            # Pairs go first: a retry must not find the batch among the openings seen before it.
-            store.opposite_pairs.append(pairs.withColumnsRenamed(tickets), label)
-            store.seen_openings.append(arrived, label)
+        store.seen_openings.append(openings, label)
+        arrived = store.seen_openings.read_label(label)
+        earlier = _on_dates(store.seen_openings.read(before=label), arrived, nearby_dates)
+        known = arrived.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+        pairs = opposite_pairs(known, within, involving="is_new")
+        tickets = {"trade_id1": "ticket1", "trade_id2": "ticket2"}
+        store.opposite_pairs.append(pairs.withColumnsRenamed(tickets), label)
 
     return for_each_batch(trades, store.checkpoint("opposite_pairs"), pair_up, every)
 
@@ -93,16 +89,12 @@ def stream_alerts(
     """
 
     def alert(batch: DataFrame, label: str) -> None:
-        counted = bucket_activity(batch, seconds).withColumn("date", F.expr("date(time_bucket)"))
-        with cached(counted) as arrived:
-            store.seen_activity.append(arrived, label)
-            seen = _on_dates(store.seen_activity, arrived, "date")
-            activity = (
-                join_summary(seen, arrived.select(*BUCKET).distinct(), BUCKET, "left_semi")
-                .groupBy(*BUCKET, "login", "action")
-                .agg(F.sum("openings").alias("openings"))
-            )
-            store.episodes.append(episodes(activity, more_than), label)
+        counted = summed_by_side(in_buckets(batch, seconds))
+        store.seen_activity.append(counted.selectExpr("*", "date(time_bucket) AS date"), label)
+        arrived = store.seen_activity.read_label(label)
+        earlier = _on_dates(store.seen_activity.read(before=label), arrived, "date")
+        touched = join_summary(earlier, arrived.select(*BUCKET).distinct(), BUCKET, "left_semi")
+        store.episodes.append(episodes(arrived.unionByName(touched), more_than), label)
         found = first_episodes(store.episodes.read_label(label))
         store.alerts.append(found.join(store.alerts.read(), ACCOUNT_PAIR, "left_anti"), label)
 
@@ -114,7 +106,7 @@ def alerts_with_evidence(store: MonitorStore) -> DataFrame:
     return first_episodes(store.episodes.read()).join(store.alerts.read(), ACCOUNT_PAIR, "left_semi")
 
 
-def _on_dates(table: Table, arrived: DataFrame, dates: str) -> DataFrame:
-    """The table's rows on the dates that `arrived` names. The calendar bounds that list."""
+def _on_dates(seen: DataFrame, arrived: DataFrame, dates: str) -> DataFrame:
+    """The `seen` rows on the dates that `arrived` names. The calendar bounds that list."""
     wanted = arrived.selectExpr(f"{dates} AS date").agg(F.collect_set("date")).first()[0]
-    return table.read().where(F.col("date").isin(wanted))
+    return seen.where(F.col("date").isin(wanted))
