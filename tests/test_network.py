@@ -61,18 +61,20 @@ def graph() -> Graph:
     def cycle(nodes: list[int]) -> list[tuple]:
         return list(pairwise([*nodes, nodes[0]]))
 
-    hub, *spokes = logins(40)
+    hub, fork, *spokes = logins(41)
     clique, other_clique, mesh = logins(6), logins(4), logins(50)
     return Graph(
         [
             *((hub, spoke) for spoke in spokes),
-            *pairwise(logins(25)),
-            *pairwise(sorted(logins(25))),
+            *pairwise(logins(500)),
+            *pairwise(sorted(logins(300))),
+            *cycle([spokes[0], *logins(70)]),
             *cycle(logins(12)) + cycle(logins(13)) + cycle(logins(3)),
             *combinations(clique, 2),
             *combinations(other_clique, 2),
-            *pairwise([clique[0], *logins(9), other_clique[0]]),
-            *pairwise([clique[1], *logins(9)]),
+            *pairwise([clique[0], *logins(60), other_clique[0]]),
+            *pairwise([clique[1], *logins(40), fork, *logins(30)]),
+            *pairwise([fork, *logins(20)]),
             *(random.sample(mesh, 2) for _ in range(110)),
             (2**63 - 1, -(2**63)),
         ]
@@ -122,8 +124,9 @@ def test_triangles(spark, graph):
     assert_rows(triangles.clustering(graph.frame(spark)), expected)
 
 
-def test_hops_to_the_nearest_origin(spark, graph):
-    origins = Random(5).sample(sorted(graph.partners), 14)
+@pytest.mark.parametrize("count", [14, 120])
+def test_hops_to_the_nearest_origin(spark, graph, count):
+    origins = Random(5).sample(sorted(graph.partners), count)
     reach = {origin: graph.hops_from(origin) for origin in origins}
     expected = [
         (login, *min(((h[login], o) for o, h in reach.items() if login in h), default=(None, None)))

@@ -6,6 +6,7 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import day, frame, land, quote, timeframe, utc
 from tests.stops import run_with_stops
 from tickloom.jobs import rate_loads, rate_steps
+from tickloom.operators.rates.hourly import with_day_key
 from tickloom.plans import rates_sql
 from tickloom.schemas import HOURLY_RATES, RATE_HISTORY, RESPONSES
 from tickloom.sources.inputs import read_input
@@ -54,12 +55,11 @@ def test_a_later_run_adds_only_new_hours(spark, store, tmp_path):
 
 
 def test_the_daily_job_never_changes_a_written_day(spark, store, tmp_path):
-    hourly = []
-
     def run(responses, rates):
-        hourly.extend((utc(time), pair, rate) for time, pair, rate in rates)
+        rows = frame(spark, [(utc(time), pair, rate) for time, pair, rate in rates], HOURLY_RATES)
+        store.hourly.append(with_day_key(rows))
         landing = Landing(spark, land(tmp_path / "timeframe", responses, RESPONSES))
-        rate_loads.run_daily_job(landing, frame(spark, hourly, HOURLY_RATES), store)
+        rate_loads.run_daily_job(landing, store)
 
     run([timeframe("2024-06-02", {"2024-06-01": 1.005})], [("2024-06-03T09:00", "BTCUSD", 2.0)])
     run(

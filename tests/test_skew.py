@@ -7,17 +7,20 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import frame
 from tickloom.operators import joins, ordered
 from tickloom.operators.trades import (
     account_pairs,
     matching,
+    mirrors,
     opposite_counts,
     opposite_pairs,
     similarity,
     sliding_pairs,
 )
+from tickloom.plans.accounts import mirrored_round_trips
+from tickloom.plans.accounts_sql import MIRRORED_ROUND_TRIPS
 
 # Comparing this many rows with each other would take hours.
 CROWD = 300_000
@@ -65,6 +68,19 @@ def test_trading_the_same_news_does_not_make_accounts_candidates(spark):
     assert_rows(similarity.similar_logins(crowd), [(0, 1, 6, 1.0)])
 
 
+def test_chance_mirrors_in_a_crowd_are_never_built(spark):
+    crowd = generated_openings(spark, CROWD, "if(id < 8, id % 2, id)", "id % 2", micros="id")
+    trades = crowd.selectExpr(
+        "*", "trade_id AS ticket", "action AS cmd", "open_time + INTERVAL 5 SECOND AS close_time"
+    )
+    assert_rows(mirrors.mirrored_accounts(trades), [(0, 1, 16, 4, 4)])
+
+
+def test_setting_crowded_trades_aside_loses_no_mirror(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(mirrors, "CROWDED_CELL", 0)
+    assert_matches_sql(mirrored_round_trips(spark, data_dir), data_dir, MIRRORED_ROUND_TRIPS)
+
+
 def test_large_cells_are_paired_completely_and_by_many_tasks(spark):
     members = spark.range(4000).selectExpr("int(id < 2500) AS cell", "id")
     cell_pairs = frame(spark, [(1, 0, 2500, 1500)], "cell1 int, cell2 int, size1 long, size2 long")

@@ -74,9 +74,8 @@ def load_live(spark, live, store, format="parquet", zone=LOCAL_ZONE):
 
 def load_history(spark, timeframe, store, format="parquet", days=BACKFILL_DAYS, zone=LOCAL_ZONE):
     """Backfill pairs without history, then append the average of each newer day."""
-    rates = RateStore(spark, store, zone)
     landing = Landing(spark, timeframe, format=format)
-    rate_loads.run_daily_job(landing, rates.hourly.read(), rates, days)
+    rate_loads.run_daily_job(landing, RateStore(spark, store, zone), days=days)
 
 
 def load_rates(spark, live, timeframe, store, format="parquet", zone=LOCAL_ZONE):

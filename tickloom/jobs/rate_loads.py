@@ -32,22 +32,28 @@ def run_live_job(live: Landing, store: RateStore) -> None:
 
 
 def run_daily_job(
-    timeframe: Landing, rates: DataFrame, store: RateStore, days: int = BACKFILL_DAYS
+    timeframe: Landing, store: RateStore, rates: DataFrame | None = None, days: int = BACKFILL_DAYS
 ) -> None:
-    """The daily job: backfill pairs without history, then average newer days of hourly `rates`."""
+    """The daily job: backfill pairs without history, then append the average of each newer day.
+
+    The averages come from the store's hourly table, or from hourly `rates` kept elsewhere.
+    """
     store.create()
     for_each_batch(
         timeframe.stream(),
         store.checkpoint("backfill"),
         lambda batch, label: rate_steps.backfill_new_pairs(batch, store, label, days),
     ).awaitTermination()
-    rate_steps.append_daily_averages(rates, store)
+    if rates is None:
+        rate_steps.average_loaded_hours(store)
+    else:
+        rate_steps.append_daily_averages(rates, store)
 
 
 def run_both_jobs(live: Landing, timeframe: Landing, store: RateStore) -> None:
     """Bring all three tables up to date, creating them if need be."""
     run_live_job(live, store)
-    run_daily_job(timeframe, store.hourly.read(), store)
+    run_daily_job(timeframe, store)
 
 
 def backfill_once(timeframe: DataFrame, store: RateStore, days: int = BACKFILL_DAYS) -> bool:

@@ -1,5 +1,7 @@
 """The single steps that write to a rate store, shared by the scheduled jobs and the streams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tickloom.operators.rates import history, hourly, responses
 from tickloom.rules import BACKFILL_DAYS
 from tickloom.session import cached, spread
 from tickloom.sources.stores import RateStore
+from tickloom.sources.table import Table
 
 _ADOPTED = "adopted"
 
@@ -42,19 +45,13 @@ def append_new_hours(quotes: DataFrame, store: RateStore, label: str) -> None:
 
 
 def load_logged_quotes(store: RateStore) -> None:
-    """Parse what the raw log has gained since the last load, and append its new hours.
+    """Parse what the raw log has gained since the last load, and append its new hours."""
 
-    Each load is labelled with the last write of the log that it covered, so the table itself
-    records where to resume.
-    """
-    loaded = {commit.label for commit in store.hourly.commits()}
-    pending = []
-    for commit in store.raw.appends():
-        pending = [] if f"raw-{commit.id}" in loaded else [*pending, commit]
-    if pending:
-        logged = responses.logged_responses(spread(store.raw.read_commits(pending)))
-        quotes = responses.usable_quotes(responses.parse_live(logged), store.zone)
-        append_new_hours(quotes, store, f"raw-{pending[-1].id}")
+    def load(logged: DataFrame, label: str) -> None:
+        parsed = responses.parse_live(responses.logged_responses(spread(logged)))
+        append_new_hours(responses.usable_quotes(parsed, store.zone), store, label)
+
+    _pass_on(store.raw, store.hourly, load)
 
 
 def backfill_new_pairs(
@@ -68,7 +65,28 @@ def backfill_new_pairs(
     store.history.append(rows.join(known, "currency_pair", "left_anti"), label)
 
 
-def append_daily_averages(rates: DataFrame, store: RateStore) -> None:
+def append_daily_averages(rates: DataFrame, store: RateStore, label: str = "") -> None:
     """Append the average of the hourly `rates` for each day after its pair's latest in history."""
     averages = history.daily_averages(rates, store.zone)
-    store.history.append(history.days_after_history(averages, store.history.read()))
+    store.history.append(history.days_after_history(averages, store.history.read()), label)
+
+
+def average_loaded_hours(store: RateStore) -> None:
+    """`append_daily_averages` over the store's own hourly table, reading only what it has gained.
+
+    Older rows cannot matter: the run that saw them moved their pair's history past their day.
+    """
+    _pass_on(store.hourly, store.history, lambda new, label: append_daily_averages(new, store, label))
+
+
+def _pass_on(source: Table, target: Table, load: Callable[[DataFrame, str], None]) -> None:
+    """Call `load(rows, label)` with the rows appended to `source` since the last such load.
+
+    The label names the last append covered, so `target` itself records where to resume.
+    """
+    labels = {commit.label for commit in target.commits()}
+    pending = []
+    for commit in source.appends():
+        pending = [] if f"through-{commit.id}" in labels else [*pending, commit]
+    if pending:
+        load(source.read_commits(pending), f"through-{pending[-1].id}")

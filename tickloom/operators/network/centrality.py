@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_summary
-from tickloom.operators.network.iteration import both_ways, partner_counts, until_stable
+from tickloom.operators.network.iteration import both_ways, partner_counts, propagate
 from tickloom.sources.scratch import materialize, materialize_measured
 
 # PageRank steps between two writes to shared storage.
@@ -39,22 +39,21 @@ def core_numbers(links: DataFrame) -> DataFrame:
     partners have at least k. This falls to the core number (Montresor and others, 2013). Partners
     are counted per value first, so a hub's window sees few rows.
     """
-    neighbours = both_ways(links)
-    highest_first = Window.partitionBy("login").orderBy(F.desc("core_number"))
-
-    def lowered(cores: DataFrame) -> DataFrame:
-        return (
-            neighbours.join(cores.selectExpr("login AS partner", "core_number"), "partner")
-            .groupBy("login", "core_number")
-            .count()
-            .withColumn("at_least", F.sum("count").over(highest_first))
-            .groupBy("login")
-            .agg(
-                F.sum("count").alias("partners"),
-                F.expr("max(least(core_number, at_least)) AS core_number"),
-            )
-        )
-
-    start = materialize(partner_counts(links), "partners").withColumn("core_number", F.col("partners"))
-    cores = until_stable(start, lowered, progress="sum(core_number)", name="cores")
+    counts = materialize(partner_counts(links), "partners")
+    start = counts.withColumn("core_number", F.col("partners"))
+    cores = propagate(links, start, _lowered, progress="sum(core_number)")
     return cores.withColumn("core_number", F.col("core_number").cast("int"))
+
+
+def _lowered(cores: DataFrame, routes: DataFrame) -> DataFrame:
+    # A longer route passes logins with two partners, so it can support no more than a 2-core.
+    support = F.expr("if(length > 1, least(core_number, 2), core_number) AS support")
+    highest_first = Window.partitionBy("login").orderBy(F.desc("support"))
+    return (
+        routes.join(cores.selectExpr("login AS partner", "core_number"), "partner")
+        .groupBy("login", support)
+        .count()
+        .withColumn("at_least", F.sum("count").over(highest_first))
+        .groupBy("login")
+        .agg(F.sum("count").alias("partners"), F.expr("max(least(support, at_least)) AS core_number"))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.network.iteration import both_ways, until_stable
+from tickloom.operators.network.iteration import both_ways, propagate
 from tickloom.sources.scratch import materialize
 
 
@@ -12,23 +12,25 @@ def hops_to_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
 
     Both are null where no origin can be reached. The search runs from all origins at once.
     """
-    neighbours = both_ways(links)
-    logins = neighbours.select("login").distinct()
-    start = logins.join(origins, "login", "left_semi").selectExpr(
-        "login", "0 AS hops", "login AS nearest_origin", "true AS is_new"
+    logins = both_ways(links).select("login").distinct()
+    linked_origins = materialize(logins.join(origins, "login", "left_semi"), "origins")
+    reached = propagate(
+        links,
+        linked_origins.selectExpr("login", "0 AS hops", "login AS nearest_origin"),
+        _widened,
+        progress="array(count(*), sum(hops), sum(CAST(nearest_origin AS DECIMAL(38))))",
+        stops=linked_origins,
     )
+    return logins.join(reached, "login", "left")
 
-    def widened(reached: DataFrame) -> DataFrame:
-        offers = neighbours.join(reached.where("is_new"), "login").selectExpr(
-            "partner AS login", "hops + 1 AS hops", "nearest_origin", "is_new"
-        )
-        return (
-            reached.withColumn("is_new", F.lit(False))
-            .unionByName(offers)
-            .groupBy("login")
-            .agg(F.expr("min(struct(hops, nearest_origin, is_new)) AS best"))
-            .select("login", "best.*")
-        )
 
-    reached = until_stable(materialize(start, "hops"), widened, progress="count(*)", name="hops")
-    return logins.join(reached.drop("is_new"), "login", "left")
+def _widened(reached: DataFrame, routes: DataFrame) -> DataFrame:
+    offers = routes.join(reached.withColumnRenamed("login", "partner"), "partner").selectExpr(
+        "login", "int(hops + length) AS hops", "nearest_origin"
+    )
+    return (
+        reached.unionByName(offers)
+        .groupBy("login")
+        .agg(F.expr("min(struct(hops, nearest_origin)) AS best"))
+        .select("login", "best.*")
+    )

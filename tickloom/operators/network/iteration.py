@@ -1,11 +1,15 @@
 """What the graph algorithms share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.scratch import materialize_measured
+from tickloom.sources.scratch import materialize, materialize_measured
+
+# After this many steps along single links, looking for chains to skip pays off.
+STEPS_BEFORE_SKIPPING = 12
 
 
 def both_ways(links: DataFrame, *extra: str) -> DataFrame:
@@ -18,16 +22,74 @@ def partner_counts(links: DataFrame) -> DataFrame:
     return both_ways(links).groupBy("login").agg(F.count("*").alias("partners"))
 
 
-def until_stable(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], progress: str, name: str
-) -> DataFrame:
+def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame], progress: str) -> DataFrame:
     """Apply `step` until the SQL aggregate `progress`, which every real change moves, stands still.
 
     Each new state is written to shared storage, so losing an executor costs at most one step.
     """
+    *_, last = _changing_states(state, step, progress)
+    return last
+
+
+def propagate(
+    links: DataFrame,
+    state: DataFrame,
+    step: Callable[[DataFrame, DataFrame], DataFrame],
+    progress: str,
+    stops: DataFrame | None = None,
+) -> DataFrame:
+    """`until_stable` for a `step(state, routes)` in which each login learns from its partners.
+
+    `routes` has `login, partner, length`. At first they are the links, of length 1. Along a chain
+    that would take a step per login, so if the state keeps changing, each route is extended to the
+    far end of its chain. No route passes through a login in `stops`.
+    """
+    direct = both_ways(links).withColumn("length", F.lit(1).cast("bigint"))
+    states = _changing_states(state, lambda old: step(old, direct), progress)
+    first_states = list(islice(states, STEPS_BEFORE_SKIPPING))
+    if len(first_states) < STEPS_BEFORE_SKIPPING:
+        return first_states[-1]
+    passed = partner_counts(links).where("partners = 2")
+    if stops is not None:
+        passed = passed.join(stops, "login", "left_anti")
+    routes = _skipping_chains(direct, materialize(passed, "chain-logins"))
+    return until_stable(first_states[-1], lambda old: step(old, routes), progress)
+
+
+def _changing_states(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], progress: str
+) -> Iterator[DataFrame]:
     previous = object()
     while True:
-        state, current = materialize_measured(step(state), name, F.expr(progress))
+        state, current = materialize_measured(step(state), "graph-step", F.expr(progress))
         if current == previous:
-            return state
+            return
         previous = current
+        yield state
+
+
+def _skipping_chains(direct: DataFrame, passed: DataFrame) -> DataFrame:
+    """Extend each route through the `passed` logins, doubling its length with every step.
+
+    `first` is the login that a route enters first, and `via` the one that it leaves last. Routes on
+    a closed loop never end; all others have ended once the number that still grow stops falling.
+    """
+    start = direct.join(passed.selectExpr("login", "true AS passed"), "login", "left").selectExpr(
+        "*", "partner AS first", "login AS via"
+    )
+
+    def doubled(routes: DataFrame) -> DataFrame:
+        onward = routes.where("passed").selectExpr("login AS through", "struct(*) AS onward")
+        continues = F.expr("partner = through AND onward.first != via")
+        return routes.join(onward, continues, "left").selectExpr(
+            "login",
+            "passed",
+            "first",
+            "coalesce(onward.partner, partner) AS partner",
+            "coalesce(onward.via, via) AS via",
+            "length + coalesce(onward.length, 0) AS length",
+            "through IS NOT NULL AS grew",
+        )
+
+    ended = until_stable(start, doubled, progress="count(if(grew, 1, NULL))")
+    return ended.select("login", "partner", "length")

@@ -25,7 +25,6 @@ def ring_labels(links: DataFrame) -> DataFrame:
         materialize(_followed(nearest), "rings"),
         lambda labels: _followed(_hooked(links, labels)),
         progress="sum(CAST(ring_id AS DECIMAL(38)))",
-        name="rings",
     )
 
 

@@ -64,11 +64,11 @@ def exact_medians(
     logarithmic histogram finds the bins with the middle ranks, and only their values are sorted.
     `weight` is the number of times that a row counts.
     """
-    binned = rows.where(f"{value} IS NOT NULL").selectExpr(
-        *keys,
-        f"double({value}) AS value",
-        f"{weight} AS weight",
-        f"floor(signum({value}) * log1p(abs({value})) * {_BINS_PER_LOG_UNIT}) AS bin",
+    binned = (
+        rows.where(f"{value} IS NOT NULL")
+        .groupBy(*keys, F.expr(f"double({value}) AS value"))
+        .agg(F.expr(f"sum({weight}) AS weight"))
+        .selectExpr("*", f"floor(signum(value) * log1p(abs(value)) * {_BINS_PER_LOG_UNIT}) AS bin")
     )
     group = Window.partitionBy(*keys).orderBy("bin")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -83,8 +83,6 @@ def exact_medians(
     inside_bin = Window.partitionBy(*keys, "bin").orderBy("value")
     return (
         binned.join(middle_bins, [*keys, "bin"])
-        .groupBy(*keys, "bin", "below", "total", "value")
-        .agg(F.sum("weight").alias("weight"))
         .withColumn("reached", F.col("below") + F.sum("weight").over(inside_bin))
         .where(holds_middle)
         .groupBy(*keys)

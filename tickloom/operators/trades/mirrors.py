@@ -1,6 +1,15 @@
-"""Mirrored trades: one account's buy and another's sell that open together and close together."""
+"""Mirrored trades: one account's buy and another's sell that open together and close together.
 
-from pyspark.sql import DataFrame
+Trades are points on a grid of opening time by closing time, and only a buy and a sell in
+neighbouring cells are compared. At news time thousands of accounts mirror each other once, by
+chance. So each account first sets aside its most crowded trades, too few for two accounts' to
+reach the threshold among themselves. Every qualifying pair of accounts is then found through some
+other trade, and set-aside trades meet each other only within the pairs found.
+"""
+
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_div, slots_between, to_micros
@@ -10,6 +19,9 @@ from tickloom.operators.trades.openings import market_trades, with_micros
 from tickloom.rules import BUY, PAIR_THRESHOLD, PAIR_WINDOW_SECONDS, SELL
 from tickloom.sources.scratch import materialize
 
+# A cell with more points than this is worth avoiding.
+CROWDED_CELL = 32
+
 # Cells meet in square blocks, so that only those at a block's edge are shuffled more than once.
 _CELLS_PER_BLOCK = 8
 
@@ -17,13 +29,33 @@ _CELLS_PER_BLOCK = 8
 def mirrored_accounts(
     trades: DataFrame, within: float = PAIR_WINDOW_SECONDS, more_than: int = PAIR_THRESHOLD
 ) -> DataFrame:
-    """`login1 < login2` with `more_than` mirrored MT4 trade pairs, and the trades of each in them.
-
-    Trades are points on a grid of opening time by closing time. Only a buy and a sell in
-    neighbouring cells are compared, and a login's identical trades are compared once.
-    """
+    """`login1 < login2` with `more_than` mirrored MT4 trade pairs, and each one's trades in them."""
     reach = to_micros(within)
-    width = max(reach, 1)
+    points = materialize(_grid_points(trades, max(reach, 1)), "grid-points")
+    aside = materialize(_most_crowded(points, math.isqrt(more_than)), "set-aside")
+    found = materialize(_pairs_per_trade(_neighbours(points, aside), reach), "mirrored-trades")
+    among_aside = (
+        found.select(*ACCOUNT_PAIR)
+        .distinct()
+        .join(suffixed(aside, "1", ["symbol"]), "login1")
+        .join(suffixed(aside, "2", ["symbol"]), ["login2", "symbol"])
+    )
+    return (
+        found.unionByName(_pairs_per_trade(among_aside, reach))
+        .groupBy(*ACCOUNT_PAIR, "is_first", "ticket", "copies")
+        .agg(F.sum("pairs").alias("pairs"))
+        .groupBy(*ACCOUNT_PAIR)
+        .agg(
+            F.expr("sum(pairs) FILTER (WHERE is_first) AS mirrored_pairs"),
+            F.expr("sum(copies) FILTER (WHERE is_first) AS trades1"),
+            F.expr("sum(copies) FILTER (WHERE NOT is_first) AS trades2"),
+        )
+        .where(f"mirrored_pairs > {more_than}")
+    )
+
+
+def _grid_points(trades: DataFrame, width: int) -> DataFrame:
+    """One point for all `copies` of a login's trade, named by their lowest `ticket`."""
     copies = (
         market_trades(trades)
         .where("close_time >= open_time AND login IS NOT NULL AND symbol IS NOT NULL")
@@ -33,49 +65,64 @@ def mirrored_accounts(
     cell = F.struct(
         floor_div("opened", width).alias("x"), floor_div("closed", width).alias("y"), "cmd"
     )
-    members = materialize(
-        with_micros(copies, opened="open_time", closed="close_time").select(
-            "symbol", cell.alias("cell"), "login", "ticket", "opened", "closed", "copies"
-        ),
-        "round-trips",
-    )
-    matches = pairs_between_cells(members, _adjacent_cells(members), ["symbol"]).where(
-        f"login1 != login2 AND greatest(abs(opened1 - opened2), abs(closed1 - closed2)) <= {reach}"
-    )
-    per_trade = (
-        matches.selectExpr(
-            "least(login1, login2) AS login1",
-            "greatest(login1, login2) AS login2",
-            "copies1 * copies2 AS pairs",
-            "stack(2, login1 < login2, ticket1, copies1, login2 < login1, ticket2, copies2)"
-            " AS (is_first, ticket, copies)",
-        )
-        .groupBy(*ACCOUNT_PAIR, "is_first", "ticket", "copies")
-        .agg(F.sum("pairs").alias("pairs"))
+    return with_micros(copies, opened="open_time", closed="close_time").select(
+        "symbol", cell.alias("cell"), "login", "ticket", "opened", "closed", "copies"
     )
+
+
+def _cell_sizes(points: DataFrame) -> DataFrame:
+    return points.groupBy("symbol", "cell").agg(F.count("*").alias("size"))
+
+
+def _most_crowded(points: DataFrame, trades_per_login: int) -> DataFrame:
+    crowded = materialize(_cell_sizes(points).where(f"size > {CROWDED_CELL}"), "crowded-cells")
+    worst_first = Window.partitionBy("login").orderBy(F.desc("size"), "ticket")
     return (
-        per_trade.groupBy(*ACCOUNT_PAIR)
-        .agg(
-            F.expr("sum(pairs) FILTER (WHERE is_first) AS mirrored_pairs"),
-            F.expr("sum(copies) FILTER (WHERE is_first) AS trades1"),
-            F.expr("sum(copies) FILTER (WHERE NOT is_first) AS trades2"),
-        )
-        .where(f"mirrored_pairs > {more_than}")
+        points.join(crowded, ["symbol", "cell"])
+        .withColumn("place", F.row_number().over(worst_first))
+        .where(f"place <= {trades_per_login}")
+        .withColumn("trades", F.sum("copies").over(worst_first))
+        .where(f"trades <= {trades_per_login}")
+        .select(*points.columns)
     )
 
 
-def _adjacent_cells(members: DataFrame) -> DataFrame:
-    """Each cell of buys with each cell of sells at the same or a neighbouring grid point."""
-    cells = members.groupBy("symbol", "cell").agg(F.count("*").alias("size"))
+def _neighbours(points: DataFrame, aside: DataFrame) -> DataFrame:
+    """Each buy with each sell in its own or a neighbouring cell, unless both are set aside."""
+    members = (
+        points.join(aside.selectExpr("ticket", "true AS aside"), "ticket", "left")
+        .withColumn("cell", F.col("cell").withField("aside", F.isnotnull("aside")))
+        .drop("aside")
+    )
+    cells = _cell_sizes(members)
     buys, sells = cells.where(f"cell.cmd = {BUY}"), cells.where(f"cell.cmd = {SELL}")
     for axis in "xy":
-        place = f"cell.{axis}"
-        buys = buys.withColumn(axis, slots_between(f"{place} - 1", f"{place} + 1", _CELLS_PER_BLOCK))
-        sells = sells.withColumn(axis, floor_div(place, _CELLS_PER_BLOCK))
+        own = f"cell.{axis}"
+        buys = buys.withColumn(axis, slots_between(f"{own} - 1", f"{own} + 1", _CELLS_PER_BLOCK))
+        sells = sells.withColumn(axis, floor_div(own, _CELLS_PER_BLOCK))
     block = ["x", "y", "symbol"]
-    return (
+    adjacent = (
         suffixed(buys, "1", block)
         .join(suffixed(sells, "2", block), block)
         .where("abs(cell1.x - cell2.x) <= 1 AND abs(cell1.y - cell2.y) <= 1")
+        .where("NOT (cell1.aside AND cell2.aside)")
         .drop("x", "y")
     )
+    return pairs_between_cells(members, adjacent, ["symbol"])
+
+
+def _pairs_per_trade(compared: DataFrame, reach: int) -> DataFrame:
+    """Per account pair and point of either account, the mirrored `pairs` that it is in."""
+    return (
+        compared.where("login1 != login2 AND cell1.cmd != cell2.cmd")
+        .where(f"abs(opened1 - opened2) <= {reach} AND abs(closed1 - closed2) <= {reach}")
+        .selectExpr(
+            "least(login1, login2) AS login1",
+            "greatest(login1, login2) AS login2",
+            "copies1 * copies2 AS pairs",
+            """stack(2, login1 < login2, ticket1, copies1, login2 < login1, ticket2, copies2)
+            AS (is_first, ticket, copies)""",
+        )
+        .groupBy(*ACCOUNT_PAIR, "is_first", "ticket", "copies")
+        .agg(F.sum("pairs").alias("pairs"))
+    )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import to_micros
-from tickloom.operators.joins import join_summary
 from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR, BUCKET, episodes
 from tickloom.operators.trades.openings import pairable, with_micros
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD
@@ -19,30 +18,30 @@ def sliding_account_pairs(
     Every window lies inside a frame of two consecutive buckets, so only the episodes of those
     frames can qualify. For each, a window is slid over the two logins' openings.
     """
-    frame = F.window("open_time", f"{2 * seconds} seconds", f"{seconds} seconds").start
-    framed = pairable(openings).select(
-        frame.alias("time_bucket"), "symbol", "login", "action", "open_time"
+    single = pairable(openings).withColumn("openings", F.lit(1))
+    candidates = episodes(_in_frames(single, seconds), more_than).selectExpr(
+        *ACCOUNT_PAIR, *BUCKET, "explode(array(login1, login2)) AS login"
     )
-    found = episodes(framed.selectExpr("*", "1L AS openings"), more_than)
-    candidates = materialize(
-        found.selectExpr(*ACCOUNT_PAIR, *BUCKET, "explode(array(login1, login2)) AS login"),
-        "candidates",
+    instants = single.groupBy("symbol", "login", "action", "open_time").agg(
+        F.count("*").alias("openings")
     )
-    party = [*BUCKET, "login"]
-    instants = with_micros(
-        join_summary(framed, candidates.select(*party).distinct(), party, "left_semi")
-        .groupBy(*party, "action", "open_time")
-        .agg(F.count("*").alias("openings")),
-        at="open_time",
+    involved = _in_frames(instants, seconds).join(
+        materialize(candidates, "candidates"), [*BUCKET, "login"]
     )
     return (
-        _pairs_in_window(instants.join(candidates, party), to_micros(seconds))
+        _pairs_in_window(with_micros(involved, at="open_time"), to_micros(seconds))
         .groupBy(*ACCOUNT_PAIR)
         .agg(F.max("pairs").alias("max_pairs"))
         .where(f"max_pairs > {more_than}")
     )
 
 
+def _in_frames(rows: DataFrame, seconds: float) -> DataFrame:
+    """Each row twice, with the start of either frame that holds it as `time_bucket`."""
+    frame = F.window("open_time", f"{2 * seconds} seconds", f"{seconds} seconds")
+    return rows.withColumn("time_bucket", frame.start)
+
+
 def _pairs_in_window(instants: DataFrame, width: int) -> DataFrame:
     """The opposite `pairs` in the window after each opening enters or leaves it.
 

@@ -28,7 +28,7 @@ def rate_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _new_store(spark)
     rate_steps.adopt_history(_history(spark, data_dir), store)
     timeframe = landed_input(spark, data_dir, "timeframe_responses")
-    rate_loads.run_daily_job(timeframe, _hourly(spark, data_dir), store)
+    rate_loads.run_daily_job(timeframe, store, _hourly(spark, data_dir))
     return store.history.read().select(*RATE_HISTORY.names)
 
 

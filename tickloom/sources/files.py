@@ -28,7 +28,14 @@ class Location:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        # One joined string crosses from the JVM, instead of several calls for each entry.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        if not paths:
+            return []
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        _, *names = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")
+        return sorted(names)
 
     def make_folder(self) -> None:
         file_system, path = self._resolve()

@@ -41,14 +41,15 @@ def stream_positions(
     deals: DataFrame, marks: DataFrame, store: MonitorStore, every: str | None = None
 ) -> StreamingQuery:
     """Assemble unmarked MT5 positions, revising one whenever a further deal of it arrives."""
-    used = opens_and_closes(deals).where("positionid IS NOT NULL")
     positions = (
-        exclude_marked(used, marks, "positionid")
+        opens_and_closes(deals)
+        .where("positionid IS NOT NULL")
         .groupBy("positionid", "login")
         .agg(*period_bounds(), F.count("*").alias("deals"))
         .withColumn("is_short", is_short().eqNullSafe(True))
     )
-    return aggregate_into(positions, store.positions, store.checkpoint("positions"), every)
+    unmarked = exclude_marked(positions, marks, "positionid")
+    return aggregate_into(unmarked, store.positions, store.checkpoint("positions"), every)
 
 
 def stream_pairs(
