@@ -41,6 +41,7 @@ BAD_BODIES = [
     '{"Success": true}',
     "{}",
 ]
+ODD_TIMESTAMPS = [None, -1, 0, 2**32 - 1, 2**32, 1e9 + 0.5, "1709", 10**30]
 ODD_RATES = [None, 0, -2.5, "n/a", "12.5", "1e3", "NaN", "Infinity", "1e999", "5d", True, [1], {}]
 BAD_RECORDS = ["", "7", '7,"cut off', '7,a"b', '7,"a"b', "#7,1", " 7,1", '"",1', ",1", "7,1,1"]
 
@@ -111,7 +112,7 @@ def live_responses(random: Random) -> list[tuple]:
         }
         flaw = random.randrange(14)
         if flaw == 0:
-            body["timestamp"] = random.choice([None, -1, 0, 2**32 - 1, 2**32, 1e9 + 0.5, "1709", 10**30])
+            body["timestamp"] = random.choice(ODD_TIMESTAMPS)
         elif flaw == 1:
             body["source"] = random.choice([None, "", 5, asset.swapcase(), ["BTC"]])
         elif flaw == 2:

@@ -41,7 +41,7 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) ->
 
 def _sort_key(row: tuple) -> tuple:
     """Doubles sort last, as they may differ in their final digits."""
-    exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
+    exact = [(v is None, 0 if v is None or isinstance(v, float) else v) for v in row]
     return exact, [(math.isnan(value), value) for value in row if isinstance(value, float)]
 
 

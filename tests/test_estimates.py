@@ -42,7 +42,8 @@ def test_stored_sketches_answer_for_a_range_of_weeks(spark, large_dir, tmp_path)
 def test_hold_quantiles(spark, any_dir):
     sql = f"""WITH {UNMARKED}, {CLOSED}
     SELECT platform, close_time::DATE, list(hold ORDER BY hold) FROM closed GROUP BY ALL"""
-    found, exact = rows_of(trades.approx_hold_quantiles(spark, any_dir)), rows_of(run_sql(any_dir, sql))
+    found = rows_of(trades.approx_hold_quantiles(spark, any_dir))
+    exact = rows_of(run_sql(any_dir, sql))
     assert [row[:3] for row in found] == [(platform, date, len(h)) for platform, date, h in exact]
     for (_, _, count, *estimates), (_, _, holds) in zip(found, exact):
         for share, estimate in zip((0.1, 0.5, 0.99), estimates):
@@ -66,7 +67,8 @@ def check_heavy_accounts(found: list[tuple], exact: list[tuple]) -> None:
 def test_heavy_accounts(spark, any_dir):
     sql = """SELECT symbol, login, count(*), (sum(count(*)) OVER (PARTITION BY symbol))::BIGINT
     FROM mt5_deals WHERE symbol IS NOT NULL AND login IS NOT NULL GROUP BY symbol, login"""
-    check_heavy_accounts(rows_of(trades.heavy_accounts(spark, any_dir)), rows_of(run_sql(any_dir, sql)))
+    found = trades.heavy_accounts(spark, any_dir)
+    check_heavy_accounts(rows_of(found), rows_of(run_sql(any_dir, sql)))
 
 
 def test_heavy_accounts_among_far_more_logins_than_a_sketch_holds(spark):

@@ -43,7 +43,8 @@ def test_marks_are_predicted_on_held_out_trades(spark, data_root, scale, tmp_pat
 def test_the_marks_of_scored_trades_change_no_score(spark, regular_dir, tmp_path):
     tables = read_trade_logs(spark, regular_dir)
     later = tables.mt4_trades.where("open_time >= TIMESTAMP_NTZ '2024-06-01'")
-    blind = dataclasses.replace(tables, mt4_marks=tables.mt4_marks.join(later, "ticket", "left_anti"))
+    earlier_marks = tables.mt4_marks.join(later, "ticket", "left_anti")
+    blind = dataclasses.replace(tables, mt4_marks=earlier_marks)
     with_marks, without = forecast(tables, tmp_path / "a"), forecast(blind, tmp_path / "b")
     assert rows_of(with_marks.scores.drop("excluded")) == rows_of(without.scores.drop("excluded"))
     assert without.area_under_roc is None
@@ -67,7 +68,7 @@ def test_segments_are_tight_clusters_of_exact_features(spark, any_dir):
     assert ((points - means[segments]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
-def test_five_distinct_accounts_fill_five_segments_and_the_saved_model_places_new_ones(spark, tmp_path):
+def test_five_distinct_accounts_fill_five_segments_that_can_take_new_ones(spark, tmp_path):
     schema = "login long, " + ", ".join(f"{feature} double" for feature in STYLE_FEATURES)
     spots = [0.0] * 300 + [0.001, 0.1, 10.0, 1000.0]
     known = frame(spark, [(login, spot, 0.5, 2.0) for login, spot in enumerate(spots)], schema)

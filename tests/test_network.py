@@ -94,7 +94,8 @@ def test_camps(spark, graph):
     expected = []
     for ring_id, hops in graph.rings().items():
         splits = all(hops[a] != hops[b] for a, b in graph.links if a in hops)
-        expected += [(login, ring_id, splits, n % 2 if splits else None) for login, n in hops.items()]
+        for login, distance in hops.items():
+            expected.append((login, ring_id, splits, distance % 2 if splits else None))
     assert_rows(rings.camps(graph.frame(spark)), expected)
 
 
@@ -159,7 +160,8 @@ def check_communities(found, graph: Graph, max_size: int) -> None:
         community, ring = members[community_id], all_rings[ring_id]
         inside = Graph(link for link in graph.links if community.issuperset(link))
         assert (community_id, size, links) == (min(community), len(community), len(inside.links))
-        assert (partners, partners_inside) == (len(graph.partners[login]), len(inside.partners[login]))
+        assert partners == len(graph.partners[login])
+        assert partners_inside == len(inside.partners[login])
         assert inside.hops_from(login).keys() == community <= ring.keys()
         assert size <= max_size and (size == len(ring) or len(ring) > max_size)
 

@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from tests.compare import assert_matches_sql
-from tickloom.plans.catalogue import all_queries
+from tickloom.plans.registry import all_queries
 
 STATEMENTS = {
     name: sql

@@ -24,7 +24,8 @@ def history(store):
 
 
 def test_both_jobs_survive_a_stop_at_every_write(spark, awkward_dir, store):
-    landings = [landed_input(spark, awkward_dir, f"{feed}_responses") for feed in ("live", "timeframe")]
+    feeds = ("live_responses", "timeframe_responses")
+    landings = [landed_input(spark, awkward_dir, feed) for feed in feeds]
     assert run_with_stops(lambda: rate_loads.run_both_jobs(*landings, store)) == 8
     rate_loads.run_both_jobs(*landings, store)
     assert_matches_sql(store.raw.read(), awkward_dir, rates_sql.RAW_QUOTE_LOG)
@@ -41,7 +42,8 @@ def test_a_later_run_adds_only_new_hours(spark, store, tmp_path):
     first = quote("2024-06-15T09:02", 1)
     run(first, first, quote("2024-06-15T09:30", 2))
     store.raw.compact()
-    run(first, quote("2024-06-15T09:40", 3, asset="ETH"), quote("2024-06-10T06:00", 4, "2024-06-16"))
+    late = quote("2024-06-10T06:00", 4, fetched="2024-06-16")
+    run(first, quote("2024-06-15T09:40", 3, asset="ETH"), late)
     nine = utc("2024-06-15T09:00")
     assert store.raw.read().count() == 6
     assert_rows(

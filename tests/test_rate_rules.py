@@ -65,7 +65,8 @@ def test_the_hour_is_the_quotes_and_the_log_day_is_the_fetchs(spark):
         responses.usable_quotes(live, "Asia/Kolkata").select("date_time"),
         [(utc("2024-06-15T20:30"),)],
     )
-    assert_rows(responses.raw_log_rows(live), [(utc("2024-06-15T21:00:10"), landed[0][3], 20240616)])
+    logged = (utc("2024-06-15T21:00:10"), landed[0][3], 20240616)
+    assert_rows(responses.raw_log_rows(live), [logged])
 
 
 def test_daily_means_use_local_days_and_round_half_to_even(spark):

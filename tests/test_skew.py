@@ -85,7 +85,8 @@ def test_large_cells_are_paired_completely_and_by_many_tasks(spark):
     members = spark.range(4000).selectExpr("int(id < 2500) AS cell", "id")
     cell_pairs = frame(spark, [(1, 0, 2500, 1500)], "cell1 int, cell2 int, size1 long, size2 long")
     pairs = joins.pairs_between_cells(members, cell_pairs, [])
-    tasks = rows_of(pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(id1 * id2)")))
+    per_task = pairs.groupBy(F.spark_partition_id())
+    tasks = rows_of(per_task.agg(F.count("*"), F.expr("sum(id1 * id2)")))
     assert sum(count for _, count, _ in tasks) == 2500 * 1500
     assert sum(product for _, _, product in tasks) == sum(range(2500)) * sum(range(2500, 4000))
     assert max(count for _, count, _ in tasks) < 2500 * 1500 / 2

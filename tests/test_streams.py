@@ -8,11 +8,11 @@ import pytest
 
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_rows
-from tests.rows import at, day, deal, land, logs, trade, utc
+from tests.rows import at, day, deal, frame, land, logs, trade, utc
 from tests.stops import run_with_stops
 from tickloom.jobs.rate_steps import adopt_hourly
 from tickloom.plans import rates_sql, streams_sql
-from tickloom.schemas import HOURLY_RATES, INPUT_TABLES
+from tickloom.schemas import HOURLY_RATES, INPUT_TABLES, RATE_HISTORY
 from tickloom.sources.inputs import read_input, read_trade_logs
 from tickloom.sources.landing import Landing
 from tickloom.sources.stores import MonitorStore, RateStore
@@ -106,15 +106,18 @@ def test_daily_rates(feed, store, awkward_dir):
     assert_matches_sql(history, awkward_dir, streams_sql.STREAM_DAILY_RATES)
 
 
-def test_a_day_is_written_when_any_pair_reaches_the_next(feed, store):
+def test_a_day_is_written_when_any_pair_reaches_the_next(spark, feed, store):
+    backfilled = (day("2024-06-14"), "A", 7.0)
+    store.history.append(frame(spark, [backfilled], RATE_HISTORY))
     for time, pair, rate, written in [
+        ("2024-06-14T10:00", "A", 5.0, []),
         ("2024-06-15T10:00", "A", 1.0, []),
         ("2024-06-15T20:00", "A", 2.0, []),
         ("2024-06-15T21:00", "B", 9.0, [(day("2024-06-15"), "A", 1.5, 2, None)]),
     ]:
         feed.add("hourly_rates", [(utc(time), pair, rate)])
         rates.stream_daily(feed.stream("hourly_rates"), store).awaitTermination()
-        assert_rows(store.history.read(), written)
+        assert_rows(store.history.read(), [(*backfilled, None, None), *written])
 
 
 def test_latest_rates(feed, store, awkward_dir):

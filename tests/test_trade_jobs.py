@@ -35,7 +35,8 @@ def test_fields_are_read_strictly(spark):
         '5,"two\nlines"': "two\nlines",
         '6,"' + 'x""' * many_quotes + '"': 'x"' * many_quotes,
     }
-    malformed = ['7,"open', '7,a"b', '7,"a"b', '7, "a"', "7", "7,a,b", '"",a', "7.0,a", "9" * 20 + ",a"]
+    malformed = ['7,"open', '7,a"b', '7,"a"b', '7, "a"', "7", "7,a,b"]
+    malformed += ['"",a', "7.0,a", "9" * 20 + ",a"]
     parsed = delivery.parse_lines(delivered(spark, {"mt4_marks": [*good, *malformed]}))
     assert_rows(parsed.where("NOT malformed").select("line_text", "type"), list(good.items()))
 
@@ -62,7 +63,10 @@ def test_a_later_delivery_is_checked_against_the_stored_keys(spark, store):
     assert_rows(store.logs().mt5_marks, [(1, "x")])
     assert_rows(
         trade_loads.refused_files(store),
-        [("mt4_marks-b", 3, 2, 3, "null_key", ",y"), ("mt4_marks-c", 2, 1, 3, "repeated_key", "1,y")],
+        [
+            ("mt4_marks-b", 3, 2, 3, "null_key", ",y"),
+            ("mt4_marks-c", 2, 1, 3, "repeated_key", "1,y"),
+        ],
     )
     trade_loads.upsert_marks(delivered(spark, {"mt4_marks": ["1,new"]}), store)
     register_trade_store(store, "later_")

@@ -12,7 +12,7 @@ from tickloom import schemas
 from tickloom.jobs import rate_loads, trade_loads, trade_reports, training
 from tickloom.operators.trades.delivery import exclusion_changes
 from tickloom.operators.trades.metrics import MetricRules
-from tickloom.plans.catalogue import all_queries
+from tickloom.plans.registry import all_queries
 from tickloom.rules import BACKFILL_DAYS, LOCAL_ZONE
 from tickloom.session import build_session
 from tickloom.sources.catalog import register_trade_store
@@ -147,6 +147,11 @@ def import_database(spark, url, store, properties=None, connections=Database.con
         print(f"{name}: {rows} rows")
 
 
+def export_trades(spark, tables, output):
+    """Export the four trade tables as CSV."""
+    trade_reports.export_trade_tables(_logs(spark, tables), output)
+
+
 def report(spark, tables, output, which=_REPORTS[:2], marks_apply_to_mt5_pairs=False):
     """Export the surveillance reports as CSV and preview them."""
     logs = _logs(spark, tables)
@@ -242,6 +247,7 @@ _COMMANDS: tuple[Callable, ...] = (
     upsert_trades,
     upsert_marks,
     import_database,
+    export_trades,
     report,
     analyse_delivery,
     daily_metrics,
@@ -273,7 +279,10 @@ def _parser() -> argparse.ArgumentParser:
             if name != "spark":
                 required = parameter.default is parameter.empty
                 options.add_argument(
-                    f"--{_dashed(name)}", required=required, default=parameter.default, **_OPTIONS[name]
+                    f"--{_dashed(name)}",
+                    required=required,
+                    default=parameter.default,
+                    **_OPTIONS[name],
                 )
     return parser
 

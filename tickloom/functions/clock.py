@@ -46,7 +46,7 @@ def wall_time(micros: str) -> Column:
 
 
 def floor_div(value: str, width: int) -> Column:
-    """The slot of a non-null number. It is rounded down, so slots before 1970 are as wide as any."""
+    """The slot of a non-null number, rounded down so that slots before 1970 are as wide as any."""
     return F.expr(_floor_div(value, width))
 
 

@@ -76,7 +76,9 @@ def average_loaded_hours(store: RateStore) -> None:
 
     Older rows cannot matter: the run that saw them moved their pair's history past their day.
     """
-    _pass_on(store.hourly, store.history, lambda new, label: append_daily_averages(new, store, label))
+    _pass_on(
+        store.hourly, store.history, lambda new, label: append_daily_averages(new, store, label)
+    )
 
 
 def _pass_on(source: Table, target: Table, load: Callable[[DataFrame, str], None]) -> None:

@@ -9,7 +9,7 @@ from tickloom.operators.trades import activity, metrics
 from tickloom.operators.trades.account_pairs import account_pairs
 from tickloom.operators.trades.metrics import DateRange, MetricRules
 from tickloom.operators.trades.openings import unmarked_openings
-from tickloom.schemas import BIGINT, BINARY, DATE, TEXT, columns
+from tickloom.schemas import BIGINT, BINARY, DATE, TEXT, TRADE_TABLES, columns
 from tickloom.session import in_parallel
 from tickloom.sources.csv_files import export_csv, read_csv
 from tickloom.sources.files import Location
@@ -46,6 +46,14 @@ def export_watchlist(logs: TradeLogs, output: str) -> DataFrame:
     return _export(rows, output, "watchlist")
 
 
+def export_trade_tables(logs: TradeLogs, output: str) -> TradeLogs:
+    """Write the four trade tables as CSV folders under `output`, and return what was written."""
+    spark = logs.mt4_trades.sparkSession
+    tables = {name: getattr(logs, name) for name in TRADE_TABLES}
+    written = in_parallel(spark, lambda name: _export(tables[name], output, name), tables)
+    return TradeLogs(**dict(zip(TRADE_TABLES, written)))
+
+
 def analyse_delivery(lines: DataFrame, store: TradeStore, output: str) -> Reports:
     """Load a CSV delivery, unless that is done, and write both reports over the store."""
     load_delivery(lines, store)
@@ -79,4 +87,5 @@ def refresh_account_sketches(logs: TradeLogs, table: Table) -> None:
 
 
 def _export(rows: DataFrame, output: str, name: str) -> DataFrame:
-    return read_csv(rows.sparkSession, export_csv(rows, output, name), rows.schema)
+    has_text = any(column.dataType == TEXT for column in rows.schema)
+    return read_csv(rows.sparkSession, export_csv(rows, output, name), rows.schema, has_text)

@@ -24,13 +24,19 @@ class MarkForecast(NamedTuple):
 def predict_marks(
     trades: DataFrame, marks: DataFrame, cutoff: datetime.date, model_path: str
 ) -> MarkForecast:
-    """Learn from trades opened before `cutoff`, save the model, and score the later ones with it."""
+    """Learn from trades opened before `cutoff`, save the model, and score later ones with it.
+
+    Their area under the ROC curve is returned, logged, and saved in `model_path/evaluation`.
+    """
+    spark = trades.sparkSession
     labelled = labelled_trades(trades, marks)
     is_past = F.expr(f"open_time < TIMESTAMP_NTZ '{cutoff}'")
     MarkModel.fit(labelled.where(is_past)).save(model_path)
-    scored = MarkModel.load(trades.sparkSession, model_path).score(labelled.where(~is_past))
+    scored = MarkModel.load(spark, model_path).score(labelled.where(~is_past))
     scores = materialize(scored.select("ticket", "excluded", "score"), "mark-scores")
     quality = area_under_roc(scores)
+    evaluation = spark.sql("SELECT double(:area) AS area_under_roc", {"area": quality})
+    evaluation.write.json(f"{model_path}/evaluation")
     log.info("area under the ROC curve for trades since %s: %s", cutoff, quality)
     return MarkForecast(scores, quality)
 

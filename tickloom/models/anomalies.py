@@ -8,6 +8,7 @@ weights between signs of different units (compare ECOD, Li and others, 2022).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.network.iteration import both_ways
 from tickloom.operators.ordered import with_rank
 from tickloom.operators.trades.account_pairs import account_pairs
 from tickloom.operators.trades.holds import closed_trades
@@ -86,7 +87,7 @@ def _account_counts(logs: TradeLogs) -> DataFrame:
             "login", "1 AS closed", f"int(hold_seconds < {SHORT_HOLD_SECONDS}) AS short"
         ),
         pairs_by_later_opening(openings, {"pairs": (PAIR_WINDOW_SECONDS, "true")}),
-        account_pairs(openings).selectExpr("explode(array(login1, login2)) AS login", "1 AS partners"),
+        both_ways(account_pairs(openings)).selectExpr("login", "1 AS partners"),
     ]
     terms = openings.groupBy("login", F.hour("open_time").alias("hour")).agg(
         F.count("*").alias("openings")

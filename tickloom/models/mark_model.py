@@ -94,7 +94,7 @@ class MarkModel:
         self.regression.save(f"{path}/regression")
 
     def score(self, trades: DataFrame) -> DataFrame:
-        """Add `score`, the estimated chance of exclusion. An unseen trait value counts as neutral."""
+        """Add `score`, the estimated chance of exclusion. Unseen trait values are neutral."""
         features = _with_log_odds(_with_traits(trades), self.evidence, [])
         chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
         return self.regression.transform(features).select(*trades.columns, chance.alias("score"))
@@ -105,7 +105,9 @@ def area_under_roc(scored: DataFrame) -> float | None:
     if not scored.agg(F.expr("bool_or(excluded) AND bool_or(NOT excluded)")).first()[0]:
         return None
     counts = scored.groupBy("score", F.expr("double(excluded) AS label")).count()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", weightCol="count", numBins=0
+    )
     return evaluator.evaluate(counts)
 
 

@@ -55,5 +55,8 @@ def _lowered(cores: DataFrame, routes: DataFrame) -> DataFrame:
         .count()
         .withColumn("at_least", F.sum("count").over(highest_first))
         .groupBy("login")
-        .agg(F.sum("count").alias("partners"), F.expr("max(least(support, at_least)) AS core_number"))
+        .agg(
+            F.sum("count").alias("partners"),
+            F.expr("max(least(support, at_least)) AS core_number"),
+        )
     )

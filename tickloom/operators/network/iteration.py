@@ -22,7 +22,9 @@ def partner_counts(links: DataFrame) -> DataFrame:
     return both_ways(links).groupBy("login").agg(F.count("*").alias("partners"))
 
 
-def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame], progress: str) -> DataFrame:
+def until_stable(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], progress: str
+) -> DataFrame:
     """Apply `step` until the SQL aggregate `progress`, which every real change moves, stands still.
 
     Each new state is written to shared storage, so losing an executor costs at most one step.

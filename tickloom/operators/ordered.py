@@ -20,7 +20,8 @@ def running_sums(
     The result is partitioned by `keys` and `section`.
     """
     terms = list(sums.values())
-    earlier = Window.partitionBy(*keys).orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    sections = Window.partitionBy(*keys).orderBy("section")
+    earlier = sections.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, "section")
         .agg(*(F.sum(term).alias(term) for term in terms))

@@ -11,7 +11,7 @@ PAIR_DATE = ["date", "currency_pair"]
 
 
 def backfill_rows(provider_days: DataFrame) -> DataFrame:
-    """Each pair's unrounded days from its earliest usable response; ties go to the smallest body."""
+    """Each pair's unrounded days from its first usable response; ties go to the smallest body."""
     return (
         provider_days.groupBy("currency_pair")
         .agg(F.min_by("days", F.struct("fetched_at", "body")).alias("days"))

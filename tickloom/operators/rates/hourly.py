@@ -28,7 +28,7 @@ def first_polls(quotes: DataFrame) -> DataFrame:
 
 
 def latest_rates(quotes: DataFrame) -> DataFrame:
-    """Each pair's newest quote; ties go to the last fetch, then the highest rate. Also for streams."""
+    """Each pair's newest quote; ties go to the last fetch, then the highest rate."""
     newest = F.max(F.struct("quoted_at", "fetched_at", "rate")).alias("newest")
     return quotes.groupBy("currency_pair").agg(newest).select("currency_pair", "newest.*")
 

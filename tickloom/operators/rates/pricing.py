@@ -33,7 +33,7 @@ def with_known_rates(trades: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _rate_calendar(history: DataFrame) -> DataFrame:
-    """The last value before each `day`, up to the `horizon`: the day after the pair's last value."""
+    """The last value before each `day`, up to the `horizon`: the day after the pair's last."""
     return (
         daily_values(history)
         .withColumns(

@@ -13,7 +13,7 @@ from tickloom.sources.scratch import materialize
 
 
 def missed_polls(checked: DataFrame, poll_hours: int = POLL_HOURS) -> DataFrame:
-    """Each asset's runs of polling slots without an accepted response, up to the feed's last slot."""
+    """Each asset's runs of polling slots without an accepted response, up to the feed's last."""
     width = poll_hours * HOUR
     slots = materialize(
         checked.groupBy("asset", floor_div("unix_micros(fetched_at)", width).alias("slot")).agg(
@@ -59,13 +59,14 @@ def daily_feed_health(
 ) -> DataFrame:
     """Per asset and local fetch date: responses, usable quotes, repeats and the age of quotes."""
     day = ["asset", "date"]
+    age = F.unix_seconds("fetched_at") - F.unix_seconds("quoted_at")
     # Bodies are compared by digest, so they never enter a shuffle.
     distinct_rows = parsed.groupBy(
         "asset",
         "fetched_at",
         "http_status",
         F.expr("unhex(sha2(body, 256))"),
-        F.expr("if(reason IS NULL, unix_seconds(fetched_at) - unix_seconds(quoted_at), NULL) AS age"),
+        F.when(F.isnull("reason"), age).alias("age"),
     ).agg(F.count("*").alias("responses"))
     by_age = materialize(
         distinct_rows.groupBy("asset", local_date("fetched_at", zone).alias("date"), "age").agg(

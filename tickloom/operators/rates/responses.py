@@ -52,7 +52,7 @@ def parse_live(responses: DataFrame, currency: str = QUOTE_CURRENCY) -> DataFram
 
 
 def usable_quotes(parsed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The quotes among `parse_live` rows. `date_time` is the hour of the quote, not of the fetch."""
+    """The quotes among `parse_live` rows. `date_time` is the quote's hour, not the fetch's."""
     return parsed.where("reason IS NULL").select(
         local_hour("quoted_at", zone).alias("date_time"),
         "currency_pair",

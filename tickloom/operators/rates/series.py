@@ -45,7 +45,8 @@ def fill_hours(hourly: DataFrame, max_age_hours: int = 24) -> DataFrame:
     valid_to = F.least(F.coalesce(following - 1, "at"), F.col("at") + max_age_hours * HOUR)
     return (
         hourly_values(hourly)
-        .selectExpr("currency_pair", "rate", "date_time AS quoted_at", "unix_micros(date_time) AS at")
+        .withColumnRenamed("date_time", "quoted_at")
+        .withColumn("at", F.unix_micros("quoted_at"))
         .withColumn("valid_to", valid_to)
         .withColumns({"first": -floor_div("-at", HOUR), "last": floor_div("valid_to", HOUR)})
         .withColumn("hour", F.expr("explode(if(first <= last, sequence(first, last), NULL))"))
@@ -68,6 +69,7 @@ def rates_in_base(
     """
     is_base = F.col("currency_pair") == base_pair
     hour = floor_div("unix_micros(date_time)", HOUR)
+    serving_hour = Window.partitionBy("hour").orderBy("base_time")
     base = (
         hourly_values(hourly.where(is_base))
         .select(
@@ -75,7 +77,7 @@ def rates_in_base(
             F.col("rate").alias("base_rate"),
             F.explode(F.sequence(hour, hour + max_age_hours)).alias("hour"),
         )
-        .withColumn("next", F.lead("base_time").over(Window.partitionBy("hour").orderBy("base_time")))
+        .withColumn("next", F.lead("base_time").over(serving_hour))
     )
     is_current = F.expr(
         f"""unix_micros(date_time) - unix_micros(base_time) BETWEEN 0 AND {max_age_hours * HOUR}
@@ -83,7 +85,7 @@ def rates_in_base(
     )
     return (
         hourly_values(hourly.where(~is_base))
-        .join(base, (hour == F.col("hour")) & is_current, "left")
+        .join(base.hint("rebalance"), (hour == F.col("hour")) & is_current, "left")
         .selectExpr(
             "currency_pair", "date_time", "rate", "base_time", "rate / base_rate AS cross_rate"
         )

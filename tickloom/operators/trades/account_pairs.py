@@ -99,6 +99,30 @@ def summarize_episodes(found: DataFrame) -> DataFrame:
     )
 
 
+def pair_exclusivity(
+    openings: DataFrame, seconds: float = BUCKET_SECONDS, more_than: int = PAIR_THRESHOLD
+) -> DataFrame:
+    """Per account pair, the share of each login's active buckets in which it opposed the other.
+
+    Two high shares point to accounts that exist for each other. A tiny one points to a busy account
+    that opposes many by chance.
+    """
+    activity = in_buckets(openings, seconds)
+    active = activity.groupBy("login").agg(F.count_distinct(*BUCKET).alias("buckets"))
+    return (
+        episodes(activity, more_than)
+        .groupBy(*ACCOUNT_PAIR)
+        .agg(F.count("*").alias("episodes"))
+        .selectExpr("*", "explode(array(login1, login2)) AS login")
+        .transform(join_summary, active, ["login"], "inner")
+        .groupBy(*ACCOUNT_PAIR, "episodes")
+        .agg(
+            F.expr("episodes / min_by(buckets, login) AS share1"),
+            F.expr("episodes / max_by(buckets, login) AS share2"),
+        )
+    )
+
+
 def first_episodes(found: DataFrame) -> DataFrame:
     """Each account pair's earliest episode; ties go to the smallest symbol, then the most pairs."""
     return (
@@ -181,7 +205,7 @@ def _pairs_of_profiles(same_side: bool) -> Column:
 
 
 def _contending_profiles(activity: DataFrame, more_than: int, same_side: bool) -> DataFrame:
-    """The profile (`cell`) of each login that is busy in a bucket, or could qualify with one that is.
+    """The profile (`cell`) of each login that is busy in a bucket or could qualify with one.
 
     Nearly all openings are buys or sells, which two counters cover. The rest are listed by side.
     """

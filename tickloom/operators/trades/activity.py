@@ -51,6 +51,7 @@ def sessions(openings: DataFrame, gap_seconds: float = SESSION_GAP_SECONDS) -> D
 def activity_rollup(openings: DataFrame) -> DataFrame:
     """Openings and exact active accounts by platform, symbol and month, with all subtotals."""
     dimensions = ["platform", "symbol", "month_start"]
+    grains = "array('month', 'symbol', 'platform', 'all')"
     per_login = (
         openings.withColumn("month_start", F.expr("trunc(date(open_time), 'month')"))
         .groupBy(*dimensions, "login")
@@ -62,7 +63,7 @@ def activity_rollup(openings: DataFrame) -> DataFrame:
         per_login.unionByName(zeros, allowMissingColumns=True)
         .rollup(*dimensions)
         .agg(
-            F.expr("array('month', 'symbol', 'platform', 'all')[bit_count(grouping_id())] AS grain"),
+            F.expr(f"{grains}[bit_count(grouping_id())] AS grain"),
             *(F.sum(name).alias(name) for name in _COUNTS),
             F.count_distinct("login").alias("accounts"),
         )

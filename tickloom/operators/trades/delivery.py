@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.csv_fields import field_value, has_shape, split_fields
@@ -177,21 +177,13 @@ def exclusion_changes(changes: dict[str, DataFrame], logs: TradeLogs) -> DataFra
         )
         for platform, marks in changes.items()
     )
-    flipped = reduce(DataFrame.unionByName, per_platform).where(_flips("old_type", "new_type"))
+    flips = excludes("old_type") != excludes("new_type")
+    flipped = reduce(DataFrame.unionByName, per_platform).where(flips)
     trade = ["platform", "trade_id"]
-    affected = (
-        markable_rows(logs)
-        .join(flipped, trade, "left_semi")
-        .groupBy(*trade)
-        .agg(F.count("*").alias("affected_rows"))
-    )
+    affected = markable_rows(logs).groupBy(*trade).agg(F.count("*").alias("affected_rows"))
     return flipped.join(affected, trade, "left").fillna(0, ["affected_rows"])
 
 
-def _flips(old_type: str, new_type: str) -> Column:
-    return excludes(old_type) != excludes(new_type)
-
-
 def _field_text(column: str) -> str:
     """The field that holds `column` in a line's own table; null if that table lacks it."""
     places = " ".join(

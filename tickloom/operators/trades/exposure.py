@@ -39,11 +39,12 @@ def hedged_spells(trades: DataFrame) -> DataFrame:
     keys = ["login", "symbol"]
     known = market_trades(trades).where("login IS NOT NULL AND symbol IS NOT NULL")
     changes = _changes(known, keys, more_buys=f"cmd = {BUY}", more_sells=f"cmd = {SELL}")
+    in_section = Window.partitionBy(*keys, "section").orderBy("at")
     turns = (
         running_sums(changes, keys, ["at"], {"buys": "more_buys", "sells": "more_sells"})
         .withColumn("begins", F.expr("buys > 0 AND sells > 0"))
         .where("begins != (buys > more_buys AND sells > more_sells)")
-        .withColumn("previous", F.lag("at").over(Window.partitionBy(*keys, "section").orderBy("at")))
+        .withColumn("previous", F.lag("at").over(in_section))
     )
     # Turns alternate, so a section can only inherit one spell and leave one unfinished.
     sections = turns.groupBy(*keys, "section").agg(

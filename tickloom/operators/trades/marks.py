@@ -86,6 +86,8 @@ def often_marked_logins(logs: TradeLogs, at_least: int = 10) -> DataFrame:
         markable_rows(logs)
         .where("login IS NOT NULL")
         .join(excluded, ["platform", "trade_id"], "left_semi")
+        # Spark leaves a hot position unsplit if the next step could reuse the join's partitions.
+        .hint("rebalance")
         .groupBy("login")
         .agg(F.count_distinct("platform", "trade_id").alias("marked"))
         .where(f"marked >= {at_least}")

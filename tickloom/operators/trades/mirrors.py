@@ -29,7 +29,7 @@ _CELLS_PER_BLOCK = 8
 def mirrored_accounts(
     trades: DataFrame, within: float = PAIR_WINDOW_SECONDS, more_than: int = PAIR_THRESHOLD
 ) -> DataFrame:
-    """`login1 < login2` with `more_than` mirrored MT4 trade pairs, and each one's trades in them."""
+    """`login1 < login2` with `more_than` mirrored MT4 pairs, and each one's trades in them."""
     reach = to_micros(within)
     points = materialize(_grid_points(trades, max(reach, 1)), "grid-points")
     aside = materialize(_most_crowded(points, math.isqrt(more_than)), "set-aside")

@@ -32,6 +32,11 @@ def account_pair_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_pairs.summarize_episodes(bucket_pair_counts(spark, data_dir))
 
 
+def account_pair_exclusivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each reported account's trading is against its partner."""
+    return account_pairs.pair_exclusivity(read_openings(spark, data_dir))
+
+
 def account_pairs_any_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opposite-trading account pairs in any 30-second window, not only in the fixed buckets."""
     return sliding_pairs.sliding_account_pairs(read_openings(spark, data_dir))

@@ -14,6 +14,14 @@ SELECT login1, login2, count(*) AS episodes, count(DISTINCT symbol) AS symbols,
 FROM (SELECT *, count(*) OVER (PARTITION BY login1, login2, symbol) AS in_symbol FROM episodes)
 GROUP BY ALL"""
 
+ACCOUNT_PAIR_EXCLUSIVITY = f"""WITH {LINKS},
+active AS (
+    SELECT DISTINCT login, symbol, time_bucket FROM openings
+    WHERE symbol IS NOT NULL AND open_time IS NOT NULL AND action IS NOT NULL)
+SELECT *, episodes / (SELECT count(*) FROM active WHERE login = login1) AS share1,
+    episodes / (SELECT count(*) FROM active WHERE login = login2) AS share2
+FROM (SELECT login1, login2, count(*) AS episodes FROM episodes GROUP BY ALL)"""
+
 ACCOUNT_PAIRS_ANY_WINDOW = f"""WITH {OPENINGS},
 starts AS (
     SELECT symbol, start, unnest([time_bucket, time_bucket + INTERVAL 30 SECOND]) AS time_bucket
@@ -72,7 +80,8 @@ HAVING shared >= 5 AND jaccard >= 0.5"""
 
 _GRAPH = f"""RECURSIVE {LINKS},
 arcs AS MATERIALIZED (
-    SELECT login1 AS login, login2 AS partner FROM links UNION ALL SELECT login2, login1 FROM links),
+    SELECT login1 AS login, login2 AS partner FROM links
+    UNION ALL SELECT login2, login1 FROM links),
 nodes AS MATERIALIZED (SELECT login, count(*) AS partners FROM arcs GROUP BY ALL)"""
 
 _WALKS = f"""{_GRAPH},
@@ -94,7 +103,8 @@ ACCOUNT_INFLUENCE = f"""WITH {_GRAPH},
 scores(iteration, login, score) AS (
     SELECT 0, login, 1 / (SELECT count(*) FROM nodes) FROM nodes
     UNION ALL
-    SELECT iteration + 1, partner, 0.15 / (SELECT count(*) FROM nodes) + 0.85 * sum(score / partners)
+    SELECT iteration + 1, partner,
+        0.15 / (SELECT count(*) FROM nodes) + 0.85 * sum(score / partners)
     FROM scores JOIN nodes USING (login) JOIN arcs USING (login)
     WHERE iteration < 20 GROUP BY iteration, partner)
 SELECT login, partners, score FROM scores JOIN nodes USING (login) WHERE iteration = 20"""
@@ -106,11 +116,12 @@ cores(k, login, partner) AS (
     UNION ALL
     SELECT * FROM (
         SELECT greatest(k, min(weakest) OVER ()) AS next_k, login, partner FROM (
-            SELECT *, least(count(*) OVER (PARTITION BY login), count(*) OVER (PARTITION BY partner))
-                AS weakest
+            SELECT *, least(count(*) OVER (PARTITION BY login),
+                count(*) OVER (PARTITION BY partner)) AS weakest
             FROM cores)
         QUALIFY weakest > k))
-SELECT login, partners, max(k)::INT AS core_number FROM cores JOIN nodes USING (login) GROUP BY ALL"""
+SELECT login, partners, max(k)::INT AS core_number
+FROM cores JOIN nodes USING (login) GROUP BY ALL"""
 
 ACCOUNT_TRIANGLES = f"""WITH {_GRAPH},
 trios AS (
@@ -124,7 +135,8 @@ HOPS_FROM_MARKED_ACCOUNTS = f"""WITH {_GRAPH},
 origins AS (
     SELECT login FROM (
         SELECT login, ticket FROM mt4_trades SEMI JOIN excluded4 USING (ticket)
-        UNION ALL SELECT DISTINCT login, positionid FROM mt5_deals SEMI JOIN excluded5 USING (positionid))
+        UNION ALL SELECT DISTINCT login, positionid
+        FROM mt5_deals SEMI JOIN excluded5 USING (positionid))
     GROUP BY login HAVING count(*) >= 10),
 walks(login, hops, origin) AS (
     SELECT login, 0, login FROM origins

@@ -1,4 +1,4 @@
-"""Queries that check and load the CSV delivery in `trade_csv_lines`."""
+"""Queries that check and load the CSV delivery in `trade_csv_lines`, or write CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +44,8 @@ def trade_csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered primary keys that are null, repeated or already stored."""
     parsed = delivery.parse_lines(_lines(spark, data_dir)).drop("file_name", "line_text")
-    return delivery.key_violations(materialize(parsed, "delivery"), read_trade_logs(spark, data_dir))
+    stored = read_trade_logs(spark, data_dir)
+    return delivery.key_violations(materialize(parsed, "delivery"), stored)
 
 
 def mt4_trade_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,13 @@ def mark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.exclusion_changes(changes, read_trade_logs(spark, data_dir))
 
 
+def trade_tables_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the four stored trade tables as CSV, and read them back with their types."""
+    logs = read_trade_logs(spark, data_dir)
+    exported = trade_reports.export_trade_tables(logs, scratch_path(spark, "exports"))
+    return delivery.stacked_rows(exported).select("table_name", *ANY_TRADE_ROW.names)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "trade_csv_lines"))
 

@@ -25,7 +25,8 @@ def _well_formed_lines(table: str) -> str:
             f"(f[{i}] IS NULL OR regexp_full_match(f[{i}], '{spelling}') AND {value} IS NOT NULL)"
         )
     return f"""
-    SELECT table_name, file_name, line_id, try_cast(f[1] AS BIGINT) AS key_value, {", ".join(values)}
+    SELECT table_name, file_name, line_id, try_cast(f[1] AS BIGINT) AS key_value,
+        {", ".join(values)}
     FROM fields WHERE table_name = '{table}' AND {" AND ".join(checks)}"""
 
 
@@ -33,7 +34,8 @@ _LINES = f"""
 fields AS (
     SELECT *, [CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') WHEN x <> '' THEN x END
         FOR x IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] AS f
-    FROM trade_csv_lines WHERE line_no > 1 AND regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*')),
+    FROM trade_csv_lines
+    WHERE line_no > 1 AND regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*')),
 well_formed AS ({" UNION ALL BY NAME ".join(map(_well_formed_lines, TRADE_TABLES))}),
 bad AS (
     SELECT l.*, CASE WHEN w.line_id IS NULL THEN 'malformed' WHEN key_value IS NULL THEN 'null_key'
@@ -56,13 +58,16 @@ _LOADED_TABLES = ", ".join(
 )
 
 TRADE_CSV_TO_REPORTS = f"""WITH {_LINES}, {_LOADED_TABLES}, {LINKS}, {METRICS}
-SELECT 'metrics' AS report, * FROM metrics UNION ALL BY NAME SELECT 'pairs' AS report, * FROM links"""
+SELECT 'metrics' AS report, * FROM metrics
+UNION ALL BY NAME SELECT 'pairs' AS report, * FROM links"""
 
 _STORED_ROWS = " UNION ALL BY NAME ".join(
     f"SELECT '{table}' AS table_name, {schema.names[0]} AS key_value, * FROM {table}"
     for table, schema in TRADE_TABLES.items()
 )
 
+TRADE_TABLES_CSV_EXPORT = f"SELECT table_name, {_ROW} FROM ({_STORED_ROWS})"
+
 TRADE_KEY_VIOLATIONS = f"""WITH {_LINES}
 SELECT table_name, key_value, count(line_id) AS line_count, min(line_id) AS first_line_id,
     count(*) > count(line_id) AS already_stored, count(DISTINCT ({_ROW})) AS versions
@@ -74,7 +79,8 @@ delivered AS (
     SELECT ticket, login, open_time, close_time, symbol, cmd FROM latest
     WHERE table_name = 'mt4_trades'),
 changed AS (FROM delivered EXCEPT FROM mt4_trades)
-SELECT *, if(ticket IN (SELECT ticket FROM mt4_trades), 'updated', 'inserted') AS outcome FROM changed
+SELECT *, if(ticket IN (SELECT ticket FROM mt4_trades), 'updated', 'inserted') AS outcome
+FROM changed
 UNION ALL SELECT *, 'unchanged' FROM mt4_trades ANTI JOIN changed USING (ticket)"""
 
 MARK_UPSERT = f"""WITH {_LINES},

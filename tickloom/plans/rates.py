@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import rate_loads, rate_steps
-from tickloom.operators.rates import history, quality, responses, series
+from tickloom.operators.rates import history, hourly, quality, responses, series
 from tickloom.schemas import HOURLY_RATES, RATE_HISTORY, TEXT, columns
 from tickloom.session import spread
 from tickloom.sources.csv_files import read_csv
@@ -115,6 +115,18 @@ def daily_average_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_averages(_hourly(spark, data_dir))
 
 
+def pending_hourly_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the three-hourly job: the rows that it would append."""
+    quotes = responses.usable_quotes(responses.parse_live(_live(spark, data_dir)))
+    return hourly.quotes_of_new_hours(quotes.select(*HOURLY_RATES.names), _hourly(spark, data_dir))
+
+
+def pending_history_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the daily averaging: the days that it would append to the stored history."""
+    averages = daily_average_rates(spark, data_dir)
+    return history.days_after_history(averages, _history(spark, data_dir))
+
+
 def daily_rate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, high, low, close and mean per pair and local day."""
     return series.daily_bars(_hourly(spark, data_dir))

@@ -27,7 +27,8 @@ LIVE = f"""
 live_fields AS (
     SELECT *,
         CASE WHEN json_type(doc, '$.timestamp') IN ('UBIGINT', 'BIGINT')
-            THEN try_cast(json_extract_string(doc, '$.timestamp') AS UINTEGER)::BIGINT END AS seconds,
+            THEN try_cast(json_extract_string(doc, '$.timestamp') AS UINTEGER)::BIGINT END
+                AS seconds,
         CASE WHEN json_type(doc, '$.source') = 'VARCHAR'
             THEN json_extract_string(doc, '$.source') END AS source,
         concat(source, 'USD') AS currency_pair,
@@ -82,11 +83,12 @@ FROM history UNION ALL SELECT date, currency_pair, rate FROM ({_daily_averages(h
 WHERE NOT EXISTS (FROM history h WHERE h.currency_pair = d.currency_pair AND h.date >= d.date)"""
 
 
-LIVE_QUOTE_LOAD = f"""WITH {LIVE}
-FROM hourly_rates UNION ALL
+PENDING_HOURLY_QUOTES = f"""WITH {LIVE}
 SELECT date_time, currency_pair, rate
 FROM quotes ANTI JOIN hourly_rates USING (date_time, currency_pair)"""
 
+LIVE_QUOTE_LOAD = f"FROM hourly_rates UNION ALL FROM ({PENDING_HOURLY_QUOTES})"
+
 RATE_HISTORY_LOAD = f"""WITH {_TIMEFRAME},
 history AS (FROM rate_history UNION ALL FROM backfill ANTI JOIN rate_history USING (currency_pair))
 {_history_extended_by("hourly_rates")}"""
@@ -131,8 +133,9 @@ FROM (SELECT 'live' AS feed, fetched_at, asset, http_status, body, reason FROM l
     UNION ALL SELECT 'timeframe', fetched_at, asset, http_status, body, failure FROM timeframe)
 WHERE reason IS NOT NULL"""
 
-_MOSCOW_TEXT = """strftime(timezone('Europe/Moscow', date_time), '%Y-%m-%d %H:%M:%S.%g') || printf(
-    ' +%02d00', (epoch_ms(timezone('Europe/Moscow', date_time)) - epoch_ms(date_time)) // 3600000)"""
+_MOSCOW_TIME = "timezone('Europe/Moscow', date_time)"
+_MOSCOW_TEXT = f"""strftime({_MOSCOW_TIME}, '%Y-%m-%d %H:%M:%S.%g')
+    || printf(' +%02d00', (epoch_ms({_MOSCOW_TIME}) - epoch_ms(date_time)) // 3600000)"""
 
 QUOTE_TABLES_CSV_EXPORT = f"""
 SELECT 'raw' AS table_name, {_MOSCOW_TEXT} AS time_text, raw_response, NULL AS currency_pair,
@@ -146,6 +149,9 @@ SELECT {_hour("coalesce(seconds, 0)")} AS date_time, currency_pair, coalesce(rat
     seconds IS NULL OR source IS NULL OR live.rate IS NULL AS defaulted
 FROM live WHERE failure IS NULL"""
 
+PENDING_HISTORY_DAYS = f"""FROM ({DAILY_AVERAGE_RATES}) d WHERE NOT EXISTS (
+    FROM rate_history h WHERE h.currency_pair = d.currency_pair AND h.date >= d.date)"""
+
 DAILY_RATE_BARS = f"""WITH {_HOURLY_VALUES}
 SELECT currency_pair, {moscow_date("date_time")} AS date, arg_min(rate, date_time) AS open_rate,
     max(rate) AS high_rate, min(rate) AS low_rate, arg_max(rate, date_time) AS close_rate,
@@ -220,7 +226,8 @@ SELECT asset, {moscow_date("fetched_at")} AS date, count(*) AS responses, count(
     count(*) - count(DISTINCT (fetched_at, http_status, body)) AS repeats,
     count(*) FILTER (age > 3600) AS stale_quotes, median(age) AS median_age_seconds,
     max(age) AS max_age_seconds
-FROM (SELECT *, if(reason IS NULL, floor(epoch(fetched_at))::BIGINT - seconds, NULL) AS age FROM live)
+FROM (SELECT *, if(reason IS NULL, floor(epoch(fetched_at))::BIGINT - seconds, NULL) AS age
+    FROM live)
 GROUP BY ALL"""
 
 PROVIDER_RECONCILIATION = f"""WITH {_TIMEFRAME},

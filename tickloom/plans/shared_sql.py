@@ -11,7 +11,8 @@ openings AS (
     SELECT *, time_bucket(INTERVAL 30 SECOND, open_time) AS time_bucket FROM (
         SELECT login, ticket AS trade_id, open_time, symbol, cmd AS action, 'MT4' AS platform
         FROM trades WHERE cmd IN (0, 1)
-        UNION ALL SELECT login, positionid, time, symbol, action, 'MT5' FROM deals WHERE entry = 0))"""
+        UNION ALL SELECT login, positionid, time, symbol, action, 'MT5'
+        FROM deals WHERE entry = 0))"""
 
 # Follows UNMARKED or OPENINGS.
 CLOSED = """

@@ -1,7 +1,8 @@
 """DuckDB statements of the final tables in `streams`."""
 
 from tickloom.plans.rates_sql import DAILY_AVERAGE_RATES, LIVE, RAW_QUOTE_LOG
-from tickloom.plans.shared_sql import CLOSED, LINKS, UNMARKED, seconds_apart
+from tickloom.plans.shared_sql import LINKS, UNMARKED, seconds_apart
+from tickloom.plans.trades_sql import MT4_SHORT_TRADE_COUNTS
 
 STREAM_RAW_QUOTE_LOG = RAW_QUOTE_LOG
 
@@ -14,12 +15,11 @@ QUALIFY fetched_at = min(fetched_at) OVER (PARTITION BY date_time, currency_pair
 STREAM_DAILY_RATES = f"FROM ({DAILY_AVERAGE_RATES}) QUALIFY date < max(date) OVER ()"
 
 STREAM_LATEST_RATES = f"""WITH {LIVE}
-SELECT DISTINCT ON (currency_pair) currency_pair, to_timestamp(seconds) AS quoted_at, fetched_at, rate
+SELECT DISTINCT ON (currency_pair)
+    currency_pair, to_timestamp(seconds) AS quoted_at, fetched_at, rate
 FROM quotes ORDER BY seconds DESC, fetched_at DESC, rate DESC"""
 
-STREAM_SHORT_TRADE_COUNTS = f"""WITH {UNMARKED}, {CLOSED}
-SELECT login, count(*) AS deals_1_minute, max(close_time) AS last_close_time
-FROM closed WHERE platform = 'MT4' AND hold < 60 GROUP BY ALL"""
+STREAM_SHORT_TRADE_COUNTS = MT4_SHORT_TRADE_COUNTS
 
 STREAM_POSITION_PERIODS = f"""WITH {UNMARKED}
 SELECT positionid, login, min(time) FILTER (entry = 0) AS open_time,

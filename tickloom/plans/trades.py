@@ -8,6 +8,7 @@ from tickloom.operators.trades import (
     activity,
     exposure,
     holds,
+    hygiene,
     marks,
     matching,
     metrics,
@@ -17,6 +18,7 @@ from tickloom.operators.trades import (
     positions,
 )
 from tickloom.plans.shared import read_closed_trades, read_openings, read_unmarked_trades
+from tickloom.rules import MT5
 from tickloom.sources.inputs import read_input, read_trade_logs
 from tickloom.sources.scratch import scratch_path
 
@@ -32,6 +34,12 @@ def trading_metrics_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.trading_metrics(read_trade_logs(spark, data_dir)).limit(5)
 
 
+def unmarked_trading_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics labelled by platform, with marks applied to MT5 opposite pairs as well."""
+    rules = metrics.MetricRules(marks_apply_to_mt5_pairs=True)
+    return metrics.platform_metrics(read_trade_logs(spark, data_dir), rules)
+
+
 def daily_trading_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both account metrics per day, in one partition per date."""
     table = trade_reports.daily_metrics_table(spark, scratch_path(spark, "daily-metrics"))
@@ -50,12 +58,29 @@ def mt4_unmarked_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return holds.with_hold_seconds(read_unmarked_trades(spark, data_dir))
 
 
+def mt5_unmarked_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MT5 deals whose position no mark excludes."""
+    deals = read_input(spark, data_dir, "mt5_deals")
+    return marks.unmarked_positions(deals, read_input(spark, data_dir, "mt5_marks"))
+
+
 def mt5_position_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmarked MT5 positions from their first open to their last close."""
     periods = positions.position_periods(read_input(spark, data_dir, "mt5_deals"))
     return marks.unmarked_positions(periods, read_input(spark, data_dir, "mt5_marks"))
 
 
+def mt4_short_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's unmarked MT4 trades held under a minute, and when the last one closed."""
+    return holds.short_trade_counts(read_unmarked_trades(spark, data_dir))
+
+
+def mt5_short_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's unmarked MT5 positions held under a minute, and when the last one closed."""
+    closed = read_closed_trades(spark, data_dir)
+    return holds.short_trade_counts(closed.where(f"platform = '{MT5}'"))
+
+
 def unified_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unmarked openings of both platforms, each with its 30-second bucket."""
     return openings.with_time_bucket(read_openings(spark, data_dir))
@@ -143,6 +168,16 @@ def mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.audit_marks(read_trade_logs(spark, data_dir))
 
 
+def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades and deals booked more than once under new ids, which inflate the pair counts."""
+    return hygiene.repeated_bookings(read_trade_logs(spark, data_dir))
+
+
+def cross_spelling_opposite_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opposite pairs that the reports miss because one instrument goes by two symbols."""
+    return hygiene.cross_spelling_pairs(read_openings(spark, data_dir))
+
+
 def trades_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unmarked MT4 coin trade with the last daily rate before its open and its close."""
     trades = openings.market_trades(read_unmarked_trades(spark, data_dir))

@@ -22,7 +22,8 @@ opposite AS (
 # Follows UNMARKED.
 METRICS = f"""{CLOSED}, {ALL_OPPOSITE_PAIRS},
 counted AS (
-    SELECT platform, login, close_time::DATE AS trade_date, true AS short FROM closed WHERE hold < 60
+    SELECT platform, login, close_time::DATE AS trade_date, true AS short
+    FROM closed WHERE hold < 60
     UNION ALL
     SELECT platform, login, later::DATE, false FROM opposite WHERE platform = 'MT5' OR NOT marked),
 metrics AS (
@@ -35,6 +36,13 @@ TRADING_METRICS_REPORT = f"WITH {UNMARKED}, {METRICS} FROM metrics"
 TRADING_METRICS_TOP5 = f"""{TRADING_METRICS_REPORT}
 ORDER BY deals_1_minute DESC, paired_deals_30_sec DESC, login NULLS LAST LIMIT 5"""
 
+UNMARKED_TRADING_METRICS = f"""WITH {UNMARKED}, {CLOSED}, {ALL_OPPOSITE_PAIRS}
+SELECT platform, login, coalesce(short, 0) AS deals_1_minute,
+    coalesce(paired, 0) AS paired_deals_30_sec
+FROM (SELECT platform, login, count(*) AS short FROM closed WHERE hold < 60 GROUP BY ALL)
+FULL JOIN (SELECT platform, login, count(*) AS paired FROM opposite WHERE NOT marked GROUP BY ALL)
+    USING (platform, login)"""
+
 DAILY_TRADING_METRICS = f"""WITH {UNMARKED}, {METRICS}
 SELECT platform, login, trade_date, count(*) FILTER (short) AS deals_1_minute,
     count(*) FILTER (NOT short) AS paired_deals_30_sec
@@ -53,9 +61,19 @@ FROM figures"""
 MT4_UNMARKED_TRADES = f"""WITH {UNMARKED}
 SELECT *, (epoch_us(close_time) - epoch_us(open_time)) / 1e6 AS hold_seconds FROM trades"""
 
+MT5_UNMARKED_DEALS = f"WITH {UNMARKED} FROM deals"
+
 MT5_POSITION_PERIODS = f"""WITH {UNMARKED}, {CLOSED}
 FROM periods WHERE open_time IS NOT NULL AND close_time IS NOT NULL"""
 
+_SHORT_TRADE_COUNTS = f"""WITH {UNMARKED}, {CLOSED}
+SELECT login, count(*) AS deals_1_minute, max(close_time) AS last_close_time
+FROM closed WHERE hold < 60"""
+
+MT4_SHORT_TRADE_COUNTS = f"{_SHORT_TRADE_COUNTS} AND platform = 'MT4' GROUP BY ALL"
+
+MT5_SHORT_TRADE_COUNTS = f"{_SHORT_TRADE_COUNTS} AND platform = 'MT5' GROUP BY ALL"
+
 UNIFIED_OPENINGS = f"WITH {OPENINGS} FROM openings"
 
 MT5_OPPOSITE_PAIRS = f"""
@@ -151,7 +169,8 @@ GROUP BY ROLLUP (platform, symbol, month_start)"""
 
 POSITION_AUDIT = """
 WITH positions AS (
-    SELECT positionid, min(time) FILTER (entry = 0) AS opened, max(time) FILTER (entry = 1) AS closed,
+    SELECT positionid, min(time) FILTER (entry = 0) AS opened,
+        max(time) FILTER (entry = 1) AS closed,
         count(DISTINCT login) AS logins, count(DISTINCT symbol) AS symbols,
         bool_or(entry IS NULL OR entry NOT IN (0, 1)) AS other, count(*) AS deals,
         min(deal) AS first_deal
@@ -172,6 +191,23 @@ FROM (SELECT 'MT4' AS platform, type, m.ticket AS id, t.ticket AS hit, login
     FROM mt5_marks LEFT JOIN mt5_deals USING (positionid))
 GROUP BY ALL"""
 
+DUPLICATE_BOOKINGS = """
+SELECT 'MT4' AS platform, min(ticket) AS first_id, max(ticket) AS last_id, count(*) AS bookings,
+    login, symbol, open_time AS time
+FROM mt4_trades GROUP BY login, open_time, close_time, symbol, cmd HAVING count(*) > 1
+UNION ALL SELECT 'MT5', min(deal), max(deal), count(*), login, symbol, time
+FROM mt5_deals GROUP BY positionid, login, time, symbol, action, entry HAVING count(*) > 1"""
+
+CROSS_SPELLING_OPPOSITE_PAIRS = f"""WITH {OPENINGS},
+named AS (
+    SELECT *, translate(upper(trim(symbol, ' ')), 'АВЕКМНОРСТУХ', 'ABEKMHOPCTYX') AS latin,
+        split_part(latin, '.', 1) AS instrument
+    FROM openings)
+SELECT platform, login, count(*) AS missed_pairs
+FROM named a JOIN named b USING (platform, login, instrument)
+WHERE a.symbol <> b.symbol AND a.trade_id < b.trade_id AND a.action <> b.action AND {_GAP} <= 30
+GROUP BY ALL"""
+
 TRADES_WITH_RATES = f"""WITH {UNMARKED}, {DAILY_VALUES}
 SELECT ticket, login, symbol, max(date) FILTER (date < open_time::DATE) AS open_rate_date,
     arg_max(rate, date) FILTER (date < open_time::DATE) AS open_rate,

@@ -23,11 +23,14 @@ def register_table(table: Table, namespace: str, name: str) -> None:
     for commit_id in shown - current:
         spark.sql(f"ALTER TABLE {qualified} DROP PARTITION (commit = '{commit_id}')")
     for commit_id in current - shown:
-        spark.sql(f"ALTER TABLE {qualified} ADD PARTITION (commit = '{commit_id}')")
+        spark.sql(
+            f"""ALTER TABLE {qualified} ADD PARTITION (commit = '{commit_id}')
+            LOCATION '{location}/commit={commit_id}'"""
+        )
 
 
 def register_trade_store(store: TradeStore, prefix: str = "") -> None:
-    """Register `mt4.trades`, `mt4.marks`, `mt5.deals` and `mt5.marks`, with `prefix` before each."""
+    """Register `mt4.trades`, `mt4.marks`, `mt5.deals` and `mt5.marks`, each after `prefix`."""
     for name, table in store.tables.items():
         platform, short_name = name.split("_")
         register_table(table, prefix + platform, short_name)

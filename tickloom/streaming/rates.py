@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import DAY, local_date
 from tickloom.functions.numbers import to_cents
 from tickloom.jobs.rate_steps import append_new_hours, log_responses
+from tickloom.operators.rates.history import days_after_history
 from tickloom.operators.rates.hourly import first_polls, latest_rates
 from tickloom.operators.rates.responses import LIVE, parse_live, rejected, usable_quotes
 from tickloom.session import cached, spread
@@ -17,7 +18,9 @@ from tickloom.streaming.runner import aggregate_into, for_each_batch
 _FIRST_DAY = "DATE '0001-01-01'"
 
 
-def stream_raw_log(responses: DataFrame, store: RateStore, every: str | None = None) -> StreamingQuery:
+def stream_raw_log(
+    responses: DataFrame, store: RateStore, every: str | None = None
+) -> StreamingQuery:
     """Append accepted live responses to the raw log, and quarantine what yields no quote."""
     return for_each_batch(
         responses,
@@ -27,7 +30,9 @@ def stream_raw_log(responses: DataFrame, store: RateStore, every: str | None = N
     )
 
 
-def stream_hourly(responses: DataFrame, store: RateStore, every: str | None = None) -> StreamingQuery:
+def stream_hourly(
+    responses: DataFrame, store: RateStore, every: str | None = None
+) -> StreamingQuery:
     """Load live responses, arriving in fetch order, into the hourly table.
 
     The first poll to bring a pair's hour wins. The table itself is the state, so a quote of any age
@@ -48,7 +53,8 @@ def stream_daily(
     """Append each pair's daily average to the history once the local day is over.
 
     `hourly` rows arrive in time order. A day is over when a row more than `grace_days` later has
-    arrived; a written day never changes. The state is one sum and count per pair and open day.
+    arrived. A day that the history has passed never changes; `restate_history` brings in rows that
+    came too late. The state is one sum and count per pair and open day.
     """
     day_start = F.expr(f"timestamp_micros(datediff(date, {_FIRST_DAY}) * {DAY})")
     averages = (
@@ -58,10 +64,18 @@ def stream_daily(
         .groupBy(F.window("day_start", "1 day"), "date", "currency_pair")
         .agg(to_cents("avg(rate)").alias("rate"), F.count("*").alias("quote_count"))
     )
-    return aggregate_into(averages, store.history, store.checkpoint("daily"), every)
+    return aggregate_into(
+        averages,
+        store.history,
+        store.checkpoint("daily"),
+        every,
+        keep=lambda days: days_after_history(days, store.history.read()),
+    )
 
 
-def stream_latest(responses: DataFrame, store: RateStore, every: str | None = None) -> StreamingQuery:
+def stream_latest(
+    responses: DataFrame, store: RateStore, every: str | None = None
+) -> StreamingQuery:
     """Keep each pair's newest quote in the latest-rate table. The state is one row per pair."""
     newest = latest_rates(usable_quotes(parse_live(responses), store.zone))
     return aggregate_into(newest, store.latest, store.checkpoint("latest"), every)

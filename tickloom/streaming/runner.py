@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import shuffle_width
+from tickloom.session import SHUFFLE_PARTITIONS, shuffle_width
 from tickloom.sources.files import Location
 from tickloom.sources.table import Table
 
@@ -40,21 +40,26 @@ def for_each_batch(
 
 
 def aggregate_into(
-    aggregate: DataFrame, table: Table, checkpoint: Location, every: str | None = None
+    aggregate: DataFrame,
+    table: Table,
+    checkpoint: Location,
+    every: str | None = None,
+    keep: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Start a streaming aggregate: changed rows go to a keyed table, finished rows to any other."""
+    """Start a streaming aggregate: changed rows go to a keyed table, finished rows to any other.
+
+    `keep` picks the rows of each batch that are written.
+    """
+    mode, store = ("update", table.upsert) if table.key else ("append", table.append)
 
     def write(batch: DataFrame, label: str) -> None:
         if table.has_label(label):
             # The rows are stored already, but the state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-        elif table.key:
-            table.upsert(batch, label)
         else:
-            table.append(batch, label)
+            store(keep(batch), label)
 
     with _state_defaults(aggregate.sparkSession):
-        mode = "update" if table.key else "append"
         return for_each_batch(aggregate, checkpoint, write, every, mode)
 
 
@@ -72,7 +77,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         _STATE_PROVIDER: _ROCKSDB,
         _CHANGELOG: "true",
-        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+        SHUFFLE_PARTITIONS: str(shuffle_width(spark)),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

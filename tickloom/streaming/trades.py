@@ -104,7 +104,8 @@ def stream_alerts(
 
 def alerts_with_evidence(store: MonitorStore) -> DataFrame:
     """Each alerted pair with its earliest episode and that bucket's full count, as known now."""
-    return first_episodes(store.episodes.read()).join(store.alerts.read(), ACCOUNT_PAIR, "left_semi")
+    earliest = first_episodes(store.episodes.read())
+    return earliest.join(store.alerts.read(), ACCOUNT_PAIR, "left_semi")
 
 
 def _on_dates(seen: DataFrame, arrived: DataFrame, dates: str) -> DataFrame:
