@@ -5,24 +5,20 @@ import pytest
 
 from tests import awkward
 from tests.rows import write_tables
-from tickloom.session import build_session
+from tickloom.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with summer time, so that any dependence on the zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "tickloom-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+    session = local_session(
+        settings={
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-        },
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -74,7 +70,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:

@@ -1,19 +1,42 @@
 """Every query with an exact result returns what its plain SQL statement says."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql
 from tickloom.plans.registry import all_queries
 
+QUERIES = all_queries()
 STATEMENTS = {
     name: sql
-    for name, query in all_queries().items()
+    for name, query in QUERIES.items()
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results. A small query leaves most cores idle, so four run at a time."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["regular_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_sql(request, results, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(results[name, tables].result(), data_dir, STATEMENTS[name])

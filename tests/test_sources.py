@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, day, frame, quote, utc
 from tickloom.schemas import INT, MT4_MARKS, MT4_TRADES, TEXT, columns
+from tickloom.session import in_parallel
 from tickloom.sources import landing, scratch
 from tickloom.sources import table as table_module
 from tickloom.sources.csv_files import export_csv, read_csv
@@ -121,6 +122,17 @@ def test_responses_land_as_records_or_as_bare_bodies(spark, tmp_path):
     assert landed("ETH_1.json", "{\n}", landing.BODY_FILES) == [("ETH", 200, "{\n}")]
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark, tmp_path, configure):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({scratch.CHECKPOINT_SETTING: str(tmp_path)})
+    earlier = scratch.materialize(spark.range(3), "earlier")
+    with scratch.scratch_scope():
+        in_parallel(spark, lambda name: scratch.materialize(earlier, name), ["a", "b"])
+        assert len(list(tmp_path.glob("*/*"))) == 3
+    assert [folder.name.split("-")[0] for folder in tmp_path.glob("*/*")] == ["earlier"]
+    assert earlier.count() == 3
+
+
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"

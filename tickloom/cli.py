@@ -14,12 +14,13 @@ from tickloom.operators.trades.delivery import exclusion_changes
 from tickloom.operators.trades.metrics import MetricRules
 from tickloom.plans.registry import all_queries
 from tickloom.rules import BACKFILL_DAYS, LOCAL_ZONE
-from tickloom.session import build_session
+from tickloom.session import build_session, local_session
 from tickloom.sources.catalog import register_trade_store
 from tickloom.sources.csv_files import export_csv
 from tickloom.sources.database import Database
 from tickloom.sources.inputs import TradeLogs, read_trade_logs
 from tickloom.sources.landing import Landing, read_csv_delivery
+from tickloom.sources.scratch import scratch_scope
 from tickloom.sources.stores import MonitorStore, RateStore, TradeStore
 from tickloom.streaming import rates as rate_streams
 from tickloom.streaming import trades as trade_streams
@@ -262,14 +263,16 @@ _COMMANDS: tuple[Callable, ...] = (
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
-    command = arguments.pop("command")
+    command, cores = arguments.pop("command"), arguments.pop("local")
     if "spark" in inspect.signature(command).parameters:
-        arguments["spark"] = SparkSession.getActiveSession() or build_session()
-    command(**arguments)
+        arguments["spark"] = local_session(cores) if cores else build_session()
+    with scratch_scope():
+        command(**arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     commands = parser.add_subparsers(metavar="command", required=True)
     for command in _COMMANDS:
         summary = command.__doc__

@@ -18,6 +18,7 @@ def communities(links: DataFrame, max_size: int = MAX_COMMUNITY_SIZE) -> DataFra
     A ring that is small enough is one community. In larger rings every login starts alone, and
     linked communities merge, best gain first, until no merge within the size limit would raise the
     ring's modularity. Links weigh more the more partners their ends share, so bridges merge last.
+    A login that only hangs on a full community, such as a busy hub's, stays alone.
 
     The columns are `login, ring_id, community_id` (its smallest login), `community_size`,
     `community_links`, and the login's `partners` and `partners_inside` its community.

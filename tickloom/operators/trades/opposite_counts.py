@@ -8,7 +8,7 @@ thousands of tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_div, slots_between, to_micros
@@ -50,7 +50,7 @@ def pairs_by_later_opening(
     }
     reach = to_micros(max(seconds for seconds, _ in counts.values()))
     return (
-        _in_slices(instants, behind=reach)
+        _in_slices(instants, keys, behind=reach)
         .withColumns(terms)
         .where("at_home AND (" + " OR ".join(f"{name} != 0" for name in counts) + ")")
         .select("platform", "login", "open_time", *counts)
@@ -104,7 +104,7 @@ def cross_platform_pairs(openings: DataFrame, within: float = PAIR_WINDOW_SECOND
     )
     near = {f"{name}_near": _opposite_within(name, keys, reach, reach) for name in ("mt4", "mt5")}
     return (
-        _in_slices(instants, behind=reach, ahead=reach)
+        _in_slices(instants, keys, behind=reach, ahead=reach)
         .withColumns(near)
         .where("at_home AND mt4 * mt5_near + mt5 * mt4_near > 0")
         .groupBy(*keys)
@@ -121,12 +121,18 @@ def _pairs_per_login(openings: DataFrame, counts: dict[str, tuple[float, str]])
     return terms.groupBy("platform", "login").agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def _in_slices(instants: DataFrame, behind: int, ahead: int = 0) -> DataFrame:
-    """Put each instant in its own slice (`at_home`) and in any neighbour that can reach it."""
+def _in_slices(instants: DataFrame, keys: list[str], behind: int, ahead: int = 0) -> DataFrame:
+    """Put each instant in its own slice (`at_home`) and in any neighbour that can reach it.
+
+    Most slices hold only one side. They can have no pair and are left out.
+    """
     width = max(_MIN_SLICE, _REACHES_PER_SLICE * (behind + ahead))
+    whole = Window.partitionBy("slice", *keys)
     return (
         with_micros(instants, at="open_time")
         .withColumn("slice", slots_between(f"at - {ahead}", f"at + {behind}", width))
+        .withColumn("contested", F.min("action").over(whole) < F.max("action").over(whole))
+        .where("contested")
         .withColumn("at_home", F.col("slice") == floor_div("at", width))
     )
 

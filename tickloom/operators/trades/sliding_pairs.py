@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import to_micros
 from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR, BUCKET, episodes
-from tickloom.operators.trades.openings import pairable, with_micros
+from tickloom.operators.trades.openings import pairable, with_micros, with_time_bucket
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD
 from tickloom.sources.scratch import materialize
 
@@ -18,11 +18,12 @@ def sliding_account_pairs(
     Every window lies inside a frame of two consecutive buckets, so only the episodes of those
     frames can qualify. For each, a window is slid over the two logins' openings.
     """
-    single = pairable(openings).withColumn("openings", F.lit(1))
-    candidates = episodes(_in_frames(single, seconds), more_than).selectExpr(
+    known = pairable(openings)
+    activity = _in_frames(known, seconds).withColumn("openings", F.lit(1))
+    candidates = episodes(activity, more_than).selectExpr(
         *ACCOUNT_PAIR, *BUCKET, "explode(array(login1, login2)) AS login"
     )
-    instants = single.groupBy("symbol", "login", "action", "open_time").agg(
+    instants = known.groupBy("symbol", "login", "action", "open_time").agg(
         F.count("*").alias("openings")
     )
     involved = _in_frames(instants, seconds).join(
@@ -38,8 +39,8 @@ def sliding_account_pairs(
 
 def _in_frames(rows: DataFrame, seconds: float) -> DataFrame:
     """Each row twice, with the start of either frame that holds it as `time_bucket`."""
-    frame = F.window("open_time", f"{2 * seconds} seconds", f"{seconds} seconds")
-    return rows.withColumn("time_bucket", frame.start)
+    frames = F.expr(f"explode(array(time_bucket, time_bucket - INTERVAL '{seconds}' SECOND))")
+    return with_time_bucket(rows, seconds).withColumn("time_bucket", frames)
 
 
 def _pairs_in_window(instants: DataFrame, width: int) -> DataFrame:

@@ -1,8 +1,11 @@
 """Session defaults, and helpers for running several Spark actions within one job."""
 
+import os
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +19,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans; these let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for each local file that it writes.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC" + (
+    " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+)
+
 
 def build_session(
     app_name: str = "tickloom", settings: Mapping[str, str] | None = None
@@ -27,6 +39,22 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def local_session(
+    cores: int | None = None, memory: str = "6g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session that runs on this machine alone, sized for its cores."""
+    cores = cores or os.cpu_count()
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": f"-Xms{memory} {_LOCAL_JVM_OPTIONS}",
+        "spark.buffer.pageSize": "4m",
+        "spark.ui.showConsoleProgress": "false",
+        SHUFFLE_PARTITIONS: str(cores),
+    }
+    return build_session(settings={**sizing, **(settings or {})})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -59,5 +87,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run `action(item)` for a few independent items at once, so their jobs share the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in running]

@@ -16,16 +16,16 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def is_file(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.isFile(path)
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
         # One joined string crosses from the JVM, instead of several calls for each entry.
@@ -38,19 +38,20 @@ class Location:
         return sorted(names)
 
     def make_folder(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def touch(self) -> None:
         """Create an empty file, failing if it exists."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.create(path, False).close()
 
     def move_to(self, target: "Location") -> None:
-        file_system, path = self._resolve()
-        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+        file_system, path = self.resolve()
+        if target.exists() or not file_system.rename(path, target.resolve()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def _resolve(self):
+    def resolve(self):
+        """Hadoop's `FileSystem` and `Path` objects for this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tickloom.session import is_local
+from tickloom.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the folder named by `spark.checkpoint.dir`."""
@@ -23,7 +29,8 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    _made_in_scope.get([]).append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -34,6 +41,23 @@ def materialize_measured(rows: DataFrame, name: str, measure: Column) -> tuple[D
     return stored, observation.get["value"]
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that `materialize` created inside, and nothing else.
+
+    DataFrames built inside must not be used afterwards. Outside any scope, scratch tables stay.
+    """
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for own_table in made:
+            file_system, path = own_table.resolve()
+            file_system.delete(path, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,5 +1,6 @@
 """Running a stream into tables exactly once."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,12 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import SHUFFLE_PARTITIONS, shuffle_width
 from tickloom.sources.files import Location
+from tickloom.sources.scratch import scratch_scope
 from tickloom.sources.table import Table
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
+# Session settings are shared between threads, so queries that adjust them start one at a time.
+_starting = threading.Lock()
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -30,11 +35,16 @@ def for_each_batch(
     """
     writer = _writer_id(checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
+
+    def handle_labelled(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, f"{writer}-{batch_id}")
+
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, batch_id: handle(batch, f"{writer}-{batch_id}"))
+        .foreachBatch(handle_labelled)
         .start()
     )
 
@@ -59,7 +69,7 @@ def aggregate_into(
         else:
             store(keep(batch), label)
 
-    with _state_defaults(aggregate.sparkSession):
+    with _starting, _state_defaults(aggregate.sparkSession):
         return for_each_batch(aggregate, checkpoint, write, every, mode)
 
 

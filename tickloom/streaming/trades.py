@@ -68,7 +68,10 @@ def stream_pairs(
         store.seen_openings.append(openings, label)
         arrived = store.seen_openings.read_label(label)
         earlier = _on_dates(store.seen_openings.read(before=label), arrived, nearby_dates)
-        known = arrived.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+        touched = _sharing(earlier, arrived, ["login", "symbol"])
+        known = arrived.selectExpr("*", "true AS is_new").unionByName(
+            touched.selectExpr("*", "false AS is_new")
+        )
         pairs = opposite_pairs(known, within, involving="is_new")
         tickets = {"trade_id1": "ticket1", "trade_id2": "ticket2"}
         store.opposite_pairs.append(pairs.withColumnsRenamed(tickets), label)
@@ -94,7 +97,7 @@ def stream_alerts(
         store.seen_activity.append(counted.selectExpr("*", "date(time_bucket) AS date"), label)
         arrived = store.seen_activity.read_label(label)
         earlier = _on_dates(store.seen_activity.read(before=label), arrived, "date")
-        touched = join_summary(earlier, arrived.select(*BUCKET).distinct(), BUCKET, "left_semi")
+        touched = _sharing(earlier, arrived, BUCKET)
         store.episodes.append(episodes(arrived.unionByName(touched), more_than), label)
         found = first_episodes(store.episodes.read_label(label))
         store.alerts.append(found.join(store.alerts.read(), ACCOUNT_PAIR, "left_anti"), label)
@@ -112,3 +115,7 @@ def _on_dates(seen: DataFrame, arrived: DataFrame, dates: str) -> DataFrame:
     """The `seen` rows on the dates that `arrived` names. The calendar bounds that list."""
     wanted = arrived.selectExpr(f"{dates} AS date").agg(F.collect_set("date")).first()[0]
     return seen.where(F.col("date").isin(wanted))
+
+
+def _sharing(seen: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
+    return join_summary(seen, arrived.select(*keys).distinct(), keys, "left_semi")
