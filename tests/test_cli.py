@@ -40,10 +40,38 @@ def test_rate_commands(spark, run, tmp_path):
     assert exported(tmp_path / "out" / "hourly") == ["2024-06-15 12:00:00.000 +0300,BTCUSD,1.5"]
     store = RateStore(spark, tmp_path / "store")
     assert store.latest.read().count() == 1
-    history = store.history.read().select("date", "rate")
+    run("adopt-rates --hourly @out/hourly --history @out/history --format csv --store @copy")
+    history = RateStore(spark, tmp_path / "copy").history.read().select("date", "rate")
     assert_rows(history, [(day("2024-06-14"), 7.0), (day("2024-06-15"), 1.5)])
 
 
+def test_both_ways_of_building_the_history_agree(spark, run, tmp_path):
+    quotes = [quote(f"2024-06-1{n}T09:02", n) for n in (5, 6)]
+    land(tmp_path / "live", quotes, RESPONSES)
+    land(tmp_path / "timeframe", [], RESPONSES)
+    run("load-rates --live @live --timeframe @timeframe --store @loaded")
+    run("catch-up-history --live @live --store @caught-up --until 2024-06-15T19:00Z")
+    loaded, caught_up = (RateStore(spark, tmp_path / name) for name in ("loaded", "caught-up"))
+    assert caught_up.history.read().count() == 1
+    run("catch-up-history --live @live --store @caught-up")
+    for store in (loaded, caught_up):
+        assert_rows(store.history.read().selectExpr("day(date)", "rate"), [(15, 5.0), (16, 6.0)])
+
+
+def test_summary_and_model_commands(run, tmp_path, data_root, capsys):
+    run(f"adopt-trades --data {data_root / 'sf0.001'} --store @store")
+    deliver(tmp_path / "fixes", "mt4_trades.csv", ["1,7,,,EURUSD,0"])
+    run("upsert-trades --delivery @fixes --store @store")
+    run("export-trades --tables @store --output @out")
+    assert "1,7,,,EURUSD,0" in exported(tmp_path / "out" / "mt4_trades")
+    run("account-sketches --tables @store --output @sketches")
+    assert list((tmp_path / "sketches").glob("*/*.parquet"))
+    run("segment-accounts --tables @store --model @segments --output @out")
+    run("predict-marks --tables @store --cutoff 2024-06-01 --model @marks --output @out")
+    assert "Area under the ROC curve: 0." in capsys.readouterr().out
+    assert exported(tmp_path / "out" / "segments") and exported(tmp_path / "out" / "mark_scores")
+
+
 def test_trade_commands(spark, run, tmp_path, capsys):
     times = "2024-01-01 10:00:00,2024-01-01 10:00:05"
     records = [f"{ticket},{ticket % 2},{times},EURUSD,{ticket % 2}" for ticket in range(7)]

@@ -56,10 +56,11 @@ def test_a_load_survives_a_stop_at_every_write(spark, awkward_dir, store):
 def test_a_later_delivery_is_checked_against_the_stored_keys(spark, store):
     first = {"mt4_marks-a": ["1,x"], "mt4_marks-b": ["2,x", ",y", "oops"]}
     second = {**first, "mt4_marks-c": ["3,x", "1,y"], "mt4_marks-d": ["2,z"], "mt5_marks": ["1,x"]}
+    registered = "SELECT ticket, type FROM later_mt4.marked_trades"
     for files in (first, second):
         trade_loads.load_delivery(delivered(spark, files), store)
         register_trade_store(store, "later_")
-    assert_rows(spark.sql("SELECT ticket, type FROM later_mt4.marks"), [(1, "x"), (2, "z")])
+    assert_rows(spark.sql(registered), [(1, "x"), (2, "z")])
     assert_rows(store.logs().mt5_marks, [(1, "x")])
     assert_rows(
         trade_loads.refused_files(store),
@@ -70,7 +71,7 @@ def test_a_later_delivery_is_checked_against_the_stored_keys(spark, store):
     )
     trade_loads.upsert_marks(delivered(spark, {"mt4_marks": ["1,new"]}), store)
     register_trade_store(store, "later_")
-    assert_rows(spark.sql("SELECT ticket, type FROM later_mt4.marks"), [(1, "new"), (2, "z")])
+    assert_rows(spark.sql(registered), [(1, "new"), (2, "z")])
 
 
 def test_good_lines_quarantine_and_headers_add_up(spark, awkward_dir, store):

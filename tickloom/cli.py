@@ -9,16 +9,16 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tickloom import schemas
-from tickloom.jobs import rate_loads, trade_loads, trade_reports, training
+from tickloom.jobs import rate_loads, rate_steps, trade_loads, trade_reports, training
 from tickloom.operators.trades.delivery import exclusion_changes
 from tickloom.operators.trades.metrics import MetricRules
 from tickloom.plans.registry import all_queries
 from tickloom.rules import BACKFILL_DAYS, LOCAL_ZONE
 from tickloom.session import build_session, local_session
 from tickloom.sources.catalog import register_trade_store
-from tickloom.sources.csv_files import export_csv
+from tickloom.sources.csv_files import export_csv, read_csv
 from tickloom.sources.database import Database
-from tickloom.sources.inputs import TradeLogs, read_trade_logs
+from tickloom.sources.inputs import TradeLogs, read_input, read_trade_logs
 from tickloom.sources.landing import Landing, read_csv_delivery
 from tickloom.sources.scratch import scratch_scope
 from tickloom.sources.stores import MonitorStore, RateStore, TradeStore
@@ -38,6 +38,8 @@ _REPORTS = ("metrics", "account-pairs", "watchlist")
 _OPTIONS = {
     "store": {"help": "folder of the store"},
     "zone": {"help": "time zone whose days the tables use"},
+    "hourly": {"help": "an existing hourly table"},
+    "history": {"help": "an existing daily table"},
     "live": {"help": "landed live responses"},
     "timeframe": {"help": "landed timeframe responses"},
     "landing": {"help": "folder in which the stream's files arrive"},
@@ -63,11 +65,25 @@ _OPTIONS = {
     "table": {"choices": tuple(_RATE_STREAMS), "help": "table to keep up to date"},
     "monitor": {"choices": _TRADE_STREAMS, "help": "table to keep up to date"},
     "every": {"help": "keep running, with this interval, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "most files to take at once"},
     "name": {"choices": tuple(all_queries()), "metavar": "NAME", "help": "see list-queries"},
     "data": {"help": "folder of input tables, <table>.parquet"},
 }
 
 
+def adopt_rates(spark, hourly, history, store, format="parquet", zone=LOCAL_ZONE):
+    """Start a rate store from hourly and history tables that were kept elsewhere."""
+
+    def read(path: str, schema):
+        if format == "csv":
+            return read_csv(spark, path, schema)
+        return Landing(spark, path, schema, format).read()
+
+    rates = RateStore(spark, store, zone)
+    rate_steps.adopt_hourly(read(hourly, schemas.HOURLY_RATES), rates)
+    rate_steps.adopt_history(read(history, schemas.RATE_HISTORY), rates)
+
+
 def load_live(spark, live, store, format="parquet", zone=LOCAL_ZONE):
     """Log newly landed live responses and load the hours that they add."""
     rate_loads.run_live_job(Landing(spark, live, format=format), RateStore(spark, store, zone))
@@ -109,13 +125,21 @@ def export_rates(spark, store, output, zone=LOCAL_ZONE):
     rate_loads.export_rate_tables(*tables, output, zone)
 
 
-def stream_rates(spark, table, landing, store, format="parquet", every=None, zone=LOCAL_ZONE):
+def stream_rates(
+    spark, table, landing, store, format="parquet", every=None, files_per_batch=0, zone=LOCAL_ZONE
+):
     """Stream live responses (hourly rows for 'daily') into a table of a rate store."""
     schema = schemas.HOURLY_RATES if table == "daily" else schemas.RESPONSES
-    arriving = Landing(spark, landing, schema, format).stream()
+    arriving = Landing(spark, landing, schema, format).stream(files_per_batch)
     _RATE_STREAMS[table](arriving, RateStore(spark, store, zone), every).awaitTermination()
 
 
+def adopt_trades(spark, data, store):
+    """Start a trade store from the four Parquet tables of a data folder."""
+    tables = {name: read_input(spark, data, name) for name in schemas.TRADE_TABLES}
+    trade_loads.adopt_tables(tables, TradeStore(spark, store))
+
+
 def load_trades(spark, delivery, store, format="csv", mode=trade_loads.WHOLE_FILES, register=False):
     """Append a CSV delivery to the four trade tables."""
     trades = TradeStore(spark, store)
@@ -197,12 +221,15 @@ def segment_accounts(spark, tables, model, output):
     export_csv(training.segment_accounts(_logs(spark, tables), model), output, "segments")
 
 
-def stream_trades(spark, monitor, landing, tables, store, format="parquet", every=None):
+def stream_trades(
+    spark, monitor, landing, tables, store, format="parquet", every=None, files_per_batch=0
+):
     """Stream <landing>/mt4_trades and <landing>/mt5_deals, with the marks in --tables."""
     marks, monitors = _logs(spark, tables), MonitorStore(spark, store)
 
     def arriving(name: str):
-        return Landing(spark, f"{landing}/{name}", schemas.TRADE_TABLES[name], format).stream()
+        files = Landing(spark, f"{landing}/{name}", schemas.TRADE_TABLES[name], format)
+        return files.stream(files_per_batch)
 
     if monitor == "alerts":
         logs = TradeLogs(
@@ -236,6 +263,7 @@ def list_queries():
 
 
 _COMMANDS: tuple[Callable, ...] = (
+    adopt_rates,
     load_live,
     load_history,
     load_rates,
@@ -244,6 +272,7 @@ _COMMANDS: tuple[Callable, ...] = (
     restate_history,
     export_rates,
     stream_rates,
+    adopt_trades,
     load_trades,
     upsert_trades,
     upsert_marks,
@@ -262,6 +291,7 @@ _COMMANDS: tuple[Callable, ...] = (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command line; by default that of this process."""
     arguments = vars(_parser().parse_args(argv))
     command, cores = arguments.pop("command"), arguments.pop("local")
     if "spark" in inspect.signature(command).parameters:

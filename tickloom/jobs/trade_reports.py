@@ -19,6 +19,8 @@ from tickloom.sources.table import Table
 
 
 class Reports(NamedTuple):
+    """The rows of the two exported reports."""
+
     metrics: DataFrame
     account_pairs: DataFrame
 
@@ -61,6 +63,7 @@ def analyse_delivery(lines: DataFrame, store: TradeStore, output: str) -> Report
 
 
 def daily_metrics_table(spark: SparkSession, path: str) -> Table:
+    """The table of both metrics per platform, login and day, partitioned by day."""
     schema = columns(
         platform=TEXT, login=BIGINT, trade_date=DATE, **dict.fromkeys(metrics.METRICS, BIGINT)
     )
@@ -77,6 +80,7 @@ def refresh_daily_metrics(logs: TradeLogs, table: Table, dates: DateRange | None
 
 
 def account_sketch_table(spark: SparkSession, path: str) -> Table:
+    """The table of account sketches per symbol and week."""
     schema = columns(symbol=TEXT, week_start=DATE, openings=BIGINT, sketch=BINARY)
     return Table(Location(spark, path), schema, sort_by=("week_start", "symbol"))
 

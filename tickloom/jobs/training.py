@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 
 class MarkForecast(NamedTuple):
+    """Each scored trade's `ticket, excluded, score`, and how well the scores rank them."""
+
     scores: DataFrame
     area_under_roc: float | None
 

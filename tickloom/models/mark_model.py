@@ -85,6 +85,7 @@ class MarkModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MarkModel":
+        """The model that `save` wrote to `path`."""
         evidence = spark.read.schema("trait STRING, value BIGINT, log_odds DOUBLE")
         return cls(evidence.parquet(f"{path}/evidence"), PipelineModel.load(f"{path}/regression"))
 

@@ -53,6 +53,7 @@ class SegmentModel:
 
     @classmethod
     def load(cls, path: str) -> "SegmentModel":
+        """The model that `save` wrote to `path`."""
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:

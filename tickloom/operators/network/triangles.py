@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.joins import suffixed
 from tickloom.operators.network.iteration import both_ways, partner_counts
+from tickloom.session import shuffle_width
 from tickloom.sources.scratch import materialize
 
 
 def triangles(links: DataFrame) -> DataFrame:
-    """Each triangle once, as its `corners` in ascending order.
+    """Each triangle once: a link from `low` to `middle`, and one of the `highs` that close it.
 
     Each link points at the end with more partners. No login, not even a hub, then points at more
     than sqrt(2 * links) others, and a triangle is found by intersecting two such short lists.
@@ -26,29 +27,39 @@ def triangles(links: DataFrame) -> DataFrame:
         .agg(F.collect_list("high").alias("above")),
         "upward-links",
     )
+    # The lists are small beside the work that they cause, so their size must not set the tasks.
     return (
-        upward.selectExpr("low", "above", "explode(above) AS middle")
+        upward.repartition(shuffle_width(links.sparkSession), "low")
+        .selectExpr("low", "above", "explode(above) AS middle")
         .join(upward.toDF("middle", "above_middle"), "middle")
-        .selectExpr("low", "middle", "explode(array_intersect(above, above_middle)) AS high")
-        .selectExpr("sort_array(array(low, middle, high)) AS corners")
+        .selectExpr("low", "middle", "array_intersect(above, above_middle) AS highs")
     )
 
 
 def clustering(links: DataFrame) -> DataFrame:
     """Each login's `partners`, the `triangles` that it is in, and its `clustering` coefficient."""
-    corners = triangles(links).selectExpr("explode(corners) AS login")
+    corners = (
+        triangles(links)
+        .selectExpr("size(highs) AS closed", "concat(array(low, middle), highs) AS corners")
+        .selectExpr("closed", "posexplode(corners) AS (place, login)")
+        .selectExpr("login", "0 AS partners", "if(place < 2, closed, 1) AS triangles")
+    )
     return (
         both_ways(links)
-        .unionByName(corners, allowMissingColumns=True)
+        .selectExpr("login", "1 AS partners", "0 AS triangles")
+        .unionByName(corners)
         .groupBy("login")
-        .agg(F.count("partner").alias("partners"), F.expr("count_if(partner IS NULL) AS triangles"))
+        .agg(F.sum("partners").alias("partners"), F.sum("triangles").alias("triangles"))
         .withColumn("clustering", F.expr("try_divide(triangles, partners * (partners - 1) / 2)"))
     )
 
 
 def link_weights(links: DataFrame) -> DataFrame:
     """Each link with its `weight`: 1, plus 1 for every partner that its two ends share."""
-    sides = triangles(links).selectExpr(
-        "stack(3, corners[0], corners[1], corners[0], corners[2], corners[1], corners[2])"
+    sides = (
+        triangles(links)
+        .selectExpr("low", "middle", "explode(highs) AS high")
+        .selectExpr("stack(3, low, middle, low, high, middle, high) AS (one, other)")
+        .selectExpr("least(one, other) AS login1", "greatest(one, other) AS login2")
     )
-    return links.union(sides).groupBy("login1", "login2").agg(F.count("*").alias("weight"))
+    return links.unionByName(sides).groupBy("login1", "login2").agg(F.count("*").alias("weight"))

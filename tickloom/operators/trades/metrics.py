@@ -42,6 +42,7 @@ def trading_metrics(logs: TradeLogs, rules: MetricRules = MetricRules()) -> Data
 
 
 def in_report_order(metrics: DataFrame) -> DataFrame:
+    """Most short trades first, then most opposite pairs; the login breaks ties."""
     return metrics.orderBy(*map(F.desc, METRICS), F.asc_nulls_last("login"))
 
 

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import to_micros
+from tickloom.operators.joins import join_summary
 from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR, BUCKET, episodes
 from tickloom.operators.trades.openings import pairable, with_micros, with_time_bucket
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD
 from tickloom.sources.scratch import materialize
 
+_PARTY = [*BUCKET, "login"]
+
 
 def sliding_account_pairs(
     openings: DataFrame, seconds: float = BUCKET_SECONDS, more_than: int = PAIR_THRESHOLD
@@ -16,23 +19,21 @@ def sliding_account_pairs(
     """`login1 < login2` with `max_pairs`, the most opposite pairs in one symbol and one window.
 
     Every window lies inside a frame of two consecutive buckets, so only the episodes of those
-    frames can qualify. For each, a window is slid over the two logins' openings.
+    frames can qualify. Where both logins' openings in a frame fit into one window, the frame's
+    count is the answer. Over the others a window is slid.
     """
-    known = pairable(openings)
+    width, known = to_micros(seconds), pairable(openings)
     activity = _in_frames(known, seconds).withColumn("openings", F.lit(1))
-    candidates = episodes(activity, more_than).selectExpr(
-        *ACCOUNT_PAIR, *BUCKET, "explode(array(login1, login2)) AS login"
-    )
-    instants = known.groupBy("symbol", "login", "action", "open_time").agg(
-        F.count("*").alias("openings")
-    )
-    involved = _in_frames(instants, seconds).join(
-        materialize(candidates, "candidates"), [*BUCKET, "login"]
-    )
+    candidates = materialize(episodes(activity, more_than), "candidates")
+    instants = materialize(_instants_of(candidates, known, seconds), "instants")
+    spanned = _with_span(candidates, instants)
+    fitting = spanned.where(f"last - first < {width}")
+    slid = _pairs_in_window(_parties(spanned.where(f"last - first >= {width}")), instants, width)
     return (
-        _pairs_in_window(with_micros(involved, at="open_time"), to_micros(seconds))
+        fitting.select(*ACCOUNT_PAIR, "pair_count")
+        .unionByName(slid)
         .groupBy(*ACCOUNT_PAIR)
-        .agg(F.max("pairs").alias("max_pairs"))
+        .agg(F.max("pair_count").alias("max_pairs"))
         .where(f"max_pairs > {more_than}")
     )
 
@@ -43,18 +44,49 @@ def _in_frames(rows: DataFrame, seconds: float) -> DataFrame:
     return with_time_bucket(rows, seconds).withColumn("time_bucket", frames)
 
 
-def _pairs_in_window(instants: DataFrame, width: int) -> DataFrame:
-    """The opposite `pairs` in the window after each opening enters or leaves it.
+def _parties(candidates: DataFrame) -> DataFrame:
+    """Each candidate twice, with either of its two as `login`."""
+    return candidates.withColumn("login", F.explode(F.array(*ACCOUNT_PAIR)))
+
+
+def _instants_of(candidates: DataFrame, openings: DataFrame, seconds: float) -> DataFrame:
+    """The `openings` per side and moment `at` of each login in a frame where it is a candidate."""
+    instants = openings.groupBy("symbol", "login", "action", "open_time").agg(
+        F.count("*").alias("openings")
+    )
+    wanted = _parties(candidates).select(*_PARTY).distinct()
+    involved = join_summary(_in_frames(instants, seconds), wanted, _PARTY, "left_semi")
+    return with_micros(involved, at="open_time").drop("open_time")
+
+
+def _with_span(candidates: DataFrame, instants: DataFrame) -> DataFrame:
+    """Add the `first` and `last` moment at which either login opened in the frame."""
+    spans = instants.groupBy(*_PARTY).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    return (
+        join_summary(_parties(candidates), spans, _PARTY, "inner")
+        .groupBy(*candidates.columns)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+
+
+def _pairs_in_window(parties: DataFrame, instants: DataFrame, width: int) -> DataFrame:
+    """The opposite `pair_count` in the window after each opening enters or leaves it.
 
     Each such event changes the count by what the other login then holds on the other sides.
-    Departures sort before arrivals, because a window excludes its end.
+    Departures sort before arrivals, because a window excludes its end. Those after the last
+    arrival can only lower the count and are left out.
     """
-    events = instants.selectExpr(
-        *ACCOUNT_PAIR,
-        *BUCKET,
-        "action",
-        "login = login1 AS is_first",
-        f"stack(2, at, openings, at + {width}, -openings) AS (at, change)",
+    events = (
+        instants.join(parties, _PARTY)
+        .selectExpr(
+            *ACCOUNT_PAIR,
+            *BUCKET,
+            "action",
+            "last",
+            "login = login1 AS is_first",
+            f"stack(2, at, openings, at + {width}, -openings) AS (at, change)",
+        )
+        .where("at <= last")
     )
     frame, side = (
         Window.partitionBy(*BUCKET, *ACCOUNT_PAIR, *more)
@@ -66,6 +98,7 @@ def _pairs_in_window(instants: DataFrame, width: int) -> DataFrame:
         F.sum(change).over(frame) - F.sum(change).over(side)
         for change in (F.expr("if(is_first, change, 0)"), F.expr("if(is_first, 0, change)"))
     )
-    return events.withColumn(
-        "gained", F.col("change") * F.when(F.col("is_first"), second).otherwise(first)
-    ).withColumn("pairs", F.sum("gained").over(frame))
+    gained = F.col("change") * F.when(F.col("is_first"), second).otherwise(first)
+    return events.withColumn("gained", gained).select(
+        *ACCOUNT_PAIR, F.sum("gained").over(frame).alias("pair_count")
+    )

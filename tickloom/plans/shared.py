@@ -11,15 +11,18 @@ from tickloom.sources.scratch import materialize
 
 
 def read_unmarked_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MT4 trades that no mark excludes."""
     trades = read_input(spark, data_dir, "mt4_trades")
     return unmarked_trades(trades, read_input(spark, data_dir, "mt4_marks"))
 
 
 def read_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmarked openings of both platforms."""
     return unmarked_openings(read_trade_logs(spark, data_dir))
 
 
 def read_closed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmarked closed trades and positions of both platforms."""
     return closed_trades(read_trade_logs(spark, data_dir))
 
 

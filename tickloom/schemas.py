@@ -30,6 +30,14 @@ TRADE_TABLES = {
     "mt5_marks": MT5_MARKS,
 }
 
+# The namespace and name of each trade table, in a database, a store and the SQL catalog.
+QUALIFIED_NAMES = {
+    "mt4_trades": "mt4.trades",
+    "mt4_marks": "mt4.marked_trades",
+    "mt5_deals": "mt5.deals",
+    "mt5_marks": "mt5.marked_trades",
+}
+
 # Wide enough for a row of any trade table; the columns that its table lacks are null.
 ANY_TRADE_ROW = columns(
     ticket=BIGINT,

@@ -1,5 +1,6 @@
 """Making stored tables available to Spark SQL."""
 
+from tickloom.schemas import QUALIFIED_NAMES
 from tickloom.sources.stores import TradeStore
 from tickloom.sources.table import Table
 
@@ -30,7 +31,6 @@ def register_table(table: Table, namespace: str, name: str) -> None:
 
 
 def register_trade_store(store: TradeStore, prefix: str = "") -> None:
-    """Register `mt4.trades`, `mt4.marks`, `mt5.deals` and `mt5.marks`, each after `prefix`."""
+    """Register the four trade tables under their qualified names, each after `prefix`."""
     for name, table in store.tables.items():
-        platform, short_name = name.split("_")
-        register_table(table, prefix + platform, short_name)
+        register_table(table, *f"{prefix}{QUALIFIED_NAMES[name]}".split("."))

@@ -47,6 +47,7 @@ class Location:
         file_system.create(path, False).close()
 
     def move_to(self, target: "Location") -> None:
+        """Rename to a location that is not taken."""
         file_system, path = self.resolve()
         if target.exists() or not file_system.rename(path, target.resolve()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")

@@ -18,6 +18,7 @@ class TradeLogs:
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.ordered import running_sums
-from tickloom.schemas import CSV_LINES, INPUT_TABLES, RESPONSES
+from tickloom.schemas import CSV_LINES, INPUT_TABLES, QUALIFIED_NAMES, RESPONSES
 from tickloom.sources.files import Location
 from tickloom.sources.inputs import input_path
 from tickloom.sources.scratch import materialize
@@ -18,9 +18,6 @@ BODY_FILES, BODY_LINES = "body-files", "body-lines"
 # Spark reports file names percent-encoded.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
-# A CSV file's name starts with its table; `mt4_marked_trades` is accepted for `mt4_marks`.
-_TABLE_IN_FILE_NAME = r"^(mt[45]_(?:trade|deal|mark))"
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -40,11 +37,12 @@ class Landing:
         """All rows that have landed."""
         return self._load(self.spark.read, self.path)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows as a stream, oldest file first; by default all waiting files form one batch."""
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(
+        self, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+    ) -> DataFrame:
+        """The rows as a stream, oldest file first. With no limit, all waiting files are a batch."""
+        limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+        reader = self.spark.readStream.options(**{name: n for name, n in limits.items() if n})
         path = self.path
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, but not a plain file name.
@@ -71,8 +69,8 @@ def landed_input(spark: SparkSession, data_dir: str, name: str) -> Landing:
 def read_csv_delivery(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of CSV files, numbered within each file and in order of file name.
 
-    Large files are read in blocks by many tasks. Only the line count of each block is shuffled to
-    work out the numbers.
+    A file's name starts with its table's, as in `mt4_marks` or `mt4_marked_trades`. Large files are
+    read in blocks by many tasks, and the numbers are worked out from each block's line count.
     """
     lines = materialize(
         spark.read.text(path).selectExpr(
@@ -94,15 +92,22 @@ def read_csv_delivery(spark: SparkSession, path: str) -> DataFrame:
         "csv-blocks",
     )
     offsets = running_sums(ordered, [], ["file_name", "block"], {"through": "lines"})
-    table = F.regexp_extract("file_name", _TABLE_IN_FILE_NAME, 1)
     return (
         lines.join(offsets, ["file_name", "block"])
         .withColumns(
             {
                 "line_id": F.expr("through - lines + row - first_row + 1"),
                 "line_no": F.expr("through_in_file - lines + row - first_row + 1"),
-                "table_name": F.when(table == "", "unknown").otherwise(F.concat(table, F.lit("s"))),
+                "table_name": _table_of("file_name"),
             }
         )
         .select(*CSV_LINES.names)
     )
+
+
+def _table_of(file_name: str) -> Column:
+    matches = (
+        F.when(F.col(file_name).rlike(f"^({table}|{qualified.replace('.', '[._]')})"), table)
+        for table, qualified in QUALIFIED_NAMES.items()
+    )
+    return F.coalesce(*matches, F.lit("unknown"))

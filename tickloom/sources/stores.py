@@ -72,7 +72,7 @@ class TradeStore(Store):
         super().__init__(spark, path)
         root = self.root
         self.tables = {
-            name: Table(root / name.replace("_", "/"), schema)
+            name: Table(root / schemas.QUALIFIED_NAMES[name].replace(".", "/"), schema)
             for name, schema in schemas.TRADE_TABLES.items()
         }
         self.intake = Table(
@@ -101,6 +101,7 @@ class TradeStore(Store):
             table.create()
 
     def exists(self) -> bool:
+        """Whether this folder holds a trade store."""
         return any(table.location.exists() for table in self.tables.values())
 
     def logs(self) -> TradeLogs:

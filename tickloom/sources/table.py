@@ -65,6 +65,7 @@ class Table:
         return [commit for commit in self.commits() if commit.kind == APPEND]
 
     def has_label(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
     def current_commits(self, before: str | None = None) -> list[Commit]:
