@@ -36,9 +36,10 @@ def test_a_table_ignores_unfinished_writes_and_repeated_labels(spark, tmp_path):
 def test_upserts_keep_the_latest_row_per_key_and_compact_themselves(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 3)
     table = Table(Location(spark, str(tmp_path)), PAIRS, key=("key",))
+    table.append(frame(spark, [(1, "x"), (1, "y"), (3, "z"), (3, "z")], PAIRS))
     for rows in ([(1, "a"), (None, "a")], [(2, "b")], [(None, "c")], [(1, None)]):
         table.upsert(frame(spark, rows, PAIRS))
-    assert_rows(table.read(), [(1, None), (2, "b"), (None, "c")])
+    assert_rows(table.read(), [(1, None), (2, "b"), (None, "c"), (3, "z"), (3, "z")])
     assert len(table.current_commits()) == 2
 
 

@@ -8,7 +8,7 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.rows import csv_lines, day, frame, logs, trade
 from tests.stops import run_with_stops
 from tickloom.jobs import trade_loads, trade_reports
-from tickloom.operators.trades import delivery
+from tickloom.operators.trades import delivery, metrics
 from tickloom.plans import deliveries_sql, trades_sql
 from tickloom.schemas import CSV_LINES, TRADE_TABLES
 from tickloom.sources.catalog import register_trade_store
@@ -118,3 +118,10 @@ def test_refreshing_some_dates_replaces_only_those(spark, tmp_path):
     trade_reports.refresh_daily_metrics(short_trades(2, [0, 1, 3]), table, dates)
     found = rows_of(table.read().selectExpr("day(trade_date)", "login"))
     assert found == [(10, 1), (11, 2), (13, 1)]
+
+
+@pytest.mark.parametrize("date", ["2024-03-10", "2024-05-31", "2024-06-01", "1970-01-01"])
+def test_one_day_alone_has_the_same_metrics_as_among_all(spark, awkward_dir, date):
+    found = metrics.daily_metrics(read_trade_logs(spark, awkward_dir), (day(date), day(date)))
+    that_day = f"FROM ({trades_sql.DAILY_TRADING_METRICS}) WHERE trade_date = '{date}'"
+    assert_matches_sql(found, awkward_dir, that_day)

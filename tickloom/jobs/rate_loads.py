@@ -97,10 +97,9 @@ def restate_history(rates: DataFrame, store: RateStore) -> DataFrame:
 
     Returns the new history with each row's `outcome` and the number of `old_rows` it replaced.
     """
-    old = store.history.read()
     averages = history.daily_averages(rates, store.zone)
-    changes = materialize(history.restatements(old, averages), "restatements")
-    store.history.replace(history.restated_history(old, changes))
+    changes = materialize(history.restatements(store.history.read(), averages), "restatements")
+    store.history.upsert(changes)
     return (
         store.history.read()
         .join(changes.select(*history.PAIR_DATE, "old_rows"), history.PAIR_DATE, "left")

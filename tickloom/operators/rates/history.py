@@ -47,12 +47,6 @@ def restatements(history: DataFrame, averages: DataFrame) -> DataFrame:
     return averages.join(stored, PAIR_DATE, "left").fillna(0, ["old_rows"])
 
 
-def restated_history(history: DataFrame, averages: DataFrame) -> DataFrame:
-    """`history` with each daily average in place of all rows of its pair and date."""
-    kept = history.join(averages, PAIR_DATE, "left_anti")
-    return kept.unionByName(averages, allowMissingColumns=True)
-
-
 def scheduled_history(
     quotes: DataFrame, zone: str = LOCAL_ZONE, run_utc_hour: int = DAILY_RUN_UTC_HOUR
 ) -> DataFrame:

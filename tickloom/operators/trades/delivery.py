@@ -156,12 +156,6 @@ def delivered_changes(parsed: DataFrame, table: str, stored: DataFrame) -> DataF
     )
 
 
-def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """`stored`, whose first column is its key, with each change replacing or adding a whole row."""
-    key = stored.columns[0]
-    return stored.join(changes, key, "left_anti").unionByName(changes.select(*stored.columns))
-
-
 def exclusion_changes(changes: dict[str, DataFrame], logs: TradeLogs) -> DataFrame:
     """The trades that changed marks exclude or let back in, and how many stored rows each has.
 

@@ -1,17 +1,18 @@
 """The trading metrics: per account, trades held under a minute and opposite pairs."""
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.trades.holds import closed_trades, is_short
 from tickloom.operators.trades.marks import exclude_marked, unmarked_trades
 from tickloom.operators.trades.openings import mt4_openings, mt5_openings
 from tickloom.operators.trades.opposite_counts import pairs_by_later_opening
-from tickloom.rules import PAIR_WINDOW_SECONDS, SHORT_HOLD_SECONDS
+from tickloom.rules import ENTRY_OUT, PAIR_WINDOW_SECONDS, SHORT_HOLD_SECONDS
 from tickloom.sources.inputs import TradeLogs
+from tickloom.sources.scratch import materialize
 
 METRICS = ("deals_1_minute", "paired_deals_30_sec")
 
@@ -54,7 +55,7 @@ def daily_metrics(
     A short trade counts on the date of its close and a pair on that of its later opening, so the
     days add up to the overall metrics.
     """
-    terms = _metric_terms(logs, rules, dates)
+    terms = _metric_terms(_bearing_on(logs, dates, rules) if dates else logs, rules)
     if dates:
         terms = terms.where(F.col("trade_date").between(*map(str, dates)))
     return _summed(terms, ["platform", "login", "trade_date"])
@@ -73,7 +74,27 @@ def watchlist(metrics: DataFrame, account_pairs: DataFrame) -> DataFrame:
     )
 
 
-def _metric_terms(logs: TradeLogs, rules: MetricRules, dates: DateRange | None = None) -> DataFrame:
+def _bearing_on(logs: TradeLogs, dates: DateRange, rules: MetricRules) -> TradeLogs:
+    """The rows that can count on `dates`: those near them, and whole positions that close then."""
+    first, last = dates
+
+    def near(time: str) -> Column:
+        return F.expr(
+            f"""{time} >= TIMESTAMP_NTZ '{first}' - INTERVAL '{rules.pair_window_seconds}' SECOND
+            AND {time} < TIMESTAMP_NTZ '{last}' + INTERVAL 1 DAY"""
+        )
+
+    nearby, distant = logs.mt5_deals.where(near("time")), logs.mt5_deals.where(~near("time"))
+    closing = nearby.where(f"entry = {ENTRY_OUT}").select("positionid").distinct()
+    related = distant.join(materialize(closing, "closing-positions"), "positionid", "left_semi")
+    return replace(
+        logs,
+        mt4_trades=logs.mt4_trades.where(near("open_time") | near("close_time")),
+        mt5_deals=nearby.unionByName(related),
+    )
+
+
+def _metric_terms(logs: TradeLogs, rules: MetricRules) -> DataFrame:
     """Dated contributions to either metric. Summing a union spares an outer join of the two."""
     short = (
         closed_trades(logs)
@@ -84,12 +105,6 @@ def _metric_terms(logs: TradeLogs, rules: MetricRules, dates: DateRange | None =
     if rules.marks_apply_to_mt5_pairs:
         deals = exclude_marked(deals, logs.mt5_marks, "positionid")
     openings = mt4_openings(trades).unionByName(mt5_openings(deals))
-    if dates:
-        first, last = dates
-        openings = openings.where(
-            f"""open_time >= TIMESTAMP_NTZ '{first}' - INTERVAL '{rules.pair_window_seconds}' SECOND
-            AND open_time < TIMESTAMP_NTZ '{last}' + INTERVAL 1 DAY"""
-        )
     counts = {"paired_deals_30_sec": (rules.pair_window_seconds, "true")}
     paired = pairs_by_later_opening(openings, counts).selectExpr(
         "platform", "login", "date(open_time) AS trade_date", *counts

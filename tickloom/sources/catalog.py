@@ -8,10 +8,12 @@ from tickloom.sources.table import Table
 def register_table(table: Table, namespace: str, name: str) -> None:
     """Create `namespace.name` if absent, as an external table that shows the current commits.
 
-    Call it again after a load. Only catalog entries change, never files.
+    Call it again after a load. SQL cannot apply upserts, so pending ones are compacted first.
     """
-    if table.key or table.partition_by:
-        raise ValueError("only plain tables can be registered; make a view of the others' read()")
+    if table.partition_by:
+        raise ValueError("a partitioned table cannot be registered; make a view of its read()")
+    if table.pending_upserts():
+        table.compact()
     spark, qualified = table.location.spark, f"`{namespace}`.`{name}`"
     location = table.location.path.replace("'", r"\'")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")

@@ -46,6 +46,7 @@ class RateStore(Store):
             root / "history",
             columns(schemas.RATE_HISTORY, quote_count=BIGINT, written_at=INSTANT),
             sort_by=("date", "currency_pair"),
+            key=("date", "currency_pair"),
             optional=("quote_count", "written_at"),
         )
         self.latest = Table(
@@ -72,7 +73,11 @@ class TradeStore(Store):
         super().__init__(spark, path)
         root = self.root
         self.tables = {
-            name: Table(root / schemas.QUALIFIED_NAMES[name].replace(".", "/"), schema)
+            name: Table(
+                root / schemas.QUALIFIED_NAMES[name].replace(".", "/"),
+                schema,
+                key=(schema.names[0],),
+            )
             for name, schema in schemas.TRADE_TABLES.items()
         }
         self.intake = Table(

@@ -15,16 +15,16 @@ from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import TEXT, columns
 from tickloom.sources.files import Location
 
-APPEND, REPLACE, REPLACE_DATES = "append", "replace", "dates"
+APPEND, UPSERT, REPLACE, REPLACE_DATES = "append", "upsert", "replace", "dates"
 
-# Readers of a keyed table merge its upserts, so their number is kept below this.
+# Readers apply upserts on the fly. At this many, they are folded into a rewritten table.
 MAX_PENDING_UPSERTS = 32
 
 
@@ -40,8 +40,8 @@ class Commit(NamedTuple):
 class Table:
     """A stored table.
 
-    With a `key`, the latest row written for each key hides earlier ones. A write may leave out the
-    `optional` columns, which are then null.
+    `key` is what an upsert matches rows by. A write may leave out the `optional` columns, which are
+    then null.
     """
 
     location: Location
@@ -74,6 +74,10 @@ class Table:
         replacements = [i for i, commit in enumerate(commits) if commit.kind == REPLACE]
         return commits[max(replacements, default=0) :]
 
+    def pending_upserts(self) -> int:
+        """The upserts since the table was last rewritten."""
+        return sum(commit.kind == UPSERT for commit in self.current_commits())
+
     def read(self, before: str | None = None) -> DataFrame:
         """The rows as of now, or as they were before the write labelled `before`.
 
@@ -85,9 +89,8 @@ class Table:
             if commit.kind == REPLACE_DATES:
                 in_range = F.col(self.partition_by).between(*commit.label.split("_"))
                 rows = rows.where(~in_range | (F.col("commit") >= commit.id))
-        if self.key and len(commits) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
+            rows = self._without_replaced(rows, upserts)
         return rows.select(*self.schema.names)
 
     def read_commits(self, commits: list[Commit]) -> DataFrame:
@@ -108,9 +111,15 @@ class Table:
         self.append(rows.select(*self.schema.names).exceptAll(self.read()))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Add or replace rows by key. `rows` holds each key at most once."""
-        self.append(rows, label)
-        if len(self.current_commits()) >= MAX_PENDING_UPSERTS:
+        """Let `rows` take the place of all rows with their keys, writing only `rows` themselves.
+
+        Does nothing if a write with this label has already finished.
+        """
+        if not self.key:
+            raise ValueError(f"{self.location.path} has no key")
+        if not (label and self.has_label(label)):
+            self._publish(self._write(rows, UPSERT, label))
+        if self.pending_upserts() >= MAX_PENDING_UPSERTS:
             self.compact()
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:
@@ -153,6 +162,12 @@ class Table:
         reader = spark.read.schema(schema).option("basePath", self.location.path)
         return reader.parquet(*(self._folder(commit.id) for commit in commits))
 
+    def _without_replaced(self, rows: DataFrame, upserts: list[Commit]) -> DataFrame:
+        newest = self._scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+        newest = newest.toDF(*(f"newest_{name}" for name in newest.columns))
+        same_key = " AND ".join(f"{name} <=> newest_{name}" for name in self.key)
+        return rows.join(newest, F.expr(f"{same_key} AND commit < newest_commit"), "left_anti")
+
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> Commit:
         commit_id = f"{len(self.commits()) + 1:09d}-{uuid.uuid4().hex[:8]}"
         partitions = [self.partition_by] if self.partition_by else []

@@ -69,6 +69,7 @@ def stream_daily(
         store.history,
         store.checkpoint("daily"),
         every,
+        mode="append",
         keep=lambda days: days_after_history(days, store.history.read()),
     )
 

@@ -54,13 +54,14 @@ def aggregate_into(
     table: Table,
     checkpoint: Location,
     every: str | None = None,
+    mode: str = "update",
     keep: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Start a streaming aggregate: changed rows go to a keyed table, finished rows to any other.
+    """Start a streaming aggregate that upserts changed rows, or in mode "append" adds final ones.
 
     `keep` picks the rows of each batch that are written.
     """
-    mode, store = ("update", table.upsert) if table.key else ("append", table.append)
+    store = table.upsert if mode == "update" else table.append
 
     def write(batch: DataFrame, label: str) -> None:
         if table.has_label(label):
