@@ -24,6 +24,8 @@ def test_each_response_gets_the_first_reason_that_applies(spark):
         body()[:-1]: "not_json",
         body() + " x": "not_json",
         body() + "]": "not_json",
+        body() + ", true": "not_json",
+        body() + ", true, null": "not_json",
         f"[{body()}]": "not_json",
         '{"success": "true"}': "not_success",
         '{"timestamp": 1}': "not_success",

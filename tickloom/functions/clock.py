@@ -81,8 +81,7 @@ def local_date(instant: str, zone: str) -> Column:
 
 def day_key(instant: str, zone: str) -> Column:
     """The calendar date of an instant in `zone`, as the integer yyyyMMdd."""
-    date = _local_date(instant, zone)
-    return F.expr(f"year({date}) * 10000 + month({date}) * 100 + day({date})")
+    return F.expr(f"int(replace(string({_local_date(instant, zone)}), '-', ''))")
 
 
 def _floor_div(value: str, width: int) -> str:

@@ -20,14 +20,18 @@ def json_document(text: str) -> Column:
     return F.expr(f"try_parse_json(concat('[', {text}, ',true]'))")
 
 
-def object_fields(document: str, names: list[str]) -> Column:
-    """A struct of the named fields, or null unless the text was exactly one JSON object.
+def object_fields(document: str, schema: str) -> Column:
+    """A struct of the fields in `schema`, or null unless the text was exactly one JSON object.
 
-    An object that repeats a key has no single meaning and counts as invalid.
+    A field that doesn't fit its type is null. An object that repeats a key has no single meaning
+    and counts as invalid.
     """
-    fields = ", ".join(f"`{name}`: VARIANT" for name in names)
-    is_single = f"array_size(try_cast({document} AS ARRAY<VARIANT>)) = 2"
-    return F.expr(f"if({is_single}, try_variant_get({document}, '$[0]', 'STRUCT<{fields}>'), NULL)")
+
+    def element(index: int, sql_type: str) -> str:
+        return f"try_variant_get({document}, '$[{index}]', '{sql_type}')"
+
+    is_single = f"{element(1, 'BOOLEAN')} AND {element(2, 'VARIANT')} IS NULL"
+    return F.expr(f"if({is_single}, {element(0, f'STRUCT<{schema}>')}, NULL)")
 
 
 def as_boolean(value: str) -> Column:
@@ -45,16 +49,6 @@ def as_text(value: str) -> Column:
     return _of_type(value, "STRING")
 
 
-def members(value: str) -> Column:
-    """A JSON object as a map from each key to the text of its value, quoted or not."""
-    return F.expr(f"try_cast({value} AS MAP<STRING, STRING>)")
-
-
-def nested_members(value: str) -> Column:
-    """An object of objects as an array of each `key` and its `members` as `value`."""
-    return F.expr(f"map_entries(try_cast({value} AS MAP<STRING, MAP<STRING, STRING>>))")
-
-
 def decimal_number(text: Column) -> Column:
     """A number in decimal notation. One too large for a double comes out infinite."""
     return F.when(text.rlike(_DECIMAL_NUMBER), text.cast("double"))

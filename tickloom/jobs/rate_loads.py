@@ -11,15 +11,12 @@ from tickloom.operators.rates import history, hourly, responses
 from tickloom.rules import BACKFILL_DAYS, LOCAL_ZONE
 from tickloom.session import in_parallel
 from tickloom.sources.csv_files import export_csv
-from tickloom.sources.landing import Landing
+from tickloom.sources.landing import BACKLOG_BATCH_BYTES, Landing
 from tickloom.sources.scratch import materialize
 from tickloom.sources.stores import RateStore
 from tickloom.streaming.rates import stream_raw_log
 from tickloom.streaming.runner import for_each_batch
 
-# A backlog of responses is logged in batches of this size, so a stop repeats only one of them.
-LOG_BATCH_BYTES = 256 * 2**30
-
 EXPORT_SCHEMAS = {
     "raw": schemas.RAW_LOG,
     "hourly": schemas.HOURLY_RATES,
@@ -30,7 +27,7 @@ EXPORT_SCHEMAS = {
 def run_live_job(live: Landing, store: RateStore) -> None:
     """The three-hourly job: log the newly landed responses, then load the hours that they add."""
     store.create()
-    stream_raw_log(live.stream(bytes_per_batch=LOG_BATCH_BYTES), store).awaitTermination()
+    stream_raw_log(live.stream(bytes_per_batch=BACKLOG_BATCH_BYTES), store).awaitTermination()
     rate_steps.load_logged_quotes(store)
 
 

@@ -35,19 +35,18 @@ def account_signs(logs: TradeLogs) -> DataFrame:
     `odd_hours` is the share of its openings that would have to move to another hour of the day for
     it to trade like all accounts together.
     """
-    hourly = [f"hour{hour}" for hour in _HOURS]
-    counts, overall = materialize_measured(
-        _account_counts(logs), "account-counts", F.array(*map(F.sum, hourly))
-    )
-    usual = [(openings or 0) / (sum(filter(None, overall)) or 1) for openings in overall]
-    moved = " + ".join(f"abs({own} - openings * {share}D)" for own, share in zip(hourly, usual))
+    overall = F.array(*(F.expr(f"coalesce(sum(by_hour[{hour}]), 0)") for hour in _HOURS))
+    counts, totals = materialize_measured(_account_counts(logs), "account-counts", overall)
+    usual = ", ".join(f"{total / (sum(totals) or 1)}D" for total in totals)
+    excess = f"zip_with(by_hour, array({usual}), (own, share) -> abs(own - openings * share))"
+    moved = f"aggregate({excess}, 0D, (total, one) -> total + one)"
     return counts.selectExpr(
         "login",
         "openings",
         f"short / (closed + {_PRIOR_TRADES}) AS short_share",
         f"pairs / (openings + {_PRIOR_TRADES}) AS pairs_per_opening",
         "partners",
-        f"({moved}) / 2 / (openings + {_PRIOR_TRADES}) AS odd_hours",
+        f"{moved} / 2 / (openings + {_PRIOR_TRADES}) AS odd_hours",
     )
 
 
@@ -95,11 +94,12 @@ def _account_counts(logs: TradeLogs) -> DataFrame:
     for part in parts:
         terms = terms.unionByName(part, allowMissingColumns=True)
     totals = ("openings", "closed", "short", "pairs", "partners")
+    by_hour = (F.expr(f"sum(if(hour = {hour}, openings, 0))") for hour in _HOURS)
     return (
         terms.where("login IS NOT NULL")
         .groupBy("login")
         .agg(
             *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals),
-            *(F.expr(f"sum(if(hour = {hour}, openings, 0)) AS hour{hour}") for hour in _HOURS),
+            F.array(*by_hour).alias("by_hour"),
         )
     )

@@ -21,21 +21,26 @@ LIVE, TIMEFRAME = "live", "timeframe"
 # Quote times are unsigned 32-bit epoch seconds, which rules out milliseconds.
 MAX_EPOCH_SECONDS = 4294967295
 
-_BODY_FIELDS = ["success", "timestamp", "source", "quotes"]
+# The schemas of the bodies. Rates are read as text, because they may come in quotes.
+_OUTCOME = "success: VARIANT"
+_LIVE_BODY = "timestamp: VARIANT, source: VARIANT, quotes: MAP<STRING, STRING>"
+_TIMEFRAME_BODY = "quotes: MAP<STRING, MAP<STRING, STRING>>"
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
-    """Add the body's fields as `payload`, and the `failure` that keeps a response out of the log.
+    """Add the parsed body as `document`, and the `failure` that keeps a response out of the log.
 
     `failure` is null, or the first of 'bad_status', 'not_json' and 'not_success' that applies.
     """
     failure = (
         F.when(F.expr("http_status IS DISTINCT FROM 200"), "bad_status")
-        .when(F.isnull("payload"), "not_json")
-        .when(json.as_boolean("payload.success"), None)
+        .when(F.isnull("outcome"), "not_json")
+        .when(json.as_boolean("outcome.success"), None)
         .otherwise("not_success")
     )
-    return _with_payload(responses, "body").withColumn("failure", failure)
+    parsed = with_columns_once(responses, document=json.json_document("body"))
+    with_outcome = with_columns_once(parsed, outcome=json.object_fields("document", _OUTCOME))
+    return with_columns_once(with_outcome, failure=failure).drop("outcome")
 
 
 def parse_live(responses: DataFrame, currency: str = QUOTE_CURRENCY) -> DataFrame:
@@ -111,7 +116,7 @@ def provider_days(
         }
     )
     listed = F.transform(
-        json.nested_members("payload.quotes"),
+        F.map_entries(json.object_fields("document", _TIMEFRAME_BODY).quotes),
         lambda day: F.struct(
             json.iso_date(day.key).alias("date"),
             json.decimal_number(F.try_element_at(day.value, "currency_pair")).alias("rate"),
@@ -129,20 +134,13 @@ def provider_days(
     )
 
 
-def _with_payload(rows: DataFrame, body: str) -> DataFrame:
-    parsed = with_columns_once(rows, document=json.json_document(body))
-    payload = json.object_fields("document", _BODY_FIELDS)
-    return with_columns_once(parsed, payload=payload).drop("document")
-
-
 def _with_quote(checked: DataFrame, currency: str) -> DataFrame:
     fields = with_columns_once(
-        checked,
+        with_columns_once(checked, payload=json.object_fields("document", _LIVE_BODY)),
         epoch=json.as_integer("payload.timestamp"),
         source=json.as_text("payload.source"),
-        quotes=json.members("payload.quotes"),
     ).withColumn("currency_pair", F.concat_ws("", "source", F.lit(currency)))
-    number = json.decimal_number(F.try_element_at("quotes", "currency_pair"))
+    number = json.decimal_number(F.try_element_at("payload.quotes", "currency_pair"))
     in_range = F.col("epoch").between(0, MAX_EPOCH_SECONDS)
     return (
         with_columns_once(fields, number=number)
@@ -152,5 +150,5 @@ def _with_quote(checked: DataFrame, currency: str) -> DataFrame:
                 "rate": F.when(is_finite(F.col("number")), F.col("number")),
             }
         )
-        .drop("payload", "epoch", "quotes", "number")
+        .drop("document", "payload", "epoch", "number")
     )

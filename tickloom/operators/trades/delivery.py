@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.csv_fields import field_value, has_shape, split_fields
 from tickloom.operators.joins import join_summary
 from tickloom.operators.once import with_columns_once
 from tickloom.operators.trades.marks import excludes, markable_rows
-from tickloom.schemas import ANY_TRADE_ROW, CSV_LINES, TEXT, TRADE_TABLES
+from tickloom.schemas import ANY_TRADE_ROW, CSV_LINES, TRADE_TABLES
 from tickloom.sources.inputs import TradeLogs
 
 _KEY = ["key_value", "table_name"]
@@ -32,15 +32,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for table, schema in TRADE_TABLES.items()
     )
     fields = F.when(F.coalesce(*shapes), split_fields("line_text"))
-    split = with_columns_once(records(lines), fields=fields)
-    values = {c.name: field_value(_field_text(c.name), c.dataType) for c in ANY_TRADE_ROW}
-    out_of_range = (
-        f"({c.name} IS NULL AND {_field_text(c.name)} != '')"
-        for c in ANY_TRADE_ROW
-        if c.dataType != TEXT
-    )
+    texts = {f"{name}_text": _field_text(name) for name in ANY_TRADE_ROW.names}
+    values = {c.name: field_value(f"{c.name}_text", c.dataType) for c in ANY_TRADE_ROW}
+    out_of_range = (f"({name} IS NULL AND {name}_text != '')" for name in values)
     keys = " ".join(f"WHEN '{table}' THEN {s.names[0]}" for table, s in TRADE_TABLES.items())
-    return with_columns_once(split, **values).selectExpr(
+    # Three steps keep each generated method below the size that the JVM is willing to compile.
+    typed = records(lines)
+    for step in ({"fields": fields}, texts, values):
+        typed = with_columns_once(typed, **step)
+    return typed.selectExpr(
         *CSV_LINES.names,
         *values,
         f"CASE table_name {keys} END AS key_value",
@@ -178,11 +178,11 @@ def exclusion_changes(changes: dict[str, DataFrame], logs: TradeLogs) -> DataFra
     return flipped.join(affected, trade, "left").fillna(0, ["affected_rows"])
 
 
-def _field_text(column: str) -> str:
+def _field_text(column: str) -> Column:
     """The field that holds `column` in a line's own table; null if that table lacks it."""
     places = " ".join(
         f"WHEN '{table}' THEN {schema.names.index(column)}"
         for table, schema in TRADE_TABLES.items()
         if column in schema.names
     )
-    return f"get(fields, CASE table_name {places} END)"
+    return F.expr(f"get(fields, CASE table_name {places} END)")

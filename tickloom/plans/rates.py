@@ -98,9 +98,11 @@ def quote_tables_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def read_back(name: str) -> DataFrame:
-        schema = columns(columns(time_text=TEXT), rate_loads.EXPORT_SCHEMAS[name][1:])
-        rows = read_csv(spark, folders[name], schema, multi_line=True)
-        return rows.selectExpr(f"'{name}' AS table_name", "*")
+        schema = rate_loads.EXPORT_SCHEMAS[name]
+        time, *values = schema.names
+        as_written = columns(columns(**{time: TEXT}), schema[1:])
+        rows = read_csv(spark, folders[name], as_written, multi_line=True)
+        return rows.selectExpr(f"'{name}' AS table_name", f"{time} AS time_text", *values)
 
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(read_back, folders))
 

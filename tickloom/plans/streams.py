@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs.rate_steps import adopt_hourly
 from tickloom.schemas import HOURLY_RATES
 from tickloom.sources.inputs import read_input, read_trade_logs
-from tickloom.sources.landing import landed_input
+from tickloom.sources.landing import BACKLOG_BATCH_BYTES, landed_input
 from tickloom.sources.scratch import scratch_path
 from tickloom.sources.stores import MonitorStore, RateStore
 from tickloom.streaming import rates, trades
@@ -24,14 +24,14 @@ def stream_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving quotes into the stored hourly table; the first poll of an hour wins."""
     store = _rate_store(spark)
     adopt_hourly(read_input(spark, data_dir, "hourly_rates"), store)
-    rates.stream_hourly(_arriving(spark, data_dir, "live_responses"), store).awaitTermination()
+    rates.stream_hourly(_in_order(spark, data_dir, "live_responses"), store).awaitTermination()
     return store.hourly.read().select(*HOURLY_RATES.names)
 
 
 def stream_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each pair's daily average once its local day is over."""
     store = _rate_store(spark)
-    rates.stream_daily(_arriving(spark, data_dir, "hourly_rates"), store).awaitTermination()
+    rates.stream_daily(_in_order(spark, data_dir, "hourly_rates"), store).awaitTermination()
     return store.history.read().drop("written_at")
 
 
@@ -78,6 +78,11 @@ def stream_account_pair_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return landed_input(spark, data_dir, name).stream(bytes_per_batch=BACKLOG_BATCH_BYTES)
+
+
+def _in_order(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table's files need not follow time, so the stream takes them all as one batch."""
     return landed_input(spark, data_dir, name).stream()
 
 

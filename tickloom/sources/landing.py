@@ -15,6 +15,9 @@ from tickloom.sources.scratch import materialize
 # Formats in which a file holds bare response bodies: one per file, or one per line.
 BODY_FILES, BODY_LINES = "body-files", "body-lines"
 
+# Where arrival order doesn't matter, a backlog is cut into batches, so a stop repeats only one.
+BACKLOG_BATCH_BYTES = 256 * 2**30
+
 # Spark reports file names percent-encoded.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 

@@ -40,7 +40,8 @@ def stream_hourly(
     """
 
     def load(batch: DataFrame, label: str) -> None:
-        with cached(parse_live(spread(batch))) as parsed:
+        rejected_body = F.when(F.isnotnull("reason"), F.col("body"))
+        with cached(parse_live(spread(batch)).withColumn("body", rejected_body)) as parsed:
             store.rejected_responses.append(rejected(parsed, LIVE), label)
             append_new_hours(first_polls(usable_quotes(parsed, store.zone)), store, label)
 
