@@ -4,6 +4,7 @@ import statistics
 from itertools import accumulate
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from tickloom.operators.trades import (
     similarity,
     sliding_pairs,
 )
-from tickloom.plans.accounts import mirrored_round_trips
-from tickloom.plans.accounts_sql import MIRRORED_ROUND_TRIPS
+from tickloom.plans.accounts import account_pairs_any_window, mirrored_round_trips
+from tickloom.plans.accounts_sql import ACCOUNT_PAIRS_ANY_WINDOW, MIRRORED_ROUND_TRIPS
 
 # Comparing this many rows with each other would take hours.
 CROWD = 300_000
@@ -62,6 +63,26 @@ def test_a_crowded_bucket_yields_only_its_qualifying_pairs(spark):
     assert rows_of(busiest) == [((CROWD // 2) ** 2,)]
 
 
+def test_a_busy_account_is_not_read_once_per_partner(spark):
+    login, micros = "if(id % 2 = 0, 0, id)", f"id * id div {CROWD} * 200"
+    crowd = generated_openings(spark, CROWD, login, "id % 2", micros)
+    times = np.arange(CROWD, dtype=np.int64) ** 2 // CROWD * 200
+    busy, width = times[::2], 30_000_000
+    found = dict(rows_of(sliding_pairs.sliding_account_pairs(crowd).select("login2", "max_pairs")))
+    assert len(found) == CROWD // 2
+    for partner in Random(9).sample(sorted(found), 40):
+        starts = np.append(busy, times[partner])
+        starts = starts[(starts > times[partner] - width) & (starts <= times[partner])]
+        held = np.searchsorted(busy, starts + width) - np.searchsorted(busy, starts)
+        assert found[partner] == held.max()
+
+
+def test_sharing_a_busy_accounts_scan_changes_no_result(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sliding_pairs, "MANY_INSTANTS", 0)
+    found = account_pairs_any_window(spark, data_dir)
+    assert_matches_sql(found, data_dir, ACCOUNT_PAIRS_ANY_WINDOW)
+
+
 def test_trading_the_same_news_does_not_make_accounts_candidates(spark):
     bucket = "if(id % 6 < 2, id % 6, if(id < 12, id % 6, id))"
     crowd = generated_openings(spark, CROWD, "id div 6", action=0, micros=f"{bucket} * 30000000")

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import to_micros
 from tickloom.operators.joins import join_summary
 from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR, BUCKET, episodes
+from tickloom.operators.trades.lopsided_windows import best_windows
 from tickloom.operators.trades.openings import pairable, with_micros, with_time_bucket
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, materialize_measured
+
+# In one frame, a quiet login has at most few instants and a very busy one more than many.
+FEW_INSTANTS, MANY_INSTANTS = 32, 256
 
 _PARTY = [*BUCKET, "login"]
 
@@ -20,19 +24,22 @@ def sliding_account_pairs(
 
     Every window lies inside a frame of two consecutive buckets, so only the episodes of those
     frames can qualify. Where both logins' openings in a frame fit into one window, the frame's
-    count is the answer. Over the others a window is slid.
+    count is the answer. Over the others a window is slid, except that a very busy login's quiet
+    partners share that work (see `lopsided_windows`).
     """
     width, known = to_micros(seconds), pairable(openings)
     activity = _in_frames(known, seconds).withColumn("openings", F.lit(1))
     candidates = materialize(episodes(activity, more_than), "candidates")
     instants = materialize(_instants_of(candidates, known, seconds), "instants")
-    spanned = _with_span(candidates, instants)
-    fitting = spanned.where(f"last - first < {width}")
-    slid = _pairs_in_window(_parties(spanned.where(f"last - first >= {width}")), instants, width)
+    planned, methods = materialize_measured(
+        _with_method(candidates, instants, width), "planned-windows", F.collect_set("method")
+    )
+    counts = planned.where("method = 'fits'").select(*ACCOUNT_PAIR, "pair_count")
+    for method, count in (("slide", _pairs_in_window), ("lopsided", best_windows)):
+        if method in methods:
+            counts = counts.union(count(planned.where(f"method = '{method}'"), instants, width))
     return (
-        fitting.select(*ACCOUNT_PAIR, "pair_count")
-        .unionByName(slid)
-        .groupBy(*ACCOUNT_PAIR)
+        counts.groupBy(*ACCOUNT_PAIR)
         .agg(F.max("pair_count").alias("max_pairs"))
         .where(f"max_pairs > {more_than}")
     )
@@ -59,17 +66,27 @@ def _instants_of(candidates: DataFrame, openings: DataFrame, seconds: float) ->
     return with_micros(involved, at="open_time").drop("open_time")
 
 
-def _with_span(candidates: DataFrame, instants: DataFrame) -> DataFrame:
-    """Add the `first` and `last` moment at which either login opened in the frame."""
-    spans = instants.groupBy(*_PARTY).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+def _with_method(candidates: DataFrame, instants: DataFrame, width: int) -> DataFrame:
+    """Add the `method` that suits each candidate, and what the methods need to know of it."""
+    spans = instants.groupBy(*_PARTY).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("instants")
+    )
+    method = f"""CASE WHEN max(last) - min(first) < {width} THEN 'fits'
+        WHEN min(instants) <= {FEW_INSTANTS} AND max(instants) > {MANY_INSTANTS} THEN 'lopsided'
+        ELSE 'slide' END"""
     return (
         join_summary(_parties(candidates), spans, _PARTY, "inner")
         .groupBy(*candidates.columns)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .agg(
+            F.expr(method).alias("method"),
+            F.max("last").alias("last"),
+            F.expr("max(struct(instants, login)).login AS busy"),
+            F.expr("min(struct(instants, login)).login AS quiet"),
+        )
     )
 
 
-def _pairs_in_window(parties: DataFrame, instants: DataFrame, width: int) -> DataFrame:
+def _pairs_in_window(pairs: DataFrame, instants: DataFrame, width: int) -> DataFrame:
     """The opposite `pair_count` in the window after each opening enters or leaves it.
 
     Each such event changes the count by what the other login then holds on the other sides.
@@ -77,7 +94,7 @@ def _pairs_in_window(parties: DataFrame, instants: DataFrame, width: int) -> Dat
     arrival can only lower the count and are left out.
     """
     events = (
-        instants.join(parties, _PARTY)
+        instants.join(_parties(pairs), _PARTY)
         .selectExpr(
             *ACCOUNT_PAIR,
             *BUCKET,
