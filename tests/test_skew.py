@@ -40,7 +40,7 @@ def generated_openings(spark, rows, login, action, micros):
 
 def test_a_burst_is_counted_without_building_its_pairs(spark):
     burst = generated_openings(spark, CROWD, login=1, action="id % 2", micros="id div 3")
-    terms = opposite_counts.pairs_by_later_opening(burst, {"pairs": (30, "true")})
+    terms = opposite_counts.pairs_by_later_opening(burst, pairs=opposite_counts.PairRule())
     assert rows_of(terms.agg(F.sum("pairs"))) == [((CROWD // 2) ** 2,)]
 
 

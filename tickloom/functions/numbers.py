@@ -1,4 +1,4 @@
-"""Checks and rounding for rates."""
+"""Checks, totals and rounding for numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def is_positive_finite(value: str) -> Column:
     return F.expr(f"{value} > 0 AND {value} < double('Infinity')")
 
 
+def total(column: str) -> Column:
+    """The aggregate sum of a column under its own name; 0 where it has no value."""
+    return F.expr(f"coalesce(sum({column}), 0) AS {column}")
+
+
 def to_cents(value: str) -> Column:
     """Two decimals, half to even. Doubles too large to hold cents stay as they are.
 

@@ -9,7 +9,7 @@ from tickloom.operators.trades import activity, metrics
 from tickloom.operators.trades.account_pairs import account_pairs
 from tickloom.operators.trades.metrics import DateRange, MetricRules
 from tickloom.operators.trades.openings import unmarked_openings
-from tickloom.schemas import BIGINT, BINARY, DATE, TEXT, TRADE_TABLES, columns
+from tickloom.schemas import BIGINT, BINARY, DATE, TEXT, columns
 from tickloom.session import in_parallel
 from tickloom.sources.csv_files import export_csv, read_csv
 from tickloom.sources.files import Location
@@ -50,10 +50,9 @@ def export_watchlist(logs: TradeLogs, output: str) -> DataFrame:
 
 def export_trade_tables(logs: TradeLogs, output: str) -> TradeLogs:
     """Write the four trade tables as CSV folders under `output`, and return what was written."""
-    spark = logs.mt4_trades.sparkSession
-    tables = {name: getattr(logs, name) for name in TRADE_TABLES}
+    spark, tables = logs.mt4_trades.sparkSession, logs.by_name()
     written = in_parallel(spark, lambda name: _export(tables[name], output, name), tables)
-    return TradeLogs(**dict(zip(TRADE_TABLES, written)))
+    return TradeLogs(**dict(zip(tables, written)))
 
 
 def analyse_delivery(lines: DataFrame, store: TradeStore, output: str) -> Reports:

@@ -8,13 +8,15 @@ weights between signs of different units (compare ECOD, Li and others, 2022).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import total
+from tickloom.operators.joins import union_all
 from tickloom.operators.network.iteration import both_ways
 from tickloom.operators.ordered import with_rank
 from tickloom.operators.trades.account_pairs import account_pairs
 from tickloom.operators.trades.holds import closed_trades
 from tickloom.operators.trades.openings import unmarked_openings
-from tickloom.operators.trades.opposite_counts import pairs_by_later_opening
-from tickloom.rules import PAIR_WINDOW_SECONDS, SHORT_HOLD_SECONDS
+from tickloom.operators.trades.opposite_counts import PairRule, pairs_by_later_opening
+from tickloom.rules import SHORT_HOLD_SECONDS
 from tickloom.sources.inputs import TradeLogs
 from tickloom.sources.scratch import materialize, materialize_measured
 
@@ -23,7 +25,7 @@ SIGNS = ("short_share", "pairs_per_opening", "partners", "odd_hours")
 # Every account starts with this many unremarkable trades, so one odd trade doesn't top the queue.
 _PRIOR_TRADES = 10
 
-# Values within 0.1% of each other count as equal, which bounds the size of each histogram.
+# Signs are compared in steps of 0.001 in ln(1 + value), which bounds the size of each histogram.
 _LEVELS_PER_LOG_UNIT = 1000
 
 _HOURS = range(24)
@@ -36,8 +38,8 @@ def account_signs(logs: TradeLogs) -> DataFrame:
     it to trade like all accounts together.
     """
     overall = F.array(*(F.expr(f"coalesce(sum(by_hour[{hour}]), 0)") for hour in _HOURS))
-    counts, totals = materialize_measured(_account_counts(logs), "account-counts", overall)
-    usual = ", ".join(f"{total / (sum(totals) or 1)}D" for total in totals)
+    counts, hourly = materialize_measured(_account_counts(logs), "account-counts", overall)
+    usual = ", ".join(f"{openings / (sum(hourly) or 1)}D" for openings in hourly)
     excess = f"zip_with(by_hour, array({usual}), (own, share) -> abs(own - openings * share))"
     moved = f"aggregate({excess}, 0D, (total, one) -> total + one)"
     return counts.selectExpr(
@@ -82,24 +84,18 @@ def anomaly_scores(signs: DataFrame) -> DataFrame:
 def _account_counts(logs: TradeLogs) -> DataFrame:
     openings = unmarked_openings(logs)
     parts = [
+        openings.selectExpr("login", "hour(open_time) AS hour", "1 AS openings"),
         closed_trades(logs).selectExpr(
             "login", "1 AS closed", f"int(hold_seconds < {SHORT_HOLD_SECONDS}) AS short"
         ),
-        pairs_by_later_opening(openings, {"pairs": (PAIR_WINDOW_SECONDS, "true")}),
+        pairs_by_later_opening(openings, pairs=PairRule()),
         both_ways(account_pairs(openings)).selectExpr("login", "1 AS partners"),
     ]
-    terms = openings.groupBy("login", F.hour("open_time").alias("hour")).agg(
-        F.count("*").alias("openings")
-    )
-    for part in parts:
-        terms = terms.unionByName(part, allowMissingColumns=True)
-    totals = ("openings", "closed", "short", "pairs", "partners")
-    by_hour = (F.expr(f"sum(if(hour = {hour}, openings, 0))") for hour in _HOURS)
+    counts = map(total, ("openings", "closed", "short", "pairs", "partners"))
+    by_hour = (F.expr(f"count_if(hour = {hour})") for hour in _HOURS)
     return (
-        terms.where("login IS NOT NULL")
+        union_all(parts)
+        .where("login IS NOT NULL")
         .groupBy("login")
-        .agg(
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals),
-            F.array(*by_hour).alias("by_hour"),
-        )
+        .agg(*counts, F.array(*by_hour).alias("by_hour"))
     )

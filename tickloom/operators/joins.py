@@ -1,5 +1,8 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str)
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that one lacks is null in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def suffixed(rows: DataFrame, suffix: str, keep: list[str]) -> DataFrame:
     """One side of a self-join: every column but those in `keep` gains `suffix`."""
     return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))

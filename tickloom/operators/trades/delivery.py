@@ -1,14 +1,12 @@
-"""Checking a delivery of CSV lines for the four trade tables, and merging it into stored rows."""
-
-from functools import reduce
+"""Checking a delivery of CSV lines for the four trade tables, and finding what it changes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.csv_fields import field_value, has_shape, split_fields
-from tickloom.operators.joins import join_summary
+from tickloom.operators.joins import join_summary, union_all
 from tickloom.operators.once import with_columns_once
-from tickloom.operators.trades.marks import excludes, markable_rows
+from tickloom.operators.trades.marks import excludes, rows_named_by
 from tickloom.schemas import ANY_TRADE_ROW, CSV_LINES, TRADE_TABLES
 from tickloom.sources.inputs import TradeLogs
 
@@ -62,8 +60,7 @@ def bad_lines(parsed: DataFrame, stored: TradeLogs) -> DataFrame:
     """
     keyed = parsed.where(_IS_KEYED)
     contested = (
-        keyed.select(*_KEY, "line_id")
-        .unionByName(stacked_rows(stored).select(*_KEY), allowMissingColumns=True)
+        union_all([keyed.select(*_KEY, "line_id"), _stored_again(parsed, stored).select(*_KEY)])
         .groupBy(*_KEY)
         .agg(
             F.count("*").alias("claims"),
@@ -103,11 +100,8 @@ def file_summaries(parsed: DataFrame, bad: DataFrame) -> DataFrame:
 def key_violations(parsed: DataFrame, stored: TradeLogs) -> DataFrame:
     """Delivered keys that are null, repeated or stored, with the number of different rows."""
     delivered = parsed.where("NOT malformed").select(*_KEY, "line_id", *ANY_TRADE_ROW.names)
-    delivered_keys = parsed.where(_IS_KEYED).select(*_KEY).distinct()
     versions = (
-        stacked_rows(stored)
-        .join(delivered_keys, _KEY)
-        .unionByName(delivered, allowMissingColumns=True)
+        union_all([delivered, _stored_again(parsed, stored)])
         .groupBy(*_KEY, *ANY_TRADE_ROW.names)
         .agg(
             F.count("line_id").alias("line_count"),
@@ -129,13 +123,10 @@ def key_violations(parsed: DataFrame, stored: TradeLogs) -> DataFrame:
 
 def stacked_rows(logs: TradeLogs) -> DataFrame:
     """The rows of all four tables, with `table_name` and `key_value` as in `parse_lines`."""
-    labelled = (
-        getattr(logs, table).selectExpr(
-            f"'{table}' AS table_name", f"{schema.names[0]} AS key_value", "*"
-        )
-        for table, schema in TRADE_TABLES.items()
+    return union_all(
+        rows.selectExpr(f"'{name}' AS table_name", f"{rows.columns[0]} AS key_value", "*")
+        for name, rows in logs.by_name().items()
     )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
 def delivered_changes(parsed: DataFrame, table: str, stored: DataFrame) -> DataFrame:
@@ -144,13 +135,12 @@ def delivered_changes(parsed: DataFrame, table: str, stored: DataFrame) -> DataF
     Adds the stored row as the struct `old`, and the `outcome` 'inserted' or 'updated'.
     """
     key, *values = TRADE_TABLES[table].names
-    latest = (
-        parsed.where(f"table_name = '{table}' AND {_IS_KEYED}")
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*values), "line_id").alias("new"))
-    )
+    lines = parsed.where(f"table_name = '{table}' AND {_IS_KEYED}")
+    latest = lines.groupBy(key).agg(F.max_by(F.struct(*values), "line_id").alias("new"))
+    # Unlike the outer join, a semi-join lets a small delivery pass over the table unshuffled.
+    named = stored.join(lines.select(key).distinct(), key, "left_semi")
     return (
-        latest.join(stored.select(key, F.struct(*values).alias("old")), key, "left")
+        latest.join(named.select(key, F.struct(*values).alias("old")), key, "left")
         .where("new IS DISTINCT FROM old")
         .selectExpr(key, "new.*", "old", "if(old IS NULL, 'inserted', 'updated') AS outcome")
     )
@@ -172,12 +162,18 @@ def exclusion_changes(changes: dict[str, DataFrame], logs: TradeLogs) -> DataFra
         for platform, marks in changes.items()
     )
     flips = excludes("old_type") != excludes("new_type")
-    flipped = reduce(DataFrame.unionByName, per_platform).where(flips)
+    flipped = union_all(per_platform).where(flips)
     trade = ["platform", "trade_id"]
-    affected = markable_rows(logs).groupBy(*trade).agg(F.count("*").alias("affected_rows"))
+    affected = rows_named_by(flipped, logs).groupBy(*trade).agg(F.count("*").alias("affected_rows"))
     return flipped.join(affected, trade, "left").fillna(0, ["affected_rows"])
 
 
+def _stored_again(parsed: DataFrame, stored: TradeLogs) -> DataFrame:
+    """The stored rows whose key the delivery brings again."""
+    delivered_keys = parsed.where(_IS_KEYED).select(*_KEY).distinct()
+    return stacked_rows(stored).join(delivered_keys, _KEY)
+
+
 def _field_text(column: str) -> Column:
     """The field that holds `column` in a line's own table; null if that table lacks it."""
     places = " ".join(

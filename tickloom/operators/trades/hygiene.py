@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_summary
-from tickloom.operators.trades.opposite_counts import pairs_by_later_opening
+from tickloom.operators.trades.opposite_counts import PairRule, pairs_by_later_opening
 from tickloom.rules import MT4, MT5, PAIR_WINDOW_SECONDS
 from tickloom.sources.inputs import TradeLogs
 from tickloom.sources.scratch import materialize
@@ -34,7 +34,7 @@ def cross_spelling_pairs(openings: DataFrame, within: float = PAIR_WINDOW_SECOND
     )
 
     def pairs(rows: DataFrame, sign: int) -> DataFrame:
-        terms = pairs_by_later_opening(rows, {"pairs": (within, "true")})
+        terms = pairs_by_later_opening(rows, pairs=PairRule(within))
         return terms.selectExpr("platform", "login", f"{sign} * pairs AS pairs")
 
     return (

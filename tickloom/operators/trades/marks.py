@@ -54,6 +54,13 @@ def markable_rows(logs: TradeLogs) -> DataFrame:
     return mt4.unionByName(mt5).where("trade_id IS NOT NULL")
 
 
+def rows_named_by(marks: DataFrame, logs: TradeLogs) -> DataFrame:
+    """The `markable_rows` whose `platform, trade_id` is in `marks`."""
+    named = markable_rows(logs).join(marks, ["platform", "trade_id"], "left_semi")
+    # Spark leaves a hot position unsplit if the next step could reuse the join's partitions.
+    return named.hint("rebalance")
+
+
 def audit_marks(logs: TradeLogs) -> DataFrame:
     """Per platform and mark type: its marks, those naming no trade, and what the rest hit."""
     marks = all_marks(logs)
@@ -81,13 +88,9 @@ def audit_marks(logs: TradeLogs) -> DataFrame:
 
 def often_marked_logins(logs: TradeLogs, at_least: int = 10) -> DataFrame:
     """The logins with `at_least` excluded tickets and positions, both platforms together."""
-    excluded = all_marks(logs).where(excludes("type"))
     return (
-        markable_rows(logs)
+        rows_named_by(all_marks(logs).where(excludes("type")), logs)
         .where("login IS NOT NULL")
-        .join(excluded, ["platform", "trade_id"], "left_semi")
-        # Spark leaves a hot position unsplit if the next step could reuse the join's partitions.
-        .hint("rebalance")
         .groupBy("login")
         .agg(F.count_distinct("platform", "trade_id").alias("marked"))
         .where(f"marked >= {at_least}")

@@ -6,10 +6,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import total
 from tickloom.operators.trades.holds import closed_trades, is_short
 from tickloom.operators.trades.marks import exclude_marked, unmarked_trades
 from tickloom.operators.trades.openings import mt4_openings, mt5_openings
-from tickloom.operators.trades.opposite_counts import pairs_by_later_opening
+from tickloom.operators.trades.opposite_counts import PairRule, pairs_by_later_opening
 from tickloom.rules import ENTRY_OUT, PAIR_WINDOW_SECONDS, SHORT_HOLD_SECONDS
 from tickloom.sources.inputs import TradeLogs
 from tickloom.sources.scratch import materialize
@@ -69,7 +70,7 @@ def watchlist(metrics: DataFrame, account_pairs: DataFrame) -> DataFrame:
         metrics.where("login IS NOT NULL")
         .unionByName(partners, allowMissingColumns=True)
         .groupBy("login")
-        .agg(*(F.expr(f"coalesce(sum({sign}), 0) AS {sign}") for sign in signs))
+        .agg(*map(total, signs))
         .withColumn("signals", F.expr(" + ".join(f"int({sign} > 0)" for sign in signs)))
     )
 
@@ -105,9 +106,9 @@ def _metric_terms(logs: TradeLogs, rules: MetricRules) -> DataFrame:
     if rules.marks_apply_to_mt5_pairs:
         deals = exclude_marked(deals, logs.mt5_marks, "positionid")
     openings = mt4_openings(trades).unionByName(mt5_openings(deals))
-    counts = {"paired_deals_30_sec": (rules.pair_window_seconds, "true")}
-    paired = pairs_by_later_opening(openings, counts).selectExpr(
-        "platform", "login", "date(open_time) AS trade_date", *counts
+    pairs = pairs_by_later_opening(openings, pairs=PairRule(rules.pair_window_seconds))
+    paired = pairs.selectExpr(
+        "platform", "login", "date(open_time) AS trade_date", "pairs AS paired_deals_30_sec"
     )
     return short.unionByName(paired, allowMissingColumns=True)
 
@@ -115,6 +116,6 @@ def _metric_terms(logs: TradeLogs, rules: MetricRules) -> DataFrame:
 def _summed(terms: DataFrame, keys: list[str]) -> DataFrame:
     return (
         terms.groupBy(*keys)
-        .agg(*(F.expr(f"coalesce(sum({metric}), 0) AS {metric}") for metric in METRICS))
+        .agg(*map(total, METRICS))
         .where(" OR ".join(f"{metric} > 0" for metric in METRICS))
     )

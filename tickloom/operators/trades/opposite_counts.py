@@ -7,11 +7,13 @@ thousands of tasks.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_div, slots_between, to_micros
+from tickloom.functions.numbers import total
 from tickloom.operators.trades.marks import excluded_keys
 from tickloom.operators.trades.openings import mt4_openings, mt5_openings, pairable, with_micros
 from tickloom.rules import MT4, MT5, PAIR_WINDOW_SECONDS
@@ -23,37 +25,39 @@ _MIN_SLICE = 5 * MINUTE
 _REACHES_PER_SLICE = 10
 
 
-def pairs_by_later_opening(
-    openings: DataFrame, counts: dict[str, tuple[float, str]]
-) -> DataFrame:
+class PairRule(NamedTuple):
+    """Which pairs count: the greatest gap in seconds, and a SQL condition on both openings."""
+
+    within: float = PAIR_WINDOW_SECONDS
+    among: str = "true"
+
+
+def pairs_by_later_opening(openings: DataFrame, **rules: PairRule) -> DataFrame:
     """Same-platform opposite pairs, credited to `platform, login, open_time` of the later opening.
 
-    `counts` maps each output column to the greatest gap in seconds and a SQL condition that both
-    openings must meet. The rows are terms to be summed: deals of one MT5 position don't pair, so
-    the pairs within each position are counted separately, with a negative sign.
+    Each rule gives a column of that name. The rows are terms to be summed: deals of one MT5
+    position don't pair, so the pairs within each position come again with a negative sign.
     """
-    conditions = dict.fromkeys(condition for _, condition in counts.values())
-    weights = {condition: f"weight{i}" for i, condition in enumerate(conditions)}
     keys = ["login", "symbol", "platform", "position"]
-    scopes = f"explode(if(platform = '{MT5}', array(NULL, trade_id), array(NULL)))"
+    weights = {rule.among: f"weight{i}" for i, rule in enumerate(rules.values())}
     instants = (
-        pairable(openings)
-        .where("trade_id IS NOT NULL")
-        .withColumn("position", F.expr(scopes))
+        _also_per_position(pairable(openings))
         .groupBy(*keys, "action", "open_time")
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for condition, name in weights.items()))
+        .agg(*(F.count_if(F.expr(among)).alias(weight) for among, weight in weights.items()))
     )
-    terms = {
-        name: F.expr(f"if(position IS NULL, 1, -1) * {weights[condition]}")
-        * _opposite_within(weights[condition], keys, to_micros(seconds))
-        for name, (seconds, condition) in counts.items()
-    }
-    reach = to_micros(max(seconds for seconds, _ in counts.values()))
+    sign = F.when(F.isnull("position"), 1).otherwise(-1)
+
+    def pairs(rule: PairRule) -> Column:
+        weight = weights[rule.among]
+        return sign * F.col(weight) * _opposite_within(weight, keys, to_micros(rule.within))
+
+    reach = to_micros(max(rule.within for rule in rules.values()))
     return (
         _in_slices(instants, keys, behind=reach)
-        .withColumns(terms)
-        .where("at_home AND (" + " OR ".join(f"{name} != 0" for name in counts) + ")")
-        .select("platform", "login", "open_time", *counts)
+        .withColumns({name: pairs(rule) for name, rule in rules.items()})
+        .where("at_home")
+        .where(" OR ".join(f"{name} != 0" for name in rules))
+        .select("platform", "login", "open_time", *rules)
     )
 
 
@@ -66,9 +70,9 @@ def pair_counts_by_marks(logs: TradeLogs, within: float = PAIR_WINDOW_SECONDS) -
 
     mt4 = flagged(mt4_openings(logs.mt4_trades), logs.mt4_marks, "ticket")
     mt5 = flagged(mt5_openings(logs.mt5_deals), logs.mt5_marks, "positionid")
-    counts = {"all_pairs": (within, "true"), "unmarked_pairs": (within, "marked IS NULL")}
+    rules = {"all_pairs": PairRule(within), "unmarked_pairs": PairRule(within, "marked IS NULL")}
     return (
-        _pairs_per_login(mt4.unionByName(mt5), counts)
+        _pairs_per_login(mt4.unionByName(mt5), rules)
         .where("all_pairs > 0")
         .orderBy(F.desc("all_pairs"), "platform", "login")
     )
@@ -76,11 +80,11 @@ def pair_counts_by_marks(logs: TradeLogs, within: float = PAIR_WINDOW_SECONDS) -
 
 def sweep_pair_windows(openings: DataFrame, windows: Sequence[int] = SWEEP_SECONDS) -> DataFrame:
     """Pairs, and accounts that have one, per platform and greatest gap, all in one pass."""
-    counts = {f"within_{seconds}": (seconds, "true") for seconds in windows}
+    rules = {f"within_{seconds}": PairRule(seconds) for seconds in windows}
     platforms = openings.sparkSession.sql(f"VALUES ('{MT4}'), ('{MT5}') AS platforms(platform)")
     by_window = ", ".join(f"{seconds}, within_{seconds}" for seconds in windows)
     return (
-        _pairs_per_login(openings, counts)
+        _pairs_per_login(openings, rules)
         .unionByName(platforms, allowMissingColumns=True)
         .selectExpr("platform", f"stack({len(windows)}, {by_window}) AS (window_seconds, pairs)")
         .groupBy("platform", "window_seconds")
@@ -116,9 +120,16 @@ def cross_platform_pairs(openings: DataFrame, within: float = PAIR_WINDOW_SECOND
     )
 
 
-def _pairs_per_login(openings: DataFrame, counts: dict[str, tuple[float, str]]) -> DataFrame:
-    terms = pairs_by_later_opening(openings, counts)
-    return terms.groupBy("platform", "login").agg(*(F.sum(name).alias(name) for name in counts))
+def _pairs_per_login(openings: DataFrame, rules: dict[str, PairRule]) -> DataFrame:
+    terms = pairs_by_later_opening(openings, **rules)
+    return terms.groupBy("platform", "login").agg(*map(total, rules))
+
+
+def _also_per_position(openings: DataFrame) -> DataFrame:
+    """Each opening with a null `position`, and each MT5 opening once more with its own."""
+    positions = f"if(platform = '{MT5}', array(NULL, trade_id), array(NULL))"
+    identified = openings.where("trade_id IS NOT NULL")
+    return identified.withColumn("position", F.explode(F.expr(positions)))
 
 
 def _in_slices(instants: DataFrame, keys: list[str], behind: int, ahead: int = 0) -> DataFrame:
@@ -144,15 +155,12 @@ def _opposite_within(weight: str, keys: list[str], behind: int, ahead: int | Non
     sees the other. Spark sums a sliding frame anew for every row; the difference of two growing
     frames takes a single pass.
     """
-    entered = (
-        "ROWS UNBOUNDED PRECEDING"
-        if ahead is None
-        else f"RANGE BETWEEN UNBOUNDED PRECEDING AND {ahead} FOLLOWING"
-    )
-    expired = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {behind + 1} PRECEDING"
+    start, weight_sum = Window.unboundedPreceding, F.sum(weight)
 
-    def in_range(*partition: str) -> str:
-        total = f"sum({weight}) OVER (PARTITION BY {', '.join(partition)} ORDER BY at"
-        return f"({total} {entered}) - coalesce({total} {expired}), 0))"
+    def in_range(*partition: str) -> Column:
+        order = Window.partitionBy("slice", *partition).orderBy("at")
+        entered = order.rowsBetween(start, 0) if ahead is None else order.rangeBetween(start, ahead)
+        expired = order.rangeBetween(start, -behind - 1)
+        return weight_sum.over(entered) - F.coalesce(weight_sum.over(expired), F.lit(0))
 
-    return F.expr(f"{in_range('slice', *keys)} - {in_range('slice', *keys, 'action')}")
+    return in_range(*keys) - in_range(*keys, "action")

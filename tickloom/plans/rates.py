@@ -1,10 +1,9 @@
 """Queries that load, check and analyse the exchange-rate feed."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import rate_loads, rate_steps
+from tickloom.operators.joins import union_all
 from tickloom.operators.rates import history, hourly, quality, responses, series
 from tickloom.schemas import HOURLY_RATES, RATE_HISTORY, TEXT, columns
 from tickloom.session import spread
@@ -104,7 +103,7 @@ def quote_tables_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read_csv(spark, folders[name], as_written, multi_line=True)
         return rows.selectExpr(f"'{name}' AS table_name", f"{time} AS time_text", *values)
 
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(read_back, folders))
+    return union_all(map(read_back, folders))
 
 
 def hourly_quotes_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

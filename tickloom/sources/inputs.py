@@ -16,6 +16,10 @@ class TradeLogs:
     mt5_deals: DataFrame
     mt5_marks: DataFrame
 
+    def by_name(self) -> dict[str, DataFrame]:
+        """The four tables under their names."""
+        return dict(vars(self))
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
