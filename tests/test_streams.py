@@ -1,6 +1,7 @@
 """Streams end with the same tables whatever their batches, and across stops and restarts."""
 
 import dataclasses
+import datetime
 from itertools import groupby
 from random import Random
 
@@ -154,6 +155,15 @@ def test_opposite_pairs(feed, monitors, stored, awkward_dir):
     assert_matches_sql(pairs, awkward_dir, streams_sql.STREAM_OPPOSITE_PAIRS)
 
 
+def test_neither_a_placeholder_date_nor_a_useless_batch_stops_the_pairing(spark, feed, monitors):
+    moment = datetime.datetime.min
+    for ticket, cmd in [(1, 0), (2, 6), (3, 1)]:
+        feed.add("mt4_trades", [(ticket, 7, moment, None, "EURUSD", cmd)])
+    arriving, marks = feed.stream("mt4_trades"), logs(spark).mt4_marks
+    trades.stream_pairs(arriving, marks, monitors).awaitTermination()
+    assert_rows(monitors.opposite_pairs.read(), [(1, 3, 7, "EURUSD", moment, moment)])
+
+
 def start_alerts(feed, marks, monitors):
     streams = {name: feed.stream(name) for name in ("mt4_trades", "mt5_deals")}
     return trades.stream_alerts(dataclasses.replace(marks, **streams), monitors)

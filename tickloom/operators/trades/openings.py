@@ -20,8 +20,8 @@ def market_trades(trades: DataFrame) -> DataFrame:
     return trades.where(f"cmd IN ({BUY}, {SELL})")
 
 
-def mt4_openings(trades: DataFrame, *extra: str) -> DataFrame:
-    """One opening per MT4 buy or sell, with any `extra` columns of the trade."""
+def mt4_openings(trades: DataFrame) -> DataFrame:
+    """One opening per MT4 buy or sell."""
     return market_trades(trades).selectExpr(
         "login",
         "ticket AS trade_id",
@@ -29,7 +29,6 @@ def mt4_openings(trades: DataFrame, *extra: str) -> DataFrame:
         "symbol",
         "cmd AS action",
         f"'{MT4}' AS platform",
-        *extra,
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from tickloom import schemas
 from tickloom.rules import LOCAL_ZONE
-from tickloom.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INSTANT, INT, TEXT, WALL_TIME, columns
+from tickloom.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, TEXT, WALL_TIME, columns
 from tickloom.sources.files import Location
 from tickloom.sources.inputs import TradeLogs
 from tickloom.sources.table import Table
@@ -140,14 +140,14 @@ class MonitorStore(Store):
         )
         self.alerts = Table(root / "alerts", episode)
         self.episodes = Table(root / "episodes", episode)
-        seen = columns(date=DATE, symbol=TEXT, login=BIGINT, action=INT)
+        seen = columns(hour=BIGINT, symbol=TEXT, login=BIGINT, action=INT)
         self.seen_openings = Table(
             root / "seen" / "openings",
             columns(seen, open_time=WALL_TIME, trade_id=BIGINT),
-            sort_by=("date", "open_time"),
+            sort_by=("hour", "open_time"),
         )
         self.seen_activity = Table(
             root / "seen" / "activity",
             columns(seen, time_bucket=WALL_TIME, openings=BIGINT),
-            sort_by=("date", "time_bucket"),
+            sort_by=("hour", "time_bucket"),
         )

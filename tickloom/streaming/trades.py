@@ -2,13 +2,14 @@
 
 Trades can be booked days late, so none of these uses a watermark and none drops a row. Aggregates
 keep one row of state per key. The two pairing jobs keep what they have seen in tables sorted by
-date, and read back only the dates that a batch touches.
+time, and read back only the hours that a batch touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.clock import HOUR, floor_div, slots_between, to_micros
 from tickloom.operators.joins import join_summary
 from tickloom.operators.trades.account_pairs import (
     ACCOUNT_PAIR,
@@ -20,7 +21,12 @@ from tickloom.operators.trades.account_pairs import (
 )
 from tickloom.operators.trades.holds import is_short, short_trade_counts
 from tickloom.operators.trades.marks import exclude_marked, unmarked_trades
-from tickloom.operators.trades.openings import mt4_openings, pairable, unmarked_openings
+from tickloom.operators.trades.openings import (
+    mt4_openings,
+    pairable,
+    unmarked_openings,
+    with_micros,
+)
 from tickloom.operators.trades.opposite_pairs import opposite_pairs
 from tickloom.operators.trades.positions import opens_and_closes, period_bounds
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD, PAIR_WINDOW_SECONDS
@@ -60,14 +66,15 @@ def stream_pairs(
     within: float = PAIR_WINDOW_SECONDS,
 ) -> StreamingQuery:
     """Append each opposite pair of unmarked MT4 trades in the batch that completes it."""
-    reach = f"INTERVAL '{within}' SECOND"
-    nearby_dates = f"explode(sequence(date(open_time - {reach}), date(open_time + {reach})))"
+    reach = to_micros(within)
+    nearby_hours = slots_between(f"at - {reach}", f"at + {reach}", HOUR)
 
     def pair_up(batch: DataFrame, label: str) -> None:
-        openings = pairable(mt4_openings(unmarked_trades(batch, marks), "date(open_time) AS date"))
-        store.seen_openings.append(openings, label)
+        openings = pairable(mt4_openings(unmarked_trades(batch, marks)))
+        store.seen_openings.append(_with_hour(openings, "open_time"), label)
         arrived = store.seen_openings.read_label(label)
-        earlier = _on_dates(store.seen_openings.read(before=label), arrived, nearby_dates)
+        hours = with_micros(arrived, at="open_time").select(nearby_hours.alias("hour"))
+        earlier = _in_hours(store.seen_openings.read(before=label), hours)
         touched = _sharing(earlier, arrived, ["login", "symbol"])
         known = arrived.selectExpr("*", "true AS is_new").unionByName(
             touched.selectExpr("*", "false AS is_new")
@@ -94,9 +101,9 @@ def stream_alerts(
 
     def alert(batch: DataFrame, label: str) -> None:
         counted = summed_by_side(in_buckets(batch, seconds))
-        store.seen_activity.append(counted.selectExpr("*", "date(time_bucket) AS date"), label)
+        store.seen_activity.append(_with_hour(counted, "time_bucket"), label)
         arrived = store.seen_activity.read_label(label)
-        earlier = _on_dates(store.seen_activity.read(before=label), arrived, "date")
+        earlier = _in_hours(store.seen_activity.read(before=label), arrived)
         touched = _sharing(earlier, arrived, BUCKET)
         store.episodes.append(episodes(arrived.unionByName(touched), more_than), label)
         found = first_episodes(store.episodes.read_label(label))
@@ -111,10 +118,18 @@ def alerts_with_evidence(store: MonitorStore) -> DataFrame:
     return earliest.join(store.alerts.read(), ACCOUNT_PAIR, "left_semi")
 
 
-def _on_dates(seen: DataFrame, arrived: DataFrame, dates: str) -> DataFrame:
-    """The `seen` rows on the dates that `arrived` names. The calendar bounds that list."""
-    wanted = arrived.selectExpr(f"{dates} AS date").agg(F.collect_set("date")).first()[0]
-    return seen.where(F.col("date").isin(wanted))
+def _with_hour(rows: DataFrame, time: str) -> DataFrame:
+    """Add `hour`, the number of hours from 1970 to a wall-clock time."""
+    return with_micros(rows, at=time).withColumn("hour", floor_div("at", HOUR))
+
+
+def _in_hours(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `seen` rows of any `hour` in `wanted`, as a filter that lets the scan skip the rest.
+
+    The calendar bounds the list of hours.
+    """
+    hours = wanted.agg(F.collect_set("hour")).first()[0]
+    return seen.where(f"hour IN ({', '.join(map(str, hours))})" if hours else "false")
 
 
 def _sharing(seen: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
