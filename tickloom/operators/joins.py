@@ -11,6 +11,9 @@ from tickloom.session import shuffle_width
 # Members per side of a tile; one tile yields about the square of this many pairs.
 TILE_SIDE = 512
 
+# Rows of one key that may meet in one task before the key is salted.
+SALT_ROWS = 256
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join `rows` to an aggregate over the same keys, letting Spark split a hot key.
@@ -21,6 +24,33 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str)
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the rows of each frequent key over many tasks.
+
+    The most frequent keys, at most one per shuffle partition, are broadcast. No other key can hold
+    more than an average partition. Their rows take a salt from the column `spread_by`, and their
+    `lookup` rows are repeated for each salt. `rows` is read twice, first for its keys alone.
+    """
+    width = shuffle_width(rows.sparkSession)
+    frequent = F.broadcast(
+        rows.groupBy(*keys)
+        .agg(F.expr(f"ceil(count(*) / {SALT_ROWS}) AS key_salts"))
+        .where("key_salts > 1")
+        .orderBy(F.desc("key_salts"), *keys)
+        .limit(width)
+    )
+    salts = F.least(F.coalesce("key_salts", F.lit(1)), F.lit(4 * width))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(frequent, keys, "left").withColumn("key_salt", salt).drop("key_salts")
+
+    left = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right, [*keys, "key_salt"], how).drop("key_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

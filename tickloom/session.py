@@ -84,6 +84,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one session setting for the actions inside."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run `action(item)` for a few independent items at once, so their jobs share the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -41,6 +41,15 @@ def materialize_measured(rows: DataFrame, name: str, measure: Column) -> tuple[D
     return stored, observation.get["value"]
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` in the shared folder, which also fixes their partitions and row order."""
+    folder = _shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the tables that `materialize` created inside, and nothing else.
