@@ -52,6 +52,23 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
     yield from unfinished
 
 
+def packed(keys: np.ndarray, records: np.ndarray) -> list[pa.Array]:
+    """Two columns: each run of equal `keys`, and its `records` as one binary value.
+
+    Spark then shuffles a row per run, not per record.
+    """
+    starts = run_starts(keys)
+    offsets = np.append(starts, len(keys)) * records.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    values = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    return [pa.array(keys[starts].astype(np.int64)), values.cast(pa.binary())]
+
+
+def unpacked(column: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    """All the records in a binary column that `packed` made."""
+    return np.frombuffer(b"".join(column.to_pylist()), layout)
+
+
 def changes(*keys: np.ndarray) -> np.ndarray:
     """Whether each position starts a run of equal `keys`."""
     starts = np.ones(len(keys[0]), bool)

@@ -3,8 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import mixing, quality, sharding, simhash, warc
+from tickloom.llm import (
+    decontamination,
+    extraction,
+    language,
+    mixing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
 from tickloom.llm.columns import or_empty
+from tickloom.llm.sampling import held_out
 from tickloom.llm.tables import read_table
 from tickloom.session import spread
 from tickloom.sources.scratch import scratch_path
@@ -27,6 +39,51 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how many, and which one matches best."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    items = decontamination.split_items(read_table(spark, data_dir, "benchmark"))
+    best = F.expr("array_max(transform(leaks, leak -> struct(leak.score, leak AS leak))).leak")
+    return decontamination.find_leaks(docs, items).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").alias("n_items"),
+        *(best[name].alias(name) for name in ("item_id", "question_overlap", "answer_overlap")),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a block labeller that is trained on a sample of them."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extraction.extract_main_text(spread(pages), extraction.fit_block_labeller(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language, learnt from the documents that are not held out."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    model = language.fit_languages(docs.where(~held_out()))
+    return language.identify_languages(docs.drop("lang"), model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "lang_pred",
+        "score",
+        F.array_join("languages.lang", " ").alias("languages"),
+    )
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is 50-byte strings of earlier ones, and a digest of the rest."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return repeats.remove_repeats(docs).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a uniform shuffle into 24 shards with equal numbers of rows."""
     content = or_empty("text").cast("binary")
@@ -68,3 +125,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "quality_probability",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels of those that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return toxicity.score_toxicity(spread(docs), model).select(
+        "doc_id", held_out().alias("held_out"), "score", "predicted"
+    )
