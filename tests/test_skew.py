@@ -1,6 +1,7 @@
 """Hot accounts and crowded buckets: results stay exact, and no work is quadratic without need."""
 
 import statistics
+from collections import Counter
 from itertools import accumulate
 from random import Random
 
@@ -8,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_rows, rows_of
+from tests.effort import largest_row_count
 from tests.rows import frame
 from tickloom.operators import joins, ordered
 from tickloom.operators.trades import (
@@ -20,8 +22,7 @@ from tickloom.operators.trades import (
     similarity,
     sliding_pairs,
 )
-from tickloom.plans.accounts import account_pairs_any_window, mirrored_round_trips
-from tickloom.plans.accounts_sql import ACCOUNT_PAIRS_ANY_WINDOW, MIRRORED_ROUND_TRIPS
+from tickloom.plans.accounts import similar_accounts
 
 # Comparing this many rows with each other would take hours.
 CROWD = 300_000
@@ -77,10 +78,87 @@ def test_a_busy_account_is_not_read_once_per_partner(spark):
         assert found[partner] == held.max()
 
 
-def test_sharing_a_busy_accounts_scan_changes_no_result(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(sliding_pairs, "MANY_INSTANTS", 0)
-    found = account_pairs_any_window(spark, data_dir)
-    assert_matches_sql(found, data_dir, ACCOUNT_PAIRS_ANY_WINDOW)
+def plain_best_windows(rows: list[tuple]) -> list[tuple]:
+    """Slide a window over `login, action, micros` rows, starting it at every opening."""
+    logins, actions, times = np.array(rows).T
+    best = Counter()
+    for start in set(times):
+        inside = (times >= start) & (times < start + 30_000_000)
+        held = np.zeros((logins.max() + 1, actions.max() + 1), int)
+        np.add.at(held, (logins[inside], actions[inside]), 1)
+        pairs = np.triu(np.outer(held.sum(axis=1), held.sum(axis=1)) - held @ held.T, 1)
+        best |= Counter({(a, b): int(pairs[a, b]) for a, b in np.argwhere(pairs > 10).tolist()})
+    return [(*pair, count) for pair, count in best.items()]
+
+
+def test_shared_scans_and_walks_both_find_the_best_window(spark):
+    random = Random(7)
+    habits = [([0, 1, 2], 300), ([0], 200), *[([1], 14)] * 40, *[([0, 1], 2)] * 40]
+    habits += [([0, 1, 3], 25)] * 4
+    rows = [
+        (login, random.choice(sides), random.randrange(-40, 60) * 10**6 + random.randrange(2))
+        for login, (sides, count) in enumerate(habits)
+        for _ in range(count)
+    ]
+    values = (f"array({', '.join(map(str, column))})[id]" for column in zip(*rows))
+    openings = generated_openings(spark, len(rows), *values)
+    assert_rows(sliding_pairs.sliding_account_pairs(openings), plain_best_windows(rows))
+
+
+def as_trades(openings):
+    return openings.selectExpr(
+        "*", "trade_id AS ticket", "action AS cmd", "open_time + INTERVAL 5 SECOND AS close_time"
+    )
+
+
+def mirrors_in_five_news_trades(spark, logins):
+    crowd = generated_openings(spark, 5 * logins, "id div 5", "id div 5 % 2", "id % 5 * 1e9 + id")
+    return mirrors.mirrored_accounts(as_trades(crowd)), 0
+
+
+def similar_in_four_news_trades(spark, logins):
+    bucket = "if(id % 6 < 4, id % 6, id)"
+    crowd = generated_openings(spark, 6 * logins, "id div 6", 0, f"{bucket} * 30000000")
+    return similarity.similar_logins(crowd), 0
+
+
+def crowds_just_a_window_apart(spark, logins):
+    side = "id div 4 % 2"
+    crowd = generated_openings(spark, 4 * logins, "id div 4", side, f"1000000 + {side} * 30000000")
+    return sliding_pairs.sliding_account_pairs(crowd), 0
+
+
+def a_busy_login_with_active_partners(spark, logins):
+    partners = logins // 10
+    login = "if(id % 2 = 0, -1, id div 80)"
+    crowd = generated_openings(spark, 80 * partners, login, "id % 2", "pmod(hash(id), 50000000)")
+    return sliding_pairs.sliding_account_pairs(crowd), partners
+
+
+def one_position_on_both_sides(spark, deals):
+    burst = generated_openings(spark, deals, login=1, action="id % 2", micros="id")
+    burst = burst.withColumns({"deal": F.col("trade_id"), "trade_id": F.expr("sign(trade_id)")})
+    return opposite_pairs.opposite_pairs(burst, row_id="deal"), deals // 2
+
+
+@pytest.mark.parametrize(
+    "crowded",
+    [
+        mirrors_in_five_news_trades,
+        similar_in_four_news_trades,
+        crowds_just_a_window_apart,
+        a_busy_login_with_active_partners,
+        one_position_on_both_sides,
+    ],
+)
+def test_rows_built_grow_in_proportion_to_a_crowd(spark, crowded):
+    def rows_built(size: int) -> int:
+        with largest_row_count(spark) as built:
+            result, expected_rows = crowded(spark, size)
+            assert result.count() == expected_rows
+        return built[0]
+
+    assert rows_built(100_000) < 100 * 1.5 * rows_built(1000)
 
 
 def test_trading_the_same_news_does_not_make_accounts_candidates(spark):
@@ -91,15 +169,37 @@ def test_trading_the_same_news_does_not_make_accounts_candidates(spark):
 
 def test_chance_mirrors_in_a_crowd_are_never_built(spark):
     crowd = generated_openings(spark, CROWD, "if(id < 8, id % 2, id)", "id % 2", micros="id")
-    trades = crowd.selectExpr(
-        "*", "trade_id AS ticket", "action AS cmd", "open_time + INTERVAL 5 SECOND AS close_time"
-    )
-    assert_rows(mirrors.mirrored_accounts(trades), [(0, 1, 16, 4, 4)])
+    assert_rows(mirrors.mirrored_accounts(as_trades(crowd)), [(0, 1, 16, 4, 4)])
+
+
+def test_trades_set_aside_still_count_for_the_pairs_found(spark):
+    micros = "if(id % 11 < 10 OR id < 22, id % 11, id) * 1000000000"
+    crowd = generated_openings(spark, 11 * 2000, "id div 11", "id div 11 % 2", micros)
+    assert_rows(mirrors.mirrored_accounts(as_trades(crowd)), [(0, 1, 11, 11, 11)])
+
+
+def test_the_prefix_filter_loses_no_similar_pair(spark, regular_dir, monkeypatch):
+    found = []
+    for small_cell in (0, 10**9):
+        monkeypatch.setattr(similarity, "SMALL_CELL", small_cell)
+        found.append(rows_of(similar_accounts(spark, regular_dir)))
+    assert found[0] and found[0] == found[1]
+
+
+def test_a_range_join_equals_the_plain_one(spark):
+    points = spark.range(3000).selectExpr("id % 2 AS key", "id * id % 97 - 40 AS at", "id")
+    ranges = spark.range(60).selectExpr("id % 3 AS key", "id - 45 AS low", "id - 46 + id % 9 high")
+    plain = ranges.join(points, "key").where("at BETWEEN low AND high")
+    assert_rows(joins.join_in_range(ranges, points, ["key"]), rows_of(plain))
 
 
-def test_setting_crowded_trades_aside_loses_no_mirror(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(mirrors, "CROWDED_CELL", 0)
-    assert_matches_sql(mirrored_round_trips(spark, data_dir), data_dir, MIRRORED_ROUND_TRIPS)
+def test_a_salted_join_spreads_a_hot_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(40_000).selectExpr("if(id % 5 > 0, 0, id) AS key", "id")
+    lookup = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    joined = joins.join_salted(rows, lookup, ["key"], "id", "left")
+    assert_rows(joined, rows_of(rows.join(lookup, "key", "left")))
+    assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 12_000
 
 
 def test_large_cells_are_paired_completely_and_by_many_tasks(spark):

@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.ordered import running_sums
 from tickloom.session import shuffle_width
+from tickloom.sources.scratch import materialize
 
 # Members per side of a tile; one tile yields about the square of this many pairs.
 TILE_SIDE = 512
@@ -14,6 +16,9 @@ TILE_SIDE = 512
 # Rows of one key that may meet in one task before the key is salted.
 SALT_ROWS = 256
 
+# In a range join: the points per chunk, and the low bits of the values that one task ranks.
+_CHUNK, _SECTION_BITS = 64, 20
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join `rows` to an aggregate over the same keys, letting Spark split a hot key.
@@ -61,7 +66,9 @@ def suffixed(rows: DataFrame, suffix: str, keep: list[str]) -> DataFrame:
     return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))
 
 
-def pairs_between_cells(members: DataFrame, cell_pairs: DataFrame, keys: list[str]) -> DataFrame:
+def pairs_between_cells(
+    members: DataFrame, cell_pairs: DataFrame, keys: list[str], takes_part: str = "true"
+) -> DataFrame:
     """Expand pairs of cells into the pairs of their members.
 
     A self-join on a crowded key compares all its rows with each other, in one task. Instead,
@@ -73,12 +80,16 @@ def pairs_between_cells(members: DataFrame, cell_pairs: DataFrame, keys: list[st
     `cell_pairs` has `keys`, `cell1`, `cell2`, their member counts `size1` and `size2`, and any
     further columns. The result has the columns of `cell_pairs` and the members' further columns
     with the suffixes 1 and 2. A cell paired with itself yields all its ordered pairs.
+
+    The SQL condition `takes_part` can leave a member out of a pair of cells, in which its `role` is
+    0 or 1. The sizes then count only the others.
     """
     fields = [name for name in members.columns if name not in (*keys, "cell")]
     routes = cell_pairs.selectExpr("*", "posexplode(array(cell1, cell2)) AS (role, cell)")
     tile = [*cell_pairs.columns, "tile1", "tile2"]
     return (
         members.join(routes, [*keys, "cell"])
+        .where(takes_part)
         .withColumn("member", F.struct(*fields))
         .withColumn("tile1", _tiles("size1", own_side="role = 0"))
         .withColumn("tile2", _tiles("size2", own_side="role = 1"))
@@ -95,6 +106,43 @@ def pairs_between_cells(members: DataFrame, cell_pairs: DataFrame, keys: list[st
     )
 
 
+def join_in_range(ranges: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row of `ranges` with the `points` of its `keys` whose integer `at` is `low` to `high`.
+
+    A join on the keys alone would compare every range with every point. Here the points are ranked
+    by `at` and cut into chunks, and a range meets only the chunks that hold points inside it. So
+    the work follows the size of the result. `points` is read twice.
+    """
+    fields = [name for name in points.columns if name not in keys]
+    ranges = materialize(ranges.withColumn("below", F.col("low") - 1), "ranges")
+    ends = ranges.selectExpr(*keys, "explode(array(below, high)) AS at", "0L AS tied")
+    moments = (
+        ends.union(points.selectExpr(*keys, "at", "1L"))
+        .groupBy(*keys, "at")
+        .agg(F.sum("tied").alias("tied"))
+        .withColumn("section", F.shiftright("at", _SECTION_BITS))
+    )
+    ranks = materialize(running_sums(moments, keys, ["at"], {"reached": "tied"}), "range-ranks")
+    chunks = (
+        points.join(ranks, [*keys, "at"])
+        .withColumn("point", F.struct(*fields))
+        .groupBy(*keys, F.expr(f"(reached - 1 - pmod(xxhash64(point), tied)) div {_CHUNK} chunk"))
+        .agg(F.collect_list("point").alias("points"))
+    )
+    spanning = ranges
+    for end in ("below", "high"):
+        reached = ranks.selectExpr(*keys, f"at AS {end}", f"reached AS {end}_rank")
+        spanning = spanning.join(reached, [*keys, end])
+    needed = f"explode(sequence(below_rank div {_CHUNK}, (high_rank - 1) div {_CHUNK})) AS chunk"
+    return (
+        spanning.where("high_rank > below_rank")
+        .selectExpr(*ranges.columns, needed)
+        .transform(join_summary, chunks, [*keys, "chunk"], "inner")
+        .select(*ranges.drop("below").columns, F.inline("points"))
+        .where("at BETWEEN low AND high")
+    )
+
+
 def _tiles(size: str, own_side: str) -> Column:
     """A member takes one tile along its own side of the grid, and every tile along the other."""
     count = f"(({size} - 1) div {TILE_SIDE} + 1)"

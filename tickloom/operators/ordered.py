@@ -4,6 +4,8 @@ A window sends a whole group to one task. These operators cut each group into se
 the sections in parallel, and pass only one summary row per section through the group's task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,26 +21,14 @@ def running_sums(
     `rows` needs a `section` column that never falls along `order`, and no ties in `order`.
     The result is partitioned by `keys` and `section`.
     """
-    terms = list(sums.values())
-    sections = Window.partitionBy(*keys).orderBy("section")
-    earlier = sections.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy(*keys, "section")
-        .agg(*(F.sum(term).alias(term) for term in terms))
-        .withColumns({term: F.sum(term).over(earlier) for term in terms})
-        .withColumn("is_carry", F.lit(True))
-    )
-    so_far = (
-        Window.partitionBy(*keys, "section")
-        .orderBy(F.desc_nulls_last("is_carry"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: F.sum(term).over(so_far) for name, term in sums.items()})
-        .where("is_carry IS NULL")
-        .drop("is_carry")
-    )
+    return _running(F.sum, Window.currentRow, rows, keys, order, sums)
+
+
+def earlier_maxima(
+    rows: DataFrame, keys: list[str], order: list[str | Column], maxima: dict[str, str]
+) -> DataFrame:
+    """Like `running_sums`, for the greatest value of the rows before; null for the first row."""
+    return _running(F.max, -1, rows, keys, order, maxima)
 
 
 def with_rank(rows: DataFrame, by: list[str], name: str, section_width: float) -> DataFrame:
@@ -89,3 +79,33 @@ def exact_medians(
         .groupBy(*keys)
         .agg(F.avg("value").alias(name))
     )
+
+
+def _running(
+    aggregate: Callable[[str], Column],
+    last_row: int,
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str | Column],
+    results: dict[str, str],
+) -> DataFrame:
+    terms = list(results.values())
+    sections = Window.partitionBy(*keys).orderBy("section")
+    earlier = sections.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*keys, "section")
+        .agg(*(aggregate(term).alias(term) for term in terms))
+        .withColumns({term: aggregate(term).over(earlier) for term in terms})
+        .withColumn("is_carry", F.lit(True))
+    )
+    so_far = (
+        Window.partitionBy(*keys, "section")
+        .orderBy(F.desc_nulls_last("is_carry"), *order)
+        .rowsBetween(Window.unboundedPreceding, last_row)
+    )
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: aggregate(term).over(so_far) for name, term in results.items()})
+        .where("is_carry IS NULL")
+        .drop("is_carry")
+    )

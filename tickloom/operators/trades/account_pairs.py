@@ -65,6 +65,29 @@ def episodes(
     )
 
 
+def contenders(activity: DataFrame, more_than: int, same_side: bool = False) -> DataFrame:
+    """`total, buys, sells` of each login that is busy in a bucket, or could qualify with one."""
+    totals = activity.groupBy(*BUCKET, "login").agg(
+        F.sum("openings").alias("total"),
+        F.expr(f"sum(if({IS_BUY}, openings, 0)) AS buys"),
+        F.expr(f"sum(if({IS_SELL}, openings, 0)) AS sells"),
+    )
+    is_busy = _is_busy("total", more_than)
+    ceilings = (
+        totals.where(is_busy)
+        .groupBy(*BUCKET)
+        .agg(
+            F.expr(f"max({_facing('total', 'buys', same_side)}) AS per_buy"),
+            F.expr(f"max({_facing('total', 'sells', same_side)}) AS per_sell"),
+            F.max("total").alias("per_other"),
+        )
+    )
+    most_pairs = "buys * per_buy + sells * per_sell + (total - buys - sells) * per_other"
+    return join_summary(totals, ceilings, BUCKET, "inner").where(
+        f"{is_busy} OR {most_pairs} > {more_than}"
+    )
+
+
 def opposite_episodes(
     openings: DataFrame, seconds: float = BUCKET_SECONDS, more_than: int = PAIR_THRESHOLD
 ) -> DataFrame:
@@ -205,34 +228,17 @@ def _pairs_of_profiles(same_side: bool) -> Column:
 
 
 def _contending_profiles(activity: DataFrame, more_than: int, same_side: bool) -> DataFrame:
-    """The profile (`cell`) of each login that is busy in a bucket or could qualify with one.
+    """The profile (`cell`) of each of the `contenders`.
 
     Nearly all openings are buys or sells, which two counters cover. The rest are listed by side.
     """
-    totals = activity.groupBy(*BUCKET, "login").agg(
-        F.sum("openings").alias("total"),
-        F.expr(f"sum(if({IS_BUY}, openings, 0)) AS buys"),
-        F.expr(f"sum(if({IS_SELL}, openings, 0)) AS sells"),
-    )
-    is_busy = _is_busy("total", more_than)
-    ceilings = (
-        totals.where(is_busy)
-        .groupBy(*BUCKET)
-        .agg(
-            F.expr(f"max({_facing('total', 'buys', same_side)}) AS per_buy"),
-            F.expr(f"max({_facing('total', 'sells', same_side)}) AS per_sell"),
-            F.max("total").alias("per_other"),
-        )
-    )
-    most_pairs = "buys * per_buy + sells * per_sell + (total - buys - sells) * per_other"
     others = (
         summed_by_side(activity.where(f"NOT {IS_BUY_OR_SELL}"))
         .groupBy(*BUCKET, "login")
         .agg(F.expr("sort_array(collect_list(struct(action, openings))) AS others"))
     )
     return (
-        join_summary(totals, ceilings, BUCKET, "inner")
-        .where(f"{is_busy} OR {most_pairs} > {more_than}")
+        contenders(activity, more_than, same_side)
         .join(others, [*BUCKET, "login"], "left")
         .selectExpr(*BUCKET, "login", "struct(total, buys, sells, others) AS cell")
     )

@@ -1,9 +1,10 @@
-"""The best window between a very busy login and each of its many quiet partners.
+"""The best window of account pairs in which one login may be far busier than the other.
 
-Sliding a window per pair would read the busy login's openings once for every partner. But a quiet
-partner holds the same few openings over a whole stretch of window starts, and most partners hold
-the same as many others, such as one buy. So the busy login is scanned once per distinct holding,
-and each stretch looks up the maximum of that scan between its two ends.
+Walking through both logins' stretches would read a busy login once for every partner. But a partner
+weighs the busy login's sides in the same way over a whole stretch, and mostly as many other partners
+do. So the busy login is scanned once per distinct weighting, and each stretch looks up the maximum
+of that scan between its two ends. A pair is walked only where that costs less than its share of the
+scans that it would need.
 
 The lookup is a disjoint sparse table. The highest bit in which the ends differ, the `level`, cuts
 time into blocks such that the stretch is the tail of one block and the head of the next.
@@ -12,65 +13,93 @@ time into blocks such that the stretch is the tail of one block and the head of
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import join_summary
 from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR, BUCKET
+from tickloom.operators.trades.stretches import PARTY, held_on, opposite_pairs_of
 from tickloom.sources.scratch import materialize
 
-_SCAN = [*BUCKET, "busy", "holding", "level"]
+_EPISODE = [*BUCKET, *ACCOUNT_PAIR]
+_SCAN = [*BUCKET, "busy", "weights", "level"]
 
 
-def best_windows(pairs: DataFrame, instants: DataFrame, width: int) -> DataFrame:
+def best_windows(pairs: DataFrame, stretches: DataFrame) -> DataFrame:
     """Rows of `login1, login2, pair_count` whose maximum per pair is that of its best window.
 
-    `pairs` has a frame, an account pair, and which of the two is `busy` and which `quiet`. The
-    quiet one's `instants` in the frame must be few; they are gathered in an array.
+    `pairs` has each account pair once per bucket in which its windows may start.
     """
-    ends = materialize(_stretch_ends(pairs, instants, width), "stretch-ends")
-    maxima = _block_maxima(ends, instants, width)
-    return ends.join(maxima, [*_SCAN, "start"]).selectExpr(
-        *ACCOUNT_PAIR, "if(is_first, best_after, best_before) AS pair_count"
+    lookups = materialize(_lookups(pairs.select(*_EPISODE), stretches), "stretch-lookups")
+    uses = lookups.select(*_SCAN, *ACCOUNT_PAIR).distinct()
+    walked = materialize(
+        join_summary(uses, uses.groupBy(*_SCAN).count(), _SCAN, "inner")
+        .groupBy(*_EPISODE)
+        .agg(F.expr("sum(1 / count) AS scans"))
+        .where("scans >= 1"),
+        "walked-pairs",
     )
+    sharing = lookups.join(walked, _EPISODE, "left_anti")
+    return _by_walking(walked, stretches).union(_by_lookup(sharing, stretches))
+
+
+def _parties(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("login", F.explode(F.array(*ACCOUNT_PAIR)))
 
 
-def _stretch_ends(pairs: DataFrame, instants: DataFrame, width: int) -> DataFrame:
-    """The first and last window `start` of each stretch with one `holding` of the quiet login."""
-    edges = f"flatten(transform(own, o -> array(o.at - {width} + 1, o.at + 1)))"
-    on_side = "aggregate(inside, 0L, (n, o) -> n + if(o.action = side, o.openings, 0))"
+def _lookups(pairs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The quieter login's stretches, with the `weights` that they give the `busy` one's sides.
+
+    Where one side alone has a weight, that becomes a `factor`, so all such stretches share a scan.
+    """
+    sizes = (
+        stretches.select(*PARTY, F.explode("holding.action").alias("side"))
+        .groupBy(*PARTY)
+        .agg(F.count("*").alias("size"), F.sort_array(F.collect_set("side")).alias("sides"))
+    )
+    roles = (
+        join_summary(_parties(pairs), sizes, PARTY, "inner")
+        .groupBy(*_EPISODE)
+        .agg(
+            F.expr("max(struct(size, login, sides)) AS larger"),
+            F.expr("min(struct(size, login)).login AS login"),
+        )
+    )
+    weight = f"struct(side AS action, {held_on('holding', 'h.action != side')} AS weight)"
+    weights = f"filter(transform(larger.sides, side -> {weight}), w -> w.weight > 0)"
     return (
-        pairs.join(instants.withColumnRenamed("login", "quiet"), [*BUCKET, "quiet"])
-        .groupBy(*BUCKET, "quiet", "busy", *ACCOUNT_PAIR)
-        .agg(F.collect_list(F.struct("at", "action", "openings")).alias("own"))
-        .withColumn("edges", F.expr(f"sort_array(array_distinct({edges}))"))
-        .selectExpr("*", "posexplode(edges) AS (place, low)")
-        .withColumn("inside", F.expr(f"filter(own, o -> o.at >= low AND o.at < low + {width})"))
-        .where("size(inside) > 0")
-        .withColumn("high", F.expr("get(edges, place + 1) - 1"))
+        roles.join(stretches, PARTY)
+        .withColumn("weights", F.expr(weights))
+        .where("size(weights) > 0")
+        .withColumn("factor", F.expr("if(size(weights) = 1, weights[0].weight, 1)"))
         .selectExpr(
-            *BUCKET,
-            *ACCOUNT_PAIR,
-            "busy",
-            f"""transform(sort_array(array_distinct(inside.action)),
-                side -> named_struct('action', side, 'openings', {on_side})) AS holding""",
+            *_EPISODE,
+            "larger.login AS busy",
+            "transform(weights, w -> struct(w.action, w.weight div factor AS weight)) AS weights",
             "length(bin(low ^ high)) - 1 AS level",
-            "stack(2, low, true, high, false) AS (start, is_first)",
+            "factor",
+            "low",
+            "high",
         )
     )
 
 
-def _block_maxima(ends: DataFrame, instants: DataFrame, width: int) -> DataFrame:
-    """Per scan and `start`, the most pairs from there to either end of its block."""
-    facing = "aggregate(holding, 0L, (n, h) -> n + if(h.action != action, h.openings, 0))"
-    changes = (
-        instants.withColumnRenamed("login", "busy")
-        .join(ends.select(*_SCAN).distinct(), [*BUCKET, "busy"])
-        .withColumn("pairs", F.expr(f"openings * {facing}"))
-        .selectExpr(*_SCAN, f"stack(2, at - {width} + 1, pairs, at + 1, -pairs) AS (start, change)")
+def _by_lookup(lookups: DataFrame, stretches: DataFrame) -> DataFrame:
+    ends = lookups.selectExpr("*", "stack(2, low, true, high, false) AS (start, is_first)")
+    on_side = held_on("holding", "h.action = w.action")
+    steps = (
+        stretches.withColumnRenamed("login", "busy")
+        .join(lookups.select(*_SCAN).distinct(), [*BUCKET, "busy"])
+        .selectExpr(
+            *_SCAN,
+            "low AS start",
+            f"aggregate(weights, 0L, (pairs, w) -> pairs + w.weight * {on_side}) AS pairs",
+        )
     )
+    scan = Window.partitionBy(*_SCAN).orderBy("start")
     block = Window.partitionBy(*_SCAN, F.expr("shiftright(start, level)"))
-    return (
-        changes.unionByName(ends.selectExpr(*_SCAN, "start", "0L AS change"))
+    maxima = (
+        steps.unionByName(ends.select(*_SCAN, "start"), allowMissingColumns=True)
         .groupBy(*_SCAN, "start")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("pairs", F.sum("change").over(Window.partitionBy(*_SCAN).orderBy("start")))
+        .agg(F.max("pairs").alias("pairs"))
+        .withColumn("pairs", F.last("pairs", ignorenulls=True).over(scan))
         .select(
             *_SCAN,
             "start",
@@ -78,3 +107,19 @@ def _block_maxima(ends: DataFrame, instants: DataFrame, width: int) -> DataFrame
             F.max("pairs").over(block.orderBy(F.desc("start"))).alias("best_after"),
         )
     )
+    return ends.join(maxima, [*_SCAN, "start"]).selectExpr(
+        *ACCOUNT_PAIR, "factor * if(is_first, best_after, best_before) AS pair_count"
+    )
+
+
+def _by_walking(pairs: DataFrame, stretches: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy(*_EPISODE).orderBy("low")
+    holdings = {
+        f"holding{i}": F.last(F.expr(f"if(login = login{i}, holding, NULL)"), True).over(so_far)
+        for i in "12"
+    }
+    return (
+        stretches.join(_parties(pairs), PARTY)
+        .withColumns(holdings)
+        .select(*ACCOUNT_PAIR, opposite_pairs_of(*holdings).alias("pair_count"))
+    )

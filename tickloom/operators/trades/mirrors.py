@@ -1,56 +1,60 @@
 """Mirrored trades: one account's buy and another's sell that open together and close together.
 
 Trades are points on a grid of opening time by closing time, and only a buy and a sell in
-neighbouring cells are compared. At news time thousands of accounts mirror each other once, by
-chance. So each account first sets aside its most crowded trades, too few for two accounts' to
-reach the threshold among themselves. Every qualifying pair of accounts is then found through some
+neighbouring cells are compared. At news time thousands of accounts mirror each other by chance. So
+each account first sets aside its most crowded trades, as many as could not reach the threshold with
+any other account's set-aside trades. Every qualifying pair of accounts is then found through some
 other trade, and set-aside trades meet each other only within the pairs found.
-"""
 
-import math
+Call two trades of one account *close* if one other trade could mirror both. If each of two accounts
+has at most t ordered close pairs, counting each trade with itself, they have at most t mirrored
+pairs: weigh each mirrored pair by the ratio of its two trades' numbers of mirrors, both ways round.
+So an account can set aside t trades that are far apart, whatever the others do.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_div, slots_between, to_micros
-from tickloom.operators.joins import pairs_between_cells, suffixed
+from tickloom.operators.joins import join_summary, pairs_between_cells, suffixed
 from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR
 from tickloom.operators.trades.openings import market_trades, with_micros
 from tickloom.rules import BUY, PAIR_THRESHOLD, PAIR_WINDOW_SECONDS, SELL
 from tickloom.sources.scratch import materialize
 
-# A cell with more points than this is worth avoiding.
-CROWDED_CELL = 32
-
 # Cells meet in square blocks, so that only those at a block's edge are shuffled more than once.
 _CELLS_PER_BLOCK = 8
 
+_TIMES = ("opened", "closed")
+
 
 def mirrored_accounts(
     trades: DataFrame, within: float = PAIR_WINDOW_SECONDS, more_than: int = PAIR_THRESHOLD
 ) -> DataFrame:
     """`login1 < login2` with `more_than` mirrored MT4 pairs, and each one's trades in them."""
     reach = to_micros(within)
-    points = materialize(_grid_points(trades, max(reach, 1)), "grid-points")
-    aside = materialize(_most_crowded(points, math.isqrt(more_than)), "set-aside")
-    found = materialize(_pairs_per_trade(_neighbours(points, aside), reach), "mirrored-trades")
-    among_aside = (
-        found.select(*ACCOUNT_PAIR)
-        .distinct()
-        .join(suffixed(aside, "1", ["symbol"]), "login1")
-        .join(suffixed(aside, "2", ["symbol"]), ["login2", "symbol"])
-    )
+    grid = materialize(_grid_points(trades, max(reach, 1)), "grid-points")
+    points = materialize(_with_crowd(grid, reach), "facing-points")
+    aside = materialize(_most_crowded(points, reach, more_than), "set-aside")
+    found = materialize(_pair_totals(_mirrors(_neighbours(points, aside, reach), reach)), "met")
+    totals = _pair_totals(found.union(_among_aside(found, aside, reach).select(found.columns)))
+    qualifying = materialize(totals.where(f"pairs > {more_than}"), "mirroring-pairs")
+
+    involved = qualifying.selectExpr("explode(array(login1, login2)) AS login").distinct()
+    their_points = points.join(involved, "login", "left_semi")
+    either_trade = """stack(2, is_ordered, ticket1, copies1, NOT is_ordered, ticket2, copies2)
+        AS (is_first, ticket, copies)"""
     return (
-        found.unionByName(_pairs_per_trade(among_aside, reach))
-        .groupBy(*ACCOUNT_PAIR, "is_first", "ticket", "copies")
-        .agg(F.sum("pairs").alias("pairs"))
-        .groupBy(*ACCOUNT_PAIR)
+        _mirrors(_neighbours(their_points, aside, reach), reach)
+        .union(_among_aside(qualifying, aside, reach))
+        .selectExpr(*ACCOUNT_PAIR, either_trade)
+        .distinct()
+        .join(qualifying.withColumnRenamed("pairs", "mirrored_pairs"), ACCOUNT_PAIR)
+        .groupBy(*ACCOUNT_PAIR, "mirrored_pairs")
         .agg(
-            F.expr("sum(pairs) FILTER (WHERE is_first) AS mirrored_pairs"),
             F.expr("sum(copies) FILTER (WHERE is_first) AS trades1"),
             F.expr("sum(copies) FILTER (WHERE NOT is_first) AS trades2"),
         )
-        .where(f"mirrored_pairs > {more_than}")
     )
 
 
@@ -70,49 +74,75 @@ def _grid_points(trades: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _cell_sizes(points: DataFrame) -> DataFrame:
-    return points.groupBy("symbol", "cell").agg(F.count("*").alias("size"))
+def _facing_cells(points: DataFrame, reach: int) -> DataFrame:
+    """Each cell of buys with each cell of sells that comes within reach of it."""
+    spans = (f(time).alias(f"{f.__name__}_{time}") for time in _TIMES for f in (F.min, F.max))
+    cells = points.groupBy("symbol", "cell").agg(F.count("*").alias("size"), *spans)
+    buys, sells = cells.where(f"cell.cmd = {BUY}"), cells.where(f"cell.cmd = {SELL}")
+    for axis in "xy":
+        own = f"cell.{axis}"
+        buys = buys.withColumn(axis, slots_between(f"{own} - 1", f"{own} + 1", _CELLS_PER_BLOCK))
+        sells = sells.withColumn(axis, floor_div(own, _CELLS_PER_BLOCK))
+    block = ["x", "y", "symbol"]
+    gaps = (f"greatest(min_{t}1, min_{t}2) - least(max_{t}1, max_{t}2)" for t in _TIMES)
+    return (
+        suffixed(buys, "1", block)
+        .join(suffixed(sells, "2", block), block)
+        .where(f"greatest({', '.join(gaps)}) <= {reach}")
+        .select("symbol", "cell1", "cell2", "size1", "size2")
+    )
+
+
+def _with_crowd(points: DataFrame, reach: int) -> DataFrame:
+    """The points that face any others, with the number of those as `crowd`."""
+    crowds = (
+        _facing_cells(points, reach)
+        .selectExpr("symbol", "stack(2, cell1, size2, cell2, size1) AS (cell, size)")
+        .groupBy("symbol", "cell")
+        .agg(F.sum("size").alias("crowd"))
+    )
+    return join_summary(points, crowds, ["symbol", "cell"], "inner")
 
 
-def _most_crowded(points: DataFrame, trades_per_login: int) -> DataFrame:
-    crowded = materialize(_cell_sizes(points).where(f"size > {CROWDED_CELL}"), "crowded-cells")
-    worst_first = Window.partitionBy("login").orderBy(F.desc("size"), "ticket")
+def _most_crowded(points: DataFrame, reach: int, close_pairs: int) -> DataFrame:
+    """Each login's most crowded points, while they make at most `close_pairs` among themselves."""
+    worst_first = Window.partitionBy("login").orderBy(F.desc("crowd"), "ticket")
+    is_close = f"""p.symbol = symbol AND p.cell.cmd = cell.cmd
+        AND greatest(abs(p.opened - opened), abs(p.closed - closed)) <= {2 * reach}"""
+    close = f"aggregate(so_far, 0L, (n, p) -> n + if({is_close}, p.copies, 0))"
     return (
-        points.join(crowded, ["symbol", "cell"])
+        points.where(f"copies * copies <= {close_pairs}")
         .withColumn("place", F.row_number().over(worst_first))
-        .where(f"place <= {trades_per_login}")
-        .withColumn("trades", F.sum("copies").over(worst_first))
-        .where(f"trades <= {trades_per_login}")
+        .where(f"place <= {close_pairs}")
+        .withColumn("so_far", F.collect_list(F.struct(*points.columns)).over(worst_first))
+        .withColumn("weight", F.sum(F.expr(f"copies * (2 * {close} - copies)")).over(worst_first))
+        .where(f"weight <= {close_pairs}")
         .select(*points.columns)
     )
 
 
-def _neighbours(points: DataFrame, aside: DataFrame) -> DataFrame:
-    """Each buy with each sell in its own or a neighbouring cell, unless both are set aside."""
+def _neighbours(points: DataFrame, aside: DataFrame, reach: int) -> DataFrame:
+    """Each buy with each sell in a facing cell, unless both are set aside."""
     members = (
         points.join(aside.selectExpr("ticket", "true AS aside"), "ticket", "left")
         .withColumn("cell", F.col("cell").withField("aside", F.isnotnull("aside")))
-        .drop("aside")
+        .drop("aside", "crowd")
     )
-    cells = _cell_sizes(members)
-    buys, sells = cells.where(f"cell.cmd = {BUY}"), cells.where(f"cell.cmd = {SELL}")
-    for axis in "xy":
-        own = f"cell.{axis}"
-        buys = buys.withColumn(axis, slots_between(f"{own} - 1", f"{own} + 1", _CELLS_PER_BLOCK))
-        sells = sells.withColumn(axis, floor_div(own, _CELLS_PER_BLOCK))
-    block = ["x", "y", "symbol"]
-    adjacent = (
-        suffixed(buys, "1", block)
-        .join(suffixed(sells, "2", block), block)
-        .where("abs(cell1.x - cell2.x) <= 1 AND abs(cell1.y - cell2.y) <= 1")
-        .where("NOT (cell1.aside AND cell2.aside)")
-        .drop("x", "y")
+    facing = _facing_cells(members, reach).where("NOT (cell1.aside AND cell2.aside)")
+    return pairs_between_cells(members, facing, ["symbol"])
+
+
+def _among_aside(pairs: DataFrame, aside: DataFrame, reach: int) -> DataFrame:
+    compared = (
+        pairs.select(*ACCOUNT_PAIR)
+        .join(suffixed(aside, "1", ["symbol"]), "login1")
+        .join(suffixed(aside, "2", ["symbol"]), ["login2", "symbol"])
     )
-    return pairs_between_cells(members, adjacent, ["symbol"])
+    return _mirrors(compared, reach)
 
 
-def _pairs_per_trade(compared: DataFrame, reach: int) -> DataFrame:
-    """Per account pair and point of either account, the mirrored `pairs` that it is in."""
+def _mirrors(compared: DataFrame, reach: int) -> DataFrame:
+    """The compared points that mirror each other; `is_ordered` if `ticket1` is that of `login1`."""
     return (
         compared.where("login1 != login2 AND cell1.cmd != cell2.cmd")
         .where(f"abs(opened1 - opened2) <= {reach} AND abs(closed1 - closed2) <= {reach}")
@@ -120,9 +150,11 @@ def _pairs_per_trade(compared: DataFrame, reach: int) -> DataFrame:
             "least(login1, login2) AS login1",
             "greatest(login1, login2) AS login2",
             "copies1 * copies2 AS pairs",
-            """stack(2, login1 < login2, ticket1, copies1, login2 < login1, ticket2, copies2)
-            AS (is_first, ticket, copies)""",
+            "login1 < login2 AS is_ordered",
+            *(f"{name}{i}" for name in ("ticket", "copies") for i in "12"),
         )
-        .groupBy(*ACCOUNT_PAIR, "is_first", "ticket", "copies")
-        .agg(F.sum("pairs").alias("pairs"))
     )
+
+
+def _pair_totals(mirrors: DataFrame) -> DataFrame:
+    return mirrors.groupBy(*ACCOUNT_PAIR).agg(F.sum("pairs").alias("pairs"))

@@ -1,9 +1,8 @@
 """Counting opposite pairs: one account's openings in one symbol, on unequal sides, seconds apart.
 
-A burst of n openings holds up to n²/4 pairs, so no pair is ever built here. Openings are summed
-per instant and side, and running sums tell each instant how much lies within reach on the other
-sides. Time is cut into slices that overlap by that reach, which spreads a busy account over
-thousands of tasks.
+A burst of n openings holds up to n²/4 pairs, so no pair is ever built here. Running sums tell each
+opening how much lies within reach on the other sides. Time is cut into slices that overlap by that
+reach, which spreads a busy account over thousands of tasks.
 """
 
 from collections.abc import Sequence
@@ -35,25 +34,25 @@ class PairRule(NamedTuple):
 def pairs_by_later_opening(openings: DataFrame, **rules: PairRule) -> DataFrame:
     """Same-platform opposite pairs, credited to `platform, login, open_time` of the later opening.
 
-    Each rule gives a column of that name. The rows are terms to be summed: deals of one MT5
-    position don't pair, so the pairs within each position come again with a negative sign.
+    Each rule gives a column of that name, and the rows are terms to be summed. Deals of one MT5
+    position don't pair, so the pairs within each position are subtracted. Rows are shuffled once.
     """
-    keys = ["login", "symbol", "platform", "position"]
+    keys = ["login", "symbol", "platform"]
     weights = {rule.among: f"weight{i}" for i, rule in enumerate(rules.values())}
-    instants = (
-        _also_per_position(pairable(openings))
-        .groupBy(*keys, "action", "open_time")
-        .agg(*(F.count_if(F.expr(among)).alias(weight) for among, weight in weights.items()))
+    weighted = (
+        pairable(openings)
+        .where("trade_id IS NOT NULL")
+        .withColumns({weight: F.expr(f"int(({among}) IS TRUE)") for among, weight in weights.items()})
     )
-    sign = F.when(F.isnull("position"), 1).otherwise(-1)
 
     def pairs(rule: PairRule) -> Column:
-        weight = weights[rule.among]
-        return sign * F.col(weight) * _opposite_within(weight, keys, to_micros(rule.within))
+        weight, behind = weights[rule.among], to_micros(rule.within)
+        own_position = _opposite_within(weight, [*keys, "trade_id"], behind)
+        return F.col(weight) * (_opposite_within(weight, keys, behind) - own_position)
 
     reach = to_micros(max(rule.within for rule in rules.values()))
     return (
-        _in_slices(instants, keys, behind=reach)
+        _in_slices(weighted, keys, behind=reach)
         .withColumns({name: pairs(rule) for name, rule in rules.items()})
         .where("at_home")
         .where(" OR ".join(f"{name} != 0" for name in rules))
@@ -125,13 +124,6 @@ def _pairs_per_login(openings: DataFrame, rules: dict[str, PairRule]) -> DataFra
     return terms.groupBy("platform", "login").agg(*map(total, rules))
 
 
-def _also_per_position(openings: DataFrame) -> DataFrame:
-    """Each opening with a null `position`, and each MT5 opening once more with its own."""
-    positions = f"if(platform = '{MT5}', array(NULL, trade_id), array(NULL))"
-    identified = openings.where("trade_id IS NOT NULL")
-    return identified.withColumn("position", F.explode(F.expr(positions)))
-
-
 def _in_slices(instants: DataFrame, keys: list[str], behind: int, ahead: int = 0) -> DataFrame:
     """Put each instant in its own slice (`at_home`) and in any neighbour that can reach it.
 

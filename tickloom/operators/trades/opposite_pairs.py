@@ -27,7 +27,8 @@ def opposite_pairs(
     must meet the SQL condition `involving`.
 
     Openings are grouped in cells by time bin and side, and only cells that face each other are
-    expanded, so a one-sided burst costs nothing, however large.
+    expanded, so a one-sided burst costs nothing, however large. Nor does one position's burst on
+    both sides: where it leads both cells, its openings meet only those of other positions.
     """
     reach = to_micros(within)
     fields = list(dict.fromkeys([row_id, "trade_id", "open_time", "action"]))
@@ -42,8 +43,10 @@ def opposite_pairs(
         for name in fields
         for this, other in ((1, 2), (2, 1))
     ]
+    facing = _apart_from_leaders(_facing_cells(members, reach))
+    takes_part = "coalesce(if(role = 0, of_leader1, of_leader2) = (trade_id = leader), true)"
     return (
-        pairs_between_cells(members, _facing_cells(members, reach), _ACCOUNT_SYMBOL)
+        pairs_between_cells(members, facing, _ACCOUNT_SYMBOL, takes_part)
         .where(f"trade_id1 != trade_id2 AND abs(at1 - at2) <= {reach}")
         .selectExpr(*_ACCOUNT_SYMBOL, *in_order, f"abs(at1 - at2) / {SECOND} AS time_diff_sec")
     )
@@ -67,12 +70,21 @@ def opposite_deal_pairs(deals: DataFrame, within: float = PAIR_WINDOW_SECONDS) -
 
 
 def _facing_cells(members: DataFrame, reach: int) -> DataFrame:
-    """Each two cells, of one bin or adjacent bins, that can hold an opposite pair."""
-    cells = members.groupBy(*_ACCOUNT_SYMBOL, "cell").agg(
-        F.count("*").alias("size"),
-        F.min("at").alias("first"),
-        F.max("at").alias("last"),
-        F.expr("if(min(trade_id) = max(trade_id), min(trade_id), NULL) AS only_trade"),
+    """Each two cells, of one bin or adjacent bins, that can hold an opposite pair.
+
+    A cell's `leader` is the `trade_id` with the most openings in it, and `lead` is their number.
+    """
+    cells = (
+        members.groupBy(*_ACCOUNT_SYMBOL, "cell", "trade_id")
+        .agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+        .groupBy(*_ACCOUNT_SYMBOL, "cell")
+        .agg(
+            F.sum("n").alias("size"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max_by("trade_id", "n").alias("leader"),
+            F.max("n").alias("lead"),
+        )
     )
     keys = ["block", *_ACCOUNT_SYMBOL]
     earlier = cells.withColumn("block", slots_between("cell.bin", "cell.bin + 1", _BINS_PER_BLOCK))
@@ -82,8 +94,29 @@ def _facing_cells(members: DataFrame, reach: int) -> DataFrame:
         .join(suffixed(later, "2", keys), keys)
         .where(
             f"""cell1.action != cell2.action AND cell1 < cell2 AND (cell1.wanted OR cell2.wanted)
-            AND greatest(first1, first2) - least(last1, last2) <= {reach}
-            AND (only_trade1 = only_trade2) IS NOT TRUE"""
+            AND greatest(first1, first2) - least(last1, last2) <= {reach}"""
         )
-        .select(*_ACCOUNT_SYMBOL, "cell1", "cell2", "size1", "size2")
     )
+
+
+def _apart_from_leaders(facing: DataFrame) -> DataFrame:
+    """Split two cells of which one position holds most: rest with all, and leader with rest.
+
+    `of_leader` says whether a side's members are the leader's or the others; null means all.
+    """
+
+    def part(of_leader1: str, size1: str, of_leader2: str, size2: str) -> str:
+        return f"""named_struct('of_leader1', boolean({of_leader1}), 'size1', {size1},
+            'of_leader2', boolean({of_leader2}), 'size2', {size2})"""
+
+    rest_with_all = part("false", "size1 - lead1", "NULL", "size2")
+    leader_with_rest = part("true", "lead1", "false", "size2 - lead2")
+    whole = part("NULL", "size1", "NULL", "size2")
+    is_shared = "leader1 = leader2 AND 2 * lead1 > size1 AND 2 * lead2 > size2"
+    return facing.selectExpr(
+        *_ACCOUNT_SYMBOL,
+        "cell1",
+        "cell2",
+        f"if({is_shared}, leader1, NULL) AS leader",
+        f"inline(if({is_shared}, array({rest_with_all}, {leader_with_rest}), array({whole})))",
+    ).where("size1 > 0 AND size2 > 0")

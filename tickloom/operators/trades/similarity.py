@@ -3,14 +3,18 @@
 A login's footprint is its set of (symbol, side, time bucket). Joining logins on shared elements
 would compare everybody who traded the same news. Instead, locality-sensitive hashing proposes
 candidates, and only those are measured, exactly.
+
+A crowd that shares a few news trades still falls into one hash cell. Such a cell is split by the
+prefix filter (Xiao et al., 2008), which loses no qualifying pair: with elements ordered rarest
+first, two similar footprints share one so early that enough others remain after it in both.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import pairs_between_cells
+from tickloom.operators.joins import join_summary, pairs_between_cells, suffixed
 from tickloom.operators.trades.openings import IS_BUY_OR_SELL, pairable, with_time_bucket
 from tickloom.rules import BUCKET_SECONDS
 from tickloom.sources.scratch import materialize
@@ -20,6 +24,9 @@ _ELEMENT = ["time_bucket", "symbol", "action"]
 # Distinct elements that two logins must have in common to meet in one band.
 _PICKS = 3
 
+# Up to this size, pairing all logins of a hash cell costs less than splitting it.
+SMALL_CELL = 8
+
 
 def similar_logins(
     openings: DataFrame,
@@ -37,7 +44,10 @@ def similar_logins(
     footprints = materialize(sided.select("login", *_ELEMENT).distinct(), "footprints")
     picks = min(_PICKS, min_shared)
     bands = _bands_needed(picks, min_shared, min_shared / min_jaccard, miss_rate)
-    candidates = _candidates(_signatures(footprints, bands, picks, min_shared), min_jaccard)
+    signatures = _signatures(footprints, bands, picks, min_shared)
+    candidates = materialize(
+        _candidates(signatures, footprints, min_jaccard, min_shared), "similar-candidates"
+    )
     return (
         candidates.join(footprints.withColumnRenamed("login", "login1"), "login1")
         .join(footprints.withColumnRenamed("login", "login2"), ["login2", *_ELEMENT])
@@ -83,18 +93,60 @@ def _signatures(footprints: DataFrame, bands: int, picks: int, min_elements: int
     return stored.selectExpr("explode(cells) AS cell", "login", "elements").dropna()
 
 
-def _candidates(signatures: DataFrame, min_jaccard: float) -> DataFrame:
+def _candidates(
+    signatures: DataFrame, footprints: DataFrame, min_jaccard: float, min_shared: int
+) -> DataFrame:
     """Distinct pairs that meet in a band and are close enough in size, the smaller one first."""
-    meetings = (
-        signatures.groupBy("cell")
-        .agg(F.count("*").alias("size"))
-        .where("size > 1")
-        .selectExpr("cell AS cell1", "cell AS cell2", "size AS size1", "size AS size2")
+    cells = materialize(signatures.groupBy("cell").count().where("count > 1"), "hash-cells")
+    small = cells.where(f"count <= {SMALL_CELL}").selectExpr(
+        "cell AS cell1", "cell AS cell2", "count AS size1", "count AS size2"
     )
+    crowds = signatures.join(cells.where(f"count > {SMALL_CELL}"), "cell", "left_semi")
+    prefixes = _prefixes(footprints.join(crowds, "login", "left_semi"), min_jaccard, min_shared)
+    pair = ["login1", "login2", "elements1", "elements2"]
     return (
-        pairs_between_cells(signatures, meetings, [])
+        pairs_between_cells(signatures, small, [])
+        .select(*pair)
+        .union(_meeting_early(crowds, prefixes).select(*pair))
         .where("elements1 < elements2 OR (elements1 = elements2 AND login1 < login2)")
         .where(f"elements1 / elements2 >= {min_jaccard}D")
-        .select("login1", "login2", "elements1", "elements2")
         .distinct()
     )
+
+
+def _prefixes(footprints: DataFrame, min_jaccard: float, min_shared: int) -> DataFrame:
+    """Each `login, element` that could be the rarest which that login shares with a similar one.
+
+    `room` is the largest footprint that the other login could then have. Equally frequent elements
+    share a place, so a large footprint's window sees few rows.
+    """
+    hashed = footprints.select("login", F.xxhash64(*_ELEMENT).alias("element"))
+    holders = hashed.groupBy("element").agg(F.count("*").alias("holders"))
+    rated = materialize(join_summary(hashed, holders, ["element"], "inner"), "rated-elements")
+    own = Window.partitionBy("login")
+    places = (
+        rated.groupBy("login", "holders")
+        .count()
+        .withColumn("rest", F.sum("count").over(own.orderBy(F.desc("holders"))))
+        .withColumn("size", F.sum("count").over(own))
+        .where(f"rest >= {min_shared} AND rest / size >= {min_jaccard}D")
+        .selectExpr("login", "holders", f"floor(rest / {min_jaccard}D + 1e-6) + rest - size room")
+    )
+    return join_summary(rated, places, ["login", "holders"], "inner").drop("holders")
+
+
+def _meeting_early(crowds: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The logins of one hash cell that share a prefix element, and may have room for each other."""
+    keys = ["crowd", "element"]
+    size_class = F.expr("struct(floor(8 * ln(elements)) AS own, floor(8 * ln(room)) AS other)")
+    members = crowds.withColumnRenamed("cell", "crowd").join(prefixes, "login")
+    members = members.withColumn("cell", size_class)
+    classes = members.groupBy(*keys, "cell").agg(
+        F.count("*").alias("size"), F.min("elements").alias("least"), F.max("room").alias("most")
+    )
+    fitting = (
+        suffixed(classes, "1", keys)
+        .join(suffixed(classes, "2", keys), keys)
+        .where("least1 <= most2 AND least2 <= most1 AND (cell1 != cell2 OR size1 > 1)")
+    )
+    return pairs_between_cells(members.drop("room"), fitting, keys)

@@ -1,121 +1,83 @@
 """Account pairs in any window of a given length, including those that fixed buckets cut in two."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import to_micros
-from tickloom.operators.joins import join_summary
-from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR, BUCKET, episodes
+from tickloom.operators.joins import join_in_range, join_summary, suffixed
+from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR, BUCKET, contenders
 from tickloom.operators.trades.lopsided_windows import best_windows
 from tickloom.operators.trades.openings import pairable, with_micros, with_time_bucket
+from tickloom.operators.trades.stretches import PARTY, capped, opposite_pairs_of, stretches_of
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD
 from tickloom.sources.scratch import materialize, materialize_measured
 
-# In one frame, a quiet login has at most few instants and a very busy one more than many.
-FEW_INSTANTS, MANY_INSTANTS = 32, 256
-
-_PARTY = [*BUCKET, "login"]
-
 
 def sliding_account_pairs(
     openings: DataFrame, seconds: float = BUCKET_SECONDS, more_than: int = PAIR_THRESHOLD
 ) -> DataFrame:
     """`login1 < login2` with `max_pairs`, the most opposite pairs in one symbol and one window.
 
-    Every window lies inside a frame of two consecutive buckets, so only the episodes of those
-    frames can qualify. Where both logins' openings in a frame fit into one window, the frame's
-    count is the answer. Over the others a window is slid, except that a very busy login's quiet
-    partners share that work (see `lopsided_windows`).
+    Two logins qualify where two of their stretches (see `stretches`) overlap, with holdings that
+    make enough pairs. Counting a side beyond the threshold cannot change that verdict, so capped
+    holdings are compared, of which a bucket has few kinds. Only qualifying overlaps are built. They
+    give the count itself unless a side reached the cap; those pairs are measured in full.
     """
-    width, known = to_micros(seconds), pairable(openings)
-    activity = _in_frames(known, seconds).withColumn("openings", F.lit(1))
-    candidates = materialize(episodes(activity, more_than), "candidates")
-    instants = materialize(_instants_of(candidates, known, seconds), "instants")
-    planned, methods = materialize_measured(
-        _with_method(candidates, instants, width), "planned-windows", F.collect_set("method")
+    width = to_micros(seconds)
+    instants = materialize(_contending_instants(openings, seconds, more_than), "instants")
+    stretches = materialize(stretches_of(instants, width), "stretches")
+    holdings = capped(stretches, more_than + 1, width).where("size(holding) > 0")
+    found, any_capped = materialize_measured(
+        _qualifying_overlaps(materialize(holdings, "holdings"), more_than)
+        .groupBy(*BUCKET, *ACCOUNT_PAIR)
+        .agg(F.max("pair_count").alias("pair_count"), F.bool_or("is_capped").alias("is_capped")),
+        "window-episodes",
+        F.bool_or("is_capped"),
     )
-    counts = planned.where("method = 'fits'").select(*ACCOUNT_PAIR, "pair_count")
-    for method, count in (("slide", _pairs_in_window), ("lopsided", best_windows)):
-        if method in methods:
-            counts = counts.union(count(planned.where(f"method = '{method}'"), instants, width))
-    return (
-        counts.groupBy(*ACCOUNT_PAIR)
-        .agg(F.max("pair_count").alias("max_pairs"))
-        .where(f"max_pairs > {more_than}")
-    )
-
+    counts = found.select(*ACCOUNT_PAIR, "pair_count")
+    if any_capped:
+        counts = counts.union(best_windows(found.where("is_capped"), stretches))
+    return counts.groupBy(*ACCOUNT_PAIR).agg(F.max("pair_count").alias("max_pairs"))
 
-def _in_frames(rows: DataFrame, seconds: float) -> DataFrame:
-    """Each row twice, with the start of either frame that holds it as `time_bucket`."""
-    frames = F.expr(f"explode(array(time_bucket, time_bucket - INTERVAL '{seconds}' SECOND))")
-    return with_time_bucket(rows, seconds).withColumn("time_bucket", frames)
 
+def _contending_instants(openings: DataFrame, seconds: float, more_than: int) -> DataFrame:
+    """The `openings` per side and moment `at` of each login that could qualify in a bucket.
 
-def _parties(candidates: DataFrame) -> DataFrame:
-    """Each candidate twice, with either of its two as `login`."""
-    return candidates.withColumn("login", F.explode(F.array(*ACCOUNT_PAIR)))
-
-
-def _instants_of(candidates: DataFrame, openings: DataFrame, seconds: float) -> DataFrame:
-    """The `openings` per side and moment `at` of each login in a frame where it is a candidate."""
-    instants = openings.groupBy("symbol", "login", "action", "open_time").agg(
-        F.count("*").alias("openings")
-    )
-    wanted = _parties(candidates).select(*_PARTY).distinct()
-    involved = join_summary(_in_frames(instants, seconds), wanted, _PARTY, "left_semi")
+    A window that starts in a bucket reaches into the next, so each opening counts for two.
+    """
+    instants = pairable(openings).groupBy("symbol", "login", "action", "open_time").count()
+    both = F.expr(f"explode(array(time_bucket, time_bucket - INTERVAL '{seconds}' SECOND))")
+    activity = with_time_bucket(instants, seconds).withColumn("time_bucket", both)
+    activity = activity.withColumnRenamed("count", "openings")
+    involved = join_summary(activity, contenders(activity, more_than), PARTY, "left_semi")
     return with_micros(involved, at="open_time").drop("open_time")
 
 
-def _with_method(candidates: DataFrame, instants: DataFrame, width: int) -> DataFrame:
-    """Add the `method` that suits each candidate, and what the methods need to know of it."""
-    spans = instants.groupBy(*_PARTY).agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("instants")
+def _qualifying_overlaps(holdings: DataFrame, more_than: int) -> DataFrame:
+    """Of two overlapping stretches, one starts inside the other; that is a range lookup."""
+    kinds = holdings.select(*BUCKET, "holding").distinct()
+    matches = (
+        suffixed(kinds, "1", BUCKET)
+        .join(suffixed(kinds, "2", BUCKET), BUCKET)
+        .withColumn("pair_count", opposite_pairs_of("holding1", "holding2"))
+        .where(f"pair_count > {more_than}")
     )
-    method = f"""CASE WHEN max(last) - min(first) < {width} THEN 'fits'
-        WHEN min(instants) <= {FEW_INSTANTS} AND max(instants) > {MANY_INSTANTS} THEN 'lopsided'
-        ELSE 'slide' END"""
-    return (
-        join_summary(_parties(candidates), spans, _PARTY, "inner")
-        .groupBy(*candidates.columns)
-        .agg(
-            F.expr(method).alias("method"),
-            F.max("last").alias("last"),
-            F.expr("max(struct(instants, login)).login AS busy"),
-            F.expr("min(struct(instants, login)).login AS quiet"),
-        )
+    is_capped = f"array_max(concat(holding1.openings, holding2.openings)) > {more_than}"
+    ranges = (
+        holdings.withColumnRenamed("holding", "holding1")
+        .join(matches, [*BUCKET, "holding1"])
+        .withColumn("is_capped", F.expr(is_capped))
+        .drop("holding1")
     )
-
-
-def _pairs_in_window(pairs: DataFrame, instants: DataFrame, width: int) -> DataFrame:
-    """The opposite `pair_count` in the window after each opening enters or leaves it.
-
-    Each such event changes the count by what the other login then holds on the other sides.
-    Departures sort before arrivals, because a window excludes its end. Those after the last
-    arrival can only lower the count and are left out.
-    """
-    events = (
-        instants.join(_parties(pairs), _PARTY)
+    starts = holdings.selectExpr(*BUCKET, "holding AS holding2", "low AS at", "login AS partner")
+    return (
+        join_in_range(ranges, starts, [*BUCKET, "holding2"])
+        .where("login != partner")
         .selectExpr(
-            *ACCOUNT_PAIR,
             *BUCKET,
-            "action",
-            "last",
-            "login = login1 AS is_first",
-            f"stack(2, at, openings, at + {width}, -openings) AS (at, change)",
+            "least(login, partner) AS login1",
+            "greatest(login, partner) AS login2",
+            "pair_count",
+            "is_capped",
         )
-        .where("at <= last")
-    )
-    frame, side = (
-        Window.partitionBy(*BUCKET, *ACCOUNT_PAIR, *more)
-        .orderBy("at", "change", "is_first", "action")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        for more in ([], ["action"])
-    )
-    first, second = (
-        F.sum(change).over(frame) - F.sum(change).over(side)
-        for change in (F.expr("if(is_first, change, 0)"), F.expr("if(is_first, 0, change)"))
-    )
-    gained = F.col("change") * F.when(F.col("is_first"), second).otherwise(first)
-    return events.withColumn("gained", gained).select(
-        *ACCOUNT_PAIR, F.sum("gained").over(frame).alias("pair_count")
     )

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +15,7 @@ from tickloom.sources.files import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -30,8 +32,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.mode("errorifexists").parquet(path)
-    _made_in_scope.get([]).append(Location(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = Location(spark, path)
+    _made_in_scope.get([]).append(_folders[stored])
+    return stored
 
 
 def materialize_measured(rows: DataFrame, name: str, measure: Column) -> tuple[DataFrame, object]:
@@ -41,6 +45,13 @@ def materialize_measured(rows: DataFrame, name: str, measure: Column) -> tuple[D
     return stored, observation.get["value"]
 
 
+def release(*frames: DataFrame) -> None:
+    """Remove the tables behind frames that `materialize` returned. Other frames are left alone."""
+    for frame in frames:
+        if own_table := _folders.pop(frame, None):
+            _remove(own_table)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, which also fixes their partitions and row order."""
     folder = _shared_folder(rows.sparkSession)
@@ -63,8 +74,12 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for own_table in made:
-            file_system, path = own_table.resolve()
-            file_system.delete(path, True)
+            _remove(own_table)
+
+
+def _remove(own_table: Location) -> None:
+    file_system, path = own_table.resolve()
+    file_system.delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
