@@ -3,15 +3,23 @@
 from collections import defaultdict
 from itertools import combinations, pairwise
 from random import Random
+from unittest import mock
 
 import pytest
 
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.rows import frame
-from tickloom.operators.network import centrality, communities, distances, rings, triangles
+from tickloom.operators.network import (
+    centrality,
+    communities,
+    distances,
+    iteration,
+    rings,
+    triangles,
+)
 from tickloom.plans.accounts import account_communities
 from tickloom.plans.accounts_sql import ACCOUNT_PAIRS_REPORT
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import CHECKPOINT_SETTING, materialize
 
 
 class Graph:
@@ -116,6 +124,17 @@ def test_core_numbers(spark, graph):
     assert_rows(centrality.core_numbers(graph.frame(spark)), expected)
 
 
+def test_a_chain_with_leaves_takes_few_steps_and_leaves_one_table(spark, tmp_path, configure):
+    chain = Graph([*pairwise(range(300)), *((login, -login - 1) for login in range(300))])
+    links = chain.frame(spark)
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({CHECKPOINT_SETTING: str(tmp_path)})
+    with mock.patch.object(iteration, "_improvements", wraps=iteration._improvements) as steps:
+        assert_rows(centrality.core_numbers(links).select("core_number"), [(1,)] * 600)
+    assert steps.call_count < 2 * iteration.STEPS_PER_FOLD
+    assert len(list(tmp_path.glob("*/*"))) == 1
+
+
 def test_triangles(spark, graph):
     expected = []
     for login, partners in graph.partners.items():
@@ -156,13 +175,14 @@ def check_communities(found, graph: Graph, max_size: int) -> None:
         members[community_id].add(login)
     assert [row[0] for row in rows] == sorted(graph.partners)
     all_rings = graph.rings()
-    for login, ring_id, community_id, size, links, partners, partners_inside in rows:
+    for login, ring_id, community_id, size, links, partners, partners_inside, hangs_on in rows:
         community, ring = members[community_id], all_rings[ring_id]
         inside = Graph(link for link in graph.links if community.issuperset(link))
         assert (community_id, size, links) == (min(community), len(community), len(inside.links))
         assert partners == len(graph.partners[login])
         assert partners_inside == len(inside.partners[login])
         assert inside.hops_from(login).keys() == community <= ring.keys()
+        assert graph.partners[login] & members[hangs_on] if size == 1 else hangs_on is None
         assert size <= max_size and (size == len(ring) or len(ring) > max_size)
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_summary
-from tickloom.operators.network.iteration import both_ways, partner_counts, propagate
-from tickloom.sources.scratch import materialize, materialize_measured
+from tickloom.operators.network.iteration import both_ways, lowest, partner_counts, propagate
+from tickloom.sources.scratch import materialize, materialize_measured, release
 
 # PageRank steps between two writes to shared storage.
 _STEPS_PER_WRITE = 4
@@ -13,13 +13,15 @@ _STEPS_PER_WRITE = 4
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each login's `partners` and its PageRank `score` after a fixed number of iterations."""
-    scores, logins = materialize_measured(partner_counts(links), "partners", F.count("*"))
+    stored, logins = materialize_measured(partner_counts(links), "partners", F.count("*"))
     neighbours = both_ways(links)
     # Scores average 1 while iterating, and are scaled to a sum of 1 at the end.
-    scores = scores.withColumn("score", F.lit(1.0))
+    scores = stored.withColumn("score", F.lit(1.0))
     for iteration in range(iterations):
         if iteration and iteration % _STEPS_PER_WRITE == 0:
             scores = materialize(scores, "scores")
+            release(stored)
+            stored = scores
         shares = scores.selectExpr("login AS partner", "score / partners AS share")
         scores = (
             join_summary(neighbours, shares, ["partner"], "inner")
@@ -37,26 +39,29 @@ def core_numbers(links: DataFrame) -> DataFrame:
 
     Starting from its number of partners, each login repeatedly takes the greatest k such that k
     partners have at least k. This falls to the core number (Montresor and others, 2013). Partners
-    are counted per value first, so a hub's window sees few rows.
+    are counted per value first, so a hub's window sees few rows. A login that has fallen to 1
+    supports nobody's higher value, and is left out from then on.
     """
-    counts = materialize(partner_counts(links), "partners")
-    start = counts.withColumn("core_number", F.col("partners"))
-    cores = propagate(links, start, _lowered, progress="sum(core_number)")
-    return cores.withColumn("core_number", F.col("core_number").cast("int"))
+    counts = partner_counts(links)
+    start = counts.selectExpr("login", "partners AS level", "0L AS source")
+    cores = propagate(links, start, _supported_levels, spent="level = 1")
+    return counts.join(cores, "login").selectExpr("login", "partners", "int(level) AS core_number")
 
 
-def _lowered(cores: DataFrame, routes: DataFrame) -> DataFrame:
+def _supported_levels(changed: DataFrame, known: DataFrame, routes: DataFrame) -> DataFrame:
+    """The level that its partners support, for each login with a partner that has changed."""
+    news = routes.join(changed.selectExpr("login AS partner"), "partner", "left_semi")
+    affected = routes.join(news.select("login").distinct(), "login", "left_semi")
+    asked = affected.selectExpr("partner AS login").distinct()
+    levels = lowest(known.join(asked, "login", "left_semi")).selectExpr("login partner", "level")
     # A longer route passes logins with two partners, so it can support no more than a 2-core.
-    support = F.expr("if(length > 1, least(core_number, 2), core_number) AS support")
+    support = F.expr("if(length > 1, least(level, 2), level) AS support")
     highest_first = Window.partitionBy("login").orderBy(F.desc("support"))
     return (
-        routes.join(cores.selectExpr("login AS partner", "core_number"), "partner")
+        join_summary(affected, levels, ["partner"], "inner")
         .groupBy("login", support)
         .count()
         .withColumn("at_least", F.sum("count").over(highest_first))
         .groupBy("login")
-        .agg(
-            F.sum("count").alias("partners"),
-            F.expr("max(least(support, at_least)) AS core_number"),
-        )
+        .agg(F.expr("max(least(support, at_least)) AS level"), F.expr("0L AS source"))
     )

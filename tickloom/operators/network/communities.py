@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_summary, suffixed
 from tickloom.operators.network.iteration import both_ways
-from tickloom.operators.network.rings import ring_labels
+from tickloom.operators.network.rings import ring_roots
 from tickloom.operators.network.triangles import link_weights
-from tickloom.sources.scratch import materialize, materialize_measured
+from tickloom.sources.scratch import materialize, materialize_measured, release
 
 MAX_COMMUNITY_SIZE = 25
 
@@ -21,7 +21,9 @@ def communities(links: DataFrame, max_size: int = MAX_COMMUNITY_SIZE) -> DataFra
     A login that only hangs on a full community, such as a busy hub's, stays alone.
 
     The columns are `login, ring_id, community_id` (its smallest login), `community_size`,
-    `community_links`, and the login's `partners` and `partners_inside` its community.
+    `community_links`, and the login's `partners` and `partners_inside` its community. `hangs_on` is
+    the community to review a lone login with: of those with several logins, the one that has most
+    of its partners. It is null for all other logins.
     """
     neighbours = both_ways(materialize(link_weights(links), "link-weights"), "weight")
     members = materialize(_starting_communities(links, neighbours, max_size), "communities")
@@ -31,12 +33,11 @@ def communities(links: DataFrame, max_size: int = MAX_COMMUNITY_SIZE) -> DataFra
             _best_merges(neighbours, contested, max_size), "merges", F.count("*")
         )
         if count == 0:
-            return _described(links, members)
+            return _with_hosts(materialize(_described(links, members), "communities"), links)
         moved = members.join(_granted(wishes, max_size), "community", "left")
-        members = materialize(
-            moved.withColumn("community", F.coalesce("target", "community")).drop("target"),
-            "communities",
-        )
+        moved = moved.withColumn("community", F.coalesce("target", "community")).drop("target")
+        before, members = members, materialize(moved, "communities")
+        release(before, wishes)
 
 
 def _starting_communities(links: DataFrame, neighbours: DataFrame, max_size: int) -> DataFrame:
@@ -44,13 +45,15 @@ def _starting_communities(links: DataFrame, neighbours: DataFrame, max_size: int
     logins = (
         neighbours.groupBy("login")
         .agg(F.count("*").alias("partners"), F.sum("weight").alias("volume"))
-        .join(ring_labels(links).drop("parity"), "login")
+        .join(ring_roots(links).drop("parity"), "login")
     )
-    totals = logins.groupBy("ring_id").agg(
-        F.count("*").alias("ring_size"), F.sum("volume").alias("ring_volume")
+    totals = logins.groupBy("root").agg(
+        F.min("login").alias("ring_id"),
+        F.count("*").alias("ring_size"),
+        F.sum("volume").alias("ring_volume"),
     )
     community = F.expr(f"if(ring_size <= {max_size}, ring_id, login)")
-    return join_summary(logins, totals, ["ring_id"], "inner").withColumn("community", community)
+    return join_summary(logins, totals, ["root"], "inner").withColumn("community", community)
 
 
 def _best_merges(neighbours: DataFrame, members: DataFrame, max_size: int) -> DataFrame:
@@ -124,3 +127,17 @@ def _described(links: DataFrame, members: DataFrame) -> DataFrame:
             "partners_inside",
         )
     )
+
+
+def _with_hosts(described: DataFrame, links: DataFrame) -> DataFrame:
+    homes = described.selectExpr("login AS partner", "community_id AS host", "community_size")
+    hosts = (
+        both_ways(links)
+        .join(described.where("community_size = 1"), "login", "left_semi")
+        .join(homes, "partner")
+        .groupBy("login", "host", "community_size")
+        .count()
+        .groupBy("login")
+        .agg(F.expr("min(struct(community_size = 1, -count, host)).host AS hangs_on"))
+    )
+    return described.join(hosts, "login", "left")

@@ -14,23 +14,14 @@ def hops_to_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     """
     logins = both_ways(links).select("login").distinct()
     linked_origins = materialize(logins.join(origins, "login", "left_semi"), "origins")
-    reached = propagate(
-        links,
-        linked_origins.selectExpr("login", "0 AS hops", "login AS nearest_origin"),
-        _widened,
-        progress="array(count(*), sum(hops), sum(CAST(nearest_origin AS DECIMAL(38))))",
-        stops=linked_origins,
+    start = linked_origins.selectExpr("login", "0L AS level", "login AS source")
+    reached = propagate(links, start, _one_route_further, stops=linked_origins)
+    return logins.join(reached, "login", "left").selectExpr(
+        "login", "int(level) AS hops", "source AS nearest_origin"
     )
-    return logins.join(reached, "login", "left")
 
 
-def _widened(reached: DataFrame, routes: DataFrame) -> DataFrame:
-    offers = routes.join(reached.withColumnRenamed("login", "partner"), "partner").selectExpr(
-        "login", "int(hops + length) AS hops", "nearest_origin"
-    )
-    return (
-        reached.unionByName(offers)
-        .groupBy("login")
-        .agg(F.expr("min(struct(hops, nearest_origin)) AS best"))
-        .select("login", "best.*")
+def _one_route_further(changed: DataFrame, known: DataFrame, routes: DataFrame) -> DataFrame:
+    return routes.join(changed.withColumnRenamed("login", "partner"), "partner").selectExpr(
+        "login", "level + length AS level", "source"
     )

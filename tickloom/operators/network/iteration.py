@@ -1,15 +1,16 @@
 """What the graph algorithms share."""
 
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.scratch import materialize, materialize_measured
+from tickloom.operators.joins import union_all
+from tickloom.sources.scratch import materialize, materialize_measured, release
 
-# After this many steps along single links, looking for chains to skip pays off.
-STEPS_BEFORE_SKIPPING = 12
+# After this many steps their changes are folded into one table, and the routes are renewed.
+STEPS_PER_FOLD = 6
 
 
 def both_ways(links: DataFrame, *extra: str) -> DataFrame:
@@ -22,52 +23,81 @@ def partner_counts(links: DataFrame) -> DataFrame:
     return both_ways(links).groupBy("login").agg(F.count("*").alias("partners"))
 
 
-def until_stable(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], progress: str
-) -> DataFrame:
-    """Apply `step` until the SQL aggregate `progress`, which every real change moves, stands still.
-
-    Each new state is written to shared storage, so losing an executor costs at most one step.
-    """
-    *_, last = _changing_states(state, step, progress)
-    return last
-
-
 def propagate(
     links: DataFrame,
-    state: DataFrame,
-    step: Callable[[DataFrame, DataFrame], DataFrame],
-    progress: str,
+    start: DataFrame,
+    offers: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
     stops: DataFrame | None = None,
+    spent: str = "false",
 ) -> DataFrame:
-    """`until_stable` for a `step(state, routes)` in which each login learns from its partners.
+    """Lower each login's `level, source`, as given in `start`, until no offer is lower.
+
+    `offers(changed, known, routes)` gives new values from the logins that the last step changed.
+    `known` has all values so far, of which a login's lowest holds. `routes` has `login, partner,
+    length`. No offer may be below the lowest changed level, so logins up to that level are settled.
 
-    `routes` has `login, partner, length`. At first they are the links, of length 1. Along a chain
-    that would take a step per login, so if the state keeps changing, each route is extended to the
-    far end of its chain. No route passes through a login in `stops`.
+    A step writes only what it changes. Every few steps, the routes into settled logins are dropped,
+    as are the links of logins that meet the SQL condition `spent`. The other routes are then
+    extended to the far ends of their chains, but never through a login in `stops`.
     """
-    direct = both_ways(links).withColumn("length", F.lit(1).cast("bigint"))
-    states = _changing_states(state, lambda old: step(old, direct), progress)
-    first_states = list(islice(states, STEPS_BEFORE_SKIPPING))
-    if len(first_states) < STEPS_BEFORE_SKIPPING:
-        return first_states[-1]
+    routes = _direct_routes(links)
+    pieces = [materialize(start, "graph-state")]
+    changed = pieces[0]
+    for step in count(1):
+        known = union_all(pieces)
+        changed, lowest_change = materialize_measured(
+            _improvements(offers(changed, known, routes), known), "graph-step", F.min("level")
+        )
+        pieces.append(changed)
+        if lowest_change is not None and step % STEPS_PER_FOLD:
+            continue
+        state = materialize(lowest(union_all(pieces)), "graph-state")
+        if lowest_change is None:
+            release(routes, *pieces)
+            return state
+        idle = state.where(spent).join(changed, "login", "left_anti")
+        settled = state.where(F.col("level") <= lowest_change)
+        renewed = _renewed_routes(links, idle, settled, stops)
+        release(routes, *pieces)
+        routes, pieces, changed = renewed, [state], state
+
+
+def lowest(values: DataFrame) -> DataFrame:
+    """Each login's least `level`, with the least `source` at that level."""
+    least = F.min(F.struct("level", "source")).alias("least")
+    return values.groupBy("login").agg(least).select("login", "least.*")
+
+
+def _direct_routes(links: DataFrame) -> DataFrame:
+    return both_ways(links).withColumn("length", F.lit(1).cast("bigint"))
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The semi-join lets a few offers pass over the known values without shuffling them."""
+    best = lowest(offers)
+    current = lowest(known.join(best, "login", "left_semi")).toDF("login", "was", "was_source")
+    return (
+        best.join(current, "login", "left")
+        .where("was IS NULL OR level < was OR (level = was AND source < was_source)")
+        .select(*best.columns)
+    )
+
+
+def _renewed_routes(
+    links: DataFrame, idle: DataFrame, settled: DataFrame, stops: DataFrame | None
+) -> DataFrame:
+    for end in ("login1", "login2"):
+        links = links.join(idle.selectExpr(f"login AS {end}"), end, "left_anti")
+    links = materialize(links, "open-links")
     passed = partner_counts(links).where("partners = 2")
     if stops is not None:
         passed = passed.join(stops, "login", "left_anti")
-    routes = _skipping_chains(direct, materialize(passed, "chain-logins"))
-    return until_stable(first_states[-1], lambda old: step(old, routes), progress)
-
-
-def _changing_states(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], progress: str
-) -> Iterator[DataFrame]:
-    previous = object()
-    while True:
-        state, current = materialize_measured(step(state), "graph-step", F.expr(progress))
-        if current == previous:
-            return
-        previous = current
-        yield state
+    skipping = _skipping_chains(_direct_routes(links), passed)
+    routes = materialize(
+        skipping.join(settled, "login", "left_anti").select("login", "partner", "length"), "routes"
+    )
+    release(links, skipping)
+    return routes
 
 
 def _skipping_chains(direct: DataFrame, passed: DataFrame) -> DataFrame:
@@ -93,5 +123,10 @@ def _skipping_chains(direct: DataFrame, passed: DataFrame) -> DataFrame:
             "through IS NOT NULL AS grew",
         )
 
-    ended = until_stable(start, doubled, progress="count(if(grew, 1, NULL))")
-    return ended.select("login", "partner", "length")
+    routes, growing = materialize(start, "chain-routes"), None
+    while True:
+        longer, grew = materialize_measured(doubled(routes), "chain-routes", F.count_if("grew"))
+        release(routes)
+        if grew in (0, growing):
+            return longer
+        routes, growing = longer, grew

@@ -4,39 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_summary, suffixed
-from tickloom.operators.network.iteration import both_ways, partner_counts, until_stable
-from tickloom.sources.scratch import materialize
+from tickloom.operators.network.iteration import both_ways, partner_counts
+from tickloom.sources.scratch import materialize, materialize_measured, release
 
 
-def ring_labels(links: DataFrame) -> DataFrame:
-    """`login, ring_id, parity`: the ring's smallest login, and the parity of some path to it.
+def ring_roots(links: DataFrame) -> DataFrame:
+    """`login, root, parity`: one login that stands for the ring, and the parity of a path to it.
 
-    Labels cross links as in plain label propagation, but a login also hands what it learns to the
-    login that it points at, and then follows that login's pointer (Shiloach and Vishkin, 1982).
-    The steps needed grow with the logarithm of a chain's length, not with the length.
+    Each step merges logins into groups, and goes on with only the links between different groups
+    (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). Groups form around random minima, so
+    the graph shrinks by a constant factor whatever its shape, and settled rings drop out.
     """
-    nearest = (
-        both_ways(links)
-        .groupBy("login")
-        .agg(F.expr("least(login, min(partner)) AS ring_id"))
-        .withColumn("parity", F.expr("int(ring_id != login)"))
-    )
-    return until_stable(
-        materialize(_followed(nearest), "rings"),
-        lambda labels: _followed(_hooked(links, labels)),
-        progress="sum(CAST(ring_id AS DECIMAL(38)))",
-    )
+    levels, remaining = [], links.selectExpr("login1", "login2", "1 AS parity")
+    while True:
+        levels.append(materialize(_groups(remaining, seed=len(levels)), "ring-groups"))
+        between, count = materialize_measured(
+            _links_between(levels[-1], remaining), "ring-links", F.count("*")
+        )
+        release(remaining)
+        remaining = between
+        if not count:
+            break
+    roots = levels[-1]
+    for groups in reversed(levels[:-1]):
+        onward = roots.toDF("root", "onward", "onward_parity")
+        roots = groups.join(onward, "root", "left").selectExpr(
+            "login", "coalesce(onward, root) AS root", "parity ^ coalesce(onward_parity, 0) parity"
+        )
+    roots = materialize(roots, "ring-roots")
+    release(remaining, *levels)
+    return roots
 
 
 def rings(links: DataFrame) -> DataFrame:
-    """Each linked login with the id of its ring, and that ring's numbers of logins and links."""
-    labels = ring_labels(links).drop("parity")
+    """Each linked login with its ring's smallest login, and its numbers of logins and links."""
+    roots = ring_roots(links)
     totals = (
-        labels.join(partner_counts(links), "login")
-        .groupBy("ring_id")
-        .agg(F.count("*").alias("ring_size"), F.expr("sum(partners) div 2 AS ring_links"))
+        roots.join(partner_counts(links), "login")
+        .groupBy("root")
+        .agg(
+            F.min("login").alias("ring_id"),
+            F.count("*").alias("ring_size"),
+            F.expr("sum(partners) div 2 AS ring_links"),
+        )
     )
-    return join_summary(labels, totals, ["ring_id"], "inner").select("login", *totals.columns)
+    return join_summary(roots, totals, ["root"], "inner").drop("root", "parity")
 
 
 def camps(links: DataFrame) -> DataFrame:
@@ -45,43 +57,48 @@ def camps(links: DataFrame) -> DataFrame:
     In such a ring all paths between two logins have the same parity. In any other ring, some link
     joins two logins of equal parity, whichever paths were taken.
     """
-    labels = ring_labels(links)
+    roots = ring_roots(links)
     verdicts = (
-        _labelled_links(links, labels)
-        .groupBy(F.col("ring_id1").alias("ring_id"))
-        .agg(F.expr("bool_and(parity1 != parity2) AS two_camps"))
+        _labelled_links(links, roots)
+        .groupBy(F.col("root1").alias("root"))
+        .agg(
+            F.min("login1").alias("ring_id"),
+            F.min_by("parity1", "login1").alias("first_parity"),
+            F.expr("bool_and(parity1 != parity2) AS two_camps"),
+        )
     )
-    return join_summary(labels, verdicts, ["ring_id"], "inner").selectExpr(
-        "login", "ring_id", "two_camps", "if(two_camps, parity, NULL) AS camp"
+    return join_summary(roots, verdicts, ["root"], "inner").selectExpr(
+        "login", "ring_id", "two_camps", "if(two_camps, parity ^ first_parity, NULL) AS camp"
     )
 
 
-def _labelled_links(links: DataFrame, labels: DataFrame) -> DataFrame:
-    return links.join(suffixed(labels, "1", []), "login1").join(suffixed(labels, "2", []), "login2")
-
-
-def _hooked(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Offer the label at each end of a link to the other end and to the login it points at."""
-    offers = (
-        _labelled_links(links, labels)
-        .where("ring_id1 != ring_id2")
-        .selectExpr(
-            """stack(4,
-                login1, ring_id2, 1 - parity2,    ring_id1, ring_id2, int(parity1 = parity2),
-                login2, ring_id1, 1 - parity1,    ring_id2, ring_id1, int(parity1 = parity2)
-            ) AS (login, ring_id, parity)"""
+def _groups(links: DataFrame, seed: int) -> DataFrame:
+    """Point each login at the one with the least hash around it, and follow that one's pointer."""
+    least = f"xxhash64(partner, {seed})"
+    moves = f"min({least}) < xxhash64(login, {seed})"
+    pointers = (
+        both_ways(links, "parity")
+        .where("login IS NOT NULL")
+        .groupBy("login")
+        .agg(
+            F.expr(f"if({moves}, min_by(partner, {least}), login) AS root"),
+            F.expr(f"if({moves}, min_by(parity, {least}), 0) AS parity"),
         )
     )
-    return (
-        labels.unionByName(offers)
-        .groupBy("login")
-        .agg(F.min("ring_id").alias("ring_id"), F.min_by("parity", "ring_id").alias("parity"))
+    onward = pointers.toDF("root", "onward", "onward_parity")
+    return join_summary(pointers, onward, ["root"], "inner").selectExpr(
+        "login", "onward AS root", "parity ^ onward_parity AS parity"
     )
 
 
-def _followed(labels: DataFrame) -> DataFrame:
-    """Replace each label by that login's own label."""
-    known = labels.where("login IS NOT NULL")
-    return known.join(known.toDF("ring_id", "onward", "onward_parity"), "ring_id").selectExpr(
-        "login", "onward AS ring_id", "parity ^ onward_parity AS parity"
+def _links_between(groups: DataFrame, links: DataFrame) -> DataFrame:
+    return (
+        _labelled_links(links, groups)
+        .where("root1 != root2")
+        .groupBy(F.expr("least(root1, root2) login1"), F.expr("greatest(root1, root2) login2"))
+        .agg(F.expr("min(parity ^ parity1 ^ parity2) AS parity"))
     )
+
+
+def _labelled_links(links: DataFrame, labels: DataFrame) -> DataFrame:
+    return links.join(suffixed(labels, "1", []), "login1").join(suffixed(labels, "2", []), "login2")
