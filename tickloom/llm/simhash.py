@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import changes, per_text, ranges, slices_of, whole_groups
 from tickloom.llm.columns import carry, restore
 from tickloom.operators.joins import join_salted
-from tickloom.operators.network.rings import ring_labels
+from tickloom.operators.network.rings import ring_roots
 from tickloom.session import shuffle_width
 from tickloom.sources.scratch import materialize
 
@@ -63,9 +63,7 @@ def near_duplicate_groups(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-simhashes"
     )
     links = materialize(spanning_links(distinct, max_distance, cell_size), "simhash-links")
-    roots = ring_labels(links.toDF("login1", "login2")).selectExpr(
-        "login AS fingerprint", "ring_id AS root"
-    )
+    roots = ring_roots(links.toDF("login1", "login2")).selectExpr("login AS fingerprint", "root")
     names = (
         roots.join(distinct, "fingerprint")
         .groupBy("root")
