@@ -56,6 +56,9 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "timeframe_responses": _timeframe_responses(random),
         "hourly_rates": _hourly_rates(random),
         "rate_history": _rate_history(random),
+        "mt4_ledger": _ledger(random, stored["mt4_trades"], time=2, prices=2),
+        "mt5_ledger": _ledger(random, stored["mt5_deals"], time=3, prices=1),
+        "trade_csv_files": _delivered_files(random, stored),
     }
 
 
@@ -213,6 +216,49 @@ def _delivery(random: Random, stored: dict[str, list[tuple]]) -> list[tuple]:
     return csv_lines(files)
 
 
+def _ledger(random: Random, rows: list[tuple], time: int, prices: int) -> list[tuple]:
+    def booking(key: int, moment: datetime.datetime) -> tuple:
+        booked = _after(moment.replace(second=0, microsecond=0), random.choice([60] * 9 + [3e7]))
+        values = (booked, random.randrange(500), *[1.5] * prices, random.randrange(-900, 900))
+        return key, *(None if random.random() < 0.05 else value for value in values)
+
+    known = [booking(row[0], row[time] or SKIPPED_HOUR) for row in rows if random.random() < 0.95]
+    return [*known, booking(-1, SKIPPED_HOUR)]
+
+
+def _delivered_files(random: Random, stored: dict[str, list[tuple]]) -> list[tuple]:
+    fresh = trade_tables(random, first_id=3000)
+    deliveries = {7: [], -1: [], 20: []}
+
+    def deliver(number: int, table: str, name: str, records: list[str]) -> None:
+        end = random.choice(["\n", "\r\n"])
+        content = end.join(['"head\ner",x', *records]) + random.choice([end, end, ""])
+        deliveries[number].append((number, table, name, content))
+
+    for table in TRADE_TABLES:
+        records = [_record(random, row) for row in fresh[table]]
+        deliver(-1, table, "desk/same.csv", records[30:60])
+        deliver(-1, table, "desk/damaged.csv", [*records[:5], random.choice(BAD_RECORDS), "x"])
+        deliver(-1, table, "desk/same.csv", records[3:8])
+        deliver(-1, table, "../null key", [*records[8:12], "," * (len(TRADE_TABLES[table]) - 1)])
+        deliver(-1, table, "after null key", records[11:14])
+        deliver(-1, table, "twice", records[14:16] * 2)
+        deliveries[7] += [(7, *file[1:]) for file in deliveries[-1][-6:] if file[2] != "../null key"]
+        deliver(7, table, "desk/same.csv", records[60:])
+        deliver(20, table, "desk/damaged.csv", records[:3])
+        deliver(20, table, "resent", [records[20], _record(random, stored[table][0])] * 2)
+    unmarked = sorted(set(range(1, 300)) - {key for key, _ in stored["mt4_marks"]})
+    types = ["1\n", "1\r\n\r\n7,x", '1 ""\n""', "\\N", "1\r", "a\u2028b", "\n\n"]
+    deliver(7, "mt4_marks", "breaks", [f'{key},"{random.choice(types)}"' for key in unmarked[:90]])
+    odd_contents = ["", "h", "h\n", "h\n\n", "\ufeffh\r\n-1,a\r", "h\n-2,a\rb\r\n", 'h\n-3,"a\n-4,b\n']
+    odd_contents += ['h\n-5,a\n-6,a"b\n-7,c\n-8,"d\n-9,e', 'h\n-10,"a\nb"c\n']
+    for number in (7, 20):
+        deliveries[number] += [(number, "mt5_marks", "odd", content) for content in odd_contents]
+        deliveries[number] += [(number, "orders", "", content) for content in ("h\n1,2", "h")]
+    files = [file for own in deliveries.values() for file in own]
+    return [(file_id, *file) for file_id, file in enumerate(files, start=-5)]
+
+
 def _record(random: Random, row: tuple) -> str:
     quote_all = random.random() < 0.3
 

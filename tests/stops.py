@@ -24,9 +24,9 @@ def run_with_stops(job: Callable[[], object]) -> int:
             stops.add(point)
             raise SimulatedStop
 
-    def interrupted(table: Table, commit) -> None:
+    def interrupted(table: Table, commit, **options) -> None:
         stop_once((table.location.path, "before"))
-        publish(table, commit)
+        publish(table, commit, **options)
         stop_once((table.location.path, "after"))
 
     with mock.patch.object(Table, "_publish", interrupted):

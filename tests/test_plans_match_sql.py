@@ -1,7 +1,9 @@
 """Every query with an exact result returns what its plain SQL statement says."""
 
 import importlib
+import threading
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
@@ -15,13 +17,18 @@ STATEMENTS = {
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
+# These give their tables the same names in the session's catalog, so they take turns.
+NAMING_TABLES = {"trade_csv_load", "named_tables_inventory"}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected cases' results. A small query leaves most cores idle, so four run at a time."""
+    catalog = threading.Lock()
 
     def run(name: str, data_dir: str):
-        return QUERIES[name](spark, data_dir).toArrow()
+        with catalog if name in NAMING_TABLES else nullcontext():
+            return QUERIES[name](spark, data_dir).toArrow()
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params for item in selected]

@@ -1,5 +1,7 @@
 """The rate jobs lose and double nothing, wherever they stop and however often they run."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -111,6 +113,28 @@ def test_compacting_again_keeps_counts_and_accounts_for_every_row(spark, awkward
     assert quotes + store.placeholders.read().count() == rates.count()
 
 
+def test_the_daily_job_averages_the_compacted_hours(spark, store, tmp_path):
+    quotes = [quote("2024-06-15T09:02", 10), quote("2024-06-15T12:02", 0)]
+    live = Landing(spark, land(tmp_path / "live", quotes, RESPONSES))
+    nothing = Landing(spark, land(tmp_path / "timeframe", [], RESPONSES))
+    rate_loads.run_live_job(live, store)
+    rate_loads.compact_hourly(store)
+    for folder in store.hourly.unused_folders():
+        for file in Path(folder).rglob("*.parquet"):
+            file.write_bytes(b"made unreadable for the test")
+    rate_loads.run_daily_job(nothing, store)
+    assert_rows(history(store), [(day("2024-06-15"), "BTCUSD", 10.0)])
+
+
+def test_the_upkeep_survives_a_stop_at_every_write(spark, awkward_dir, store):
+    rate_steps.adopt_hourly(read_input(spark, awkward_dir, "hourly_rates"), store)
+    rate_steps.adopt_history(read_input(spark, awkward_dir, "rate_history"), store)
+    feeds = ("live_responses", "timeframe_responses")
+    landings = [landed_input(spark, awkward_dir, feed) for feed in feeds]
+    run_with_stops(lambda: rate_loads.run_upkeep(*landings, store))
+    assert_matches_sql(history(store), awkward_dir, rates_sql.RATE_STORE_UPKEEP)
+
+
 def test_restating_again_changes_nothing(spark, awkward_dir, store):
     rate_steps.adopt_history(read_input(spark, awkward_dir, "rate_history"), store)
     rates = read_input(spark, awkward_dir, "hourly_rates")

@@ -26,7 +26,11 @@ def test_each_response_gets_the_first_reason_that_applies(spark):
         body() + "]": "not_json",
         body() + ", true": "not_json",
         body() + ", true, null": "not_json",
+        body() + ",true] <html>": "not_json",
         f"[{body()}]": "not_json",
+        '{"success": true, "success": false}': "not_success",
+        '{"success": false, "terms": "x", "terms": "x", ' + body()[1:]: None,
+        body(quotes='{"BTCUSD": "n/a", "BTCUSD": 5}'): None,
         '{"success": "true"}': "not_success",
         '{"timestamp": 1}': "not_success",
         body(timestamp="1718506923000", source="null"): "bad_timestamp",
@@ -45,6 +49,17 @@ def test_each_response_gets_the_first_reason_that_applies(spark):
     assert_rows(parsed(spark, reasons).select("body", "reason"), list(reasons.items()))
 
 
+def test_both_feeds_take_the_last_repeated_key_in_any_session(spark):
+    def landed(*bodies: str):
+        return frame(spark.newSession(), [(utc("2024-06-02"), "BTC", 200, b) for b in bodies], RESPONSES)
+
+    live = responses.parse_live(landed(body(quotes='{"BTCUSD": 1, "BTCUSD": 2}')))
+    assert_rows(live.select("rate"), [(2.0,)])
+    days = body(quotes='{"latest": {}, "2024-06-01": {"BTCUSD": 3}, "latest": {}}')
+    parsed_days = responses.parse_timeframe(landed(days, days + ",true] <html>"))
+    assert_rows(parsed_days.selectExpr("failure", "size(days)"), [(None, 1), ("not_json", None)])
+
+
 def test_a_bad_field_takes_its_default_without_spoiling_the_others(spark):
     bodies = [body(), body(timestamp="-1"), body(source="7", quotes='{"USD": 2}'), body(quotes="1")]
     hour, start = utc("1970-01-01T02:00"), utc("1970-01-01")
@@ -68,7 +83,7 @@ def test_the_hour_is_the_quotes_and_the_log_day_is_the_fetchs(spark):
         [(utc("2024-06-15T20:30"),)],
     )
     logged = (utc("2024-06-15T21:00:10"), landed[0][3], 20240616)
-    assert_rows(responses.raw_log_rows(live), [logged])
+    assert_rows(responses.raw_log_rows(live).drop("quote"), [logged])
 
 
 def test_daily_means_use_local_days_and_round_half_to_even(spark):
@@ -112,7 +127,7 @@ def test_the_backfill_takes_one_response_and_only_its_usable_days(spark):
         *[timeframe("2024-06-01T23:00", rates)] * 2,
         timeframe("2024-06-02T00:00", {"2024-05-29": 7}),
     ]
-    checked = responses.check_responses(frame(spark, landed, RESPONSES))
+    checked = responses.parse_timeframe(frame(spark, landed, RESPONSES))
     assert_rows(
         history.backfill_rows(responses.provider_days(checked)),
         [

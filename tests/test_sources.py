@@ -14,7 +14,7 @@ from tickloom.schemas import INT, MT4_MARKS, MT4_TRADES, TEXT, columns
 from tickloom.session import in_parallel
 from tickloom.sources import landing, scratch
 from tickloom.sources import table as table_module
-from tickloom.sources.csv_files import export_csv, read_csv
+from tickloom.sources.csv_files import current_export, export_csv, read_csv
 from tickloom.sources.files import Location
 from tickloom.sources.table import Table
 
@@ -33,14 +33,44 @@ def test_a_table_ignores_unfinished_writes_and_repeated_labels(spark, tmp_path):
     assert len(table.unused_folders()) == 1
 
 
-def test_upserts_keep_the_latest_row_per_key_and_compact_themselves(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 3)
+def test_upserts_keep_the_latest_row_per_key_and_merge_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MERGE_COMMITS", 3)
+    monkeypatch.setattr(table_module, "MERGE_GROWTH", 1)
     table = Table(Location(spark, str(tmp_path)), PAIRS, key=("key",))
+    table.register("merging.pairs")
+    assert spark.table("merging.pairs").isEmpty()
     table.append(frame(spark, [(1, "x"), (1, "y"), (3, "z"), (3, "z")], PAIRS))
     for rows in ([(1, "a"), (None, "a")], [(2, "b")], [(None, "c")], [(1, None)]):
         table.upsert(frame(spark, rows, PAIRS))
-    assert_rows(table.read(), [(1, None), (2, "b"), (None, "c"), (3, "z"), (3, "z")])
-    assert len(table.current_commits()) == 2
+    for current in (table.read(), spark.table("merging.pairs")):
+        assert_rows(current, [(1, None), (2, "b"), (None, "c"), (3, "z"), (3, "z")])
+    assert len(table.commits()) == 3
+
+
+def test_many_appends_leave_few_commits_and_a_reader_can_resume(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MERGE_COMMITS", 5)
+    table = Table(Location(spark, str(tmp_path)), PAIRS)
+    for step in range(40):
+        table.append(frame(spark, [(step, "x")], PAIRS).coalesce(1), f"stream-{step}")
+        assert len(table.read().inputFiles()) <= 12
+        if step == 30:
+            resume_at = table.commits()[-1].id
+    assert_rows(table.read(), [(step, "x") for step in range(40)])
+    table.compact()
+    assert_rows(table.read_since(resume_at), [(step, "x") for step in range(31, 40)])
+    assert table.has_label("stream-39") and len(table.manifest().last_labelled) == 1
+
+
+def test_a_name_follows_a_partitioned_table_through_every_write(spark, tmp_path):
+    def opened() -> Table:
+        return Table(Location(spark, str(tmp_path)), PAIRS, partition_by="key")
+
+    opened().append(frame(spark, [(1, "a"), (2, "b")], PAIRS))
+    opened().register("following.pairs")
+    opened().append(frame(spark, [(1, "c")], PAIRS))
+    assert_rows(spark.table("following.pairs").where("key = 1"), [(1, "a"), (1, "c")])
+    opened().replace(frame(spark, [(3, "d")], PAIRS))
+    assert_rows(spark.newSession().table("following.pairs"), [(3, "d")])
 
 
 def test_partitions_are_sorted_and_pruned(spark, tmp_path):
@@ -92,21 +122,18 @@ def test_typed_csv_is_read_by_position_and_fails_fast(spark, tmp_path):
         read_csv(spark, str(tmp_path / "bad.csv"), MT4_MARKS).collect()
 
 
-def test_delivered_files_are_numbered_across_read_blocks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "700"})
-    files = {
-        "mt4_marked_trades.csv": ("mt4_marks", 3),
-        "mt4_trades 1.csv": ("mt4_trades", 900),
-        "mt5_deals_2.csv": ("mt5_deals", 400),
-        "notes.csv": ("unknown", 2),
-    }
-    expected = []
-    for name, (table, count) in files.items():
-        texts = [f"line {number}" if number % 50 else "" for number in range(1, count + 1)]
-        (tmp_path / name).write_text("\n".join(texts) + "\n")
-        expected += [(table, name, number, text) for number, text in enumerate(texts, start=1)]
-    found = landing.read_csv_delivery(spark, str(tmp_path))
-    assert_rows(found, [(line_id, *line) for line_id, line in enumerate(expected, start=1)])
+def test_a_stop_between_the_renames_leaves_a_current_export(spark, tmp_path):
+    def stop_before_the_second(source: Location, target: Location, move=Location.move_to):
+        if "_drafts" in source.path:
+            raise InterruptedError
+        move(source, target)
+
+    export_csv(spark.range(1), str(tmp_path), "ids")
+    with mock.patch.object(Location, "move_to", stop_before_the_second):
+        with pytest.raises(InterruptedError):
+            export_csv(spark.range(2), str(tmp_path), "ids")
+    assert spark.read.csv(current_export(spark, str(tmp_path), "ids"), header=True).count() == 2
+    assert export_csv(spark.range(3), str(tmp_path), "ids") == str(tmp_path / "ids")
 
 
 def test_responses_land_as_records_or_as_bare_bodies(spark, tmp_path):

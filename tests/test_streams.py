@@ -2,22 +2,26 @@
 
 import dataclasses
 import datetime
-from itertools import groupby
+from itertools import groupby, pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import at, day, deal, frame, land, logs, trade, utc
 from tests.stops import run_with_stops
 from tickloom.jobs.rate_steps import adopt_hourly
 from tickloom.plans import rates_sql, streams_sql
 from tickloom.schemas import HOURLY_RATES, INPUT_TABLES, RATE_HISTORY
 from tickloom.sources.inputs import read_input, read_trade_logs
-from tickloom.sources.landing import Landing
+from tickloom.sources.landing import Landing, landed_input
 from tickloom.sources.stores import MonitorStore, RateStore
 from tickloom.streaming import rates, trades
+from tickloom.streaming.replay import replay_in_order
+from tickloom.streaming.runner import for_each_batch
 
 ROWS = awkward.tables(seed=1)
 REJECTED_LIVE = f"FROM ({rates_sql.REJECTED_RESPONSES}) WHERE feed = 'live'"
@@ -175,19 +179,59 @@ def test_alerts(feed, monitors, stored, awkward_dir):
         mt4_trades=shuffled("mt4_trades"),
         mt5_deals=shuffled("mt5_deals"),
     )
-    final = trades.alerts_with_evidence(monitors)
-    assert_matches_sql(final, awkward_dir, streams_sql.STREAM_ACCOUNT_PAIR_ALERTS)
-    assert monitors.alerts.read().count() == final.count()
+    trades.close_buckets(monitors)
+    assert_matches_sql(monitors.alerts.read(), awkward_dir, streams_sql.STREAM_ACCOUNT_PAIR_ALERTS)
 
 
-def test_an_alert_is_raised_at_once_and_only_once(spark, feed, monitors):
+def test_an_alert_is_written_once_with_its_buckets_full_count(spark, feed, monitors):
     feed.add("mt4_trades", [trade(1, 0), trade(1, 1)])
-    alert = (1, 2, at(0), "EURUSD", 12)
-    for sells, alerts in [(5, []), (1, [alert]), (1, [alert])]:
-        feed.add("mt5_deals", [deal(2, 9, action=1) for _ in range(sells)])
+    alert = (1, 2, at(0), "EURUSD", 14)
+    for time, sells, alerts in [(9, 6, []), (9, 1, []), (31, 1, [alert]), (61, 1, [alert])]:
+        feed.add("mt5_deals", [deal(2, time, action=1) for _ in range(sells)])
         start_alerts(feed, logs(spark), monitors).awaitTermination()
         assert_rows(monitors.alerts.read(), alerts)
-    assert_rows(trades.alerts_with_evidence(monitors), [(1, 2, at(0), "EURUSD", 14)])
+    trades.close_buckets(monitors)
+    assert spark.read.parquet(monitors.alerts.location.path).count() == 1
+
+
+def test_rows_for_a_day_that_is_over_are_quarantined(feed, store):
+    for date in (1, 3, 2, 4):
+        feed.add("hourly_rates", [(utc(f"2024-06-0{date}T10:00"), "A", float(date))])
+        rates.stream_daily(feed.stream("hourly_rates"), store).awaitTermination()
+    assert_rows(store.history.read().select("rate"), [(1.0,), (3.0,)])
+    assert_rows(store.late_hours.read(), [(utc("2024-06-02T10:00"), "A", 2.0)])
+
+
+def test_a_replay_feeds_bounded_batches_in_time_order(spark, awkward_dir, store):
+    landing, batches = landed_input(spark, awkward_dir, "hourly_rates"), []
+
+    def start(hourly):
+        def note(batch, label):
+            batches.append([row[0] for row in rows_of(batch)])
+
+        return for_each_batch(hourly, store.checkpoint("replayed"), note)
+
+    size = Path(landing.path).stat().st_size
+    replay_in_order({"hourly": (landing, F.unix_micros("date_time"))}, start, size // 6 + 1)
+    assert sum(batches, []) == sorted(row[0] for row in ROWS["hourly_rates"])
+    assert all(before[-1] < after[0] for before, after in pairwise(batches))
+    assert max(map(len, batches)) < len(ROWS["hourly_rates"]) / 4
+
+
+def test_a_batch_opens_no_file_of_other_days_or_position_ranges(spark, feed, monitors):
+    marks = logs(spark)
+    for date in range(3):
+        time, position = date * 86400 + 3600, date << 30
+        feed.add("mt4_trades", [trade(7, time, 0), trade(7, time + 1, 1)])
+        feed.add("mt5_deals", [deal(7, time + entry, 0, entry, position=position) for entry in (0, 1)])
+        trades.stream_pairs(feed.stream("mt4_trades"), marks.mt4_marks, monitors).awaitTermination()
+        trades.stream_positions(feed.stream("mt5_deals"), marks.mt5_marks, monitors).awaitTermination()
+        written = monitors.positions.read_label(monitors.positions.commits()[-1].label)
+        assert_rows(written.select("positionid", "deals"), [(position, 2)])
+        for table in (monitors.seen_openings, monitors.positions):
+            for file in Path(table.location.path).rglob("*.parquet"):
+                file.write_bytes(b"made unreadable for the test")
+    assert monitors.opposite_pairs.read().count() == 3
 
 
 def test_a_stream_can_keep_running(spark, feed, monitors):

@@ -11,7 +11,6 @@ from tickloom.jobs import trade_loads, trade_reports
 from tickloom.operators.trades import delivery, metrics
 from tickloom.plans import deliveries_sql, trades_sql
 from tickloom.schemas import CSV_LINES, TRADE_TABLES
-from tickloom.sources.catalog import register_trade_store
 from tickloom.sources.inputs import read_input, read_trade_logs
 from tickloom.sources.stores import TradeStore
 
@@ -45,7 +44,7 @@ def test_a_load_survives_a_stop_at_every_write(spark, awkward_dir, store):
     lines = read_input(spark, awkward_dir, "trade_csv_lines")
     assert run_with_stops(lambda: trade_loads.load_delivery(lines, store)) == 14
     trade_loads.load_delivery(lines, store)
-    assert len(store.intake.commits()) == 1
+    assert store.intake.manifest().version == 1
     assert_matches_sql(store.bad_lines.read(), awkward_dir, deliveries_sql.TRADE_CSV_QUARANTINE)
     for name, schema in TRADE_TABLES.items():
         loaded = f"""SELECT {", ".join(schema.names)} FROM ({deliveries_sql.TRADE_CSV_LOAD})
@@ -57,9 +56,9 @@ def test_a_later_delivery_is_checked_against_the_stored_keys(spark, store):
     first = {"mt4_marks-a": ["1,x"], "mt4_marks-b": ["2,x", ",y", "oops"]}
     second = {**first, "mt4_marks-c": ["3,x", "1,y"], "mt4_marks-d": ["2,z"], "mt5_marks": ["1,x"]}
     registered = "SELECT ticket, type FROM later_mt4.marked_trades"
+    store.register("later_")
     for files in (first, second):
         trade_loads.load_delivery(delivered(spark, files), store)
-        register_trade_store(store, "later_")
     assert_rows(spark.sql(registered), [(1, "x"), (2, "z")])
     assert_rows(store.logs().mt5_marks, [(1, "x")])
     assert_rows(
@@ -70,7 +69,6 @@ def test_a_later_delivery_is_checked_against_the_stored_keys(spark, store):
         ],
     )
     trade_loads.upsert_marks(delivered(spark, {"mt4_marks": ["1,new"]}), store)
-    register_trade_store(store, "later_")
     assert_rows(spark.sql(registered), [(1, "new"), (2, "z")])
 
 
@@ -91,7 +89,7 @@ def test_an_upsert_survives_stops_and_changes_nothing_the_second_time(spark, awk
     merged = f"SELECT * EXCLUDE outcome FROM ({deliveries_sql.MT4_TRADE_UPSERT})"
     assert_matches_sql(store.tables[name].read(), awkward_dir, merged)
     unusable = f"""FROM ({deliveries_sql.TRADE_CSV_QUARANTINE})
-    WHERE table_name = '{name}' AND reason <> 'repeated_key'"""
+    WHERE table_name IN ('{name}', 'orders') AND reason <> 'repeated_key'"""
     assert_matches_sql(store.bad_lines.read(), awkward_dir, unusable)
 
 

@@ -7,6 +7,7 @@ from tickloom.operators.trades import (
     activity,
     exposure,
     holds,
+    hygiene,
     marks,
     metrics,
     mirrors,
@@ -139,3 +140,14 @@ def test_a_pause_of_exactly_thirty_minutes_continues_a_session(spark):
     found = activity.sessions(openings.unmarked_openings(logs(spark, mt4_trades=trades)))
     second = at(3601.000001)
     assert_rows(found, [(7, at(1), at(1801), 2, 1, 1, 1), (7, second, second, 1, 1, 0, 1)])
+
+
+def test_only_named_suffixes_are_dropped_from_a_symbol(spark):
+    spellings = [(".US30", ".DE40"), ("BRK.A", "BRK.B"), (".m", ""), ("EURUSD.m", "eurusd ")]
+    trades = [
+        trade(login, 0, cmd, symbol=symbol)
+        for login, symbols in enumerate(spellings)
+        for cmd, symbol in enumerate(symbols)
+    ]
+    found = hygiene.cross_spelling_pairs(openings.unmarked_openings(logs(spark, mt4_trades=trades)))
+    assert_rows(found, [("MT4", 3, 1)])

@@ -10,16 +10,16 @@ from pyspark.sql import SparkSession
 
 from tickloom import schemas
 from tickloom.jobs import rate_loads, rate_steps, trade_loads, trade_reports, training
-from tickloom.operators.trades.delivery import exclusion_changes
+from tickloom.operators.trades.delivery import FILE_FAULTS, exclusion_changes
 from tickloom.operators.trades.metrics import MetricRules
 from tickloom.plans.registry import all_queries
 from tickloom.rules import BACKFILL_DAYS, LOCAL_ZONE
 from tickloom.session import build_session, local_session
-from tickloom.sources.catalog import register_trade_store
 from tickloom.sources.csv_files import export_csv, read_csv
 from tickloom.sources.database import Database
+from tickloom.sources.deliveries import read_csv_delivery
 from tickloom.sources.inputs import TradeLogs, read_input, read_trade_logs
-from tickloom.sources.landing import Landing, read_csv_delivery
+from tickloom.sources.landing import Landing
 from tickloom.sources.scratch import scratch_scope
 from tickloom.sources.stores import MonitorStore, RateStore, TradeStore
 from tickloom.streaming import rates as rate_streams
@@ -48,6 +48,10 @@ _OPTIONS = {
     "until": {"type": datetime.datetime.fromisoformat, "help": "such as 2024-06-20T19:00Z"},
     "output": {"help": "folder to write to"},
     "delivery": {"help": "folder of CSV files or, with another --format, a table of their lines"},
+    "deliveries": {"nargs": "+", "help": "folders of CSV files, oldest first"},
+    "trades": {"help": "folder of a trade store"},
+    "rates": {"help": "folder of a rate store"},
+    "statement": {"help": "Spark SQL over mt4.*, mt5.* and rates.*"},
     "mode": {
         "choices": (trade_loads.WHOLE_FILES, trade_loads.GOOD_LINES),
         "help": "what a bad line keeps from loading",
@@ -101,6 +105,12 @@ def load_rates(spark, live, timeframe, store, format="parquet", zone=LOCAL_ZONE)
     rate_loads.run_both_jobs(*landings, RateStore(spark, store, zone))
 
 
+def keep_rates(spark, live, timeframe, store, format="parquet", zone=LOCAL_ZONE):
+    """Run load-live, compact-hourly and load-history."""
+    landings = (Landing(spark, path, format=format) for path in (live, timeframe))
+    rate_loads.run_upkeep(*landings, RateStore(spark, store, zone))
+
+
 def catch_up_history(spark, live, store, format="parquet", until=None, zone=LOCAL_ZONE):
     """Write the days that the missed daily runs would have written."""
     responses = Landing(spark, live, format=format).read()
@@ -143,11 +153,31 @@ def adopt_trades(spark, data, store):
 def load_trades(spark, delivery, store, format="csv", mode=trade_loads.WHOLE_FILES, register=False):
     """Append a CSV delivery to the four trade tables."""
     trades = TradeStore(spark, store)
-    trade_loads.load_delivery(_lines(spark, delivery, format), trades, mode)
     if register:
-        register_trade_store(trades)
-    print("Refused files:")
-    trade_loads.refused_files(trades).orderBy("file_name").show(truncate=60)
+        trades.register()
+    if (format, mode) == ("csv", trade_loads.WHOLE_FILES):
+        trade_loads.load_folder(delivery, trades)
+        _show_refused(trades, [delivery])
+    else:
+        trade_loads.load_delivery(_lines(spark, delivery, format), trades, mode)
+        print("Refused files:")
+        trade_loads.refused_files(trades).orderBy("file_name").show(truncate=60)
+
+
+def update_reports(spark, deliveries, store, output):
+    """Load folders of CSV files in order, export both reports anew and show what changed."""
+    trades = TradeStore(spark, store)
+    trade_reports.update_reports(deliveries, trades, output)
+    _show_refused(trades, deliveries)
+    trades.report_changes.read().show()
+
+
+def sql(spark, trades=None, rates=None, statement="SHOW NAMESPACES"):
+    """Give the tables of either store their names in the SQL catalog, and run a statement."""
+    for path, kind in ((trades, TradeStore), (rates, RateStore)):
+        if path:
+            kind(spark, path).register()
+    spark.sql(statement).show(truncate=40)
 
 
 def upsert_trades(spark, delivery, store, format="csv"):
@@ -191,8 +221,8 @@ def report(spark, tables, output, which=_REPORTS[:2], marks_apply_to_mt5_pairs=F
 
 def analyse_delivery(spark, delivery, store, output, format="csv"):
     """Load a CSV delivery and export both reports."""
-    lines = _lines(spark, delivery, format)
-    for written in trade_reports.analyse_delivery(lines, TradeStore(spark, store), output):
+    load_trades(spark, delivery, store, format)
+    for written in trade_reports.export_reports(TradeStore(spark, store).logs(), output):
         written.show(5)
 
 
@@ -267,6 +297,7 @@ _COMMANDS: tuple[Callable, ...] = (
     load_live,
     load_history,
     load_rates,
+    keep_rates,
     catch_up_history,
     compact_hourly,
     restate_history,
@@ -280,11 +311,13 @@ _COMMANDS: tuple[Callable, ...] = (
     export_trades,
     report,
     analyse_delivery,
+    update_reports,
     daily_metrics,
     account_sketches,
     predict_marks,
     segment_accounts,
     stream_trades,
+    sql,
     query,
     list_queries,
 )
@@ -326,10 +359,17 @@ def _dashed(name: str) -> str:
 
 def _lines(spark: SparkSession, delivery: str, format: str):
     if format == "csv":
-        return read_csv_delivery(spark, delivery)
+        return read_csv_delivery(spark, delivery).lines
     return Landing(spark, delivery, schemas.CSV_LINES, format).read()
 
 
+def _show_refused(store: TradeStore, deliveries: list[str]) -> None:
+    files = store.outcomes.read().drop("digest", "rows_loaded", "table_rows")
+    refused = files.where(files.delivery.isin(deliveries) & files.outcome.isin(*FILE_FAULTS))
+    print("Refused files:")
+    refused.orderBy("delivery", "file_id").show(truncate=60)
+
+
 def _logs(spark: SparkSession, tables: str) -> TradeLogs:
     store = TradeStore(spark, tables)
     return store.logs() if store.exists() else read_trade_logs(spark, tables)

@@ -22,6 +22,17 @@ def has_shape(record: str, schema: StructType) -> Column:
     return F.expr(rf"{record} RLIKE r'\A{pattern}\z'")
 
 
+def is_well_quoted(record: str) -> Column:
+    """Whether every quote in a record opens a field, closes it or is doubled inside it."""
+    return F.expr(rf"{record} RLIKE r'\A(?:(?:{_ANY_FIELD}),)*+(?:{_ANY_FIELD})\z'")
+
+
+def lines_digest(number: str, text: str) -> Column:
+    """An aggregate: 128 bits that tell a file's numbered lines from those of any other file."""
+    halves = (F.bit_xor(F.xxhash64(*order)) for order in ((number, text), (text, number)))
+    return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))
+
+
 def split_fields(record: str) -> Column:
     """The fields of a well-quoted record, still in their quotes."""
     quoted = f"regexp_extract_all(concat({record}, ','), r'({_ANY_FIELD}),', 1)"

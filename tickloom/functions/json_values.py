@@ -4,33 +4,45 @@ Values travel as VARIANT, which keeps their JSON type. `from_json` would take `5
 lose a whole object over one value of the wrong type. Each function gives null on a mismatch.
 """
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _ISO_DATE = r"\A\d{4}-\d\d-\d\d\z"
 
+# No text can know this in advance, so none can imitate the end of its wrapping.
+_END_MARKER = secrets.token_hex(8)
+
+
+def let_last_key_win(spark: SparkSession) -> None:
+    """Have a session accept JSON objects that repeat a key, as most parsers do.
+
+    Spark has this as a session setting only, which it reads when a query runs.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def json_document(text: str) -> Column:
-    """Parse `text` for `object_fields`.
+    """Parse `text` for `object_fields`, in a session prepared by `let_last_key_win`.
 
     Spark's parser stops after the first value and ignores the rest. Parsing the text as the
     first of two array elements makes anything that trails it an error.
     """
-    return F.expr(f"try_parse_json(concat('[', {text}, ',true]'))")
+    return F.expr(f"""try_parse_json(concat('[', {text}, ',"{_END_MARKER}"]'))""")
 
 
 def object_fields(document: str, schema: str) -> Column:
     """A struct of the fields in `schema`, or null unless the text was exactly one JSON object.
 
-    A field that doesn't fit its type is null. An object that repeats a key has no single meaning
-    and counts as invalid.
+    A field that doesn't fit its type is null.
     """
 
     def element(index: int, sql_type: str) -> str:
         return f"try_variant_get({document}, '$[{index}]', '{sql_type}')"
 
-    is_single = f"{element(1, 'BOOLEAN')} AND {element(2, 'VARIANT')} IS NULL"
+    is_single = f"{element(1, 'STRING')} = '{_END_MARKER}'"
     return F.expr(f"if({is_single}, {element(0, f'STRUCT<{schema}>')}, NULL)")
 
 

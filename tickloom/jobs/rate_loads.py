@@ -9,7 +9,7 @@ from tickloom import schemas
 from tickloom.jobs import rate_steps
 from tickloom.operators.rates import history, hourly, responses
 from tickloom.rules import BACKFILL_DAYS, LOCAL_ZONE
-from tickloom.session import in_parallel
+from tickloom.session import cached, in_parallel
 from tickloom.sources.csv_files import export_csv
 from tickloom.sources.landing import BACKLOG_BATCH_BYTES, Landing
 from tickloom.sources.scratch import materialize
@@ -56,13 +56,20 @@ def run_both_jobs(live: Landing, timeframe: Landing, store: RateStore) -> None:
     run_daily_job(timeframe, store)
 
 
+def run_upkeep(live: Landing, timeframe: Landing, store: RateStore) -> None:
+    """A day's whole work: the live job, compaction, and the daily job on the compacted hours."""
+    run_live_job(live, store)
+    compact_hourly(store)
+    run_daily_job(timeframe, store)
+
+
 def backfill_once(timeframe: DataFrame, store: RateStore, days: int = BACKFILL_DAYS) -> bool:
     """Backfill the history if it is absent or empty, and tell whether it was."""
     if not store.history.read().isEmpty():
         return False
-    checked = responses.check_responses(timeframe)
-    store.rejected_responses.append_missing(responses.rejected(checked, responses.TIMEFRAME))
-    store.history.append(history.backfill_rows(responses.provider_days(checked, days)))
+    with cached(responses.parse_timeframe(timeframe, days)) as parsed:
+        store.rejected_responses.append_missing(responses.rejected(parsed, responses.TIMEFRAME))
+        store.history.append(history.backfill_rows(responses.provider_days(parsed)))
     return True
 
 

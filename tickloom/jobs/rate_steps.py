@@ -33,23 +33,20 @@ def log_responses(live: DataFrame, store: RateStore, label: str) -> None:
 
 
 def append_new_hours(quotes: DataFrame, store: RateStore, label: str) -> None:
-    """Append the quotes whose pair and hour the hourly table lacks.
+    """Append the stored or cached `quotes` whose pair and hour the hourly table lacks.
 
     Only the day partitions that the quotes touch are read. The calendar bounds their list.
     """
     rows = hourly.with_day_key(quotes.select(*hourly.PAIR_HOUR, "rate"), store.zone)
-    with cached(rows):
-        days = rows.agg(F.collect_set("day_key")).first()[0]
-        stored = store.hourly.read().where(F.col("day_key").isin(days))
-        store.hourly.append(hourly.quotes_of_new_hours(rows, stored), label)
+    days = [row.day_key for row in rows.select("day_key").distinct().collect()]
+    store.hourly.append(hourly.quotes_of_new_hours(rows, store.hourly.read(partitions=days)), label)
 
 
 def load_logged_quotes(store: RateStore) -> None:
-    """Parse what the raw log has gained since the last load, and append its new hours."""
+    """Append the new hours of the quotes that the raw log has gained since the last load."""
 
     def load(logged: DataFrame, label: str) -> None:
-        parsed = responses.parse_live(responses.logged_responses(spread(logged)))
-        append_new_hours(responses.usable_quotes(parsed, store.zone), store, label)
+        append_new_hours(logged.where("quote IS NOT NULL").select("quote.*"), store, label)
 
     _pass_on(store.raw, store.hourly, load)
 
@@ -58,11 +55,11 @@ def backfill_new_pairs(
     timeframe: DataFrame, store: RateStore, label: str, days: int = BACKFILL_DAYS
 ) -> None:
     """Backfill each pair that has no history yet, and quarantine the failed responses."""
-    checked = responses.check_responses(spread(timeframe))
-    store.rejected_responses.append(responses.rejected(checked, responses.TIMEFRAME), label)
-    rows = history.backfill_rows(responses.provider_days(checked, days))
-    known = store.history.read().select("currency_pair").distinct()
-    store.history.append(rows.join(known, "currency_pair", "left_anti"), label)
+    with cached(responses.parse_timeframe(spread(timeframe), days)) as parsed:
+        store.rejected_responses.append(responses.rejected(parsed, responses.TIMEFRAME), label)
+        known = store.history.read().select("currency_pair").distinct()
+        new = responses.provider_days(parsed).join(known, "currency_pair", "left_anti")
+        store.history.append(history.backfill_rows(new), label)
 
 
 def append_daily_averages(rates: DataFrame, store: RateStore, label: str = "") -> None:
@@ -74,7 +71,8 @@ def append_daily_averages(rates: DataFrame, store: RateStore, label: str = "") -
 def average_loaded_hours(store: RateStore) -> None:
     """`append_daily_averages` over the store's own hourly table, reading only what it has gained.
 
-    Older rows cannot matter: the run that saw them moved their pair's history past their day.
+    Older rows cannot matter: the run that saw them moved their pair's history past their day. After a
+    compaction all rows are new, and those that it replaced are gone.
     """
     _pass_on(
         store.hourly, store.history, lambda new, label: append_daily_averages(new, store, label)
@@ -82,13 +80,11 @@ def average_loaded_hours(store: RateStore) -> None:
 
 
 def _pass_on(source: Table, target: Table, load: Callable[[DataFrame, str], None]) -> None:
-    """Call `load(rows, label)` with the rows appended to `source` since the last such load.
+    """Call `load(rows, label)` with the present rows that `source` has gained since the last load.
 
-    The label names the last append covered, so `target` itself records where to resume.
+    The label names the last commit covered, so `target` itself records where to resume.
     """
-    labels = {commit.label for commit in target.commits()}
-    pending = []
-    for commit in source.appends():
-        pending = [] if f"through-{commit.id}" in labels else [*pending, commit]
-    if pending:
-        load(source.read_commits(pending), f"through-{pending[-1].id}")
+    covered = target.last_label("through").removeprefix("through-")
+    for newest in source.commits()[-1:]:
+        if newest.id > covered:
+            load(source.read_since(covered), f"through-{newest.id}")

@@ -1,10 +1,11 @@
 """Producing the surveillance reports as exports and stored tables."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.trade_loads import load_delivery
+from tickloom.jobs.trade_loads import load_delivery, load_folder
 from tickloom.operators.trades import activity, metrics
 from tickloom.operators.trades.account_pairs import account_pairs
 from tickloom.operators.trades.metrics import DateRange, MetricRules
@@ -14,6 +15,7 @@ from tickloom.session import in_parallel
 from tickloom.sources.csv_files import export_csv, read_csv
 from tickloom.sources.files import Location
 from tickloom.sources.inputs import TradeLogs
+from tickloom.sources.scratch import materialize
 from tickloom.sources.stores import TradeStore
 from tickloom.sources.table import Table
 
@@ -61,6 +63,27 @@ def analyse_delivery(lines: DataFrame, store: TradeStore, output: str) -> Report
     return export_reports(store.logs(), output)
 
 
+def update_reports(deliveries: Iterable[str], store: TradeStore, output: str) -> None:
+    """Load folders of CSV files in order, export both reports anew and store what changed in them.
+
+    The store keeps the reports as they were last exported; the first run starts them from its
+    tables as they are. `store.report_changes` holds the differences of the latest update.
+    """
+    if not store.account_pairs.commits():
+        _store_reports(_current_reports(store), store, _tables_label(store))
+    for path in deliveries:
+        load_folder(path, store)
+    label = _tables_label(store)
+    if not store.account_pairs.has_label(label):
+        old, new = (store.metrics.read(), store.account_pairs.read()), _current_reports(store)
+        figures = (metrics.report_figures(*reports) for reports in (old, new))
+        store.report_changes.replace(metrics.changed_figures(*figures), label)
+        _store_reports(new, store, label)
+    ordered = metrics.in_report_order(store.metrics.read().drop("platform"))
+    export_csv(ordered, output, "trading_metrics")
+    export_csv(store.account_pairs.read(), output, "account_pairs")
+
+
 def daily_metrics_table(spark: SparkSession, path: str) -> Table:
     """The table of both metrics per platform, login and day, partitioned by day."""
     schema = columns(
@@ -89,6 +112,22 @@ def refresh_account_sketches(logs: TradeLogs, table: Table) -> None:
     table.replace(activity.weekly_account_sketches(unmarked_openings(logs)))
 
 
+def _tables_label(store: TradeStore) -> str:
+    return f"tables-{sum(table.manifest().version for table in store.tables.values())}"
+
+
+def _current_reports(store: TradeStore) -> Reports:
+    logs = store.logs()
+    reports = (metrics.platform_metrics(logs), account_pairs(unmarked_openings(logs)))
+    return Reports(*in_parallel(store.spark, lambda rows: materialize(rows, "report"), reports))
+
+
+def _store_reports(reports: Reports, store: TradeStore, label: str) -> None:
+    """The pairs go last, so their label says that the whole update is done."""
+    store.metrics.replace(reports.metrics, label)
+    store.account_pairs.replace(reports.account_pairs, label)
+
+
 def _export(rows: DataFrame, output: str, name: str) -> DataFrame:
     has_text = any(column.dataType == TEXT for column in rows.schema)
     return read_csv(rows.sparkSession, export_csv(rows, output, name), rows.schema, has_text)

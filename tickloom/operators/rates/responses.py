@@ -31,7 +31,9 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """Add the parsed body as `document`, and the `failure` that keeps a response out of the log.
 
     `failure` is null, or the first of 'bad_status', 'not_json' and 'not_success' that applies.
+    Where a body repeats a key, the last value counts.
     """
+    json.let_last_key_win(responses.sparkSession)
     failure = (
         F.when(F.expr("http_status IS DISTINCT FROM 200"), "bad_status")
         .when(F.isnull("outcome"), "not_json")
@@ -78,18 +80,17 @@ def quotes_with_defaults(parsed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
 
 
 def raw_log_rows(checked: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each accepted response verbatim, with its fetch time in whole seconds and its local day."""
+    """Each accepted response verbatim, with its fetch time in whole seconds and its local day.
+
+    `parse_live` rows also keep their `quote` as an hourly row, or null, so that none is parsed twice.
+    """
+    hourly_row = F.struct(local_hour("quoted_at", zone).alias("date_time"), "currency_pair", "rate")
+    quote = F.when(F.isnull("reason"), hourly_row).alias("quote")
     return checked.where("failure IS NULL").select(
         floor_instant("fetched_at", SECOND).alias("date_time"),
         F.col("body").alias("raw_response"),
         day_key("fetched_at", zone).alias("day_key"),
-    )
-
-
-def logged_responses(raw_log: DataFrame) -> DataFrame:
-    """Rows of the raw log in the shape of landed responses, ready to be parsed again."""
-    return raw_log.selectExpr(
-        "date_time AS fetched_at", "200 AS http_status", "raw_response AS body"
+        *([quote] if "reason" in checked.columns else []),
     )
 
 
@@ -101,15 +102,15 @@ def rejected(checked: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def provider_days(
-    checked: DataFrame, days: int = BACKFILL_DAYS, currency: str = QUOTE_CURRENCY
+def parse_timeframe(
+    responses: DataFrame, days: int = BACKFILL_DAYS, currency: str = QUOTE_CURRENCY
 ) -> DataFrame:
-    """The timeframe responses that yield rates: `currency_pair, fetched_at, body, days`.
+    """Add `failure`, the `currency_pair` that was asked for, and an accepted response's `days`.
 
     `days` holds a `date` and `rate` for each of the `days` days before the UTC date of the fetch
-    for which the response has a non-zero number under the pair that was asked for.
+    for which the response has a non-zero number under that pair.
     """
-    accepted = checked.where("failure IS NULL").withColumns(
+    checked = check_responses(responses).withColumns(
         {
             "currency_pair": F.concat("asset", F.lit(currency)),
             "fetched_on": local_date("fetched_at", "UTC"),
@@ -127,11 +128,13 @@ def provider_days(
         age = F.datediff("fetched_on", day.date)
         return age.between(1, days) & is_finite(day.rate) & (day.rate != 0)
 
-    return (
-        with_columns_once(accepted, days=F.filter(listed, is_wanted))
-        .where("size(days) > 0")
-        .select("currency_pair", "fetched_at", "body", "days")
-    )
+    wanted = F.when(F.isnull("failure"), F.filter(listed, is_wanted))
+    return with_columns_once(checked, days=wanted).drop("document", "fetched_on")
+
+
+def provider_days(parsed: DataFrame) -> DataFrame:
+    """The `parse_timeframe` rows that yield rates, as `currency_pair, fetched_at, body, days`."""
+    return parsed.where("size(days) > 0").select("currency_pair", "fetched_at", "body", "days")
 
 
 def _with_quote(checked: DataFrame, currency: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.csv_fields import field_value, has_shape, split_fields
+from tickloom.functions.csv_fields import field_value, has_shape, lines_digest, split_fields
 from tickloom.operators.joins import join_summary, union_all
 from tickloom.operators.once import with_columns_once
 from tickloom.operators.trades.marks import excludes, rows_named_by
@@ -12,6 +12,10 @@ from tickloom.sources.inputs import TradeLogs
 
 _KEY = ["key_value", "table_name"]
 _IS_KEYED = "NOT malformed AND key_value IS NOT NULL"
+_FIRST_BAD = [f"first.{name} AS first_bad_{name}" for name in ("line_no", "reason", "line_text")]
+
+# Why a whole file is refused; the first that applies to any of its records.
+FILE_FAULTS = ("malformed", "null_key", "stored_key", "repeated_key")
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -39,13 +43,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for step in ({"fields": fields}, texts, values):
         typed = with_columns_once(typed, **step)
     return typed.selectExpr(
-        *CSV_LINES.names,
+        *lines.columns,
         *values,
         f"CASE table_name {keys} END AS key_value",
         f"(fields IS NULL OR {' OR '.join(out_of_range)}) IS TRUE AS malformed",
     )
 
 
+def records_or_first_fault(parsed: DataFrame) -> DataFrame:
+    """The typed records of each well-formed `file_id`, and the first malformed one of any other."""
+    faults = (
+        parsed.where("malformed")
+        .groupBy("file_id", "table_name", "malformed")
+        .agg(F.min("line_no").alias("line_no"))
+    )
+    return union_all([parsed.join(faults, "file_id", "left_anti"), faults]).selectExpr(
+        "file_id", "line_no AS record_no", "table_name", "malformed", *ANY_TRADE_ROW.names
+    )
+
+
 def unusable_lines(parsed: DataFrame) -> DataFrame:
     """The lines that are bad in themselves, with the `reason` 'malformed' or 'null_key'."""
     return parsed.where(f"NOT ({_IS_KEYED})").selectExpr(
@@ -76,25 +92,69 @@ def bad_lines(parsed: DataFrame, stored: TradeLogs) -> DataFrame:
     return unusable_lines(parsed).unionByName(repeated)
 
 
+def file_digests(lines: DataFrame) -> DataFrame:
+    """Each `file_name` with the number of its `lines` after the header, and their `digest`."""
+    return (
+        records(lines)
+        .withColumn("content", F.concat_ws(":", "table_name", "line_text"))
+        .groupBy("file_name")
+        .agg(F.count("*").alias("lines"), lines_digest("line_no", "content").alias("digest"))
+    )
+
+
 def file_summaries(parsed: DataFrame, bad: DataFrame) -> DataFrame:
-    """Per file: its lines, its bad lines, and the number, reason and text of the first bad one."""
+    """`file_digests` with the bad lines, and the number, reason and text of the first bad one."""
     faults = bad.groupBy("file_name").agg(
         F.count("*").alias("bad_lines"),
         F.expr("min(struct(line_no, line_id, reason, line_text)) AS first"),
     )
     return (
-        parsed.groupBy("file_name")
-        .agg(F.count("*").alias("lines"))
+        file_digests(parsed)
         .join(faults, "file_name", "left")
+        .selectExpr("file_name", "lines", "coalesce(bad_lines, 0) bad_lines", *_FIRST_BAD, "digest")
+    )
+
+
+def file_outcomes(files: DataFrame, parsed: DataFrame, stored: TradeLogs) -> DataFrame:
+    """Judge whole files: add each one's `outcome`, `rows_loaded`, `table_rows` and first bad record.
+
+    `files` has `file_id, table_name, skipped`, and `parsed` the records of those not skipped, with
+    line ids in file order. The outcome is 'skipped', one of `FILE_FAULTS` or 'loaded'. A key is
+    repeated if an earlier record has it, in the same file or in one that is not malformed.
+    `table_rows` is what the file's table will hold once all loaded files are appended.
+    """
+    place = ["file_id", "line_no", "line_text"]
+    keyed = parsed.where(_IS_KEYED)
+    claiming = keyed.join(parsed.where("malformed").select("file_id").distinct(), "file_id", "anti")
+    owners = claiming.groupBy(*_KEY).agg(F.min("line_id").alias("owner"), F.count("*").alias("n"))
+    repeated = join_summary(claiming, owners.where("n > 1"), _KEY, "inner").where("line_id > owner")
+    bad_records = (
+        parsed.where("malformed"),
+        parsed.where("NOT malformed AND key_value IS NULL"),
+        join_summary(keyed, _stored_again(parsed, stored).select(*_KEY), _KEY, "left_semi"),
+        repeated,
+    )
+    faults = union_all(
+        rows.selectExpr(*place, f"{rank} AS rank", f"'{reason}' AS reason")
+        for rank, (reason, rows) in enumerate(zip(FILE_FAULTS, bad_records))
+    )
+    worst = faults.groupBy("file_id").agg(
+        F.min_by("reason", "rank").alias("fault"),
+        F.expr("min(struct(line_no, rank, reason, line_text)) AS first"),
+    )
+    judged = (
+        files.join(worst, "file_id", "left")
+        .join(parsed.groupBy("file_id").count(), "file_id", "left")
         .selectExpr(
-            "file_name",
-            "lines",
-            "coalesce(bad_lines, 0) AS bad_lines",
-            "first.line_no AS first_bad_line_no",
-            "first.reason AS first_bad_reason",
-            "first.line_text AS first_bad_line_text",
+            *files.columns,
+            "if(skipped, 'skipped', coalesce(fault, 'loaded')) AS outcome",
+            "if(fault IS NULL, coalesce(count, 0), 0) AS rows_loaded",
+            *_FIRST_BAD,
         )
     )
+    after = F.expr("coalesce(count, 0) + sum(rows_loaded) OVER (PARTITION BY table_name)")
+    before = stacked_rows(stored).groupBy("table_name").count()
+    return judged.join(before, "table_name", "left").withColumn("table_rows", after).drop("count")
 
 
 def key_violations(parsed: DataFrame, stored: TradeLogs) -> DataFrame:

@@ -1,5 +1,8 @@
 """Flaws in the trade logs that make the reports count too much or too little."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,20 +16,31 @@ from tickloom.sources.scratch import materialize
 CYRILLIC_LOOK_ALIKES = "АВЕКМНОРСТУХ"
 LATIN_LOOK_ALIKES = "ABEKMHOPCTYX"
 
+# What brokers append to a symbol for their account types.
+ACCOUNT_SUFFIXES = (".m", ".c", ".i", ".r", ".ecn", ".micro", ".mini", ".pro", ".raw", ".std")
+
 
-def instrument(symbol: str) -> Column:
-    """What a symbol names, whatever its case, blanks, look-alike letters or suffix such as `.m`."""
+def instrument(symbol: str, suffixes: Sequence[str] = ACCOUNT_SUFFIXES) -> Column:
+    """What a symbol names, whatever its case, blanks, look-alike letters or one of the `suffixes`.
+
+    A symbol that is nothing but a suffix stays as it is.
+    """
     latin = F.translate(F.upper(F.trim(symbol)), CYRILLIC_LOOK_ALIKES, LATIN_LOOK_ALIKES)
-    return F.substring_index(latin, ".", 1)
+    endings = "|".join(re.escape(suffix.upper()) for suffix in suffixes)
+    return F.regexp_replace(latin, rf"(?<=.)(?:{endings})\z", "")
 
 
-def cross_spelling_pairs(openings: DataFrame, within: float = PAIR_WINDOW_SECONDS) -> DataFrame:
+def cross_spelling_pairs(
+    openings: DataFrame,
+    within: float = PAIR_WINDOW_SECONDS,
+    suffixes: Sequence[str] = ACCOUNT_SUFFIXES,
+) -> DataFrame:
     """Per platform and login, the opposite pairs in one instrument under two different symbols.
 
     The reports compare symbols exactly and miss these. They are the pairs per instrument less the
     pairs per symbol, among the logins that use several spellings.
     """
-    named = openings.withColumn("instrument", instrument("symbol"))
+    named = openings.withColumn("instrument", instrument("symbol", suffixes))
     account = ["login", "instrument", "platform"]
     mixed = named.groupBy(*account).agg(F.count_distinct("symbol").alias("spellings"))
     affected = materialize(

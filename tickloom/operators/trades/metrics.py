@@ -75,6 +75,26 @@ def watchlist(metrics: DataFrame, account_pairs: DataFrame) -> DataFrame:
     )
 
 
+def report_figures(metrics: DataFrame, account_pairs: DataFrame) -> DataFrame:
+    """Both reports as `figure, platform, login, partner, value`. A listed pair has the value 1."""
+    counts = ", ".join(f"'{name}', {name}" for name in METRICS)
+    pairs = account_pairs.selectExpr("'pair' figure", "login1 login", "login2 partner", "1L value")
+    return metrics.selectExpr(
+        "platform", "login", f"stack({len(METRICS)}, {counts}) AS (figure, value)"
+    ).unionByName(pairs, allowMissingColumns=True)
+
+
+def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The `report_figures` whose `old_value` and `new_value` differ; an absent one is 0."""
+    return (
+        old.withColumnRenamed("value", "old_value")
+        .unionByName(new.withColumnRenamed("value", "new_value"), allowMissingColumns=True)
+        .groupBy("figure", "platform", "login", "partner")
+        .agg(total("old_value"), total("new_value"))
+        .where("old_value != new_value")
+    )
+
+
 def _bearing_on(logs: TradeLogs, dates: DateRange, rules: MetricRules) -> TradeLogs:
     """The rows that can count on `dates`: those near them, and whole positions that close then."""
     first, last = dates

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import trade_reports, training
 from tickloom.models import anomalies
 from tickloom.operators.network import centrality, communities, distances, rings, triangles
-from tickloom.operators.trades import account_pairs, marks, mirrors, similarity, sliding_pairs
+from tickloom.operators.trades import (
+    account_pairs,
+    marks,
+    mirrors,
+    profits,
+    similarity,
+    sliding_pairs,
+)
 from tickloom.plans.shared import read_links, read_openings, read_unmarked_trades
-from tickloom.sources.inputs import read_input, read_trade_logs
+from tickloom.sources.inputs import read_input, read_ledgers, read_trade_logs
 from tickloom.sources.scratch import scratch_path
 
 # Marks are learned from trades opened before this date and predicted for the rest.
@@ -37,6 +44,11 @@ def account_pair_exclusivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_pairs.pair_exclusivity(read_openings(spark, data_dir))
 
 
+def account_pair_profit_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much profit moves within each reported pair, and how well its volumes match."""
+    return profits.profit_transfers(read_trade_logs(spark, data_dir), read_ledgers(spark, data_dir))
+
+
 def account_pairs_any_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opposite-trading account pairs in any 30-second window, not only in the fixed buckets."""
     return sliding_pairs.sliding_account_pairs(read_openings(spark, data_dir))

@@ -145,3 +145,29 @@ walks(login, hops, origin) AS (
     WHERE hops < (SELECT count(*) FROM nodes) GROUP BY partner, hops)
 SELECT login, min(hops) AS hops, first(origin ORDER BY hops, origin) AS nearest_origin
 FROM nodes LEFT JOIN walks USING (login) GROUP BY login"""
+
+ACCOUNT_PAIR_PROFIT_TRANSFER = f"""WITH {LINKS},
+parties AS (SELECT *, unnest([login1, login2]) AS login FROM episodes),
+own4 AS (
+    FROM parties JOIN (FROM openings WHERE platform = 'MT4') USING (time_bucket, symbol, login)),
+own5 AS (
+    FROM parties JOIN (
+        SELECT *, time_bucket(INTERVAL 30 SECOND, time) AS time_bucket FROM deals WHERE entry = 0)
+    USING (time_bucket, symbol, login)),
+amounts AS (
+    SELECT login1, login2, login, volume, profit_cents
+    FROM own4 JOIN mt4_ledger ON ticket = trade_id
+    UNION ALL SELECT login1, login2, login, volume, 0 FROM own5 JOIN mt5_ledger USING (deal)
+    UNION ALL SELECT login1, login2, login, 0, profit_cents
+    FROM (SELECT DISTINCT login1, login2, login, positionid FROM own5)
+    JOIN mt5_deals USING (login, positionid) JOIN mt5_ledger USING (deal) WHERE action IN (0, 1))
+SELECT login1, login2, episodes,
+    coalesce(sum(volume) FILTER (login = login1), 0)::BIGINT AS volume1,
+    coalesce(sum(volume) FILTER (login = login2), 0)::BIGINT AS volume2,
+    coalesce(sum(profit_cents) FILTER (login = login1), 0)::BIGINT AS profit1_cents,
+    coalesce(sum(profit_cents) FILTER (login = login2), 0)::BIGINT AS profit2_cents,
+    greatest(0, least(profit1_cents, -profit2_cents), least(profit2_cents, -profit1_cents))
+        AS transferred_cents,
+    CASE WHEN transferred_cents > 0 THEN if(profit1_cents > 0, login1, login2) END AS receiver
+FROM (SELECT login1, login2, count(*) AS episodes FROM episodes GROUP BY ALL)
+LEFT JOIN amounts USING (login1, login2) GROUP BY login1, login2, episodes"""

@@ -1,29 +1,86 @@
-"""Queries that check and load the CSV delivery in `trade_csv_lines`, or write CSV files."""
+"""Queries that check and load the CSV deliveries in a data folder, or write CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.jobs import trade_loads, trade_reports
+from tickloom.jobs import rate_loads, rate_steps, trade_loads, trade_reports
+from tickloom.operators.joins import union_all
 from tickloom.operators.trades import delivery
-from tickloom.schemas import ANY_TRADE_ROW
+from tickloom.schemas import ANY_TRADE_ROW, BIGINT, CSV_LINES, TRADE_TABLES, columns
 from tickloom.session import spread
+from tickloom.sources.catalog import column_profiles
+from tickloom.sources.deliveries import read_csv_delivery, unpack_deliveries
 from tickloom.sources.inputs import read_input, read_trade_logs
 from tickloom.sources.scratch import materialize, scratch_path
-from tickloom.sources.stores import TradeStore
+from tickloom.sources.stores import RateStore, TradeStore
 
 
 def trade_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each sound file whole, and return the stored rows with the line that brought each."""
     store = _new_store(spark, data_dir)
     trade_loads.load_delivery(_lines(spark, data_dir), store)
-    origins = (
-        store.intake.read()
-        .join(trade_loads.refused_files(store), "file_name", "left_anti")
-        .select("key_value", "table_name", "line_id")
-    )
-    stored = delivery.stacked_rows(store.logs()).join(origins, ["key_value", "table_name"])
+    store.register()
+    stored = delivery.stacked_rows(store.logs(line_ids=True))
     return stored.select("table_name", "line_id", *ANY_TRADE_ROW.names)
 
 
+def multiline_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read whole CSV files into typed records; of a malformed file, only its first bad record."""
+    files = read_input(spark, data_dir, "trade_csv_files").withColumn("delivery_no", F.lit(0))
+    folders = unpack_deliveries(files, scratch_path(spark, "landing")).values()
+    lines = [read_csv_delivery(spark, folder).lines for folder in folders]
+    nothing = spark.createDataFrame([], columns(CSV_LINES, file_id=BIGINT))
+    parsed = materialize(delivery.parse_lines(union_all(lines or [nothing])), "records")
+    return delivery.records_or_first_fault(parsed)
+
+
+def second_trade_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append further deliveries to the filled tables, and return what became of each file."""
+    store = _new_store(spark, data_dir, *TRADE_TABLES)
+    for folder in _landed_deliveries(spark, data_dir):
+        trade_loads.load_folder(folder, store)
+    return store.outcomes.read().selectExpr(
+        "file_id",
+        "int(substring_index(delivery, '/', -1)) AS delivery_no",
+        "table_name",
+        "file_name",
+        "outcome",
+        "rows_loaded",
+        "table_rows",
+    )
+
+
+def report_changes_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load further deliveries, update both reports, and return the figures that changed."""
+    store = _new_store(spark, data_dir, *TRADE_TABLES)
+    folders = _landed_deliveries(spark, data_dir)
+    trade_reports.update_reports(folders, store, scratch_path(spark, "reports"))
+    return store.report_changes.read()
+
+
+def named_tables_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name all seven tables in SQL, merge, append and compact, and profile them by those names."""
+    trades = _new_store(spark, data_dir, *TRADE_TABLES)
+    rates = RateStore(spark, scratch_path(spark, "rate-store"))
+    rate_steps.adopt_hourly(read_input(spark, data_dir, "hourly_rates"), rates)
+    rate_steps.adopt_history(read_input(spark, data_dir, "rate_history"), rates)
+    for store in (trades, rates):
+        store.register()
+
+    merged = ["mt4_trades", *trade_loads.MARK_TABLES.values()]
+    trade_loads.upsert_delivery(_lines(spark, data_dir), trades, merged)
+    rate_steps.log_responses(read_input(spark, data_dir, "live_responses"), rates, "logged")
+    rate_loads.compact_hourly(rates)
+
+    return column_profiles(
+        spark,
+        {
+            name: [c for c in table.schema.names if c not in (table.partition_by, *table.optional)]
+            for name, table in (trades.named_tables() | rates.named_tables()).items()
+        },
+    )
+
+
 def trade_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every good line, and return the bad lines with their reasons."""
     store = _new_store(spark, data_dir)
@@ -75,6 +132,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "trade_csv_lines"))
 
 
+def _landed_deliveries(spark: SparkSession, data_dir: str) -> list[str]:
+    files = read_input(spark, data_dir, "trade_csv_files")
+    return list(unpack_deliveries(files, scratch_path(spark, "landing")).values())
+
+
 def _new_store(spark: SparkSession, data_dir: str, *starting_with: str) -> TradeStore:
     store = TradeStore(spark, scratch_path(spark, "trade-store"))
     stored = {name: read_input(spark, data_dir, name) for name in starting_with}

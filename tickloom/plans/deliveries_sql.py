@@ -1,8 +1,21 @@
 """DuckDB statements of the results in `deliveries`."""
 
+from tickloom.plans.rates_sql import HOURLY_TABLE_COMPACTION, RAW_QUOTE_LOG
 from tickloom.plans.shared_sql import LINKS
 from tickloom.plans.trades_sql import METRICS
-from tickloom.schemas import ANY_TRADE_ROW, BIGINT, INT, TEXT, TRADE_TABLES, WALL_TIME
+from tickloom.schemas import (
+    ANY_TRADE_ROW,
+    BIGINT,
+    DOUBLE,
+    HOURLY_RATES,
+    INT,
+    QUALIFIED_NAMES,
+    RATE_HISTORY,
+    RAW_LOG,
+    TEXT,
+    TRADE_TABLES,
+    WALL_TIME,
+)
 
 # The DuckDB type and the accepted spelling of each column type.
 _TYPES = {
@@ -30,13 +43,17 @@ def _well_formed_lines(table: str) -> str:
     FROM fields WHERE table_name = '{table}' AND {" AND ".join(checks)}"""
 
 
-_LINES = f"""
+def _well_formed(lines: str) -> str:
+    return f"""
 fields AS (
     SELECT *, [CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') WHEN x <> '' THEN x END
         FOR x IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] AS f
-    FROM trade_csv_lines
+    FROM {lines}
     WHERE line_no > 1 AND regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*')),
-well_formed AS ({" UNION ALL BY NAME ".join(map(_well_formed_lines, TRADE_TABLES))}),
+well_formed AS ({" UNION ALL BY NAME ".join(map(_well_formed_lines, TRADE_TABLES))})"""
+
+
+_LINES = f"""{_well_formed("trade_csv_lines")},
 bad AS (
     SELECT l.*, CASE WHEN w.line_id IS NULL THEN 'malformed' WHEN key_value IS NULL THEN 'null_key'
         WHEN w.line_id > min(w.line_id) OVER (PARTITION BY l.table_name, key_value)
@@ -95,3 +112,48 @@ merged AS (
 SELECT platform, trade_id, old_type, new_type,
     coalesce(starts_with(new_type, '1'), false) AS excluded_now, affected_rows
 FROM merged WHERE excluded_now <> coalesce(starts_with(old_type, '1'), false)"""
+
+_RECORD = r"""((?:"[^"]*(?:"|\z)|[^"\n])*?)\r?\n|((?s).+)"""
+
+MULTILINE_CSV_INTAKE = rf"""WITH
+split AS (SELECT *, regexp_extract_all(content, '{_RECORD}') AS texts FROM trade_csv_files),
+records AS (
+    SELECT file_id, table_name, file_name, line_no, (file_id, line_no) AS line_id,
+        regexp_replace(ended, '\r?\n\z', '') AS line_text
+    FROM (
+        SELECT * EXCLUDE (content, texts), unnest(texts) AS ended,
+            generate_subscripts(texts, 1) AS line_no
+        FROM split)),
+{_well_formed("records")},
+faults AS (
+    SELECT file_id, min(line_no) AS record_no, table_name, true AS malformed
+    FROM records ANTI JOIN well_formed USING (line_id) WHERE line_no > 1 GROUP BY ALL)
+SELECT file_id, line_no AS record_no, table_name, false AS malformed, {_ROW}
+FROM records JOIN well_formed USING (line_id, table_name) ANTI JOIN faults USING (file_id)
+UNION ALL BY NAME FROM faults"""
+
+
+def _merged(table: str) -> str:
+    names = TRADE_TABLES[table].names
+    delivered = f"SELECT {', '.join(names)} FROM latest WHERE table_name = '{table}'"
+    return f"{delivered} UNION ALL FROM {table} ANTI JOIN ({delivered}) USING ({names[0]})"
+
+
+_NAMED_TABLES = {
+    **{QUALIFIED_NAMES[table]: (_merged(table), schema) for table, schema in TRADE_TABLES.items()},
+    "mt5.deals": ("FROM mt5_deals", TRADE_TABLES["mt5_deals"]),
+    "rates.raw": (RAW_QUOTE_LOG, RAW_LOG),
+    "rates.hourly": (HOURLY_TABLE_COMPACTION, HOURLY_RATES),
+    "rates.history": ("FROM rate_history", RATE_HISTORY),
+}
+
+NAMED_TABLES_INVENTORY = f"WITH {_LINES}" + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS table_name, '{column.name}' AS column_name,
+    '{column.dataType.simpleString()}' AS data_type, count(*) AS row_count,
+    count(*) FILTER ({column.name} IS NULL) AS null_count,
+    if({column.dataType == DOUBLE}, NULL, count(DISTINCT {column.name})) AS distinct_count
+FROM ({rows})"""
+    for name, (rows, schema) in _NAMED_TABLES.items()
+    for column in schema
+)

@@ -42,6 +42,19 @@ def rate_store_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history.read().select(*RATE_HISTORY.names)
 
 
+def rate_store_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On a filled store: load the live quotes, compact the hours, and extend the history."""
+    store = _new_store(spark)
+    rate_steps.adopt_hourly(_hourly(spark, data_dir), store)
+    rate_steps.adopt_history(_history(spark, data_dir), store)
+    rate_loads.run_upkeep(
+        landed_input(spark, data_dir, "live_responses"),
+        landed_input(spark, data_dir, "timeframe_responses"),
+        store,
+    )
+    return store.history.read().select(*RATE_HISTORY.names)
+
+
 def history_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history that per-poll loads and daily 19:00 UTC runs would have written."""
     store = _new_store(spark)
@@ -170,7 +183,7 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average of polled quotes against the provider's own daily rate."""
-    provided = responses.provider_days(responses.check_responses(_timeframe(spark, data_dir)))
+    provided = responses.provider_days(responses.parse_timeframe(_timeframe(spark, data_dir)))
     return quality.reconcile_with_provider(_hourly(spark, data_dir), provided)
 
 

@@ -77,6 +77,15 @@ def _daily_averages(hourly: str) -> str:
     FROM {hourly} GROUP BY ALL"""
 
 
+def _compacted(hourly: str) -> str:
+    return f"""
+SELECT date_time, currency_pair, avg(rate) AS rate, count(*) AS quote_count,
+    count(DISTINCT rate) AS distinct_rates
+FROM {hourly}
+WHERE rate > 0 AND isfinite(rate) AND epoch_us(date_time) <> 0 AND currency_pair <> 'USD'
+GROUP BY ALL"""
+
+
 def _history_extended_by(hourly: str) -> str:
     return f"""
 FROM history UNION ALL SELECT date, currency_pair, rate FROM ({_daily_averages(hourly)}) d
@@ -116,12 +125,13 @@ SELECT date, currency_pair, a.rate, if(count(h.rate) > 0, 'replaced', 'inserted'
 FROM averages a LEFT JOIN rate_history h USING (date, currency_pair) GROUP BY ALL
 UNION ALL SELECT *, 'kept', 0 FROM rate_history ANTI JOIN averages USING (date, currency_pair)"""
 
-HOURLY_TABLE_COMPACTION = """
-SELECT date_time, currency_pair, avg(rate) AS rate, count(*) AS quote_count,
-    count(DISTINCT rate) AS distinct_rates
-FROM hourly_rates
-WHERE rate > 0 AND isfinite(rate) AND epoch_us(date_time) <> 0 AND currency_pair <> 'USD'
-GROUP BY ALL"""
+HOURLY_TABLE_COMPACTION = _compacted("hourly_rates")
+
+RATE_STORE_UPKEEP = f"""WITH {_TIMEFRAME},
+history AS (FROM rate_history UNION ALL FROM backfill ANTI JOIN rate_history USING (currency_pair)),
+loaded AS ({LIVE_QUOTE_LOAD}),
+compacted AS ({_compacted("loaded")})
+{_history_extended_by("compacted")}"""
 
 RAW_QUOTE_LOG = f"""WITH {LIVE}
 SELECT date_trunc('second', fetched_at) AS date_time, body AS raw_response,

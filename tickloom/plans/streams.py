@@ -3,7 +3,9 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.clock import wall_micros
 from tickloom.jobs.rate_steps import adopt_hourly
 from tickloom.schemas import HOURLY_RATES
 from tickloom.sources.inputs import read_input, read_trade_logs
@@ -11,6 +13,7 @@ from tickloom.sources.landing import BACKLOG_BATCH_BYTES, landed_input
 from tickloom.sources.scratch import scratch_path
 from tickloom.sources.stores import MonitorStore, RateStore
 from tickloom.streaming import rates, trades
+from tickloom.streaming.replay import replay_in_order
 
 
 def stream_raw_quote_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,14 +27,20 @@ def stream_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving quotes into the stored hourly table; the first poll of an hour wins."""
     store = _rate_store(spark)
     adopt_hourly(read_input(spark, data_dir, "hourly_rates"), store)
-    rates.stream_hourly(_in_order(spark, data_dir, "live_responses"), store).awaitTermination()
+    replay_in_order(
+        {"responses": (landed_input(spark, data_dir, "live_responses"), F.unix_micros("fetched_at"))},
+        lambda responses: rates.stream_hourly(responses, store),
+    )
     return store.hourly.read().select(*HOURLY_RATES.names)
 
 
 def stream_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each pair's daily average once its local day is over."""
     store = _rate_store(spark)
-    rates.stream_daily(_in_order(spark, data_dir, "hourly_rates"), store).awaitTermination()
+    replay_in_order(
+        {"hourly": (landed_input(spark, data_dir, "hourly_rates"), F.unix_micros("date_time"))},
+        lambda hourly: rates.stream_daily(hourly, store),
+    )
     return store.history.read().drop("written_at")
 
 
@@ -67,25 +76,22 @@ def stream_opposite_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_pair_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per opposite-trading account pair from both platforms' streams."""
-    store = _monitor_store(spark)
-    logs = replace(
-        read_trade_logs(spark, data_dir),
-        mt4_trades=_arriving(spark, data_dir, "mt4_trades"),
-        mt5_deals=_arriving(spark, data_dir, "mt5_deals"),
+    store, stored = _monitor_store(spark), read_trade_logs(spark, data_dir)
+    replay_in_order(
+        {
+            name: (landed_input(spark, data_dir, name), wall_micros(time))
+            for name, time in (("mt4_trades", "open_time"), ("mt5_deals", "time"))
+        },
+        lambda **streams: trades.stream_alerts(replace(stored, **streams), store),
     )
-    trades.stream_alerts(logs, store).awaitTermination()
-    return trades.alerts_with_evidence(store)
+    trades.close_buckets(store)
+    return store.alerts.read()
 
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return landed_input(spark, data_dir, name).stream(bytes_per_batch=BACKLOG_BATCH_BYTES)
 
 
-def _in_order(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table's files need not follow time, so the stream takes them all as one batch."""
-    return landed_input(spark, data_dir, name).stream()
-
-
 def _rate_store(spark: SparkSession) -> RateStore:
     return RateStore(spark, scratch_path(spark, "rate-store"))
 

@@ -9,6 +9,7 @@ from tickloom.operators.trades import (
     exposure,
     holds,
     hygiene,
+    lateness,
     marks,
     matching,
     metrics,
@@ -16,10 +17,11 @@ from tickloom.operators.trades import (
     opposite_counts,
     opposite_pairs,
     positions,
+    profits,
 )
 from tickloom.plans.shared import read_closed_trades, read_openings, read_unmarked_trades
 from tickloom.rules import MT5
-from tickloom.sources.inputs import read_input, read_trade_logs
+from tickloom.sources.inputs import read_input, read_ledgers, read_trade_logs
 from tickloom.sources.scratch import scratch_path
 
 
@@ -126,6 +128,18 @@ def short_trade_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return holds.rank_by_short_share(read_closed_trades(spark, data_dir))
 
 
+def short_trade_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account earns from trades held under a minute, beside its other trades."""
+    logs, ledgers = read_trade_logs(spark, data_dir), read_ledgers(spark, data_dir)
+    return profits.profits_by_hold(profits.closed_trade_profits(logs, ledgers))
+
+
+def late_booking_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bookings each watermark would lose if trades arrived in their booking order."""
+    logs, ledgers = read_trade_logs(spark, data_dir), read_ledgers(spark, data_dir)
+    return lateness.lateness_profile(lateness.booking_lateness(logs, ledgers))
+
+
 def hedged_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each MT4 account held a buy and a sell of one symbol together."""
     return exposure.hedged_spells(read_unmarked_trades(spark, data_dir))

@@ -201,7 +201,7 @@ FROM mt5_deals GROUP BY positionid, login, time, symbol, action, entry HAVING co
 CROSS_SPELLING_OPPOSITE_PAIRS = f"""WITH {OPENINGS},
 named AS (
     SELECT *, translate(upper(trim(symbol, ' ')), 'АВЕКМНОРСТУХ', 'ABEKMHOPCTYX') AS latin,
-        split_part(latin, '.', 1) AS instrument
+        regexp_replace(latin, '(.)[.](M|C|I|R|ECN|MICRO|MINI|PRO|RAW|STD)$', '\\1') AS instrument
     FROM openings)
 SELECT platform, login, count(*) AS missed_pairs
 FROM named a JOIN named b USING (platform, login, instrument)
@@ -213,3 +213,44 @@ SELECT ticket, login, symbol, max(date) FILTER (date < open_time::DATE) AS open_
     arg_max(rate, date) FILTER (date < open_time::DATE) AS open_rate,
     arg_max(rate, date) FILTER (date < close_time::DATE AND close_time >= open_time) AS close_rate
 FROM trades JOIN daily ON symbol = currency_pair WHERE cmd IN (0, 1) GROUP BY ALL"""
+
+SHORT_TRADE_PROFIT = f"""WITH {UNMARKED},
+earned AS (
+    SELECT 'MT4' AS platform, login, epoch_us(close_time) - epoch_us(open_time) AS hold,
+        coalesce(profit_cents, 0) AS profit
+    FROM trades LEFT JOIN mt4_ledger USING (ticket) WHERE cmd IN (0, 1)
+    UNION ALL
+    SELECT 'MT5', login,
+        epoch_us(max(time) FILTER (entry = 1)) - epoch_us(min(time) FILTER (entry = 0)),
+        coalesce(sum(profit_cents) FILTER (action IN (0, 1)), 0)
+    FROM deals LEFT JOIN mt5_ledger USING (deal)
+    WHERE positionid IS NOT NULL GROUP BY positionid, login)
+SELECT platform, login,
+    count(*) FILTER (hold < 60e6) AS short_trades,
+    count(*) FILTER (hold < 60e6 AND profit > 0) AS short_wins,
+    sum(if(hold < 60e6, profit, 0))::BIGINT AS short_profit_cents,
+    count(*) FILTER (hold >= 60e6) AS other_trades,
+    count(*) FILTER (hold >= 60e6 AND profit > 0) AS other_wins,
+    sum(if(hold >= 60e6, profit, 0))::BIGINT AS other_profit_cents
+FROM earned WHERE hold >= 0 AND login IS NOT NULL GROUP BY ALL HAVING short_trades > 0"""
+
+LATE_BOOKING_PROFILE = """
+WITH booked AS (
+    SELECT 'MT4' AS platform, login, epoch_us(open_time) AS event, epoch_us(booked_at) AS booked
+    FROM mt4_trades JOIN mt4_ledger USING (ticket)
+    UNION ALL
+    SELECT 'MT5', login, epoch_us(time), epoch_us(booked_at)
+    FROM mt5_deals JOIN mt5_ledger USING (deal)),
+timed AS (
+    SELECT *, greatest(0, max(event) OVER earlier - event) / 1e6 AS lateness
+    FROM booked WHERE event IS NOT NULL AND booked IS NOT NULL
+    WINDOW earlier AS (
+        PARTITION BY platform ORDER BY booked RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT platform, allowed_seconds, count(lateness) AS bookings,
+    count(*) FILTER (lateness > allowed_seconds) AS late_bookings,
+    count(DISTINCT login) FILTER (lateness > allowed_seconds) AS late_accounts,
+    coalesce(max(lateness), 0) AS max_lateness_seconds
+FROM (
+    SELECT platform, unnest([0, 60, 3600, 21600, 86400, 604800]) AS allowed_seconds
+    FROM (VALUES ('MT4'), ('MT5')) platforms(platform))
+LEFT JOIN timed USING (platform) GROUP BY ALL"""

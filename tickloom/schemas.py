@@ -54,6 +54,21 @@ ANY_TRADE_ROW = columns(
     type=TEXT,
 )
 CSV_LINES = columns(line_id=BIGINT, table_name=TEXT, file_name=TEXT, line_no=BIGINT, line_text=TEXT)
+DELIVERED_FILE = columns(file_id=BIGINT, table_name=TEXT, file_name=TEXT)
+CSV_FILES = columns(file_id=BIGINT, delivery_no=INT, table_name=TEXT, file_name=TEXT, content=TEXT)
+
+# The back office's row for each trade and deal. Volumes are in hundredths of a lot.
+MT4_LEDGER = columns(
+    ticket=BIGINT,
+    booked_at=WALL_TIME,
+    volume=BIGINT,
+    open_price=DOUBLE,
+    close_price=DOUBLE,
+    profit_cents=BIGINT,
+)
+MT5_LEDGER = columns(
+    deal=BIGINT, booked_at=WALL_TIME, volume=BIGINT, price=DOUBLE, profit_cents=BIGINT
+)
 
 RESPONSES = columns(fetched_at=INSTANT, asset=TEXT, http_status=INT, body=TEXT)
 RAW_LOG = columns(date_time=INSTANT, raw_response=TEXT)
@@ -62,7 +77,10 @@ RATE_HISTORY = columns(date=DATE, currency_pair=TEXT, rate=DOUBLE)
 
 INPUT_TABLES = {
     **TRADE_TABLES,
+    "mt4_ledger": MT4_LEDGER,
+    "mt5_ledger": MT5_LEDGER,
     "trade_csv_lines": CSV_LINES,
+    "trade_csv_files": CSV_FILES,
     "live_responses": RESPONSES,
     "timeframe_responses": RESPONSES,
     "hourly_rates": HOURLY_RATES,

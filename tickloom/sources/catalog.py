@@ -1,38 +1,74 @@
-"""Making stored tables available to Spark SQL."""
+"""Making stored tables available to Spark SQL, and describing them by name."""
 
-from tickloom.schemas import QUALIFIED_NAMES
-from tickloom.sources.stores import TradeStore
-from tickloom.sources.table import Table
+import hashlib
+from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-def register_table(table: Table, namespace: str, name: str) -> None:
-    """Create `namespace.name` if absent, as an external table that shows the current commits.
+from tickloom.operators.joins import union_all
+from tickloom.schemas import DOUBLE
+from tickloom.sources.files import Location
 
-    Call it again after a load. SQL cannot apply upserts, so pending ones are compacted first.
+
+def show_in_catalog(
+    name: str,
+    query: str,
+    location: Location,
+    schema: StructType,
+    partitioning: list[str],
+    folders: list[str],
+) -> None:
+    """Let `namespace.table` stand for a `query` over `{written}`, the Parquet files in `folders`.
+
+    The files form an external table, and the name is a view of it, so that readers pass from one
+    set of folders to the next in a single step. The namespace is created if it is absent. Only the
+    catalog changes; no file is touched.
     """
-    if table.partition_by:
-        raise ValueError("a partitioned table cannot be registered; make a view of its read()")
-    if table.pending_upserts():
-        table.compact()
-    spark, qualified = table.location.spark, f"`{namespace}`.`{name}`"
-    location = table.location.path.replace("'", r"\'")
+    spark, (namespace, table) = location.spark, name.split(".")
+    files = f"`{namespace}`.`{table}_files_{hashlib.sha1(location.path.encode()).hexdigest()[:8]}`"
+    path = location.path.replace("'", r"\'")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {qualified} ({table.schema.toDDL()}, commit STRING)
-        USING parquet PARTITIONED BY (commit) LOCATION '{location}'"""
+        f"""CREATE TABLE IF NOT EXISTS {files} ({schema.toDDL()})
+        USING parquet PARTITIONED BY ({", ".join(partitioning)}) LOCATION '{path}'"""
     )
-    shown = {row[0].split("=")[1] for row in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
-    current = {commit.id for commit in table.current_commits()}
-    for commit_id in shown - current:
-        spark.sql(f"ALTER TABLE {qualified} DROP PARTITION (commit = '{commit_id}')")
-    for commit_id in current - shown:
-        spark.sql(
-            f"""ALTER TABLE {qualified} ADD PARTITION (commit = '{commit_id}')
-            LOCATION '{location}/commit={commit_id}'"""
+    shown = {row[0] for row in spark.sql(f"SHOW PARTITIONS {files}").collect()}
+    if new := set(folders) - shown:
+        spark.sql(f"ALTER TABLE {files} ADD {' '.join(map(_partition, new))}")
+    view = query.format(written=files)
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{table}` AS {view}")
+    if old := shown - set(folders):
+        spark.sql(f"ALTER TABLE {files} DROP {', '.join(map(_partition, old))}")
+
+
+def column_profiles(spark: SparkSession, columns_by_table: Mapping[str, list[str]]) -> DataFrame:
+    """The type and the numbers of rows, nulls and distinct values of columns of named tables.
+
+    Doubles get no distinct count, as their last digits depend on the order of summing.
+    """
+
+    def profile(name: str, columns: list[str]) -> DataFrame:
+        table = spark.table(name)
+        figures = (
+            f"""named_struct(
+                'table_name', '{name}',
+                'column_name', '{column.name}',
+                'data_type', '{column.dataType.simpleString()}',
+                'row_count', count(*),
+                'null_count', count(*) - count(`{column.name}`),
+                'distinct_count', {distinct})"""
+            for column in table.select(*columns).schema
+            for distinct in [
+                "bigint(NULL)" if column.dataType == DOUBLE else f"count(DISTINCT `{column.name}`)"
+            ]
         )
+        return table.agg(F.array(*map(F.expr, figures)).alias("all")).select(F.inline("all"))
+
+    return union_all(profile(name, columns) for name, columns in columns_by_table.items())
 
 
-def register_trade_store(store: TradeStore, prefix: str = "") -> None:
-    """Register the four trade tables under their qualified names, each after `prefix`."""
-    for name, table in store.tables.items():
-        register_table(table, *f"{prefix}{QUALIFIED_NAMES[name]}".split("."))
+def _partition(folder: str) -> str:
+    values = (part.split("=") for part in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {value!r}' for column, value in values)})"

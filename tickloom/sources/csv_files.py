@@ -31,11 +31,13 @@ def export_csv(rows: DataFrame, folder: str, name: str, zone: str = LOCAL_ZONE)
     """Write `rows` as the CSV folder `folder/name`, keeping their order, and return its path.
 
     The new export takes the place of the last one only when it is complete. The last one is kept
-    under `folder/_earlier`.
+    under `folder/_earlier`. That takes two renames; `current_export` bridges the gap between them.
     """
     root = Location(rows.sparkSession, folder)
     version = f"{name}-{uuid.uuid4().hex[:8]}"
     draft, target = root / "_drafts" / version, root / name
+    if (interrupted := current_export(rows.sparkSession, folder, name)) not in (None, target.path):
+        Location(rows.sparkSession, interrupted).move_to(target)
     rows.write.options(**_DIALECT, timeZone=zone, lineSep="\n").csv(draft.path)
     if target.exists():
         (root / "_earlier").make_folder()
@@ -44,6 +46,16 @@ def export_csv(rows: DataFrame, folder: str, name: str, zone: str = LOCAL_ZONE)
     return target.path
 
 
+def current_export(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of the newest complete export, even if a job stopped while putting it in place."""
+    root = Location(spark, folder)
+    if (root / name).exists():
+        return (root / name).path
+    begun = set((root / "_drafts").children()) & set((root / "_earlier").children())
+    drafts = (root / "_drafts" / draft for draft in begun if draft.rpartition("-")[0] == name)
+    return next((draft.path for draft in drafts), None)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
 ) -> DataFrame:

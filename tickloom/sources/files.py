@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -29,11 +30,11 @@ class Location:
         if not file_system.exists(path):
             return []
         # One joined string crosses from the JVM, instead of several calls for each entry.
-        apache = self.spark._jvm.org.apache
-        paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        statuses = file_system.listStatus(path)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         if not paths:
             return []
-        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
         _, *names = f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")
         return sorted(names)
 
@@ -41,10 +42,31 @@ class Location:
         file_system, path = self.resolve()
         file_system.mkdirs(path)
 
-    def touch(self) -> None:
-        """Create an empty file, failing if it exists."""
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
         file_system, path = self.resolve()
-        file_system.create(path, False).close()
+        return file_system.getContentSummary(path).getLength()
+
+    def create(self, text: str = "") -> None:
+        """Create a small file, failing if it exists."""
+        file_system, path = self.resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def text(self) -> str:
+        """The content of a small file."""
+        file_system, path = self.resolve()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def qualified(self) -> "Location":
+        """The same place by its absolute path, with the file system's scheme."""
+        file_system, path = self.resolve()
+        return Location(self.spark, file_system.makeQualified(path).toString())
+
+    def uri(self) -> str:
+        """The path with its special characters escaped."""
+        return self.resolve()[1].toUri().toASCIIString()
 
     def move_to(self, target: "Location") -> None:
         """Rename to a location that is not taken."""
@@ -54,5 +76,8 @@ class Location:
 
     def resolve(self):
         """Hadoop's `FileSystem` and `Path` objects for this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)

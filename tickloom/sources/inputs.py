@@ -21,6 +21,14 @@ class TradeLogs:
         return dict(vars(self))
 
 
+@dataclass(frozen=True)
+class Ledgers:
+    """The back office's booking times, volumes and profits on both platforms."""
+
+    mt4: DataFrame
+    mt5: DataFrame
+
+
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -34,3 +42,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_trade_logs(spark: SparkSession, data_dir: str) -> TradeLogs:
     """The four trade tables of an input folder."""
     return TradeLogs(**{name: read_input(spark, data_dir, name) for name in TRADE_TABLES})
+
+
+def read_ledgers(spark: SparkSession, data_dir: str) -> Ledgers:
+    """The two ledgers of an input folder."""
+    return Ledgers(*(read_input(spark, data_dir, name) for name in ("mt4_ledger", "mt5_ledger")))

@@ -2,20 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickloom.operators.ordered import running_sums
-from tickloom.schemas import CSV_LINES, INPUT_TABLES, QUALIFIED_NAMES, RESPONSES
+from tickloom.schemas import INPUT_TABLES, RESPONSES
 from tickloom.sources.files import Location
 from tickloom.sources.inputs import input_path
-from tickloom.sources.scratch import materialize
 
 # Formats in which a file holds bare response bodies: one per file, or one per line.
 BODY_FILES, BODY_LINES = "body-files", "body-lines"
 
-# Where arrival order doesn't matter, a backlog is cut into batches, so a stop repeats only one.
+# A backlog is cut into batches of about this size, so a stop repeats only one.
 BACKLOG_BATCH_BYTES = 256 * 2**30
 
 # Spark reports file names percent-encoded.
@@ -67,50 +64,3 @@ class Landing:
 def landed_input(spark: SparkSession, data_dir: str, name: str) -> Landing:
     """An input table's files as a landing."""
     return Landing(spark, input_path(data_dir, name), INPUT_TABLES[name])
-
-
-def read_csv_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of CSV files, numbered within each file and in order of file name.
-
-    A file's name starts with its table's, as in `mt4_marks` or `mt4_marked_trades`. Large files are
-    read in blocks by many tasks, and the numbers are worked out from each block's line count.
-    """
-    lines = materialize(
-        spark.read.text(path).selectExpr(
-            f"{_FILE_NAME} AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS row",
-            "value AS line_text",
-        ),
-        "csv-lines",
-    )
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.count("*").alias("lines"), F.min("row").alias("first_row")
-    )
-    in_file = F.expr("sum(lines) OVER (PARTITION BY file_name ORDER BY block)")
-    ordered = materialize(
-        blocks.withColumn("through_in_file", in_file)
-        .orderBy("file_name", "block")
-        .withColumn("section", F.spark_partition_id()),
-        "csv-blocks",
-    )
-    offsets = running_sums(ordered, [], ["file_name", "block"], {"through": "lines"})
-    return (
-        lines.join(offsets, ["file_name", "block"])
-        .withColumns(
-            {
-                "line_id": F.expr("through - lines + row - first_row + 1"),
-                "line_no": F.expr("through_in_file - lines + row - first_row + 1"),
-                "table_name": _table_of("file_name"),
-            }
-        )
-        .select(*CSV_LINES.names)
-    )
-
-
-def _table_of(file_name: str) -> Column:
-    matches = (
-        F.when(F.col(file_name).rlike(f"^({table}|{qualified.replace('.', '[._]')})"), table)
-        for table, qualified in QUALIFIED_NAMES.items()
-    )
-    return F.coalesce(*matches, F.lit("unknown"))

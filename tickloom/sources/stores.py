@@ -4,7 +4,8 @@ from pyspark.sql import SparkSession
 
 from tickloom import schemas
 from tickloom.rules import LOCAL_ZONE
-from tickloom.schemas import BIGINT, BOOLEAN, DOUBLE, INSTANT, INT, TEXT, WALL_TIME, columns
+from tickloom.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INSTANT, INT, TEXT, WALL_TIME, columns
+from tickloom.session import in_parallel
 from tickloom.sources.files import Location
 from tickloom.sources.inputs import TradeLogs
 from tickloom.sources.table import Table
@@ -21,6 +22,24 @@ class Store:
         """Where an incremental job records which input it has consumed."""
         return self.root / "_checkpoints" / job
 
+    def named_tables(self) -> dict[str, Table]:
+        """The main tables, by their names in SQL."""
+        return {}
+
+    def create(self) -> None:
+        """Create the main tables where they are absent."""
+        for table in self.named_tables().values():
+            table.create()
+
+    def register(self, prefix: str = "") -> None:
+        """Create the main tables and their namespaces, each after `prefix`, in the SQL catalog.
+
+        From then on each name shows its table's current rows. A session whose catalog doesn't
+        outlast it gets the same names by calling this again.
+        """
+        tables = self.named_tables()
+        in_parallel(self.spark, lambda name: tables[name].register(prefix + name), tables)
+
 
 class RateStore(Store):
     """The tables of the rate feed. Days are those of `zone`."""
@@ -34,6 +53,7 @@ class RateStore(Store):
             columns(schemas.RAW_LOG, day_key=INT),
             partition_by="day_key",
             sort_by=("date_time",),
+            extras=columns(quote=schemas.HOURLY_RATES),
         )
         self.hourly = Table(
             root / "hourly",
@@ -59,11 +79,14 @@ class RateStore(Store):
             columns(columns(feed=TEXT), schemas.RESPONSES, reason=TEXT),
         )
         self.placeholders = Table(root / "quarantine" / "placeholders", schemas.HOURLY_RATES)
+        self.late_hours = Table(root / "quarantine" / "late_hours", schemas.HOURLY_RATES)
+        self.open_days = Table(
+            root / "open_days",
+            columns(date=DATE, currency_pair=TEXT, total=DOUBLE, quote_count=BIGINT),
+        )
 
-    def create(self) -> None:
-        """Create the raw, hourly and history tables where they are absent."""
-        for table in (self.raw, self.hourly, self.history):
-            table.create()
+    def named_tables(self) -> dict[str, Table]:
+        return {"rates.raw": self.raw, "rates.hourly": self.hourly, "rates.history": self.history}
 
 
 class TradeStore(Store):
@@ -77,41 +100,56 @@ class TradeStore(Store):
                 root / schemas.QUALIFIED_NAMES[name].replace(".", "/"),
                 schema,
                 key=(schema.names[0],),
+                extras=columns(line_id=BIGINT),
             )
             for name, schema in schemas.TRADE_TABLES.items()
         }
         self.intake = Table(
             root / "loads" / "intake",
             columns(schemas.CSV_LINES, schemas.ANY_TRADE_ROW, key_value=BIGINT, malformed=BOOLEAN),
+            partition_by="target",
+            extras=columns(file_id=BIGINT, target=TEXT),
+        )
+        self.intake_files = Table(
+            root / "loads" / "intake_files",
+            columns(columns(delivery=TEXT), schemas.DELIVERED_FILE, digest=TEXT, skipped=BOOLEAN),
         )
-        self.files = Table(
-            root / "loads" / "files",
+        first_bad = columns(first_bad_line_no=BIGINT, first_bad_reason=TEXT, first_bad_line_text=TEXT)
+        self.outcomes = Table(
+            root / "loads" / "outcomes",
             columns(
-                file_name=TEXT,
-                lines=BIGINT,
-                bad_lines=BIGINT,
-                refused=BOOLEAN,
-                first_bad_line_no=BIGINT,
-                first_bad_reason=TEXT,
-                first_bad_line_text=TEXT,
+                self.intake_files.schema[:-1],
+                columns(outcome=TEXT, rows_loaded=BIGINT, table_rows=BIGINT),
+                first_bad,
             ),
         )
+        counts = columns(file_name=TEXT, lines=BIGINT, bad_lines=BIGINT, refused=BOOLEAN)
+        self.files = Table(root / "loads" / "files", columns(counts, first_bad, digest=TEXT))
         self.bad_lines = Table(
             root / "quarantine" / "lines", columns(schemas.CSV_LINES, reason=TEXT)
         )
+        counted = columns(deals_1_minute=BIGINT, paired_deals_30_sec=BIGINT)
+        self.metrics = Table(
+            root / "reports" / "metrics", columns(columns(platform=TEXT, login=BIGINT), counted)
+        )
+        self.account_pairs = Table(
+            root / "reports" / "account_pairs", columns(login1=BIGINT, login2=BIGINT)
+        )
+        figure = columns(figure=TEXT, platform=TEXT, login=BIGINT, partner=BIGINT)
+        self.report_changes = Table(
+            root / "reports" / "changes", columns(figure, old_value=BIGINT, new_value=BIGINT)
+        )
 
-    def create(self) -> None:
-        """Create both namespaces and their tables where they are absent."""
-        for table in self.tables.values():
-            table.create()
+    def named_tables(self) -> dict[str, Table]:
+        return {schemas.QUALIFIED_NAMES[name]: table for name, table in self.tables.items()}
 
     def exists(self) -> bool:
         """Whether this folder holds a trade store."""
         return any(table.location.exists() for table in self.tables.values())
 
-    def logs(self) -> TradeLogs:
-        """The current rows of the four tables."""
-        return TradeLogs(**{name: table.read() for name, table in self.tables.items()})
+    def logs(self, line_ids: bool = False) -> TradeLogs:
+        """The current rows of the four tables, if asked with the `line_id` that delivered each."""
+        return TradeLogs(**{name: t.read(extras=line_ids) for name, t in self.tables.items()})
 
 
 class MonitorStore(Store):
@@ -129,7 +167,10 @@ class MonitorStore(Store):
         self.positions = Table(
             root / "positions",
             columns(period, deals=BIGINT, is_short=BOOLEAN),
+            partition_by="id_range",
+            sort_by=("positionid",),
             key=("positionid", "login"),
+            extras=columns(id_range=BIGINT),
         )
         tickets = columns(ticket1=BIGINT, ticket2=BIGINT, login=BIGINT, symbol=TEXT)
         self.opposite_pairs = Table(
@@ -138,16 +179,18 @@ class MonitorStore(Store):
         episode = columns(
             login1=BIGINT, login2=BIGINT, time_bucket=WALL_TIME, symbol=TEXT, pair_count=BIGINT
         )
-        self.alerts = Table(root / "alerts", episode)
-        self.episodes = Table(root / "episodes", episode)
-        seen = columns(hour=BIGINT, symbol=TEXT, login=BIGINT, action=INT)
+        self.alerts = Table(root / "alerts", episode, key=("login1", "login2"))
+        self.open_buckets = Table(root / "open_buckets", columns(time_bucket=WALL_TIME, symbol=TEXT))
+        seen = columns(day=BIGINT, hour=BIGINT, symbol=TEXT, login=BIGINT, action=INT)
         self.seen_openings = Table(
             root / "seen" / "openings",
             columns(seen, open_time=WALL_TIME, trade_id=BIGINT),
-            sort_by=("hour", "open_time"),
+            partition_by="day",
+            sort_by=("open_time",),
         )
         self.seen_activity = Table(
             root / "seen" / "activity",
             columns(seen, time_bucket=WALL_TIME, openings=BIGINT),
-            sort_by=("hour", "time_bucket"),
+            partition_by="day",
+            sort_by=("time_bucket",),
         )

@@ -1,39 +1,58 @@
 """Parquet tables whose writes happen completely or not at all, and at most once.
 
-Each write goes to a new `commit=<id>` folder and counts only once an empty marker file appears in
-`_commits/`. A job that stops midway leaves a folder that no reader opens. A write can carry a
-label, and is skipped if that label is already committed, which makes retries safe.
+Each write goes to a new `commit=<id>` folder, and counts only once a new manifest in `_commits/`
+lists it. A job that stops midway leaves a folder that no reader opens.
 
-A table has one writer at a time. Nothing is ever overwritten or deleted, so a running query keeps
-its snapshot; `Table.unused_folders` tells a retention policy what may go.
+A write can carry a label, `<series>-<step>`. The manifest remembers the last label of each series,
+and a write with that label is skipped, which makes retries safe.
+
+Small commits are merged as they gather, so the manifest stays short however long a stream runs. A
+table has one writer at a time. Nothing is ever overwritten or deleted, so a running query keeps its
+snapshot; `Table.unused_folders` tells a retention policy what may go.
 """
 
 import datetime
+import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import TEXT, columns
+from tickloom.sources.catalog import show_in_catalog
 from tickloom.sources.files import Location
 
 APPEND, UPSERT, REPLACE, REPLACE_DATES = "append", "upsert", "replace", "dates"
 
-# Readers apply upserts on the fly. At this many, they are folded into a rewritten table.
-MAX_PENDING_UPSERTS = 32
+# The newest commits are merged once there are this many, and together they are this many times the
+# size of the largest. A row is thus rewritten only when that multiplies the size of its commit.
+MERGE_COMMITS, MERGE_GROWTH = 16, 4
+
+_MANIFESTS_PER_FOLDER = 1000
+_ORIGIN = "coalesce(origin, commit)"
 
 
 class Commit(NamedTuple):
-    """One finished write. Ids sort in the order of writing."""
+    """One finished write, with its size in bytes. Ids sort in the order of writing."""
 
     id: str
     kind: str
     label: str
+    size: int
+
+
+class Manifest(NamedTuple):
+    """The commits that make up a table, the last of each series of labels, and its SQL name."""
+
+    version: int
+    commits: list[Commit]
+    last_labelled: dict[str, Commit]
+    sql_name: str | None
 
 
 @dataclass(frozen=True)
@@ -41,7 +60,8 @@ class Table:
     """A stored table.
 
     `key` is what an upsert matches rows by. A write may leave out the `optional` columns, which are
-    then null.
+    then null. `extras` are optional columns that jobs keep beside the rows, and readers don't see
+    unless they ask.
     """
 
     location: Location
@@ -50,84 +70,90 @@ class Table:
     sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    extras: StructType = field(default_factory=StructType)
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        self._markers.make_folder()
+        self._log.make_folder()
+
+    def register(self, sql_name: str) -> None:
+        """Show the table in the SQL catalog as `namespace.name`. Every write keeps that current."""
+        manifest = self.manifest()
+        if manifest.sql_name == sql_name:
+            self._show(manifest)
+        else:
+            self._save(manifest._replace(sql_name=sql_name))
+
+    def manifest(self) -> Manifest:
+        """The table's present state."""
+        for folder in reversed(self._log.children()):
+            for name in (self._log / folder).children()[-1:]:
+                version, commits, last, sql_name = json.loads((self._log / folder / name).text())
+                last = {series: Commit(*commit) for series, commit in last.items()}
+                return Manifest(version, [Commit(*commit) for commit in commits], last, sql_name)
+        return Manifest(0, [], {}, None)
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        names = (name.split(".", 2) for name in self._markers.children())
-        return [Commit(commit_id, kind, unquote(label)) for commit_id, kind, label in names]
+        """The writes that hold the table's rows, oldest first."""
+        return self.manifest().commits
 
-    def appends(self) -> list[Commit]:
-        """The writes that added rows, oldest first, also those since compacted."""
-        return [commit for commit in self.commits() if commit.kind == APPEND]
+    def last_label(self, series: str) -> str:
+        """The label of the last finished write of a series; empty if there is none."""
+        commit = self.manifest().last_labelled.get(series)
+        return commit.label if commit else ""
 
     def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
-
-    def current_commits(self, before: str | None = None) -> list[Commit]:
-        """The last replacement and everything written since, up to the label `before`."""
-        commits = list(takewhile(lambda commit: commit.label != before, self.commits()))
-        replacements = [i for i, commit in enumerate(commits) if commit.kind == REPLACE]
-        return commits[max(replacements, default=0) :]
-
-    def pending_upserts(self) -> int:
-        """The upserts since the table was last rewritten."""
-        return sum(commit.kind == UPSERT for commit in self.current_commits())
+        """Whether the last finished write of its series has this label."""
+        return bool(label) and self.last_label(_series(label)) == label
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The rows as of now, or as they were before the write labelled `before`.
+    def read(
+        self, before: str | None = None, partitions: Sequence | None = None, extras: bool = False
+    ) -> DataFrame:
+        """The rows as of now, or as they were before the last write if that is labelled `before`.
 
-        An absent table has no rows. Later writes don't change the returned frame.
+        Only the given `partitions` are read, if any are named. An absent table has no rows. Later
+        writes don't change the returned frame.
         """
-        commits = self.current_commits(before)
-        rows = self._scan(commits)
-        for commit in commits[1:]:
-            if commit.kind == REPLACE_DATES:
-                in_range = F.col(self.partition_by).between(*commit.label.split("_"))
-                rows = rows.where(~in_range | (F.col("commit") >= commit.id))
-        if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
-            rows = self._without_replaced(rows, upserts)
-        return rows.select(*self.schema.names)
-
-    def read_commits(self, commits: list[Commit]) -> DataFrame:
-        """Only the rows that the given writes brought."""
-        return self._scan(commits).select(*self.schema.names)
+        commits = list(takewhile(lambda commit: commit.label != before, self.commits()))
+        return self._rows(commits, partitions).select(*self._names(extras))
 
     def read_label(self, label: str) -> DataFrame:
-        """Only the rows written under `label`."""
-        return self.read_commits([commit for commit in self.commits() if commit.label == label])
+        """Only the rows of the last write of a series, which must have this label."""
+        commits = [c for c in self.manifest().last_labelled.values() if c.label == label]
+        return self._scan(commits).select(*self._names(extras=True))
+
+    def read_since(self, commit_id: str) -> DataFrame:
+        """The present rows that were first written after that commit, even if merged since."""
+        rows = self._rows([commit for commit in self.commits() if commit.id > commit_id])
+        return rows.where(F.expr(_ORIGIN) > commit_id).select(*self._names(extras=True))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add `rows`, unless a write with this label has already finished."""
-        if not (label and self.has_label(label)):
-            self._publish(self._write(rows, APPEND, label))
+        """Add `rows`, unless the write with this label has already finished."""
+        self._add(rows, APPEND, label)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows that the table lacks, counting repeats, so a rerun adds nothing."""
-        self.append(rows.select(*self.schema.names).exceptAll(self.read()))
+        rows = rows.select(*self.schema.names)
+        self.append(rows.exceptAll(self.read()) if self.commits() else rows)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Let `rows` take the place of all rows with their keys, writing only `rows` themselves.
 
-        Does nothing if a write with this label has already finished.
+        Does nothing if the write with this label has already finished.
         """
         if not self.key:
             raise ValueError(f"{self.location.path} has no key")
-        if not (label and self.has_label(label)):
-            self._publish(self._write(rows, UPSERT, label))
-        if self.pending_upserts() >= MAX_PENDING_UPSERTS:
-            self.compact()
+        self._add(rows, UPSERT, label)
 
-    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str = "", expected_rows: int | None = None) -> None:
         """Make `rows`, which may be derived from the table itself, its whole content.
 
-        If the files written don't hold `expected_rows`, the table stays as it was.
+        Does nothing if the write with this label has already finished. If the files written don't
+        hold `expected_rows`, the table stays as it was.
         """
-        commit = self._write(rows, REPLACE)
+        if self.has_label(label):
+            return
+        commit = self._write(rows, REPLACE, label)
         if expected_rows is not None and (found := self._scan([commit]).count()) != expected_rows:
             raise ValueError(f"{self.location.path}: expected {expected_rows} rows, got {found}")
         self._publish(commit)
@@ -135,50 +161,135 @@ class Table:
     def replace_dates(self, rows: DataFrame, first: datetime.date, last: datetime.date) -> None:
         """Replace the date partitions `first` to `last`, also those for which `rows` is empty."""
         in_range = rows.where(F.col(self.partition_by).between(str(first), str(last)))
-        self._publish(self._write(in_range, REPLACE_DATES, f"{first}_{last}"))
+        self._publish(self._write(in_range, REPLACE_DATES, f"{REPLACE_DATES}-{first}_{last}"))
 
     def compact(self) -> None:
-        """Rewrite many small writes as one."""
-        self.replace(self.read())
+        """Rewrite all commits as one."""
+        self._merge(self.commits(), REPLACE)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. Ask only while no job writes the table."""
-        current = {f"commit={commit.id}" for commit in self.current_commits()}
+        """Folders that no reader or restarted job needs. Ask only while no job writes the table."""
+        _, commits, last, _ = self.manifest()
+        replaced_at = max((commit.id for commit in commits if commit.kind == REPLACE), default="")
+        needed = {f"commit={c.id}" for c in (*commits, *last.values()) if c.id >= replaced_at}
         folders = (name for name in self.location.children() if name.startswith("commit="))
-        return [(self.location / name).path for name in folders if name not in current]
+        unused = [self.location / name for name in folders if name not in needed]
+        return [old.path for old in unused + [self._log / n for n in self._log.children()[:-2]]]
 
     @property
-    def _markers(self) -> Location:
+    def _log(self) -> Location:
         return self.location / "_commits"
 
-    def _folder(self, commit_id: str) -> str:
-        return (self.location / f"commit={commit_id}").path
+    @property
+    def _stored(self) -> StructType:
+        """The columns in the files. Only a merged row has an `origin`: the commit that added it."""
+        return columns(self.schema, self.extras, origin=TEXT)
+
+    def _names(self, extras: bool) -> list[str]:
+        return self.schema.names + (self.extras.names if extras else [])
+
+    def _folder(self, commit_id: str) -> Location:
+        return self.location / f"commit={commit_id}"
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        spark, schema = self.location.spark, columns(self.schema, commit=TEXT)
+        spark, schema = self.location.spark, columns(self._stored, commit=TEXT)
         if not commits:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
             return spark.range(1).selectExpr(*nulls).limit(0)
         reader = spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(self._folder(commit.id) for commit in commits))
+        return reader.parquet(*(self._folder(commit.id).path for commit in commits))
 
-    def _without_replaced(self, rows: DataFrame, upserts: list[Commit]) -> DataFrame:
-        newest = self._scan(upserts).groupBy(*self.key).agg(F.max("commit").alias("commit"))
-        newest = newest.toDF(*(f"newest_{name}" for name in newest.columns))
-        same_key = " AND ".join(f"{name} <=> newest_{name}" for name in self.key)
-        return rows.join(newest, F.expr(f"{same_key} AND commit < newest_commit"), "left_anti")
-
-    def _write(self, rows: DataFrame, kind: str, label: str = "") -> Commit:
-        commit_id = f"{len(self.commits()) + 1:09d}-{uuid.uuid4().hex[:8]}"
+    def _rows(self, commits: list[Commit], partitions: Sequence | None = None) -> DataFrame:
+        rows = self._scan(commits)
+        if partitions is not None:
+            rows = rows.where(F.col(self.partition_by).isin(list(partitions)))
+        if all(commit.kind == APPEND for commit in commits[1:]):
+            return rows
+        return self.location.spark.sql(f"SELECT * {self._in_force(commits)}", written=rows)
+
+    def _in_force(self, commits: list[Commit]) -> str:
+        """SQL clauses that keep the rows of `{written}` which no later commit has replaced."""
+        clauses, conditions = ["FROM {written} AS old"], [_is_among(commits)]
+        if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
+            same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.key)
+            newest = f"""SELECT {", ".join(self.key)}, max(commit) AS commit
+                FROM {{written}} WHERE {_is_among(upserts)} GROUP BY ALL"""
+            clauses.append(
+                f"LEFT ANTI JOIN ({newest}) AS new ON {same_key} AND old.commit < new.commit"
+            )
+        for commit in commits[1:]:
+            if commit.kind == REPLACE_DATES:
+                first, last = commit.label.removeprefix(f"{REPLACE_DATES}-").split("_")
+                in_range = f"{self.partition_by} BETWEEN '{first}' AND '{last}'"
+                conditions.append(f"NOT ({in_range} AND commit < '{commit.id}')")
+        return f"{' '.join(clauses)} WHERE {' AND '.join(conditions)}"
+
+    def _add(self, rows: DataFrame, kind: str, label: str) -> None:
+        if self.has_label(label):
+            return
+        newest = list(takewhile(lambda commit: commit.kind == kind, reversed(self.commits())))[::-1]
+        for start in range(len(newest) - MERGE_COMMITS + 1):
+            sizes = [commit.size for commit in newest[start:]]
+            if sum(sizes) >= MERGE_GROWTH * max(sizes):
+                self._merge(newest[start:], kind)
+                break
+        self._publish(self._write(rows, kind, label))
+
+    def _merge(self, commits: list[Commit], kind: str) -> None:
+        rows = self._rows(commits).hint("rebalance", *filter(None, [self.partition_by]))
+        self._publish(self._write(rows, kind, origin=_ORIGIN), merged=commits)
+
+    def _write(self, rows: DataFrame, kind: str, label: str = "", origin: str = "NULL") -> Commit:
+        commit_id = f"{self.manifest().version + 1:09d}-{uuid.uuid4().hex[:8]}"
         partitions = [self.partition_by] if self.partition_by else []
-        absent = set(self.optional) - set(rows.columns)
-        values = (f"NULL AS {name}" if name in absent else name for name in self.schema.names)
-        rows = rows.selectExpr(*values).to(self.schema)
-        if layout := [*partitions, *self.sort_by]:
+        absent = {*self.optional, *self.extras.names} - set(rows.columns)
+        values = (f"NULL AS {name}" if name in absent else name for name in self._names(True))
+        rows = rows.selectExpr(*values, f"{origin} AS origin").to(self._stored)
+        if self.sort_by:
             # Rebalancing gives each day few files, yet splits a day too large for one task.
+            layout = [*partitions, *self.sort_by]
             rows = rows.hint("rebalance", layout[0]).sortWithinPartitions(*layout)
-        rows.write.partitionBy(*partitions).parquet(self._folder(commit_id))
-        return Commit(commit_id, kind, label or commit_id)
-
-    def _publish(self, commit: Commit) -> None:
-        (self._markers / f"{commit.id}.{commit.kind}.{quote(commit.label, safe='')}").touch()
+        rows.write.partitionBy(*partitions).parquet(self._folder(commit_id).path)
+        return Commit(commit_id, kind, label, self._folder(commit_id).size())
+
+    def _publish(self, commit: Commit, merged: Sequence[Commit] = ()) -> None:
+        manifest = self.manifest()
+        kept = [] if commit.kind == REPLACE else [c for c in manifest.commits if c not in merged]
+        last = manifest.last_labelled | ({_series(commit.label): commit} if commit.label else {})
+        self._save(manifest._replace(commits=[*kept, commit], last_labelled=last))
+
+    def _save(self, manifest: Manifest) -> None:
+        version = manifest.version + 1
+        draft = self.location / f"_manifest-{uuid.uuid4().hex[:8]}"
+        draft.create(json.dumps(manifest._replace(version=version)))
+        folder = self._log / f"{version // _MANIFESTS_PER_FOLDER:06d}"
+        folder.make_folder()
+        draft.move_to(folder / f"{version:09d}.json")
+        if manifest.sql_name:
+            self._show(manifest)
+
+    def _show(self, manifest: Manifest) -> None:
+        folders = [f"commit={commit.id}" for commit in manifest.commits]
+        if self.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in (self.location / folder).children()
+                if name.startswith(f"{self.partition_by}=")
+            ]
+        show_in_catalog(
+            manifest.sql_name,
+            f"SELECT {', '.join(self.schema.names)} {self._in_force(manifest.commits)}",
+            self.location,
+            columns(self._stored, commit=TEXT),
+            partitioning=["commit", *filter(None, [self.partition_by])],
+            folders=folders,
+        )
+
+
+def _series(label: str) -> str:
+    return label.partition("-")[0]
+
+
+def _is_among(commits: list[Commit]) -> str:
+    return f"commit IN ({', '.join(repr(commit.id) for commit in commits)})" if commits else "false"

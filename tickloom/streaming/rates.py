@@ -1,22 +1,20 @@
 """Streams that keep a rate store up to date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import DAY, local_date
-from tickloom.functions.numbers import to_cents
+from tickloom.functions.clock import local_date
+from tickloom.functions.numbers import to_cents, total
 from tickloom.jobs.rate_steps import append_new_hours, log_responses
 from tickloom.operators.rates.history import days_after_history
 from tickloom.operators.rates.hourly import first_polls, latest_rates
 from tickloom.operators.rates.responses import LIVE, parse_live, rejected, usable_quotes
 from tickloom.session import cached, spread
+from tickloom.sources.scratch import materialize_measured
 from tickloom.sources.stores import RateStore
 from tickloom.streaming.runner import aggregate_into, for_each_batch
 
-# A watermark starts at 1970 and drops anything older, so event time counts days from this date.
-_FIRST_DAY = "DATE '0001-01-01'"
-
 
 def stream_raw_log(
     responses: DataFrame, store: RateStore, every: str | None = None
@@ -54,25 +52,36 @@ def stream_daily(
     """Append each pair's daily average to the history once the local day is over.
 
     `hourly` rows arrive in time order. A day is over when a row more than `grace_days` later has
-    arrived. A day that the history has passed never changes; `restate_history` brings in rows that
-    came too late. The state is one sum and count per pair and open day.
+    arrived, and then never changes. Its late rows go to `store.late_hours`; `restate_history` can
+    bring them in. The state is a table with one sum and count per pair and open day.
     """
-    day_start = F.expr(f"timestamp_micros(datediff(date, {_FIRST_DAY}) * {DAY})")
-    averages = (
-        hourly.withColumn("date", local_date("date_time", store.zone))
-        .withColumn("day_start", day_start)
-        .withWatermark("day_start", f"{grace_days} days")
-        .groupBy(F.window("day_start", "1 day"), "date", "currency_pair")
-        .agg(to_cents("avg(rate)").alias("rate"), F.count("*").alias("quote_count"))
-    )
-    return aggregate_into(
-        averages,
-        store.history,
-        store.checkpoint("daily"),
-        every,
-        mode="append",
-        keep=lambda days: days_after_history(days, store.history.read()),
-    )
+    date = local_date("date_time", store.zone)
+
+    def is_over(day: Column, newest: int | None) -> Column:
+        return F.lit(False) if newest is None else F.unix_date(day) < newest - grace_days
+
+    def average(batch: DataFrame, label: str) -> None:
+        if store.open_days.has_label(label):
+            return
+        arrived = batch.select(
+            date.alias("date"), "currency_pair", F.col("rate").alias("total"), F.lit(1).alias("n")
+        )
+        carried = store.open_days.read().toDF(*arrived.columns).withColumn("carried", F.col("date"))
+        days, (was_newest, oldest, newest) = materialize_measured(
+            arrived.unionByName(carried, allowMissingColumns=True)
+            .groupBy("date", "currency_pair")
+            .agg(total("total"), F.sum("n").alias("quote_count"), F.max("carried").alias("carried")),
+            "daily-totals",
+            F.array(*map(F.unix_date, (F.max("carried"), F.min("date"), F.max("date")))),
+        )
+        if was_newest is not None and oldest < was_newest - grace_days:
+            store.late_hours.append(batch.where(is_over(date, was_newest)), label)
+        ended = days.where(is_over(days.date, newest) & ~is_over(days.date, was_newest))
+        averages = ended.withColumn("rate", to_cents("(total / quote_count)"))
+        store.history.append(days_after_history(averages, store.history.read()), label)
+        store.open_days.replace(days.where(~is_over(days.date, newest)), label)
+
+    return for_each_batch(hourly, store.checkpoint("daily"), average, every)
 
 
 def stream_latest(

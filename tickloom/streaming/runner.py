@@ -50,35 +50,26 @@ def for_each_batch(
 
 
 def aggregate_into(
-    aggregate: DataFrame,
-    table: Table,
-    checkpoint: Location,
-    every: str | None = None,
-    mode: str = "update",
-    keep: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    aggregate: DataFrame, table: Table, checkpoint: Location, every: str | None = None
 ) -> StreamingQuery:
-    """Start a streaming aggregate that upserts changed rows, or in mode "append" adds final ones.
-
-    `keep` picks the rows of each batch that are written.
-    """
-    store = table.upsert if mode == "update" else table.append
+    """Start a streaming aggregate that upserts its changed rows."""
 
     def write(batch: DataFrame, label: str) -> None:
         if table.has_label(label):
             # The rows are stored already, but the state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            store(keep(batch), label)
+            table.upsert(batch, label)
 
     with _starting, _state_defaults(aggregate.sparkSession):
-        return for_each_batch(aggregate, checkpoint, write, every, mode)
+        return for_each_batch(aggregate, checkpoint, write, every, "update")
 
 
 def _writer_id(checkpoint: Location) -> str:
     """A token that lasts as long as the checkpoint; a new one counts batches from 0 again."""
     folder = checkpoint / "writer"
     if not folder.children():
-        (folder / uuid.uuid4().hex[:12]).touch()
+        (folder / uuid.uuid4().hex[:12]).create()
     return folder.children()[0]
 
 

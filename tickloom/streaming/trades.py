@@ -1,15 +1,15 @@
 """Streams that watch trades as they are booked.
 
-Trades can be booked days late, so none of these uses a watermark and none drops a row. Aggregates
-keep one row of state per key. The two pairing jobs keep what they have seen in tables sorted by
-time, and read back only the hours that a batch touches.
+Trades can be booked days late, so none of these uses a watermark and none drops a row. The short
+trade counts keep one row of state per login. The others keep what they have seen in partitioned
+tables, and a batch reads back only the partitions that it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HOUR, floor_div, slots_between, to_micros
+from tickloom.functions.clock import HOUR, floor_div, slots_between, to_micros, wall_micros
 from tickloom.operators.joins import join_summary
 from tickloom.operators.trades.account_pairs import (
     ACCOUNT_PAIR,
@@ -31,9 +31,17 @@ from tickloom.operators.trades.opposite_pairs import opposite_pairs
 from tickloom.operators.trades.positions import opens_and_closes, period_bounds
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD, PAIR_WINDOW_SECONDS
 from tickloom.sources.inputs import TradeLogs
+from tickloom.sources.scratch import materialize_measured, scratch_scope
 from tickloom.sources.stores import MonitorStore
+from tickloom.sources.table import Table
 from tickloom.streaming.runner import aggregate_into, for_each_batch
 
+# A range of position ids shares this many leading bits, and spans at least this many low ones.
+RANGE_LEADING_BITS, RANGE_LOW_BITS = 8, 20
+
+_HOURS_PER_DAY = 24
+_POSITION = ["positionid", "login", "id_range"]
+
 
 def stream_short_counts(
     trades: DataFrame, marks: DataFrame, store: MonitorStore, every: str | None = None
@@ -46,16 +54,37 @@ def stream_short_counts(
 def stream_positions(
     deals: DataFrame, marks: DataFrame, store: MonitorStore, every: str | None = None
 ) -> StreamingQuery:
-    """Assemble unmarked MT5 positions, revising one whenever a further deal of it arrives."""
-    positions = (
-        opens_and_closes(deals)
-        .where("positionid IS NOT NULL")
-        .groupBy("positionid", "login")
-        .agg(*period_bounds(), F.count("*").alias("deals"))
-        .withColumn("is_short", is_short().eqNullSafe(True))
-    )
-    unmarked = exclude_marked(positions, marks, "positionid")
-    return aggregate_into(unmarked, store.positions, store.checkpoint("positions"), every)
+    """Assemble unmarked MT5 positions, revising one whenever a further deal of it arrives.
+
+    The table is the only state. A batch reads the ranges of ids that it touches, and writes only
+    its own positions.
+    """
+
+    def revise(batch: DataFrame, label: str) -> None:
+        folded = (
+            opens_and_closes(batch)
+            .where("positionid IS NOT NULL")
+            .groupBy("positionid", "login")
+            .agg(*period_bounds(), F.count("*").alias("deals"))
+        )
+        arrived, ranges = materialize_measured(
+            exclude_marked(folded, marks, "positionid").withColumn("id_range", _id_range()),
+            "arrived-positions",
+            F.collect_set("id_range"),
+        )
+        stored = store.positions.read(partitions=ranges, extras=True).drop("is_short")
+        revised = (
+            arrived.unionByName(stored.join(arrived, "positionid", "left_semi"))
+            .groupBy(*_POSITION)
+            .agg(
+                F.min("open_time").alias("open_time"),
+                F.max("close_time").alias("close_time"),
+                F.sum("deals").alias("deals"),
+            )
+        )
+        store.positions.upsert(revised.withColumn("is_short", is_short().eqNullSafe(True)), label)
+
+    return for_each_batch(deals, store.checkpoint("positions"), revise, every)
 
 
 def stream_pairs(
@@ -74,7 +103,7 @@ def stream_pairs(
         store.seen_openings.append(_with_hour(openings, "open_time"), label)
         arrived = store.seen_openings.read_label(label)
         hours = with_micros(arrived, at="open_time").select(nearby_hours.alias("hour"))
-        earlier = _in_hours(store.seen_openings.read(before=label), hours)
+        earlier = _seen_in(store.seen_openings, hours, before=label)
         touched = _sharing(earlier, arrived, ["login", "symbol"])
         known = arrived.selectExpr("*", "true AS is_new").unionByName(
             touched.selectExpr("*", "false AS is_new")
@@ -93,43 +122,65 @@ def stream_alerts(
     seconds: float = BUCKET_SECONDS,
     more_than: int = PAIR_THRESHOLD,
 ) -> StreamingQuery:
-    """Append one alert per account pair, in the batch that first takes it over the threshold.
+    """Store one alert per account pair, with its first episode, once that bucket has closed.
 
-    The trades and deals of `logs` are streams. An alert is never changed. Its bucket can still fill
-    up, and a late trade can reveal an earlier one; `alerts_with_evidence` shows that.
+    The trades and deals of `logs` are streams. A bucket closes when an opening of a later one
+    arrives, or by `close_buckets`. Fed in time order, each alert is written once and is final. A
+    late opening reopens its bucket, and corrects an alert whose count or first bucket it changes.
     """
 
     def alert(batch: DataFrame, label: str) -> None:
         counted = summed_by_side(in_buckets(batch, seconds))
         store.seen_activity.append(_with_hour(counted, "time_bucket"), label)
-        arrived = store.seen_activity.read_label(label)
-        earlier = _in_hours(store.seen_activity.read(before=label), arrived)
-        touched = _sharing(earlier, arrived, BUCKET)
-        store.episodes.append(episodes(arrived.unionByName(touched), more_than), label)
-        found = first_episodes(store.episodes.read_label(label))
-        store.alerts.append(found.join(store.alerts.read(), ACCOUNT_PAIR, "left_anti"), label)
+        arrived = store.seen_activity.read_label(label).select(*BUCKET)
+        start = wall_micros("time_bucket")
+        waiting, newest = materialize_measured(
+            arrived.union(store.open_buckets.read()).distinct(), "waiting-buckets", F.max(start)
+        )
+        _raise_alerts(waiting.where(start < F.lit(newest)), store, more_than, label)
+        store.open_buckets.replace(waiting.where(start == F.lit(newest)), label)
 
     return for_each_batch(unmarked_openings(logs), store.checkpoint("alerts"), alert, every)
 
 
-def alerts_with_evidence(store: MonitorStore) -> DataFrame:
-    """Each alerted pair with its earliest episode and that bucket's full count, as known now."""
-    earliest = first_episodes(store.episodes.read())
-    return earliest.join(store.alerts.read(), ACCOUNT_PAIR, "left_semi")
+def close_buckets(store: MonitorStore, more_than: int = PAIR_THRESHOLD) -> None:
+    """Raise the alerts of the newest bucket too, when the input has ended. Safe to repeat."""
+    with scratch_scope():
+        _raise_alerts(store.open_buckets.read(), store, more_than)
+
+
+def _raise_alerts(closed: DataFrame, store: MonitorStore, more_than: int, label: str = "") -> None:
+    activity = _seen_in(store.seen_activity, _with_hour(closed, "time_bucket"))
+    found = first_episodes(episodes(_sharing(activity, closed, BUCKET), more_than))
+    rank = "struct(time_bucket, symbol, -pair_count AS fewer)"
+    raised = store.alerts.read().selectExpr(*ACCOUNT_PAIR, f"{rank} AS raised")
+    news = found.join(raised, ACCOUNT_PAIR, "left").where(f"raised IS NULL OR {rank} < raised")
+    store.alerts.upsert(news, label)
+
+
+def _id_range() -> Column:
+    """Ranges widen with their ids, so there are a few thousand at most, whatever the ids."""
+    bits = "length(bin(positionid ^ shiftright(positionid, 63)))"
+    low = f"greatest({RANGE_LOW_BITS}, {bits} - {RANGE_LEADING_BITS})"
+    return F.expr(f"shiftleft(shiftright(positionid, {low}), {low})")
 
 
 def _with_hour(rows: DataFrame, time: str) -> DataFrame:
-    """Add `hour`, the number of hours from 1970 to a wall-clock time."""
-    return with_micros(rows, at=time).withColumn("hour", floor_div("at", HOUR))
+    """Add `hour` and `day`, counted from 1970 to a wall-clock time."""
+    hourly = with_micros(rows, at=time).withColumn("hour", floor_div("at", HOUR))
+    return hourly.withColumn("day", floor_div("hour", _HOURS_PER_DAY))
 
 
-def _in_hours(seen: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `seen` rows of any `hour` in `wanted`, as a filter that lets the scan skip the rest.
+def _seen_in(seen: Table, wanted: DataFrame, before: str | None = None) -> DataFrame:
+    """The `seen` rows of the days with an `hour` in `wanted`; of the last, from its first such hour.
 
-    The calendar bounds the list of hours.
+    The calendar bounds the list of days.
     """
-    hours = wanted.agg(F.collect_set("hour")).first()[0]
-    return seen.where(f"hour IN ({', '.join(map(str, hours))})" if hours else "false")
+    by_day = wanted.groupBy(floor_div("hour", _HOURS_PER_DAY)).agg(F.min("hour"))
+    first_hours = dict(by_day.collect())
+    last_day, first_hour = max(first_hours.items(), default=(0, 0))
+    rows = seen.read(before, partitions=list(first_hours))
+    return rows.where(f"hour < {last_day * _HOURS_PER_DAY} OR hour >= {first_hour}")
 
 
 def _sharing(seen: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
