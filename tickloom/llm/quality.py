@@ -51,7 +51,7 @@ RULES = (
     Rule(
         "sentences",
         bad="n_words > 100 * (n_sentences + 1)",
-        good="n_sentences > 0 AND n_words BETWEEN 4 * n_sentences AND 40 * n_sentences",
+        good="n_sentences > n_symbols AND n_words BETWEEN 4 * n_sentences AND 40 * n_sentences",
     ),
 )
 
