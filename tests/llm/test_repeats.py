@@ -64,7 +64,7 @@ def test_copies_passages_and_odd_rows(spark):
     random = Random(3)
     base, passage = prose(random, 900, "aéb漢cd"), prose(random, 20)
     texts = [*ODD_TEXTS, *ODD_TEXTS, base, base[:900] + "#" + base[900:], base[2000:2049] + "!"]
-    texts += [f"{prose(random, 5)} {passage[: random.randint(40, 90)]}" for _ in range(900)]
+    texts += [f"{prose(random, 5)} {passage[: random.randint(40, 90)]}" for _ in range(4000)]
     texts += ["x" * 49, "x" * 50, "x" * 51, prose(random, 30_000) + base]
     ids = random.sample(range(-500, 5000), len(texts))
     rows = [*zip(ids, texts), (ids[20], base), (ids[21], passage * 2), (None, base)]
@@ -80,10 +80,10 @@ def test_a_tiny_alphabet_splits_most_anchors_over_shards(spark, window):
 
 def test_a_hot_passage_is_dealt_to_many_small_homes(spark):
     text = prose(Random(4), 40).encode()
-    texts = spark.createDataFrame([(i, text) for i in range(3000)], "doc_id long, content binary")
+    texts = spark.createDataFrame([(i, text) for i in range(30_000)], "doc_id long, content binary")
     routed = anchors.routes(texts, 50, buckets=8).collect()
     homes = np.concatenate([anchors.stretches(bytes(row.routes))["home"] for row in routed])
-    assert len(routed) == 3000
+    assert len(routed) == 30_000
     assert np.unique(homes, return_counts=True)[1].max() <= 4 * anchors.TEAM_PIECES
 
 

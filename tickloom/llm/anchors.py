@@ -6,9 +6,9 @@ have equal anchors, and neighbouring windows mostly do; such a run of windows is
 
 A piece whose anchor is in no other document cannot repeat, and needs no shard. The other pieces of
 an anchor form *teams* of bounded size, and a team goes to the *home* of its first piece: that
-piece's document and page. Copies of a passage thus arrive side by side, in long stretches. An anchor
-with several teams is *split*, and only its windows need merging across shards. Hash collisions send
-more text to the shards, but never lose a match.
+piece's document and page. Copies of a passage thus reach one task, in long stretches. An anchor with
+several teams is *split*, and only its windows need merging across tasks. Hash collisions send more
+text to the shards, but never lose a match.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,9 +30,12 @@ from tickloom.llm.batches import (
     unpacked,
 )
 
-TEAM_PIECES = 64
+TEAM_PIECES = 1024
 PAGE_BYTES = 1024
 
+# Pieces of one anchor that a task finds together form a team on the spot from this number up.
+LOCAL_TEAM_PIECES = 64
+
 # Text whose pieces a task gathers before it sends them, and text hashed in one vectorised step.
 SEND_BYTES = 8 << 20
 HASH_BYTES = 1 << 17
@@ -47,9 +50,9 @@ ROUTE = np.dtype([("start", "u4"), ("windows", "u4"), ("home", "i8"), ("split",
 def routes(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     """For each `doc_id` whose `content` may repeat, its stretches as packed `ROUTE` records.
 
-    Pieces are shuffled by anchor, as packed records. A full team forms in the task that reads it,
-    so a frequent anchor sends less than one team per `SEND_BYTES` to its bucket. The local sort
-    makes a task that is run again form the same teams.
+    Pieces are shuffled by anchor, as packed records. A frequent anchor's teams form in the tasks
+    that read them, so it sends its bucket only a few pieces per `SEND_BYTES`. The local sort makes a
+    task that is run again form the same teams.
     """
     return (
         texts.sortWithinPartitions("doc_id", "content")
@@ -131,7 +134,7 @@ def _cut(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
 
 def _with_local_teams(pieces: np.ndarray) -> np.ndarray:
     """Give each team of a frequent anchor an anchor of its own, and mark the old and the new."""
-    rows, sizes = _shared_anchors(pieces, min_pieces=TEAM_PIECES)
+    rows, sizes = _shared_anchors(pieces, min_pieces=LOCAL_TEAM_PIECES)
     leaders = rows[_team_leaders(sizes)]
     old = pieces[rows[offsets_of(sizes)[:-1]]]
     pieces["anchor"][rows] = _place_hash(pieces[leaders], 1)

@@ -4,7 +4,8 @@
 2. Each shard builds its suffix array and common prefixes. Neighbours with a common prefix of a whole
    window are equal, and all but those of their first document are repeats.
 3. A window that other shards may hold too leaves each shard for one document only, in a sorted run.
-   The runs are merged by binary search, first within a task and then across the cluster.
+   The runs are merged by binary search: first those of one home's shards, inside its task, and then,
+   for windows with several homes, across the cluster.
 
 Every match is decided on the bytes themselves, so the result is exact.
 """
@@ -46,6 +47,8 @@ BUCKET_BYTES = 8 << 20
 # Windows that a task merges on its own before it sends them.
 RUN_WINDOWS = 1 << 17
 
+Spans = dict[str, np.ndarray]
+
 _SPANS = "doc_id long, version long, start long, end long"
 _FINDINGS = pa.schema(
     {name: pa.int64() for name in ("doc_id", "version", "start", "end", "bucket")}
@@ -125,7 +128,8 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
 
 
 def _occurrence(window: int) -> np.dtype:
-    return np.dtype([("bytes", f"S{window}"), ("doc_id", "i8"), ("version", "i8"), ("start", "i8")])
+    place = [("doc_id", "i8"), ("version", "i8"), ("start", "i8")]
+    return np.dtype([("bytes", f"S{window}"), *place, ("split", "?")])
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -156,9 +160,10 @@ def _search_shards(
     for batch in whole_groups(batches, "home"):
         homes = np.append(run_starts(batch["home"].to_numpy()), len(batch))
         sizes = np.add.reduceat(pc.binary_length(batch["content"]).to_numpy(), homes[:-1])
-        for shard in slices_of(sizes, shard_bytes):
-            spans, run = _search_shard(batch[homes[shard.start] : homes[shard.stop]], window)
-            yield _findings(spans)
+        for together in slices_of(sizes, shard_bytes):
+            stretches = batch[homes[together.start] : homes[together.stop]]
+            spans, run = _search_homes(stretches, window, shard_bytes)
+            yield from map(_findings, spans)
             runs += [run] if len(run) else []
             if sum(map(len, runs)) > RUN_WINDOWS:
                 yield from _send_runs(runs, window, buckets)
@@ -167,8 +172,21 @@ def _search_shards(
         yield from _send_runs(runs, window, buckets)
 
 
-def _search_shard(shard: pa.RecordBatch, window: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The spans that repeat within the shard, and the sorted run of its other split windows."""
+def _search_homes(
+    stretches: pa.RecordBatch, window: int, shard_bytes: int
+) -> tuple[list[Spans], np.ndarray]:
+    """The spans that repeat within whole homes, and the sorted run of their other split windows."""
+    shards = list(slices_of(pc.binary_length(stretches["content"]).to_numpy(), shard_bytes))
+    found = [_search_shard(stretches[shard], window, len(shards) == 1) for shard in shards]
+    spans, runs = map(list, zip(*found))
+    if len(runs := [run for run in runs if len(run)] or runs[:1]) == 1:
+        return spans, runs[0]
+    run, repeats = _settle(runs)
+    return [*spans, _spans_of(repeats, window)], run[run["split"]]
+
+
+def _search_shard(shard: pa.RecordBatch, window: int, whole_homes: bool) -> tuple[Spans, np.ndarray]:
+    """The spans that repeat within the shard, and the sorted run of windows that may elsewhere."""
     doc_ids, versions, starts, split = (
         shard[name].to_numpy(zero_copy_only=False)
         for name in ("doc_id", "version", "start", "split")
@@ -196,10 +214,11 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> tuple[dict[str, np.ndar
     spans = places(edges[::2])
     spans["end"] = spans["start"] + edges[1::2] - edges[::2] + window - 1
 
-    undecided = positions[(holders == earliest) & split[stretch_at[positions]]]
+    undecided = positions[(holders == earliest) & (split | (not whole_homes))[stretch_at[positions]]]
     run = np.empty(len(undecided), _occurrence(window))
     every_window = np.ndarray(max(len(data) - window, 0), f"S{window}", data, strides=(1,))
-    for name, values in {"bytes": every_window[undecided], **places(undecided)}.items():
+    run["bytes"], run["split"] = every_window[undecided], split[stretch_at[undecided]]
+    for name, values in places(undecided).items():
         run[name] = values
     return spans, run
 
@@ -225,7 +244,7 @@ def _send_runs(runs: list[np.ndarray], window: int, buckets: int) -> Iterator[pa
     yield _findings(dict(zip(("bucket", "run"), packed(bucket[order], run.take(order)))))
 
 
-def _spans_of(windows: np.ndarray, window: int) -> dict[str, np.ndarray]:
+def _spans_of(windows: np.ndarray, window: int) -> Spans:
     """Single repeated windows as spans, joining those that touch."""
     order = np.lexsort([windows[name] for name in ("start", "version", "doc_id")])
     doc_ids, versions, starts = (windows[name][order] for name in ("doc_id", "version", "start"))
