@@ -101,14 +101,13 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, then describe each WARC record as it is read back."""
     path = scratch_path(spark, "web-archive")
     warc.archive_pages(read_table(spark, data_dir, "pages"), path)
-    head, payload = F.col("head"), F.col("payload")
+    record, payload = F.col("record"), F.col("payload")
     return warc.read_archive(spark, path).select(
-        warc.page_id_of(warc.header(head, "WARC-Record-ID")).alias("page_id"),
+        warc.page_id_of(warc.header(record, "WARC-Record-ID")).alias("page_id"),
         F.length(payload).cast("long").alias("payload_bytes"),
         warc.payload_digest(payload).alias("payload_digest"),
-        warc.header(head, "WARC-Type").alias("record_type"),
-        warc.page_id_of(warc.header(head, "WARC-Refers-To")).alias("refers_to"),
-        F.length("record").cast("long").alias("record_bytes"),
+        warc.header(record, "WARC-Type").alias("record_type"),
+        warc.page_id_of(warc.header(record, "WARC-Refers-To")).alias("refers_to"),
     )
 
 

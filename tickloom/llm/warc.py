@@ -85,9 +85,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def header(head: Column, name: str) -> Column:
-    """The value of a record's first header of that name, or null."""
-    value = F.regexp_extract(head.cast("string"), rf"\r\n(?i:{name}):[ \t]*([^\r\n]*)", 1)
+def header(record: Column, name: str) -> Column:
+    """The value of the first WARC header of that name in a record or its head, or null."""
+    headers = F.substring_index(record.cast("string"), RECORD_END.decode(), 1)
+    value = F.regexp_extract(headers, rf"\r\n(?i:{name}):[ \t]*([^\r\n]*)", 1)
     return F.nullif(value, F.lit(""))
 
 
