@@ -5,8 +5,10 @@ bits. Every feature has its own learning rate, and the L1 term keeps nearly all
 zero. The model is the short list of the others, which is broadcast to score whole texts in one scan.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,16 @@ from tickloom.llm.batches import CHUNK_BYTES, changes, per_text, slices_of
 from tickloom.llm.columns import carry, restore
 from tickloom.llm.sampling import training_sample
 from tickloom.llm.words import KeyIndex, combined, split_words
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, materialize_measured
 
 THRESHOLD = 0.5
 
 # Word pairs may have up to this many words between them.
 MAX_SKIP = 2
 
+# A longer word also counts under its first letters, so that its inflections share a weight.
+STEM_LENGTH = 5
+
 # Each feature starts out as if seen in this many examples of average toxicity.
 PRIOR_EXAMPLES = 10
 
@@ -68,8 +73,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on a bounded sample of the `docs` that `labels` (`doc_id, toxic`) marks 0 or 1.
 
-    Each label is sampled on its own, so that rare toxic texts all take part. Of repeated labels the
-    highest counts, and null ones are ignored. Without a toxic example, no text is toxic.
+    Each label is sampled on its own, so that rare toxic texts all take part, and the bias is then
+    corrected for that. Of repeated labels the highest counts, and null ones are ignored. Without a
+    toxic example, no text is toxic.
     """
     known = (
         labels.where("toxic IN (0, 1)")
@@ -77,14 +83,20 @@ def fit_toxicity(
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    known = materialize(known, "toxicity-labels")
-    examples = []
-    for label in (0, 1):
+    known, totals = materialize_measured(
+        known, "toxicity-labels", F.expr("array(count_if(toxic = 0), count_if(toxic = 1))")
+    )
+    examples, marks, thinning = [], [], []
+    for label, total in enumerate(totals):
         drawn = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
         ids = F.broadcast(drawn.limit(training.max_examples))
-        texts = docs.select("doc_id", "text").join(ids, "doc_id").select("text", "toxic")
-        examples += training_sample(texts, "text", training.max_examples, training.max_bytes)
-    return fit_examples([row.text for row in examples], [row.toxic for row in examples], training)
+        texts = materialize(docs.join(ids, "doc_id", "left_semi").select("text"), "labelled-texts")
+        sample = training_sample(texts, "text", training.max_examples, training.max_bytes)
+        examples += feature_sets([row.text for row in sample])
+        marks += [label] * len(sample)
+        thinning.append(math.log((total + 1) / (len(sample) + 1)))
+    model = fit_examples(examples, marks, training)
+    return replace(model, bias=model.bias + thinning[1] - thinning[0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,20 +115,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score(docs.sparkSession, "text") < THRESHOLD)
 
 
+def feature_sets(texts: Sequence[str]) -> list[np.ndarray]:
+    """The distinct hashed features of each text."""
+    sets = []
+    for chunk in slices_of(np.array([len(text) + 1 for text in texts]), CHUNK_BYTES):
+        rows, hashed = _distinct_per_row(*_features(texts[chunk]))
+        sets += np.split(hashed, np.searchsorted(rows, np.arange(1, chunk.stop - chunk.start)))
+    return sets
+
+
 def fit_examples(
-    texts: Sequence[str], labels: Sequence[int], training: Training = Training()
+    examples: Sequence[np.ndarray], labels: Sequence[int], training: Training = Training()
 ) -> ToxicityModel:
-    """Run FTRL-proximal over a sample that fits in memory."""
+    """Run FTRL-proximal over the `feature_sets` of a sample that fits in memory."""
     if not any(labels):
-        return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -float(np.log(len(labels) + 2)))
-    examples = _feature_sets(texts)
-    features = _shared_features(examples)
-    index = KeyIndex(features)
-    counts = np.zeros((2, len(features)), np.float32)
-    for i, label in enumerate(labels):
-        examples[i] = index.find(examples[i])[1].astype(np.int32)
-        counts[label, examples[i]] += 1
-    values = np.append(_feature_values(counts), 1.0)
+        return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -math.log(len(labels) + 2))
+    features, values = _telling_features(examples, labels)
+    index, values = KeyIndex(features), np.append(values, 1.0)
+    present = [np.append(index.find(own)[1], len(features)).astype(np.int32) for own in examples]
 
     z, n = np.zeros(len(values)), np.zeros(len(values))
 
@@ -127,7 +143,7 @@ def fit_examples(
     random = np.random.default_rng(0)
     for _ in range(training.epochs):
         for i in random.permutation(len(examples)):
-            slots = np.append(examples[i], len(features))
+            slots = present[i]
             current, x, seen = weights(slots), values[slots], n[slots]
             gradient = (_sigmoid((current * x).sum()) - labels[i]) * x
             n[slots] = seen + gradient**2
@@ -138,10 +154,11 @@ def fit_examples(
 
 
 def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash of every word, word pair and skip-gram."""
+    """The text number and the hash of every word, stem, word pair and skip-gram."""
     words = split_words(texts)
     owner = words.texts
-    rows, hashed = [owner], [words.hashes]
+    longer, stems = words.stems(STEM_LENGTH)
+    rows, hashed = [owner, owner[longer]], [words.hashes, stems]
     for step in range(1, MAX_SKIP + 2):
         together = owner[step:] == owner[:-step]
         rows.append(owner[step:][together])
@@ -155,33 +172,26 @@ def _distinct_per_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs.astype(np.uint32)
 
 
-def _feature_sets(texts: Sequence[str]) -> list[np.ndarray]:
-    sets = []
-    for chunk in slices_of(np.array([len(text) + 1 for text in texts]), CHUNK_BYTES):
-        rows, hashed = _distinct_per_row(*_features(texts[chunk]))
-        sets += np.split(hashed, np.searchsorted(rows, np.arange(1, chunk.stop - chunk.start)))
-    return sets
-
-
-def _shared_features(examples: list[np.ndarray]) -> np.ndarray:
-    """The features of two or more examples. Any other could only memorise its one text."""
-    every = np.concatenate(examples)
-    every.sort()
-    first = changes(every)
-    return every[:-1][first[:-1] & ~first[1:]]
-
-
-def _feature_values(counts: np.ndarray) -> np.ndarray:
-    """What a present feature is worth, from the numbers of clean and toxic examples that have it.
+def _telling_features(
+    examples: Sequence[np.ndarray], labels: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that may point to toxicity, and the input value of each when present.
 
     A few words make a long text toxic, and thousands of others would drown them. So features are
     scaled by their smoothed log-count ratio (Wang and Manning, 2012), cubed to widen the gap. Those
-    that are commoner in clean texts are worth nothing, so harmless padding doesn't hide abuse.
+    that are commoner in clean texts are left out, so harmless padding doesn't hide abuse. So are
+    those of a single toxic text, which could only memorise it.
     """
-    clean, toxic = counts
-    share = (toxic.sum() + 1) / (counts.sum() + 2)
+    seen = np.concatenate(list(compress(examples, labels)))
+    seen.sort()
+    first = changes(seen)
+    index = KeyIndex(seen[:-1][first[:-1] & ~first[1:]])
+    clean, toxic = counts = np.zeros((2, len(index.keys)))
+    for own, label in zip(examples, labels):
+        counts[label, index.find(own)[1]] += 1
+    share = (len(seen) + 1) / (sum(map(len, examples)) + 2)
     ratio = np.log((toxic / share + PRIOR_EXAMPLES) / (clean / (1 - share) + PRIOR_EXAMPLES))
-    return (np.maximum(ratio, 0) / 2) ** 3
+    return index.keys[ratio > 0], (ratio[ratio > 0] / 2) ** 3
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -25,6 +25,14 @@ class Words:
         """The number of the text that each word is in."""
         return owners(self.per_text)
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words longer than `length`, and a hash of so much of each."""
+        longer = np.flatnonzero(self.lengths > length)
+        starts, hashes = self.starts[longer], np.zeros(len(longer), np.uint64)
+        for place in range(length):
+            hashes = combined(hashes, self.codes[starts + place])
+        return longer, hashes
+
 
 def split_words(texts: Sequence[str], in_word: Callable[[str], bool] = str.isalnum) -> Words:
     """Runs of characters that satisfy `in_word`, and of combining marks.
