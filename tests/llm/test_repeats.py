@@ -82,7 +82,7 @@ def test_a_hot_passage_is_dealt_to_many_small_homes(spark):
     text = prose(Random(4), 40).encode()
     texts = spark.createDataFrame([(i, text) for i in range(30_000)], "doc_id long, content binary")
     routed = anchors.routes(texts, 50, buckets=8).collect()
-    homes = np.concatenate([anchors.stretches(bytes(row.routes))["home"] for row in routed])
+    homes = np.concatenate([np.frombuffer(own, anchors.STRETCH)["home"] for _, own in routed])
     assert len(routed) == 30_000
     assert np.unique(homes, return_counts=True)[1].max() <= 4 * anchors.TEAM_PIECES
 

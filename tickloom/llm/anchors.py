@@ -18,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.llm.batches import (
     changes,
     offsets_of,
     packed,
+    per_bucket,
     run_starts,
     scrambled,
     slices_of,
@@ -40,46 +40,38 @@ LOCAL_TEAM_PIECES = 64
 SEND_BYTES = 8 << 20
 HASH_BYTES = 1 << 17
 
+# A document id, a position in that document and the bytes from there on.
+Segment = tuple[int, int, bytes]
+
 _HASH_BASE = 0x9E3779B97F4A7C15
 
-# A piece of no windows is a marker: its anchor has another team elsewhere.
-PIECE = np.dtype([("anchor", "u8"), ("doc_id", "i8"), ("start", "u4"), ("windows", "u2")])
-ROUTE = np.dtype([("start", "u4"), ("windows", "u4"), ("home", "i8"), ("split", "?")])
+_PLACE = [("doc_id", "i8"), ("start", "u4"), ("windows", "u2")]
+
+# A piece of no windows is a marker: its anchor has another team elsewhere. An anchor's high half
+# picks its bucket, so only the low half is sent.
+PIECE = np.dtype([("anchor", "u8"), *_PLACE])
+_SENT_PIECE = np.dtype([("anchor", "u4"), *_PLACE])
+_ROUTED_PIECE = np.dtype([*_PLACE, ("home", "i8"), ("split", "?")])
+STRETCH = np.dtype([("start", "u4"), ("windows", "u4"), ("home", "i8"), ("split", "?")])
 
 
 def routes(texts: DataFrame, window: int, buckets: int) -> DataFrame:
-    """For each `doc_id` whose `content` may repeat, its stretches as packed `ROUTE` records.
+    """For each `doc_id` whose `content` may repeat, its `stretches` as packed `STRETCH` records.
 
-    Pieces are shuffled by anchor, as packed records. A frequent anchor's teams form in the tasks
-    that read them, so it sends its bucket only a few pieces per `SEND_BYTES`. The local sort makes a
-    task that is run again form the same teams.
+    Pieces are shuffled as packed records, by anchor and then by document. A frequent anchor's teams
+    form in the tasks that read them, so it sends its bucket only a few pieces per `SEND_BYTES`. The
+    local sort makes a task that is run again form the same teams.
     """
-    return (
-        texts.sortWithinPartitions("doc_id", "content")
-        .mapInArrow(
-            partial(_send_pieces, window=window, buckets=buckets), "bucket long, pieces binary"
-        )
-        .groupBy("bucket")
-        .applyInArrow(_route_bucket, "doc_id long, routes binary")
-        .groupBy("doc_id")
-        .agg(F.listagg("routes").alias("routes"))
+    pieces = texts.sortWithinPartitions("doc_id", "content").mapInArrow(
+        partial(_send_pieces, window=window, buckets=buckets), "bucket long, pieces binary"
     )
+    routed = per_bucket(pieces, lambda table: _route_bucket(table, buckets), pieces.schema)
+    return per_bucket(routed, _joined_stretches, "doc_id long, stretches binary")
 
 
-def stretches(routes_of_doc: bytes) -> np.ndarray:
-    """A document's routes in text order, joining neighbours that go to the same place."""
-    found = np.frombuffer(routes_of_doc, ROUTE)
-    found = found[np.argsort(found["start"], kind="stable")]
-    ends = found["start"] + found["windows"]
-    first = changes(found["home"], found["split"])
-    first[1:] |= found["start"][1:] != ends[:-1]
-    joined = found[first]
-    joined["windows"] = np.add.reduceat(found["windows"], np.flatnonzero(first))
-    return joined
-
-
-def pieces_of(doc_ids: np.ndarray, contents: list[bytes], window: int) -> np.ndarray:
-    """The `PIECE` records of documents that hold at least one window each."""
+def pieces_of(segments: list[Segment], window: int) -> np.ndarray:
+    """The `PIECE` records of some segments of documents, which hold at least one window each."""
+    doc_ids, skipped, contents = zip(*segments)
     data = np.frombuffer(b"".join(contents), np.uint8)
     starts = offsets_of(np.array([len(content) for content in contents]))
     inner = (3 * window + 4) // 5
@@ -95,8 +87,8 @@ def pieces_of(doc_ids: np.ndarray, contents: list[bytes], window: int) -> np.nda
     at, doc = edges[:-1][inside], doc[inside]
 
     pieces = np.empty(len(at), PIECE)
-    pieces["anchor"], pieces["doc_id"] = scrambled(anchors[at]), doc_ids[doc]
-    pieces["start"], pieces["windows"] = at - starts[doc], np.diff(edges)[inside]
+    pieces["anchor"], pieces["doc_id"] = scrambled(anchors[at]), np.array(doc_ids)[doc]
+    pieces["start"], pieces["windows"] = at + (skipped - starts[:-1])[doc], np.diff(edges)[inside]
     return pieces
 
 
@@ -117,19 +109,20 @@ def _joined_hash(left: np.ndarray, right: np.ndarray, covered: int) -> np.ndarra
 def _send_pieces(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    for gathered in (part for batch in batches for part in _cut(batch, SEND_BYTES)):
-        found = [
-            pieces_of(part["doc_id"].to_numpy(), part["content"].to_pylist(), window)
-            for part in _cut(gathered, HASH_BYTES)
-        ]
-        pieces = _with_local_teams(np.concatenate(found))
-        pieces = pieces.take(np.argsort(pieces["anchor"]))
-        bucket = (pieces["anchor"] >> 32) * np.uint64(buckets) >> 32
-        yield pa.record_batch(packed(bucket, pieces), ["bucket", "pieces"])
-
-
-def _cut(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for rows in slices_of(pc.binary_length(batch["content"]).to_numpy(), size))
+    for batch in batches:
+        for rows in slices_of(pc.binary_length(batch["content"]).to_numpy(), SEND_BYTES):
+            segments = [
+                (doc_id, start, content[start : start + HASH_BYTES + window - 1])
+                for doc_id, content in zip(*batch[rows].to_pydict().values())
+                for start in range(0, len(content) - window + 1, HASH_BYTES)
+            ]
+            steps = slices_of(np.array([len(segment[2]) for segment in segments]), HASH_BYTES)
+            found = np.concatenate([pieces_of(segments[step], window) for step in steps])
+            pieces = _with_local_teams(found)
+            bucket = (pieces["anchor"] >> 32) * np.uint64(buckets) >> 32
+            order = np.sort(bucket << 32 | np.arange(len(bucket), dtype=np.uint64)).astype(np.uint32)
+            sent = pieces.take(order).astype(_SENT_PIECE)
+            yield pa.record_batch(packed(bucket[order], sent), ["bucket", "pieces"])
 
 
 def _with_local_teams(pieces: np.ndarray) -> np.ndarray:
@@ -143,19 +136,32 @@ def _with_local_teams(pieces: np.ndarray) -> np.ndarray:
     return np.concatenate([pieces, markers])
 
 
-def _route_bucket(table: pa.Table) -> pa.Table:
-    pieces = unpacked(table["pieces"], PIECE)
+def _route_bucket(table: pa.Table, buckets: int) -> pa.Table:
+    pieces = unpacked(table["pieces"], _SENT_PIECE)
     rows, sizes = _shared_anchors(pieces, min_pieces=2)
     real = pieces["windows"][rows] > 0
     real_sizes = np.add.reduceat(real, offsets_of(sizes)[:-1], dtype=np.int64)
     pieces = pieces.take(rows[real])
 
-    found = np.empty(len(pieces), ROUTE)
-    found["start"], found["windows"] = pieces["start"], pieces["windows"]
-    found["home"] = _place_hash(pieces, PAGE_BYTES)[_team_leaders(real_sizes)].view(np.int64)
-    found["split"] = np.repeat((real_sizes < sizes) | (real_sizes > TEAM_PIECES), real_sizes)
-    by_doc = np.argsort(pieces["doc_id"])
-    return pa.table(packed(pieces["doc_id"][by_doc], found.take(by_doc)), ["doc_id", "routes"])
+    routed = np.empty(len(pieces), _ROUTED_PIECE)
+    for name, _ in _PLACE:
+        routed[name] = pieces[name]
+    routed["home"] = _place_hash(pieces, PAGE_BYTES)[_team_leaders(real_sizes)].view(np.int64)
+    routed["split"] = np.repeat((real_sizes < sizes) | (real_sizes > TEAM_PIECES), real_sizes)
+    bucket = scrambled(pieces["doc_id"].astype(np.uint64)) % np.uint64(buckets)
+    order = np.lexsort([pieces["start"], pieces["doc_id"], bucket])
+    return pa.table(packed(bucket[order], routed.take(order)), ["bucket", "pieces"])
+
+
+def _joined_stretches(table: pa.Table) -> pa.Table:
+    """Put each document's pieces in text order, joining neighbours that go to the same place."""
+    pieces = unpacked(table["pieces"], _ROUTED_PIECE)
+    pieces = pieces.take(np.lexsort([pieces["start"], pieces["doc_id"]]))
+    first = changes(pieces["doc_id"], pieces["home"], pieces["split"])
+    first[1:] |= pieces["start"][1:] != (pieces["start"] + pieces["windows"])[:-1]
+    stretches = pieces[first][list(STRETCH.names)].astype(STRETCH)
+    stretches["windows"] = np.add.reduceat(pieces["windows"], np.flatnonzero(first), dtype=np.int64)
+    return pa.table(packed(pieces["doc_id"][first], stretches), ["doc_id", "stretches"])
 
 
 def _shared_anchors(pieces: np.ndarray, min_pieces: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,10 +5,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.llm.columns import or_empty
+from tickloom.session import shuffle_width
 
 # Text handled in one vectorised step. A longer text is handled whole, on its own.
 CHUNK_BYTES = 1 << 19
@@ -24,6 +26,18 @@ def per_text(function: Callable[[list[str]], pa.Array], text: str, result_type:
     return F.arrow_udf(apply, result_type)(or_empty(text))
 
 
+def per_bucket(
+    rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Apply `function` to the rows of each numbered `bucket`, dealing buckets evenly to the tasks."""
+    return (
+        rows.withColumn("bucket", F.col("bucket").cast("int"))
+        .repartitionById(shuffle_width(rows.sparkSession), "bucket")
+        .groupBy("bucket")
+        .applyInArrow(function, schema)
+    )
+
+
 def struct_of(**fields) -> pa.StructArray:
     """An Arrow struct array from equally long arrays."""
     return pa.record_batch(fields).to_struct_array()

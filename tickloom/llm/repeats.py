@@ -26,6 +26,7 @@ from tickloom.llm.batches import (
     offsets_of,
     owners,
     packed,
+    per_bucket,
     run_starts,
     scrambled,
     slices_of,
@@ -91,7 +92,7 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
     """`doc_id, version` with the repeated spans `found` in that text, which may overlap."""
     width = shuffle_width(texts.sparkSession)
     (size,) = texts.agg(F.sum(F.length("content"))).first()
-    buckets = max(4 * width, math.ceil((size or 0) / BUCKET_BYTES))
+    buckets = width * math.ceil((size or 1) / BUCKET_BYTES / width)
     routes = materialize(anchors.routes(texts.drop("version"), window, buckets), "shard-routes")
     findings = materialize(
         texts.join(routes, "doc_id")
@@ -112,12 +113,8 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
         runs = [np.frombuffer(run, _occurrence(window)) for run in table["run"].to_pylist()]
         return pa.table(_spans_of(_settle(runs)[1], window))
 
-    across_shards = (
-        findings.where("bucket IS NOT NULL")
-        .select("bucket", "run")
-        .groupBy("bucket")
-        .applyInArrow(merge_bucket, _SPANS)
-    )
+    runs = findings.where("bucket IS NOT NULL").select("bucket", "run")
+    across_shards = per_bucket(runs, merge_bucket, _SPANS)
     return (
         findings.where("bucket IS NULL")
         .select(across_shards.columns)
@@ -136,7 +133,7 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
     for batch in batches:
         for rows in slices_of(pc.binary_length(batch["content"]).to_numpy(), 8 * SHARD_BYTES):
             docs = batch[rows]
-            per_doc = [anchors.stretches(routes) for routes in docs["routes"].to_pylist()]
+            per_doc = [np.frombuffer(own, anchors.STRETCH) for own in docs["stretches"].to_pylist()]
             found, doc = np.concatenate(per_doc), owners([len(own) for own in per_doc])
             contents, starts = docs["content"].to_pylist(), found["start"].astype(np.int64)
             ends = starts + found["windows"] + window - 1
