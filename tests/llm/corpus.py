@@ -12,7 +12,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "12 34 $$$ ||| <>",
-    "Ünïcödé İı ß 漢字 😀 no break here \x00 nul\x1cend",
+    "Ünïcödé İı ß 漢字 😀 no\u00a0break\u2028here \x00 nul\x1cend",
     "a" * 3000,
     "again and " * 400,
     "same line\nsame line\n\n \nsame line\r\nother\n",

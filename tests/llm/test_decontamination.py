@@ -78,7 +78,8 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, index_bytes):
 
 def test_whole_texts_split_into_question_and_answer(spark):
     benchmark = spark.createDataFrame([(1, "a b\nc d"), (2, "a"), (3, None)], ["item_id", "text"])
-    assert by_id(split_items(benchmark), "item_id") == [(1, "a b c", "d"), (2, "a", ""), (3, "", "")]
+    items = by_id(split_items(benchmark), "item_id")
+    assert items == [(1, "a b c", "d"), (2, "a", ""), (3, "", "")]
 
 
 def test_dropping_keeps_columns_and_empty_tables_work(spark):

@@ -28,7 +28,7 @@ def extracted(spark, labeller, htmls) -> list[str]:
         ("<p>a <b>b</b>c<br>d\n\t e</p>", ["a bc d e"]),
         ("<p><b>open<p>next</i></div><li>x<li>y", ["open", "next", "x", "y"]),
         ("<script>var t='</p>';</script><style>p{}</style><!-- <p>no --><p>yes", ["yes"]),
-        ("<title>no</title>&amp;lt; &eacute;&#x41;&#66; a < b &unknown;", ["&lt; éAB a < b &unknown;"]),
+        ("<title>no</title>&amp;lt; &eacute;&#x41;&#66; a < b &odd;", ["&lt; éAB a < b &odd;"]),
         ("<p>a<span hidden>no</span>b<p style='display: none'>no</p><![odd]>c", ["ab", "c"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("", []),
@@ -78,8 +78,9 @@ def test_layouts_that_the_sample_lacks(spark, labeller):
         f"""<div class="page has-sidebar"><div class="cookieNotice"><p>{chatter}</p></div>
         <div class="entry-content">{body}</div><div class="sidebar"><p>{chatter}</p></div></div>""",
         f"<div><ul>{links}</ul></div><div>{body}</div><div><a>Terms</a> <a>Imprint</a></div>",
+        f"<form id='all'><nav>{links}</nav><article>{body}</article><aside>{item}</aside></form>",
     ]
-    assert extracted(spark, labeller, htmls) == [f"{title} {one} {item} {two}"] * 3
+    assert extracted(spark, labeller, htmls) == [f"{title} {one} {item} {two}"] * len(htmls)
 
 
 def test_held_out_composed_pages(labeller):

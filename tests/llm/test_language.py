@@ -46,7 +46,7 @@ def test_em_finds_the_likeliest_proportions_on_a_grid():
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    texts = [None, "", " \n", "12 ½ $$ 😀 ́", "漢", "a"]
+    texts = [None, "", " \n", "12 ½ $$ 😀 \u0301", "漢", "a"]
     rows = by_id(language.identify_languages(documents(spark, texts), model))
     assert [(row.lang_pred, row.score, row.languages) for row in rows[:4]] == [("und", 0, [])] * 4
     assert all(row.lang_pred in LETTERS and 0 < row.score <= 1 for row in rows[4:])
@@ -54,5 +54,6 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 def test_empty_tables(spark, model):
     untaught = language.fit_languages(spark.createDataFrame([], LABELLED))
-    assert language.identify_languages(documents(spark, ["ab"]), untaught).first().lang_pred == "und"
+    guess = language.identify_languages(documents(spark, ["ab"]), untaught)
+    assert guess.first().lang_pred == "und"
     assert language.identify_languages(documents(spark, []), model).count() == 0

@@ -27,7 +27,7 @@ def plain_targets(sizes: dict) -> dict:
 @pytest.fixture(scope="module")
 def sized_rows():
     random = Random(2)
-    counts = {"hot": 3000, "": 200, "B": 40, "a": 3, "é": 500, "😀": 150, "￿": 1, None: 300}
+    counts = {"hot": 3000, "": 200, "B": 40, "a": 3, "é": 500, "😀": 150, "\uffff": 1, None: 300}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(i, s, int(random.lognormvariate(4, 1.2))) for i, s in enumerate(sources)]
     return [*rows, rows[0], (None, "hot", 9), (-1, "blank", 0)]
@@ -79,7 +79,7 @@ def test_documents_are_repeated_unchanged_and_unweighted_sources_go(spark):
     rows = [(i, text, "kept", "x") for i, text in enumerate(ODD_TEXTS)]
     rows.append((99, "word " * sum(len(WORD.findall(t or "")) for t in ODD_TEXTS), "other", "x"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
-    weights = spark.createDataFrame([("kept", 1.0), ("absent", 5.0)], "source string, weight double")
+    weights = spark.createDataFrame([("kept", 1.0), ("absent", 5.0)], ["source", "weight"])
     result = mixing.mixed_documents(docs, mixing.fit_mix(mixing.document_sizes(docs), weights))
     taken = [tuple(row) for row in result.collect()]
     assert result.columns == docs.columns

@@ -21,7 +21,7 @@ def plain_counts(text: str | None) -> tuple:
 
 def test_counts_equal_plain_python(spark):
     random = Random(14)
-    pieces = ["a", "b", "é", "😀", " ", " ", "\n", "\r\n", "\t", "|", " ", "a b c "]
+    pieces = ["a", "b", "é", "😀", " ", " ", "\n", "\r\n", "\t", "|", "\u00a0", "a b c "]
     texts = [*ODD_TEXTS, prose(random, 100_000, "abc")]
     texts += ["".join(random.choices(pieces, k=random.randrange(60))) for _ in range(400)]
     rows = by_id(quality.text_signals(documents(spark, texts, words="w", n_words="n")))

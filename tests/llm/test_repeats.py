@@ -74,7 +74,7 @@ def test_copies_passages_and_odd_rows(spark):
 @pytest.mark.parametrize("window", [1, 7, 16])
 def test_a_tiny_alphabet_splits_most_anchors_over_shards(spark, window):
     random = Random(window)
-    texts = ["".join(random.choices("ab\0", [9, 9, 1], k=random.randrange(300))) for _ in range(300)]
+    texts = ["".join(random.choices("ab\0", [9, 9, 1], k=length)) for length in range(300)]
     assert_matches_plain(spark, list(enumerate(texts))[::-1], window, shard_bytes=2000)
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tickloom.llm import toxicity
-from tickloom.llm.sampling import training_sample
+from tickloom.llm.sampling import collect_texts, sample_keys
 
 LABELS = "doc_id long, toxic int"
 
@@ -58,8 +58,11 @@ def test_too_few_labels_reject_nothing(spark, labels):
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
-    texts = documents(spark, [f"{i:010}" for i in range(500)] + ["copy"] * 500).select("text")
-    sample = training_sample(texts, "text", max_rows=100, max_bytes=10**6)
+    keys = sample_keys(spark.range(50_000), 100).collect()
+    assert len(set(keys)) == 100
+    assert sample_keys(spark.range(50_000).repartition(7), 100).collect() == keys
+    texts = documents(spark, [f"{i:010}" for i in range(500)] + ["copy"] * 500)
+    sample = collect_texts(texts, "text", max_rows=100, max_bytes=10**6)
     assert len(set(sample)) == 100
-    assert training_sample(texts.repartition(7), "text", 100, 10**6) == sample
-    assert sum(len(row.text) for row in training_sample(texts, "text", 100, 255)) in range(245, 256)
+    assert collect_texts(texts.repartition(7), "text", 100, 10**6) == sample
+    assert sum(map(len, collect_texts(texts, "text", 100, 255))) in range(245, 256)

@@ -67,7 +67,8 @@ def test_records_survive_export_and_import_byte_for_byte(spark, archive, tmp_pat
 
 
 def test_foreign_headers_stay_exact_and_a_cut_file_fails(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type:  resource\r\nX: \xff\r\ncontent-length: 3\r\n\r\n\0\xfe\n\r\n\r\n"
+    record = b"WARC/1.0\r\nwarc-type:  resource\r\nX: \xff\r\ncontent-length: 3\r\n\r\n"
+    record += b"\0\xfe\n\r\n\r\n"
     (tmp_path / "a.warc").write_bytes(record * 2)
     (tmp_path / "cut.warc").write_bytes(record[:-6])
     warc.archive_records(read_warc_files(spark, str(tmp_path / "a.warc")), str(tmp_path / "store"))

@@ -6,9 +6,9 @@ have equal anchors, and neighbouring windows mostly do; such a run of windows is
 
 A piece whose anchor is in no other document cannot repeat, and needs no shard. The other pieces of
 an anchor form *teams* of bounded size, and a team goes to the *home* of its first piece: that
-piece's document and page. Copies of a passage thus reach one task, in long stretches. An anchor with
-several teams is *split*, and only its windows need merging across tasks. Hash collisions send more
-text to the shards, but never lose a match.
+piece's document and page. Copies of a passage thus reach one task, in long stretches. An anchor
+with several teams is *split*, and only its windows need merging across tasks. Hash collisions send
+more text to the shards, but never lose a match.
 """
 
 from collections.abc import Callable, Iterator
@@ -120,7 +120,7 @@ def _send_pieces(
             found = np.concatenate([pieces_of(segments[step], window) for step in steps])
             pieces = _with_local_teams(found)
             bucket = (pieces["anchor"] >> 32) * np.uint64(buckets) >> 32
-            order = np.sort(bucket << 32 | np.arange(len(bucket), dtype=np.uint64)).astype(np.uint32)
+            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
             sent = pieces.take(order).astype(_SENT_PIECE)
             yield pa.record_batch(packed(bucket[order], sent), ["bucket", "pieces"])
 

@@ -29,7 +29,7 @@ def per_text(function: Callable[[list[str]], pa.Array], text: str, result_type:
 def per_bucket(
     rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """Apply `function` to the rows of each numbered `bucket`, dealing buckets evenly to the tasks."""
+    """Apply `function` to the rows of each numbered `bucket`, dealing buckets out evenly."""
     return (
         rows.withColumn("bucket", F.col("bucket").cast("int"))
         .repartitionById(shuffle_width(rows.sparkSession), "bucket")

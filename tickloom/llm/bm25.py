@@ -74,7 +74,7 @@ class ItemIndex:
                     yield passage, item, score
 
     def _wand(self, lists: Sequence[int], threshold: float) -> Iterator[tuple[int, float]]:
-        """Walk one block's posting lists, scoring only items whose cursors' maxima could suffice."""
+        """Walk one block's posting lists, scoring only items whose upper bound suffices."""
         items, weights = self.items.data, self.weights.data
         cursors = list(
             zip(

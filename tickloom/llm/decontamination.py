@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents.
 
-Every document is cut into overlapping passages, long enough that any item fits wholly into one. Each
-passage queries a BM25 index of the items. An item that scores high enough is then verified: how much
-of its question, and of its answer, does the passage hold in the same word order?
+Every document is cut into overlapping passages, long enough that any item fits wholly into one.
+Each passage queries a BM25 index of the items. An item that scores high enough is then verified:
+how much of its question, and of its answer, does the passage hold in the same word order?
 
 The index is broadcast, so the corpus is scanned and never shuffled. A benchmark too large for one
 broadcast is indexed in parts, with one scan each.
@@ -50,8 +50,7 @@ class LeakRules:
 
     It is retrieved from `min_score`, a share of its BM25 score against itself. It has leaked if
     its question and its answer both overlap by `min_overlap`, or if one of them does with at least
-    `min_words_alone` words. `index_bytes` of item text are indexed at once; no retrieved score but
-    by its term statistics depends on that.
+    `min_words_alone` words. About `index_bytes` of item text go into one broadcast index.
     """
 
     min_score: float = 0.5
@@ -61,7 +60,7 @@ class LeakRules:
 
 
 def split_items(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
-    """`item_id, question, answer` for items given as one `text`, whose last words are the answer."""
+    """`item_id, question, answer` for items given as one `text` that ends in its answer."""
     words = F.col("words")
     asked = F.ceil(F.size(words) * (1 - answer_share)).cast("int")
     return benchmark.select(
@@ -141,13 +140,14 @@ class LeakFinder:
             if verified := self._verify(item, words.hashes[start:stop].tolist()):
                 matched, overlaps, first, last = verified
                 begin, end = words.starts[[start + first, start + last]] - words.text_starts[row]
-                leak = (self.item_ids[item], score, *overlaps, begin, end + words.lengths[start + last])
+                end += words.lengths[start + last]
+                leak = (self.item_ids[item], score, *overlaps, begin, end)
                 if matched > best[row].get(item, (0,))[0]:
                     best[row][item] = matched, leak
         return pa.array([[leak for _, leak in own.values()] for own in best], pa.list_(_LEAK))
 
     def _verify(self, item: int, passage: list[int]) -> tuple | None:
-        """For a leak: its matched words, both overlaps, and its first and last word in `passage`."""
+        """For a leak: its matched words, both overlaps, and where it starts and ends."""
         counts, overlaps, places = [], [], []
         for part in (2 * item, 2 * item + 1):
             words = self.words[self.parts[part] : self.parts[part + 1]].tolist()

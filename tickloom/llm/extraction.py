@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a recurrent block labeller.
 
-A page is the sequence of its text leaves. Each is a vector of its tag path and its hashed words, and
-a bidirectional LSTM labels every one as article or not, in the light of all before and after it
+A page is the sequence of its text leaves. Each is a vector of its tag path and its hashed words,
+and a bidirectional LSTM labels every one as article or not, in the light of all before and after it
 (Leonhardt, Anand and Khosla, 2020). The network is small and of fixed size; it is broadcast, and
 pages are scanned without a shuffle.
 """
@@ -13,14 +13,16 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.llm import lstm
 from tickloom.llm.batches import offsets_of, per_text, struct_of
 from tickloom.llm.columns import with_fields
 from tickloom.llm.html_blocks import BLOCK_TAGS, CUES, FURNITURE, NAME_SLOTS, Block, page_blocks
 from tickloom.llm.layouts import PageComposer, labelled_by_markup
-from tickloom.llm.sampling import training_sample
+from tickloom.llm.sampling import collect_texts, sample_keys
 from tickloom.llm.words import split_words
+from tickloom.sources.scratch import materialize
 
 WORD_SLOTS = 64
 HIDDEN = 16
@@ -37,13 +39,14 @@ _OWN_TAG_BITS = {tag: 1 << i for i, tag in enumerate(BLOCK_TAGS, len(BLOCK_TAGS)
 def fit_block_labeller(
     pages: DataFrame, max_pages: int = 500, max_bytes: int = 16 << 20
 ) -> lstm.Weights:
-    """Train on a sample of the `html` column, within both bounds.
+    """Train on the `html` of a sample of the `page_id`s, within both bounds.
 
     Sampled pages whose markup names their article label themselves. Pages composed from the
     sample's words add layouts that give no such help. So even an empty table yields a labeller.
     """
-    sample = training_sample(pages.select("html"), "html", max_pages, max_bytes)
-    parsed = [page_blocks(row.html) for row in sample]
+    drawn = F.broadcast(sample_keys(pages.select("page_id"), max_pages))
+    sample = materialize(pages.join(drawn, "page_id", "left_semi").select("html"), "sampled-pages")
+    parsed = [page_blocks(html) for html in collect_texts(sample, "html", max_pages, max_bytes)]
     composer = PageComposer([word for page in parsed for b in page for word in b.text.split()])
     labelled = [composer.page() for _ in range(COMPOSED_PAGES)]
     labelled += filter(None, map(labelled_by_markup, parsed))

@@ -31,17 +31,20 @@ CUES = 3
 # Tags, and words in a class, id or role, that give those cues.
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav select".split())
 _FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr
-    header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply search share sharing side sidebar signup social
-    sponsor sponsored subscribe tags toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
+    footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related replies reply search share sharing side sidebar
+    signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
 )
 _MAIN_WORDS = {"main", "content"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 NAME_SLOTS = 64
 
+# An element with a title and this share of all text is the page itself, whatever it is called.
+WRAPPER_SHARE = 0.8
+
 _TAG_BITS = {tag: 1 << i for i, tag in enumerate(BLOCK_TAGS)}
 _NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -49,7 +52,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. `tags`, `names` and `cues` are bit sets over its whole path."""
+    """A block-level element. `tags`, `names` and `cues` are bit sets over its whole path.
+
+    `furniture_from` is the number of the outermost tag that makes it furniture, or 0.
+    """
 
     tag: str = "body"
     tags: int = _TAG_BITS["body"]
@@ -57,6 +63,7 @@ class Element:
     cues: int = 0
     depth: int = 0
     container: "Element | None" = None
+    furniture_from: int = 0
 
 
 class Block(NamedTuple):
@@ -72,16 +79,27 @@ def page_blocks(html: str) -> list[Block]:
 
     Unclosed and stray tags are allowed, as browsers allow them.
     """
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    blocks = _BlockReader().read(html)
+    wrapper = _page_wrapper(blocks)
+    return _BlockReader(wrapper).read(html) if wrapper else blocks
+
+
+def _page_wrapper(blocks: list[Block]) -> int:
+    """The number of a tag, such as a form, that passes for furniture but wraps the page; or 0."""
+    if any(b.element.cues and not b.element.cues & FURNITURE for b in blocks):
+        return 0
+    sizes, titled = Counter(), set()
+    for text, _, element in blocks:
+        sizes[element.furniture_from] += len(text)
+        if element.tags & (_TAG_BITS["article"] | _TAG_BITS["h1"]):
+            titled.add(element.furniture_from)
+    return next((tag for tag in titled if sizes[tag] > WRAPPER_SHARE * sizes.total()), 0)
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrapper: int = 0):
         super().__init__()
+        self.wrapper, self.tags_read = wrapper, 0
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -89,6 +107,12 @@ class _BlockReader(HTMLParser):
         self.stack: list[tuple[str, Element | None]] = [("", Element())]
         self.open = Counter()
 
+    def read(self, html: str) -> list[Block]:
+        self.feed(html)
+        self.close()
+        self.end_block()
+        return self.blocks
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _VOID:
             if tag in ("br", "hr"):
@@ -101,8 +125,11 @@ class _BlockReader(HTMLParser):
             while (current := self.stack[-1][1]) and current.tag in ended:
                 self.handle_endtag(current.tag)
         parent = self.stack[-1][1]
-        element = parent and _child(parent, tag, dict(attrs))
+        self.tags_read += 1
+        element = parent and _child(parent, tag, dict(attrs), self.tags_read == self.wrapper)
         if element and element is not parent:
+            if element.cues & FURNITURE:
+                element.furniture_from = parent.furniture_from or self.tags_read
             self.end_block()
         self.stack.append((tag, element))
         self.open[tag] += 1
@@ -137,13 +164,13 @@ class _BlockReader(HTMLParser):
             self.parts, self.linked = [], 0
 
 
-def _child(parent: Element, tag: str, attrs: dict) -> Element | None:
+def _child(parent: Element, tag: str, attrs: dict, is_wrapper: bool) -> Element | None:
     """The element that a tag opens: `parent` itself if it is plain inline, None if it is hidden."""
     if tag in _UNSEEN or "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or ""):
         return None
     named = " ".join(filter(None, map(attrs.get, ("class", "id", "role", "itemprop"))))
     words = {word.lower() for word in _NAME_WORD.findall(named) if word}
-    furniture = words & _FURNITURE_WORDS | ({tag} & _FURNITURE_TAGS)
+    furniture = set() if is_wrapper else words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     if parent.cues & ARTICLE:
         furniture.discard("header")
     if tag not in _TAG_BITS and (not furniture or parent.tag == "pre"):

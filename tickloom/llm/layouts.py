@@ -9,7 +9,7 @@ from tickloom.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, page_block
 Labelled = tuple[list[Block], list[bool]]
 
 # A private-use character that tags the main text of a composed page. It is part of no word.
-_MAIN_MARK = ""
+_MAIN_MARK = "\ue000"
 
 
 def labelled_by_markup(blocks: list[Block]) -> Labelled | None:

@@ -1,7 +1,7 @@
 """A bidirectional LSTM that gives every step of a sequence a yes-or-no label.
 
-Many sequences run at once. They are packed by time step, longest first, so that step t is one matrix
-product over the sequences that are still running, for both directions together.
+Many sequences run at once. They are packed by time step, longest first, so that step t is one
+matrix product over the sequences that are still running, for both directions together.
 """
 
 from collections.abc import Sequence
@@ -37,7 +37,7 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
 
 
 def logits(weights: Weights, inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The log-odds for each row of `inputs`, which holds sequences of `lengths` one after another."""
+    """The log-odds for each row of `inputs`, which holds consecutive sequences of `lengths`."""
     return _read_out(weights, _forward(weights, inputs, lengths))
 
 

@@ -1,10 +1,10 @@
 """Mixing sources to target weights by entropy balancing, in built-in Spark functions.
 
 Of all sampling rates that give each source its target number of words, entropy balancing
-(Hainmueller, 2012) picks those nearest, in relative entropy, to taking every document once. They are
-`min(max_copies, exp(tilt * size))`, with one tilt per source. The tilts minimise a convex dual whose
-gradient is the gap to the targets, and Newton's method finds them. A source that shrinks therefore
-gives up its long documents first, and one that grows repeats them first.
+(Hainmueller, 2012) picks those nearest, in relative entropy, to taking every document once. They
+are `min(max_copies, exp(tilt * size))`, with one tilt per source. The tilts minimise a convex dual
+whose gradient is the gap to the targets, and Newton's method finds them. A source that shrinks
+therefore gives up its long documents first, and one that grows repeats them first.
 
 All state is in tables with a row per source, so there may be any number of sources.
 """

@@ -160,7 +160,7 @@ def fit_label_model(
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """Sort the 3-word phrases, so that equal ones are neighbours, and count the words they cover."""
+    """Sort the 3-word phrases, and count the words in those that equal a neighbour."""
     count = F.size(words) - 2
 
     def phrase_at(word: Column, start: Column) -> Column:

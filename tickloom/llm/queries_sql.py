@@ -19,7 +19,8 @@ edges AS (
     FROM covered)
 SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (gone) AS n_removed,
     count(*) FILTER (opens) AS n_spans,
-    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), '')))
+        AS kept_sha256
 FROM documents LEFT JOIN edges USING (doc_id) GROUP BY doc_id"""
 
 ARCHIVE_ROUND_TRIP = """

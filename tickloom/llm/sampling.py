@@ -1,9 +1,9 @@
 """Training samples with a fixed bound on their size, and the split that holds rows out."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import or_empty
+from tickloom.llm.columns import or_empty, uniform
 
 FOLDS = 5
 
@@ -14,14 +14,23 @@ def held_out() -> Column:
     return F.coalesce(fold == 0, F.lit(True))
 
 
-def training_sample(rows: DataFrame, text: str, max_rows: int, max_bytes: int) -> list[Row]:
-    """Distinct rows in a fixed random order, within both bounds; `max_bytes` is that of `text`.
+def sample_keys(keys: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` distinct `keys`, chosen by their hashes, so partitioning doesn't matter.
 
-    The sample is chosen on hashes and sizes alone, so only its own texts leave the executors.
-    Copies of a row count once, and cannot crowd out the rest.
+    A filter first thins them to a little over that number, so that only those few are sorted.
     """
-    ticketed = rows.withColumn(text, or_empty(text)).withColumn("ticket", F.xxhash64(*rows.columns))
-    sizes = ticketed.groupBy("ticket").agg(F.max(F.octet_length(text)))
+    ticket = uniform(F.lit("sample"), *keys.columns)
+    thinned = keys.where(ticket * keys.count() <= 2 * max_rows + 100)
+    return thinned.distinct().orderBy(ticket, *keys.columns).limit(max_rows)
+
+
+def collect_texts(sample: DataFrame, text: str, max_rows: int, max_bytes: int) -> list[str]:
+    """Distinct whole texts of a stored sample, in a fixed random order and within both bounds.
+
+    They are chosen on hashes and sizes alone, so no other text leaves the executors.
+    """
+    ticketed = sample.select(or_empty(text).alias("text")).withColumn("ticket", F.xxhash64("text"))
+    sizes = ticketed.groupBy("ticket").agg(F.max(F.octet_length("text")))
     chosen, room = [], max_bytes
     for ticket, size in sizes.orderBy("ticket").limit(max_rows).collect():
         if size <= room:
@@ -29,5 +38,5 @@ def training_sample(rows: DataFrame, text: str, max_rows: int, max_bytes: int) -
             room -= size
     if not chosen:
         return []
-    sample = ticketed.where(f"ticket IN ({', '.join(chosen)})").distinct()
-    return sorted(sample.collect(), key=lambda row: row.ticket)
+    rows = ticketed.where(f"ticket IN ({', '.join(chosen)})").distinct().collect()
+    return [row.text for row in sorted(rows, key=lambda row: row.ticket)]

@@ -19,6 +19,9 @@ from tickloom.sources.scratch import checkpointed, materialize, materialize_meas
 # A shard is permuted in random sections of about this many rows, so that many tasks share it.
 SECTION_ROWS = 50_000
 
+# The matrix is broadcast up to this size. A larger one is joined, which moves the rows once more.
+BROADCAST_BYTES = 256 << 20
+
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """`rows` with a `shard` from 0, and a `slot` in it that runs from 0 without gaps.
@@ -30,10 +33,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     if shards < 1:
         raise ValueError("shards must be at least 1")
     fixed = checkpointed(carry(rows)).withColumn("partition", F.spark_partition_id())
-    matrix, total = materialize_measured(
+    matrix, (partitions, total) = materialize_measured(
         communication_matrix(fixed.groupBy("partition").count(), shards, seed),
         "communication-matrix",
-        F.sum(_total(F.col("counts"))),
+        F.array(F.count("*"), F.sum(_total(F.col("counts")))),
     )
     width = shuffle_width(rows.sparkSession)
     sections = math.ceil(max(4 * width, (total or 0) / SECTION_ROWS) / shards)
@@ -57,8 +60,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     arrival = Window.partitionBy("shard", "section").orderBy(
         F.xxhash64(F.lit(seed), F.lit("slot"), "partition", "rank"), "partition", "rank"
     )
+    lines = F.broadcast(ends) if 8 * partitions * (shards + 8) <= BROADCAST_BYTES else ends
     placed = (
-        dealt(_permuted_locally(fixed, seed).join(ends, "partition"))
+        dealt(_permuted_locally(fixed, seed).join(lines, "partition"))
         .withColumn("place", F.row_number().over(arrival) - 1)
         .join(first_slots, ["shard", "section"])
         .withColumn("slot", F.col("first_slot") + F.col("place"))

@@ -6,8 +6,8 @@ those lists, and only pairs that reach 8 - d are verified bit by bit.
 
 One index over everything would have lists of n / 256 entries. So it is cut into cells of
 fingerprints that agree in some positions, chosen so that every close pair meets in a cell. Equal
-fingerprints enter once, and a crowded cell is cut again until all but d bytes are fixed. No cell can
-therefore exceed 256 ** d entries, whatever the corpus.
+fingerprints enter once, and a crowded cell is cut again until all but d bytes are fixed. No cell
+can therefore exceed 256 ** d entries, whatever the corpus.
 """
 
 from collections.abc import Iterator

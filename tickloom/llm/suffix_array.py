@@ -38,7 +38,9 @@ def suffix_array(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, rank[:n]
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, rank: np.ndarray, limit: int) -> np.ndarray:
+def common_prefixes(
+    data: np.ndarray, order: np.ndarray, rank: np.ndarray, limit: int
+) -> np.ndarray:
     """For each slot of `order`, the bytes that its suffix shares with the one before, to `limit`.
 
     Kasai et al. (2001): taken in text order, a suffix shares at most one byte fewer than the last
@@ -77,8 +79,8 @@ def merge_runs(runs: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarra
     known = keys[np.minimum(slots, len(keys) - 1)] == more_keys
     values = values.copy()
     values[slots[known]] = np.minimum(values[slots[known]], more_values[known])
-    new = ~known
-    return np.insert(keys, slots[new], more_keys[new]), np.insert(values, slots[new], more_values[new])
+    at = slots[~known]
+    return np.insert(keys, at, more_keys[~known]), np.insert(values, at, more_values[~known])
 
 
 def _words(data: np.ndarray, layout: str) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 A text's features are the words, word pairs and skip-grams that occur in it anywhere, hashed to 32
 bits. Every feature has its own learning rate, and the L1 term keeps nearly all weights at exactly
-zero. The model is the short list of the others, which is broadcast to score whole texts in one scan.
+zero. The model is the short list of the others, which is broadcast to score whole texts in one
+scan.
 """
 
 import math
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import CHUNK_BYTES, changes, per_text, slices_of
 from tickloom.llm.columns import carry, restore
-from tickloom.llm.sampling import training_sample
+from tickloom.llm.sampling import collect_texts, sample_keys
 from tickloom.llm.words import KeyIndex, combined, split_words
+from tickloom.operators.joins import union_all
 from tickloom.sources.scratch import materialize, materialize_measured
 
 THRESHOLD = 0.5
@@ -86,13 +88,14 @@ def fit_toxicity(
     known, totals = materialize_measured(
         known, "toxicity-labels", F.expr("array(count_if(toxic = 0), count_if(toxic = 1))")
     )
+    drawn = (sample_keys(known.where(f"toxic = {mark}"), training.max_examples) for mark in (0, 1))
+    texts = docs.select("doc_id", "text").join(F.broadcast(union_all(drawn)), "doc_id")
+    texts = materialize(texts, "labelled-texts")
     examples, marks, thinning = [], [], []
     for label, total in enumerate(totals):
-        drawn = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-        ids = F.broadcast(drawn.limit(training.max_examples))
-        texts = materialize(docs.join(ids, "doc_id", "left_semi").select("text"), "labelled-texts")
-        sample = training_sample(texts, "text", training.max_examples, training.max_bytes)
-        examples += feature_sets([row.text for row in sample])
+        own = texts.where(f"toxic = {label}")
+        sample = collect_texts(own, "text", training.max_examples, training.max_bytes)
+        examples += feature_sets(sample)
         marks += [label] * len(sample)
         thinning.append(math.log((total + 1) / (len(sample) + 1)))
     model = fit_examples(examples, marks, training)
