@@ -243,15 +243,15 @@ def _delivered_files(random: Random, stored: dict[str, list[tuple]]) -> list[tup
         deliver(-1, table, "../null key", [*records[8:12], "," * (len(TRADE_TABLES[table]) - 1)])
         deliver(-1, table, "after null key", records[11:14])
         deliver(-1, table, "twice", records[14:16] * 2)
-        deliveries[7] += [(7, *file[1:]) for file in deliveries[-1][-6:] if file[2] != "../null key"]
+        deliveries[7] += [(7, *sent[1:]) for sent in deliveries[-1][-6:] if ".." not in sent[2]]
         deliver(7, table, "desk/same.csv", records[60:])
         deliver(20, table, "desk/damaged.csv", records[:3])
         deliver(20, table, "resent", [records[20], _record(random, stored[table][0])] * 2)
     unmarked = sorted(set(range(1, 300)) - {key for key, _ in stored["mt4_marks"]})
     types = ["1\n", "1\r\n\r\n7,x", '1 ""\n""', "\\N", "1\r", "a\u2028b", "\n\n"]
     deliver(7, "mt4_marks", "breaks", [f'{key},"{random.choice(types)}"' for key in unmarked[:90]])
-    odd_contents = ["", "h", "h\n", "h\n\n", "\ufeffh\r\n-1,a\r", "h\n-2,a\rb\r\n", 'h\n-3,"a\n-4,b\n']
-    odd_contents += ['h\n-5,a\n-6,a"b\n-7,c\n-8,"d\n-9,e', 'h\n-10,"a\nb"c\n']
+    odd_contents = ["", "h", "h\n", "h\n\n", "\ufeffh\r\n-1,a\r", "h\n-2,a\rb\r\n"]
+    odd_contents += ['h\n-3,"a\n-4,b\n', 'h\n-5,a\n-6,a"b\n-7,c\n-8,"d\n-9,e', 'h\n-10,"a\nb"c\n']
     for number in (7, 20):
         deliveries[number] += [(number, "mt5_marks", "odd", content) for content in odd_contents]
         deliveries[number] += [(number, "orders", "", content) for content in ("h\n1,2", "h")]

@@ -64,7 +64,8 @@ def plain_load(data_dir: str) -> tuple[list[tuple], dict[str, list[tuple]]]:
             if outcome == "loaded":
                 loaded.add((table, name, content))
                 tables.get(table, []).extend(rows)
-            judged.append((file_id, number, table, name, outcome, len(rows) * (outcome == "loaded")))
+            rows_loaded = len(rows) if outcome == "loaded" else 0
+            judged.append((file_id, number, table, name, outcome, rows_loaded))
         outcomes += [(*row, len(tables.get(row[2], []))) for row in judged]
     return outcomes, tables
 
@@ -119,7 +120,8 @@ def test_only_an_identical_file_is_passed_over(spark, store, tmp_path, as_folder
         outcomes = store.outcomes.read().orderBy("delivery").collect()
         assert [row.outcome for row in outcomes] == ["loaded", "loaded", "skipped", "stored_key"]
     else:
-        assert_rows(trade_loads.refused_files(store), [("mt4_marks", 2, 1, 2, "repeated_key", "1,a")])
+        refused = trade_loads.refused_files(store)
+        assert_rows(refused, [("mt4_marks", 2, 1, 2, "repeated_key", "1,a")])
 
 
 def test_records_are_numbered_across_read_blocks_and_equal_names(spark, tmp_path, configure):

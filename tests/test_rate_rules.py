@@ -51,7 +51,8 @@ def test_each_response_gets_the_first_reason_that_applies(spark):
 
 def test_both_feeds_take_the_last_repeated_key_in_any_session(spark):
     def landed(*bodies: str):
-        return frame(spark.newSession(), [(utc("2024-06-02"), "BTC", 200, b) for b in bodies], RESPONSES)
+        rows = [(utc("2024-06-02"), "BTC", 200, text) for text in bodies]
+        return frame(spark.newSession(), rows, RESPONSES)
 
     live = responses.parse_live(landed(body(quotes='{"BTCUSD": 1, "BTCUSD": 2}')))
     assert_rows(live.select("rate"), [(2.0,)])

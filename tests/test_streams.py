@@ -223,9 +223,10 @@ def test_a_batch_opens_no_file_of_other_days_or_position_ranges(spark, feed, mon
     for date in range(3):
         time, position = date * 86400 + 3600, date << 30
         feed.add("mt4_trades", [trade(7, time, 0), trade(7, time + 1, 1)])
-        feed.add("mt5_deals", [deal(7, time + entry, 0, entry, position=position) for entry in (0, 1)])
+        feed.add("mt5_deals", [deal(7, time, 0, entry, position=position) for entry in (0, 1)])
         trades.stream_pairs(feed.stream("mt4_trades"), marks.mt4_marks, monitors).awaitTermination()
-        trades.stream_positions(feed.stream("mt5_deals"), marks.mt5_marks, monitors).awaitTermination()
+        deals = feed.stream("mt5_deals")
+        trades.stream_positions(deals, marks.mt5_marks, monitors).awaitTermination()
         written = monitors.positions.read_label(monitors.positions.commits()[-1].label)
         assert_rows(written.select("positionid", "deals"), [(position, 2)])
         for table in (monitors.seen_openings, monitors.positions):

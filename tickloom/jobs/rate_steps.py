@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.operators.rates import history, hourly, responses
 from tickloom.rules import BACKFILL_DAYS
@@ -71,8 +70,8 @@ def append_daily_averages(rates: DataFrame, store: RateStore, label: str = "") -
 def average_loaded_hours(store: RateStore) -> None:
     """`append_daily_averages` over the store's own hourly table, reading only what it has gained.
 
-    Older rows cannot matter: the run that saw them moved their pair's history past their day. After a
-    compaction all rows are new, and those that it replaced are gone.
+    Older rows cannot matter: the run that saw them moved their pair's history past their day. After
+    a compaction all rows are new, and those that it replaced are gone.
     """
     _pass_on(
         store.hourly, store.history, lambda new, label: append_daily_averages(new, store, label)

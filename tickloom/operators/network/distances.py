@@ -1,7 +1,6 @@
 """How far each account is from a set of origins."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.operators.network.iteration import both_ways, propagate
 from tickloom.sources.scratch import materialize

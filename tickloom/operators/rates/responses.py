@@ -82,7 +82,8 @@ def quotes_with_defaults(parsed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
 def raw_log_rows(checked: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each accepted response verbatim, with its fetch time in whole seconds and its local day.
 
-    `parse_live` rows also keep their `quote` as an hourly row, or null, so that none is parsed twice.
+    `parse_live` rows also keep their `quote` as an hourly row, or null, so that none is parsed
+    twice.
     """
     hourly_row = F.struct(local_hour("quoted_at", zone).alias("date_time"), "currency_pair", "rate")
     quote = F.when(F.isnull("reason"), hourly_row).alias("quote")

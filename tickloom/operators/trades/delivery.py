@@ -116,7 +116,7 @@ def file_summaries(parsed: DataFrame, bad: DataFrame) -> DataFrame:
 
 
 def file_outcomes(files: DataFrame, parsed: DataFrame, stored: TradeLogs) -> DataFrame:
-    """Judge whole files: add each one's `outcome`, `rows_loaded`, `table_rows` and first bad record.
+    """Judge whole files: add their `outcome`, `rows_loaded`, `table_rows` and first bad record.
 
     `files` has `file_id, table_name, skipped`, and `parsed` the records of those not skipped, with
     line ids in file order. The outcome is 'skipped', one of `FILE_FAULTS` or 'loaded'. A key is

@@ -1,10 +1,10 @@
 """The best window of account pairs in which one login may be far busier than the other.
 
 Walking through both logins' stretches would read a busy login once for every partner. But a partner
-weighs the busy login's sides in the same way over a whole stretch, and mostly as many other partners
-do. So the busy login is scanned once per distinct weighting, and each stretch looks up the maximum
-of that scan between its two ends. A pair is walked only where that costs less than its share of the
-scans that it would need.
+weighs the busy login's sides in the same way over a whole stretch, and mostly as many other
+partners do. So the busy login is scanned once per distinct weighting, and each stretch looks up the
+maximum of that scan between its two ends. A pair is walked only where that costs less than its
+share of the scans that it would need.
 
 The lookup is a disjoint sparse table. The highest bit in which the ends differ, the `level`, cuts
 time into blocks such that the stretch is the tail of one block and the head of the next.

@@ -42,7 +42,7 @@ def pairs_by_later_opening(openings: DataFrame, **rules: PairRule) -> DataFrame:
     weighted = (
         pairable(openings)
         .where("trade_id IS NOT NULL")
-        .withColumns({weight: F.expr(f"int(({among}) IS TRUE)") for among, weight in weights.items()})
+        .withColumns({name: F.expr(f"int(({among}) IS TRUE)") for among, name in weights.items()})
     )
 
     def pairs(rule: PairRule) -> Column:

@@ -85,9 +85,9 @@ def profit_transfers(
     An MT5 opening earns what its whole position does, once per pair. Where one login gains and the
     other loses, the smaller amount counts as `transferred_cents` to the `receiver`.
     """
-    episodes = opposite_episodes(unmarked_openings(logs), seconds, more_than)
-    parties = materialize(episodes, "episodes").withColumn("login", F.explode(F.array(ACCOUNT_PAIR)))
-    stakes = _stakes(materialize(parties.select(_PARTY).distinct(), "parties"), logs, ledgers, seconds)
+    found = materialize(opposite_episodes(unmarked_openings(logs), seconds, more_than), "episodes")
+    parties = found.withColumn("login", F.explode(F.array(*ACCOUNT_PAIR)))
+    stakes = _stakes(parties.select(*_PARTY).distinct(), logs, ledgers, seconds)
     opposed = "sign(profit1_cents) * sign(profit2_cents) < 0"
     return (
         join_summary(parties, stakes, _PARTY, "inner")

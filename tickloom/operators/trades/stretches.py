@@ -1,8 +1,8 @@
 """What an account holds in a sliding window, as a step function of where the window starts.
 
 A *stretch* is a range of window starts, `low` to `high` in microseconds, over which a login's
-`holding` stays the same: its openings in the window, as a sorted array of `action, openings`. Window
-starts are grouped by their time bucket, and a login's stretches tile that bucket.
+`holding` stays the same: its openings in the window, as a sorted array of `action, openings`.
+Window starts are grouped by their time bucket, and a login's stretches tile that bucket.
 """
 
 from pyspark.sql import Column, DataFrame, Window

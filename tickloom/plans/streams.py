@@ -27,8 +27,9 @@ def stream_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving quotes into the stored hourly table; the first poll of an hour wins."""
     store = _rate_store(spark)
     adopt_hourly(read_input(spark, data_dir, "hourly_rates"), store)
+    live = landed_input(spark, data_dir, "live_responses")
     replay_in_order(
-        {"responses": (landed_input(spark, data_dir, "live_responses"), F.unix_micros("fetched_at"))},
+        {"responses": (live, F.unix_micros("fetched_at"))},
         lambda responses: rates.stream_hourly(responses, store),
     )
     return store.hourly.read().select(*HOURLY_RATES.names)

@@ -68,8 +68,8 @@ def read_csv_delivery(spark: SparkSession, path: str) -> Delivery:
 def unpack_deliveries(files: DataFrame, path: str) -> dict[int, str]:
     """Write a table of whole files to a new folder, and return each delivery's folder by number.
 
-    `files` has `file_id, delivery_no, table_name, file_name, content`. Contents are written byte for
-    byte, which Spark's own writers cannot do, so the folder must be one that PyArrow can reach.
+    `files` has `file_id, delivery_no, table_name, file_name, content`. Contents are written byte
+    for byte, which Spark's own writers cannot do, so the folder must be one that PyArrow can reach.
     """
     root = Location(files.sparkSession, path).qualified()
     if root.exists():
@@ -151,7 +151,8 @@ def _numbered(scan: DataFrame, files: DataFrame) -> DataFrame:
             "value AS text",
             """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
         )
-        .withColumns({"flipped": F.sum("flips").over(so_far) % 2, "place": F.count("*").over(so_far)})
+        .withColumn("place", F.count("*").over(so_far))
+        .withColumn("flipped", F.sum("flips").over(so_far) % 2)
         .withColumn("flipped_before", F.sum("flipped").over(so_far) - F.col("flipped"))
         .drop("row"),
         "csv-lines",
@@ -175,7 +176,7 @@ def _block_offsets(lines: DataFrame, files: DataFrame) -> DataFrame:
     def before(value: str):
         return F.sum(F.expr(value)).over(whole_file.orderBy("block")) - F.expr(value)
 
-    # A file that ends its last line has as many bytes as its lines, or 3 more for a byte-order mark.
+    # A file that ends its last line is as long as its lines, or has a 3-byte order mark as well.
     is_unended = ~(F.col("size") - F.sum("bytes").over(whole_file)).isin(0, 3)
     blocks = materialize(
         lines.groupBy("address", "block", "size")

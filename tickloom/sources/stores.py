@@ -114,7 +114,9 @@ class TradeStore(Store):
             root / "loads" / "intake_files",
             columns(columns(delivery=TEXT), schemas.DELIVERED_FILE, digest=TEXT, skipped=BOOLEAN),
         )
-        first_bad = columns(first_bad_line_no=BIGINT, first_bad_reason=TEXT, first_bad_line_text=TEXT)
+        first_bad = columns(
+            first_bad_line_no=BIGINT, first_bad_reason=TEXT, first_bad_line_text=TEXT
+        )
         self.outcomes = Table(
             root / "loads" / "outcomes",
             columns(
@@ -180,7 +182,9 @@ class MonitorStore(Store):
             login1=BIGINT, login2=BIGINT, time_bucket=WALL_TIME, symbol=TEXT, pair_count=BIGINT
         )
         self.alerts = Table(root / "alerts", episode, key=("login1", "login2"))
-        self.open_buckets = Table(root / "open_buckets", columns(time_bucket=WALL_TIME, symbol=TEXT))
+        self.open_buckets = Table(
+            root / "open_buckets", columns(time_bucket=WALL_TIME, symbol=TEXT)
+        )
         seen = columns(day=BIGINT, hour=BIGINT, symbol=TEXT, login=BIGINT, action=INT)
         self.seen_openings = Table(
             root / "seen" / "openings",

@@ -64,13 +64,13 @@ def stream_daily(
         if store.open_days.has_label(label):
             return
         arrived = batch.select(
-            date.alias("date"), "currency_pair", F.col("rate").alias("total"), F.lit(1).alias("n")
+            date.alias("date"), "currency_pair", F.expr("rate AS total"), F.expr("1 AS quote_count")
         )
-        carried = store.open_days.read().toDF(*arrived.columns).withColumn("carried", F.col("date"))
+        carried = store.open_days.read().withColumn("carried", F.col("date"))
         days, (was_newest, oldest, newest) = materialize_measured(
             arrived.unionByName(carried, allowMissingColumns=True)
             .groupBy("date", "currency_pair")
-            .agg(total("total"), F.sum("n").alias("quote_count"), F.max("carried").alias("carried")),
+            .agg(total("total"), total("quote_count"), F.max("carried").alias("carried")),
             "daily-totals",
             F.array(*map(F.unix_date, (F.max("carried"), F.min("date"), F.max("date")))),
         )

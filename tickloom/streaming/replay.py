@@ -22,14 +22,14 @@ def replay_in_order(
 ) -> None:
     """Run `start(**streams)` over all rows of the named `sources`, one slice of time per batch.
 
-    Each source comes with a number that is its rows' time. The rows are staged in the shared folder,
-    in slices of about `slice_bytes`, and the slices are then landed one after another. Equal times
-    arrive together, also across sources, and null times arrive first.
+    Each source comes with a number that is its rows' time. The rows are staged in the shared
+    folder, in slices of about `slice_bytes`, and the slices are then landed one after another.
+    Equal times arrive together, also across sources, and null times arrive first.
     """
     spark = next(iter(sources.values()))[0].spark
     size = sum(Location(spark, landing.path).size() for landing, _ in sources.values())
     slices = max(MIN_SLICES, math.ceil(size / slice_bytes))
-    times = union_all(landing.read().select(time.alias("time")) for landing, time in sources.values())
+    times = union_all(rows.read().select(time.alias("time")) for rows, time in sources.values())
     shares = [k / slices for k in range(1, slices)]
     bounds = times.agg(F.percentile_approx("time", shares, 10 * slices)).first()[0] or []
 

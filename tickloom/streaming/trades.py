@@ -172,7 +172,7 @@ def _with_hour(rows: DataFrame, time: str) -> DataFrame:
 
 
 def _seen_in(seen: Table, wanted: DataFrame, before: str | None = None) -> DataFrame:
-    """The `seen` rows of the days with an `hour` in `wanted`; of the last, from its first such hour.
+    """The `seen` rows of the days with an `hour` in `wanted`; of the last day, from that hour on.
 
     The calendar bounds the list of days.
     """
