@@ -7,6 +7,9 @@ from tickloom.operators.joins import join_summary, suffixed
 from tickloom.operators.network.iteration import both_ways, partner_counts
 from tickloom.sources.scratch import materialize, materialize_measured, release
 
+# Links from a login to the root of its group. A chain shrinks to 1 / (radius + 1) with each step.
+_GROUP_RADIUS = 3
+
 
 def ring_roots(links: DataFrame) -> DataFrame:
     """`login, root, parity`: one login that stands for the ring, and the parity of a path to it.
@@ -73,23 +76,24 @@ def camps(links: DataFrame) -> DataFrame:
 
 
 def _groups(links: DataFrame, seed: int) -> DataFrame:
-    """Point each login at the one with the least hash around it, and follow that one's pointer."""
-    least = f"xxhash64(partner, {seed})"
-    moves = f"min({least}) < xxhash64(login, {seed})"
-    pointers = (
-        both_ways(links, "parity")
-        .where("login IS NOT NULL")
-        .groupBy("login")
-        .agg(
-            F.expr(f"if({moves}, min_by(partner, {least}), login) AS root"),
-            F.expr(f"if({moves}, min_by(parity, {least}), 0) AS parity"),
-        )
-    )
-    onward = pointers.toDF("root", "onward", "onward_parity")
-    return join_summary(pointers, onward, ["root"], "inner").selectExpr(
-        "login", "onward AS root", "parity ^ onward_parity AS parity"
+    """Point each login at the one with the least hash among those a few links away."""
+    arcs = links.selectExpr(
+        """stack(4, login1, login2, parity, login2, login1, parity, login1, login1, 0,
+        login2, login2, 0) AS (login, partner, parity)"""
     )
 
+    def least(offers: DataFrame) -> DataFrame:
+        rank = F.xxhash64("root", F.lit(seed))
+        return offers.groupBy("login").agg(
+            F.min_by("root", rank).alias("root"), F.min_by("parity", rank).alias("parity")
+        )
+
+    groups = least(arcs.withColumnRenamed("partner", "root"))
+    for _ in range(_GROUP_RADIUS - 1):
+        offers = join_summary(arcs, groups.toDF("partner", "root", "onward"), ["partner"], "inner")
+        groups = least(offers.withColumn("parity", F.expr("parity ^ onward")))
+    return groups
+
 
 def _links_between(groups: DataFrame, links: DataFrame) -> DataFrame:
     return (

@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import total
 from tickloom.operators.joins import join_summary, pairs_between_cells, suffixed
 from tickloom.operators.trades.openings import (
     IS_BUY,
@@ -45,7 +46,7 @@ def episodes(
     A pair has unequal sides, or equal ones with `same_side`. The columns are
     `login1, login2, time_bucket, symbol, pair_count`, with `login1 < login2`.
     """
-    profiles = materialize(_contending_profiles(activity, more_than, same_side), "profiles")
+    profiles = materialize(contenders(activity, more_than, same_side), "profiles")
     cells = profiles.groupBy(*BUCKET, "cell").agg(F.count("*").alias("size"))
     qualifying = (
         suffixed(cells.where(_is_busy("cell.total", more_than)), "1", BUCKET)
@@ -66,25 +67,34 @@ def episodes(
 
 
 def contenders(activity: DataFrame, more_than: int, same_side: bool = False) -> DataFrame:
-    """`total, buys, sells` of each login that is busy in a bucket, or could qualify with one."""
-    totals = activity.groupBy(*BUCKET, "login").agg(
+    """The profile (`cell`) of each login that is busy in a bucket, or could qualify with one.
+
+    Nearly all openings are buys or sells, which two counters cover. Any other side has a row of its
+    own until the end, so all logins stay in a bucket that has such a side.
+    """
+    other = F.expr(f"if({IS_BUY_OR_SELL}, NULL, action) AS other")
+    counts = activity.groupBy(*BUCKET, "login", other).agg(
         F.sum("openings").alias("total"),
         F.expr(f"sum(if({IS_BUY}, openings, 0)) AS buys"),
         F.expr(f"sum(if({IS_SELL}, openings, 0)) AS sells"),
     )
     is_busy = _is_busy("total", more_than)
     ceilings = (
-        totals.where(is_busy)
+        counts.where(f"{is_busy} OR other IS NOT NULL")
         .groupBy(*BUCKET)
         .agg(
             F.expr(f"max({_facing('total', 'buys', same_side)}) AS per_buy"),
             F.expr(f"max({_facing('total', 'sells', same_side)}) AS per_sell"),
-            F.max("total").alias("per_other"),
+            F.expr("count(other) > 0 AS has_others"),
         )
     )
-    most_pairs = "buys * per_buy + sells * per_sell + (total - buys - sells) * per_other"
-    return join_summary(totals, ceilings, BUCKET, "inner").where(
-        f"{is_busy} OR {most_pairs} > {more_than}"
+    others = "collect_list(struct(other action, total openings)) FILTER (WHERE other IS NOT NULL)"
+    return (
+        join_summary(counts, ceilings, BUCKET, "inner")
+        .where(f"has_others OR {is_busy} OR buys * per_buy + sells * per_sell > {more_than}")
+        .groupBy(*BUCKET, "login")
+        .agg(*map(total, ("total", "buys", "sells")), F.expr(f"sort_array({others}) AS others"))
+        .selectExpr(*BUCKET, "login", "struct(total, buys, sells, others) AS cell")
     )
 
 
@@ -225,20 +235,3 @@ def _pairs_of_profiles(same_side: bool) -> Column:
     return F.expr(
         f"{pairs('cell1.buys', 'cell2.buys')} + {pairs('cell1.sells', 'cell2.sells')} + {others}"
     )
-
-
-def _contending_profiles(activity: DataFrame, more_than: int, same_side: bool) -> DataFrame:
-    """The profile (`cell`) of each of the `contenders`.
-
-    Nearly all openings are buys or sells, which two counters cover. The rest are listed by side.
-    """
-    others = (
-        summed_by_side(activity.where(f"NOT {IS_BUY_OR_SELL}"))
-        .groupBy(*BUCKET, "login")
-        .agg(F.expr("sort_array(collect_list(struct(action, openings))) AS others"))
-    )
-    return (
-        contenders(activity, more_than, same_side)
-        .join(others, [*BUCKET, "login"], "left")
-        .selectExpr(*BUCKET, "login", "struct(total, buys, sells, others) AS cell")
-    )

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# For folders whose completeness is known in another way; it saves creating a file per write.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Location:

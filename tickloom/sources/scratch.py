@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tickloom.session import is_local
-from tickloom.sources.files import Location
+from tickloom.sources.files import NO_SUCCESS_FILE, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,7 +31,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path, mode="errorifexists")
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = Location(spark, path)
     _made_in_scope.get([]).append(_folders[stored])

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.schemas import TEXT, columns
 from tickloom.sources.catalog import show_in_catalog
-from tickloom.sources.files import Location
+from tickloom.sources.files import NO_SUCCESS_FILE, Location
 
 APPEND, UPSERT, REPLACE, REPLACE_DATES = "append", "upsert", "replace", "dates"
 
@@ -249,8 +249,9 @@ class Table:
             # Rebalancing gives each day few files, yet splits a day too large for one task.
             layout = [*partitions, *self.sort_by]
             rows = rows.hint("rebalance", layout[0]).sortWithinPartitions(*layout)
-        rows.write.partitionBy(*partitions).parquet(self._folder(commit_id).path)
-        return Commit(commit_id, kind, label, self._folder(commit_id).size())
+        folder = self._folder(commit_id)
+        rows.write.options(**NO_SUCCESS_FILE).parquet(folder.path, partitionBy=partitions)
+        return Commit(commit_id, kind, label, folder.size())
 
     def _publish(self, commit: Commit, merged: Sequence[Commit] = ()) -> None:
         manifest = self.manifest()
