@@ -1,11 +1,11 @@
 """Removing text that an earlier document already has, with suffix arrays (Lee et al., 2022).
 
 1. `anchors.routes` deals the text that can repeat into shards, keeping equal windows together.
-2. Each shard builds its suffix array and common prefixes. Neighbours with a common prefix of a whole
-   window are equal, and all but those of their first document are repeats.
+2. Each shard builds its suffix array and common prefixes. Neighbours that share a whole window are
+   equal there, and all but those of their first document are repeats.
 3. A window that other shards may hold too leaves each shard for one document only, in a sorted run.
-   The runs are merged by binary search: first those of one home's shards, inside its task, and then,
-   for windows with several homes, across the cluster.
+   The runs are merged by binary search: first those of one home's shards, inside its task, and
+   then, for windows with several homes, across the cluster.
 
 Every match is decided on the bytes themselves, so the result is exact.
 """
@@ -36,7 +36,7 @@ from tickloom.llm.batches import (
 from tickloom.llm.columns import carry, or_empty, restore
 from tickloom.llm.steps import releasing_shuffles
 from tickloom.llm.suffix_array import common_prefixes, merge_runs, suffix_array
-from tickloom.session import shuffle_width
+from tickloom.session import configured, shuffle_width
 from tickloom.sources.scratch import materialize
 
 # Text per suffix array; this much sorts within a processor's cache.
@@ -72,7 +72,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
     texts = docs.select(F.col("doc_id").cast("long"), content, version).where(
         f"doc_id IS NOT NULL AND length(content) >= {window}"
     )
-    with releasing_shuffles(docs.sparkSession):
+    spark, batch_bytes = docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch"
+    with releasing_shuffles(spark), configured(spark, batch_bytes, str(anchors.SEND_BYTES // 2)):
         repeated = materialize(_repeated_spans(texts, window, shard_bytes), "repeated-spans")
 
     spans_type = "array<struct<start: long, end: long>>"
@@ -182,7 +183,9 @@ def _search_homes(
     return [*spans, _spans_of(repeats, window)], run[run["split"]]
 
 
-def _search_shard(shard: pa.RecordBatch, window: int, whole_homes: bool) -> tuple[Spans, np.ndarray]:
+def _search_shard(
+    shard: pa.RecordBatch, window: int, whole_homes: bool
+) -> tuple[Spans, np.ndarray]:
     """The spans that repeat within the shard, and the sorted run of windows that may elsewhere."""
     doc_ids, versions, starts, split = (
         shard[name].to_numpy(zero_copy_only=False)
@@ -211,7 +214,8 @@ def _search_shard(shard: pa.RecordBatch, window: int, whole_homes: bool) -> tupl
     spans = places(edges[::2])
     spans["end"] = spans["start"] + edges[1::2] - edges[::2] + window - 1
 
-    undecided = positions[(holders == earliest) & (split | (not whole_homes))[stretch_at[positions]]]
+    may_recur = split | (not whole_homes)
+    undecided = positions[(holders == earliest) & may_recur[stretch_at[positions]]]
     run = np.empty(len(undecided), _occurrence(window))
     every_window = np.ndarray(max(len(data) - window, 0), f"S{window}", data, strides=(1,))
     run["bytes"], run["split"] = every_window[undecided], split[stretch_at[undecided]]
