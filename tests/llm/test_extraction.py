@@ -31,8 +31,11 @@ def extracted(spark, labeller, htmls) -> list[str]:
         ("<title>no</title>&amp;lt; &eacute;&#x41;&#66; a < b &odd;", ["&lt; éAB a < b &odd;"]),
         ("<p>a<span hidden>no</span>b<p style='display: none'>no</p><![odd]>c", ["ab", "c"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ("cut off" + '<a b="' * 200_000, ["cut off"]),
+        ("<P title='a>b' CLASS=x>a<svg/>b<svg><title/>no</svg>&#" + "9" * 5000, ["ab\ufffd"]),
         ("", []),
     ],
+    ids=range(9),
 )
 def test_blocks_of_untidy_markup(html, texts):
     assert [block.text for block in page_blocks(html)] == texts

@@ -4,7 +4,7 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML's elements by how they behave. All others are inline, and don't end a block.
@@ -12,7 +12,8 @@ BLOCK_TAGS = """address article aside blockquote body button caption center dd d
     dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu
     nav ol option p pre section select summary table td th tr ul""".split()
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio canvas iframe noscript script style svg template textarea title video".split())
+_RAW_TEXT = "iframe noscript script style textarea title".split()
+_UNSEEN = set("audio canvas svg template video".split())
 _CONTAINERS = set("article aside body div footer form header main nav section td".split())
 _ENDED_BY = {
     "li": ("li",),
@@ -46,6 +47,18 @@ NAME_SLOTS = 64
 WRAPPER_SHARE = 0.8
 
 _TAG_BITS = {tag: 1 << i for i, tag in enumerate(BLOCK_TAGS)}
+
+# Whatever is left open runs to the end of the page, as in browsers. So nothing is scanned twice,
+# whereas the standard library's parser takes quadratic time over unclosed tags.
+_MARKUP = re.compile(
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
+    |(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    |[!?/][^>]*+>?)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_HUGE_NUMBER = re.compile(r"&#\d{100,};?")
 _NAME_WORD = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -96,9 +109,8 @@ def _page_wrapper(blocks: list[Block]) -> int:
     return next((tag for tag in titled if sizes[tag] > WRAPPER_SHARE * sizes.total()), 0)
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self, wrapper: int = 0):
-        super().__init__()
         self.wrapper, self.tags_read = wrapper, 0
         self.blocks: list[Block] = []
         self.parts: list[str] = []
@@ -108,25 +120,34 @@ class _BlockReader(HTMLParser):
         self.open = Counter()
 
     def read(self, html: str) -> list[Block]:
-        self.feed(html)
-        self.close()
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self.add_text(html[position : markup.start()])
+            position, (is_end, tag, attributes) = markup.end(), markup.groups("")
+            tag = tag.lower()
+            if is_end:
+                self.close_tag(tag)
+            elif tag in _RAW_TEXT_ENDS and not self.open["svg"]:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).end()
+            elif tag in _VOID:
+                self.add_text(" " if tag in ("br", "hr") else "")
+            elif tag not in ("", "html", "head", "body"):
+                self.open_tag(tag, attributes)
+        self.add_text(html[position:])
         self.end_block()
         return self.blocks
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _VOID:
-            if tag in ("br", "hr"):
-                self.handle_data(" ")
-            return
-        if tag in ("html", "head", "body"):
+    def open_tag(self, tag: str, attributes: str) -> None:
+        if tag in _UNSEEN and attributes.endswith("/"):
             return
         if tag in _TAG_BITS and tag not in ("button", "select", "option"):
             ended = ("p", *_ENDED_BY.get(tag, ()))
             while (current := self.stack[-1][1]) and current.tag in ended:
-                self.handle_endtag(current.tag)
+                self.close_tag(current.tag)
         parent = self.stack[-1][1]
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         self.tags_read += 1
-        element = parent and _child(parent, tag, dict(attrs), self.tags_read == self.wrapper)
+        element = parent and _child(parent, tag, values, self.tags_read == self.wrapper)
         if element and element is not parent:
             if element.cues & FURNITURE:
                 element.furniture_from = parent.furniture_from or self.tags_read
@@ -134,10 +155,10 @@ class _BlockReader(HTMLParser):
         self.stack.append((tag, element))
         self.open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close_tag(self, tag: str) -> None:
         if not self.open[tag]:
-            if tag == "p":
-                self.end_block()
+            if tag in ("p", "br"):
+                self.add_text(" ")
             return
         closed = None
         while closed != tag:
@@ -146,14 +167,12 @@ class _BlockReader(HTMLParser):
             closed, _ = self.stack.pop()
             self.open[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if self.stack[-1][1]:
-            self.parts.append(data)
-            self.linked += len(data) if self.open["a"] else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read `<![...` as a comment, where the base class may raise."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, text: str) -> None:
+        if text and self.stack[-1][1]:
+            if "&" in text:
+                text = unescape(_HUGE_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
+            self.parts.append(text)
+            self.linked += len(text) if self.open["a"] else 0
 
     def end_block(self) -> None:
         if self.parts:
