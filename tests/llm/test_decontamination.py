@@ -77,9 +77,9 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, index_bytes):
 
 
 def test_whole_texts_split_into_question_and_answer(spark):
-    benchmark = spark.createDataFrame([(1, "a b\nc d"), (2, "a"), (3, None)], ["item_id", "text"])
-    items = by_id(split_items(benchmark), "item_id")
-    assert items == [(1, "a b c", "d"), (2, "a", ""), (3, "", "")]
+    texts = list(enumerate(["why? a b", "a b\nc d", "a", None]))
+    items = by_id(split_items(spark.createDataFrame(texts, ["item_id", "text"])), "item_id")
+    assert items == [(0, "why?", "a b"), (1, "a b c", "d"), (2, "a", ""), (3, "", "")]
 
 
 def test_dropping_keeps_columns_and_empty_tables_work(spark):

@@ -66,6 +66,7 @@ def test_copies_passages_and_odd_rows(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, base, base[:900] + "#" + base[900:], base[2000:2049] + "!"]
     texts += [f"{prose(random, 5)} {passage[: random.randint(40, 90)]}" for _ in range(4000)]
     texts += ["x" * 49, "x" * 50, "x" * 51, prose(random, 30_000) + base]
+    texts += ["ab " * 100_000, "ab " * 50_000 + "#" + "ab " * 50_000, passage * 3000]
     ids = random.sample(range(-500, 5000), len(texts))
     rows = [*zip(ids, texts), (ids[20], base), (ids[21], passage * 2), (None, base)]
     assert_matches_plain(spark, rows, 50)

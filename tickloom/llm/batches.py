@@ -17,13 +17,16 @@ CHUNK_BYTES = 1 << 19
 
 
 def per_text(function: Callable[[list[str]], pa.Array], text: str, result_type: str) -> Column:
-    """Apply `function` to the column `text`, a chunk of whole texts at a time. Null is empty."""
+    """Apply `function` to the column `text`, a chunk of whole texts at a time.
+
+    Null is the empty text, and bytes that are not UTF-8 become replacement characters.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
         chunks = slices_of(pc.binary_length(texts).to_numpy() + 64, CHUNK_BYTES)
         return pa.concat_arrays([function(texts[chunk].to_pylist()) for chunk in chunks])
 
-    return F.arrow_udf(apply, result_type)(or_empty(text))
+    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(or_empty(text)))
 
 
 def per_bucket(

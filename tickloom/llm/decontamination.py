@@ -60,9 +60,14 @@ class LeakRules:
 
 
 def split_items(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
-    """`item_id, question, answer` for items given as one `text` that ends in its answer."""
+    """`item_id, question, answer` for items given as one `text` that ends in its answer.
+
+    The answer follows the first word that ends in a question mark. Without one, it is the last
+    `answer_share` of the words.
+    """
     words = F.col("words")
-    asked = F.ceil(F.size(words) * (1 - answer_share)).cast("int")
+    marked = F.array_position(F.transform(words, lambda word: word.endswith("?")), True)
+    asked = F.when(marked > 0, marked).otherwise(F.ceil(F.size(words) * (1 - answer_share)))
     return benchmark.select(
         "item_id", F.regexp_extract_all(or_empty("text"), F.lit(WORD), 0).alias("words")
     ).select(

@@ -164,24 +164,23 @@ def _word_likelihoods(words: Words, log_probabilities: np.ndarray) -> np.ndarray
     The n-grams of every order describe the same letters again, so the orders are averaged.
     """
     _, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
-    word, bucket = _ngrams(words, first)
-    logs = np.array([np.bincount(word, row[bucket], len(first)) for row in log_probabilities])
+    logs = np.zeros((len(log_probabilities), len(first)))
+    for word, bucket in _ngrams(words, first):
+        logs += [np.bincount(word, row[bucket], len(first)) for row in log_probabilities]
     relative = np.maximum((logs - logs.max(axis=0)) / MAX_ORDER, -20)
     return np.exp(relative).astype(np.float32).take(kind, axis=1)
 
 
-def _ngrams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram of the `chosen` words, with a blank at each end: its word and its bucket."""
-    padded = words.lengths[chosen] + 2
-    codes = words.codes[ranges(words.starts[chosen] - 1, padded)]
-    word, hashes = owners(padded), np.ones(len(codes) + 1, np.uint64)
-    in_words, buckets = [], []
-    for extra in range(MAX_ORDER):
-        hashes = combined(hashes[:-1], codes[extra:])
-        whole = word[extra:] == word[: len(hashes)]
-        in_words.append(word[extra:][whole])
-        buckets.append(hashes[whole] & (BUCKETS - 1))
-    return np.concatenate(in_words), np.concatenate(buckets).view(np.int64)
+def _ngrams(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the n-grams of the `chosen` words, with a blank at each end: their words and buckets."""
+    for some in slices_of(words.lengths[chosen], CHUNK_BYTES):
+        padded = words.lengths[chosen[some]] + 2
+        codes = words.codes[ranges(words.starts[chosen[some]] - 1, padded)]
+        word, hashes = owners(padded) + some.start, np.ones(len(codes) + 1, np.uint64)
+        for extra in range(MAX_ORDER):
+            hashes = combined(hashes[:-1], codes[extra:])
+            whole = word[extra:] == word[: len(hashes)]
+            yield word[extra:][whole], (hashes[whole] & (BUCKETS - 1)).view(np.int64)
 
 
 def _count_ngrams(
@@ -195,8 +194,8 @@ def _count_ngrams(
             for chunk in slices_of(pc.binary_length(texts).to_numpy() + 1, CHUNK_BYTES):
                 words = split_words(texts[chunk].to_pylist(), str.isalpha)
                 _, first, uses = np.unique(words.hashes, return_index=True, return_counts=True)
-                word, bucket = _ngrams(words, first)
-                total += np.bincount(bucket, uses[word], BUCKETS)
+                for word, bucket in _ngrams(words, first):
+                    total += np.bincount(bucket, uses[word], BUCKETS)
     for language, total in counts.items():
         seen = np.flatnonzero(total)
         cells = languages.index(language) * BUCKETS + seen

@@ -3,9 +3,9 @@
 1. `anchors.routes` deals the text that can repeat into shards, keeping equal windows together.
 2. Each shard builds its suffix array and common prefixes. Neighbours that share a whole window are
    equal there, and all but those of their first document are repeats.
-3. A window that other shards may hold too leaves each shard for one document only, in a sorted run.
-   The runs are merged by binary search: first those of one home's shards, inside its task, and
-   then, for windows with several homes, across the cluster.
+3. A window that other shards may hold too leaves each shard only once, in a sorted run. The runs
+   are merged by binary search: first those of one home's shards, inside its task, and then, for
+   windows with several homes, across the cluster.
 
 Every match is decided on the bytes themselves, so the result is exact.
 """
@@ -50,10 +50,11 @@ RUN_WINDOWS = 1 << 17
 
 Spans = dict[str, np.ndarray]
 
-_SPANS = "doc_id long, version long, start long, end long"
+_END_BYTES = 4
+_SPANS = "doc_id long, version long, start long, end long, recurs boolean"
 _FINDINGS = pa.schema(
-    {name: pa.int64() for name in ("doc_id", "version", "start", "end", "bucket")}
-    | {"run": pa.binary()}
+    dict.fromkeys(("doc_id", "version", "start", "end"), pa.int64())
+    | {"recurs": pa.bool_(), "bucket": pa.int64(), "run": pa.binary()}
 )
 
 
@@ -121,13 +122,14 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
         .select(across_shards.columns)
         .union(across_shards)
         .groupBy("doc_id", "version")
-        .agg(F.collect_list(F.struct("start", "end")).alias("found"))
+        .agg(F.collect_list(F.struct("start", "end", "recurs")).alias("found"))
     )
 
 
 def _occurrence(window: int) -> np.dtype:
+    """A window and its place. If it `recurs`, it also stands for equal ones in the same text."""
     place = [("doc_id", "i8"), ("version", "i8"), ("start", "i8")]
-    return np.dtype([("bytes", f"S{window}"), *place, ("split", "?")])
+    return np.dtype([("bytes", f"S{window}"), *place, ("split", "?"), ("recurs", "?")])
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -174,54 +176,75 @@ def _search_homes(
     stretches: pa.RecordBatch, window: int, shard_bytes: int
 ) -> tuple[list[Spans], np.ndarray]:
     """The spans that repeat within whole homes, and the sorted run of their other split windows."""
-    shards = list(slices_of(pc.binary_length(stretches["content"]).to_numpy(), shard_bytes))
-    found = [_search_shard(stretches[shard], window, len(shards) == 1) for shard in shards]
-    spans, runs = map(list, zip(*found))
-    if len(runs := [run for run in runs if len(run)] or runs[:1]) == 1:
+    cuts = list(slices_of(pc.binary_length(stretches["content"]).to_numpy(), shard_bytes))
+    spans, runs = [], []
+    for cut in cuts:
+        shard = _Shard(stretches[cut], window)
+        spans.append(shard.repeated_spans())
+        runs.append(shard.sorted_run(split_only=len(cuts) == 1))
+    if len(cuts) == 1:
         return spans, runs[0]
     run, repeats = _settle(runs)
     return [*spans, _spans_of(repeats, window)], run[run["split"]]
 
 
-def _search_shard(
-    shard: pa.RecordBatch, window: int, whole_homes: bool
-) -> tuple[Spans, np.ndarray]:
-    """The spans that repeat within the shard, and the sorted run of windows that may elsewhere."""
-    doc_ids, versions, starts, split = (
-        shard[name].to_numpy(zero_copy_only=False)
-        for name in ("doc_id", "version", "start", "split")
-    )
-    # Its number after each stretch ends common prefixes there, which saves rounds of doubling.
-    ended = [text + i.to_bytes(4, "little") for i, text in enumerate(shard["content"].to_pylist())]
-    data, lengths = np.frombuffer(b"".join(ended), np.uint8), np.array(list(map(len, ended)))
-    bounds, stretch_at = offsets_of(lengths), owners(lengths)
-
-    order, rank = suffix_array(data)
-    kinds = np.cumsum(common_prefixes(data, order, rank, window) < window)
-    whole = order + window + 4 <= bounds[stretch_at[order] + 1]
-    positions, firsts = order[whole], run_starts(kinds[whole])
-    holders = doc_ids[stretch_at[positions]]
-    earliest = np.repeat(np.minimum.reduceat(holders, firsts), np.diff(firsts, append=len(holders)))
-
-    def places(at: np.ndarray) -> dict[str, np.ndarray]:
-        own = stretch_at[at]
-        start = starts[own] + at - bounds[own]
-        return {"doc_id": doc_ids[own], "version": versions[own], "start": start}
-
-    repeated = np.zeros(len(data), bool)
-    repeated[positions[holders > earliest]] = True
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    spans = places(edges[::2])
-    spans["end"] = spans["start"] + edges[1::2] - edges[::2] + window - 1
-
-    may_recur = split | (not whole_homes)
-    undecided = positions[(holders == earliest) & may_recur[stretch_at[positions]]]
-    run = np.empty(len(undecided), _occurrence(window))
-    every_window = np.ndarray(max(len(data) - window, 0), f"S{window}", data, strides=(1,))
-    run["bytes"], run["split"] = every_window[undecided], split[stretch_at[undecided]]
-    for name, values in places(undecided).items():
-        run[name] = values
-    return spans, run
+class _Shard:
+    """The windows of some stretches in suffix order: their `positions`, `kinds` and documents."""
+
+    def __init__(self, stretches: pa.RecordBatch, window: int):
+        self.window = window
+        self.doc_ids, self.versions, self.starts, self.split = (
+            stretches[name].to_numpy(zero_copy_only=False)
+            for name in ("doc_id", "version", "start", "split")
+        )
+        # Its number after each stretch ends common prefixes there, which saves passes of doubling.
+        contents = enumerate(stretches["content"].to_pylist())
+        ended = [content + i.to_bytes(_END_BYTES, "little") for i, content in contents]
+        lengths = np.array(list(map(len, ended)))
+        self.data = np.frombuffer(b"".join(ended), np.uint8)
+        self.bounds, self.stretch_at = offsets_of(lengths), owners(lengths)
+
+        order, rank = suffix_array(self.data)
+        kinds = np.cumsum(common_prefixes(self.data, order, rank, window) < window)
+        whole = order + window + _END_BYTES <= self.bounds[self.stretch_at[order] + 1]
+        self.positions, self.kinds = order[whole], kinds[whole]
+        holders, firsts = self.doc_ids[self.stretch_at[self.positions]], run_starts(self.kinds)
+        earliest = np.minimum.reduceat(holders, firsts)
+        self.is_repeat = holders > np.repeat(earliest, np.diff(firsts, append=len(holders)))
+
+    def repeated_spans(self) -> Spans:
+        """The runs of windows that an earlier document in this shard has too."""
+        repeated = np.zeros(len(self.data), bool)
+        repeated[self.positions[self.is_repeat]] = True
+        begins, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+        spans = self._places(begins)
+        ends = spans["start"] + stops - begins + self.window - 1
+        return spans | {"end": ends, "recurs": np.zeros(len(ends), bool)}
+
+    def sorted_run(self, split_only: bool) -> np.ndarray:
+        """The other windows, or the split ones among them, once for each text that has them."""
+        stretch = self.stretch_at[self.positions]
+        slots = np.flatnonzero(~self.is_repeat & (self.split[stretch] | (not split_only)))
+        slots = slots[np.lexsort([self.versions[stretch[slots]], self.kinds[slots]])]
+        distinct = run_starts(self.versions[stretch[slots]], self.kinds[slots])
+        at = self.positions[slots[distinct]]
+        run = np.empty(len(at), _occurrence(self.window))
+        run["bytes"] = _windows(self.data, self.window)[at]
+        run["split"] = self.split[self.stretch_at[at]]
+        run["recurs"] = np.diff(distinct, append=len(slots)) > 1
+        for name, values in self._places(at).items():
+            run[name] = values
+        return run
+
+    def _places(self, at: np.ndarray) -> Spans:
+        own = self.stretch_at[at]
+        start = self.starts[own] + at - self.bounds[own]
+        return {"doc_id": self.doc_ids[own], "version": self.versions[own], "start": start}
+
+
+def _windows(data: np.ndarray | bytes, window: int) -> np.ndarray:
+    """A view of every window of `data`."""
+    return np.ndarray(max(len(data) - window + 1, 0), f"S{window}", data, strides=(1,))
 
 
 def _settle(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -246,12 +269,13 @@ def _send_runs(runs: list[np.ndarray], window: int, buckets: int) -> Iterator[pa
 
 
 def _spans_of(windows: np.ndarray, window: int) -> Spans:
-    """Single repeated windows as spans, joining those that touch."""
-    order = np.lexsort([windows[name] for name in ("start", "version", "doc_id")])
-    doc_ids, versions, starts = (windows[name][order] for name in ("doc_id", "version", "start"))
-    first = np.flatnonzero(changes(doc_ids, versions) | (np.diff(starts, prepend=0) > window))
-    ends = np.maximum.reduceat(starts, first) + window
-    return dict(doc_id=doc_ids[first], version=versions[first], start=starts[first], end=ends)
+    """Single repeated windows as spans, joining those that touch unless one `recurs`."""
+    ordered = windows[["recurs", "doc_id", "version", "start"]]
+    ordered = ordered[np.lexsort([ordered[name] for name in reversed(ordered.dtype.names)])]
+    recurs, doc_ids, versions, starts = (ordered[name] for name in ordered.dtype.names)
+    apart = recurs | changes(doc_ids, versions) | (np.diff(starts, prepend=0) > window)
+    ends = np.maximum.reduceat(starts, np.flatnonzero(apart)) + window
+    return {name: ordered[name][apart] for name in ordered.dtype.names} | {"end": ends}
 
 
 def _findings(columns: dict) -> pa.RecordBatch:
@@ -263,19 +287,34 @@ def _findings(columns: dict) -> pa.RecordBatch:
 
 def _cut_out(contents: pa.Array, found: pa.Array) -> pa.Array:
     bounds = offsets_of(found.value_lengths().fill_null(0).to_numpy())
-    starts, ends = (field.to_numpy() for field in found.flatten().flatten())
-    kept, counts, edges = [None] * len(contents), np.zeros(len(contents), int), [starts[:0]]
+    fields = [field.to_numpy(zero_copy_only=False) for field in found.flatten().flatten()]
+    kept, counts, edges = [None] * len(contents), np.zeros(len(contents), int), [bounds[:0]]
     for row in np.flatnonzero(np.diff(bounds)):
-        order = bounds[row] + np.argsort(starts[bounds[row] : bounds[row + 1]])
-        begin, reach = starts[order], np.maximum.accumulate(ends[order])
-        gaps = np.flatnonzero(begin[1:] > reach[:-1])
-        cuts = np.column_stack([begin[np.append(0, gaps + 1)], reach[np.append(gaps, -1)]]).ravel()
-        content, points = contents[row].as_py(), [0, *cuts.tolist(), None]
+        content = contents[row].as_py()
+        cuts = _cuts(content, *(field[bounds[row] : bounds[row + 1]] for field in fields))
+        points = [0, *cuts.tolist(), None]
         kept[row] = b"".join(content[a:b] for a, b in zip(points[::2], points[1::2]))
-        counts[row] = len(gaps) + 1
+        counts[row] = len(cuts) // 2
         edges.append(cuts)
     edges = np.concatenate(edges)
     spans = struct_of(start=edges[::2].copy(), end=edges[1::2].copy())
     return struct_of(
         kept=pa.array(kept, pa.binary()), spans=pa.ListArray.from_arrays(offsets_of(counts), spans)
     )
+
+
+def _cuts(content: bytes, starts: np.ndarray, ends: np.ndarray, recurs: np.ndarray) -> np.ndarray:
+    """The start and end of each maximal run that the spans, and their recurrences, cover."""
+    if recurs.any():
+        window = (ends - starts)[recurs][0]
+        every = _windows(content, window)
+        wanted, equal = np.unique(every[starts[recurs]]), np.zeros(len(every), bool)
+        for first in range(0, len(every), SHARD_BYTES):
+            some = every[first : first + SHARD_BYTES]
+            equal[first : first + len(some)] = wanted[wanted[:-1].searchsorted(some)] == some
+        again = np.flatnonzero(np.diff(equal, prepend=False, append=False))
+        starts, ends = np.append(starts, again[::2]), np.append(ends, again[1::2] + window - 1)
+    order = np.argsort(starts)
+    begin, reach = starts[order], np.maximum.accumulate(ends[order])
+    gaps = np.flatnonzero(begin[1:] > reach[:-1])
+    return np.column_stack([begin[np.append(0, gaps + 1)], reach[np.append(gaps, -1)]]).ravel()

@@ -75,6 +75,8 @@ def merge_runs(runs: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarra
         return runs[0]
     keys, values = merge_runs(runs[: len(runs) // 2])
     more_keys, more_values = merge_runs(runs[len(runs) // 2 :])
+    if not len(keys):
+        return more_keys, more_values
     slots = np.searchsorted(keys, more_keys)
     known = keys[np.minimum(slots, len(keys) - 1)] == more_keys
     values = values.copy()

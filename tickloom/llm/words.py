@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tickloom.llm.batches import offsets_of, owners, scrambled
+from tickloom.llm.batches import CHUNK_BYTES, offsets_of, owners, ranges, scrambled, slices_of
 
 
 @dataclass(frozen=True)
@@ -50,13 +50,16 @@ def split_words(texts: Sequence[str], in_word: Callable[[str], bool] = str.isaln
     inside = codes > 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    firsts = offsets_of(lengths)
-    places = np.arange(firsts[-1]) - np.repeat(firsts[:-1], lengths)
-    sums = np.add.reduceat(scrambled((places << 21 | codes[inside]).view(np.uint64)), firsts[:-1])
+    hashes = np.empty(len(starts), np.uint64)
+    for some in slices_of(lengths, CHUNK_BYTES):
+        places = ranges(np.zeros_like(lengths[some]), lengths[some])
+        letters = places << 21 | codes[np.repeat(starts[some], lengths[some]) + places]
+        firsts = offsets_of(lengths[some])[:-1]
+        hashes[some] = scrambled(np.add.reduceat(scrambled(letters.view(np.uint64)), firsts))
 
     text_starts = offsets_of(np.array([len(text) + 1 for text in texts], np.int64)) + 1
     per_text = np.diff(np.searchsorted(starts, text_starts))
-    return Words(codes, starts, lengths, scrambled(sums), text_starts[:-1], per_text)
+    return Words(codes, starts, lengths, hashes, text_starts[:-1], per_text)
 
 
 def combined(first: np.ndarray, second: np.ndarray, kind: int = 0) -> np.ndarray:
