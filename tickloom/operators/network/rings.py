@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_summary, suffixed
-from tickloom.operators.network.iteration import both_ways, partner_counts
+from tickloom.operators.network.iteration import partner_counts
 from tickloom.sources.scratch import materialize, materialize_measured, release
 
 # Links from a login to the root of its group. A chain shrinks to 1 / (radius + 1) with each step.
