@@ -1,3 +1,3 @@
 """Trade surveillance and exchange-rate history on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

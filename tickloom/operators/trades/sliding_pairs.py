@@ -55,7 +55,9 @@ def _contending_instants(openings: DataFrame, seconds: float, more_than: int) ->
 
 def _qualifying_overlaps(holdings: DataFrame, more_than: int) -> DataFrame:
     """Of two overlapping stretches, one starts inside the other; that is a range lookup."""
-    kinds = holdings.select(*BUCKET, "holding").distinct()
+    kinds = holdings.groupBy(*BUCKET, "holding").agg(
+        F.min("low").alias("first_start"), F.max("low").alias("last_start")
+    )
     matches = (
         suffixed(kinds, "1", BUCKET)
         .join(suffixed(kinds, "2", BUCKET), BUCKET)
@@ -66,8 +68,8 @@ def _qualifying_overlaps(holdings: DataFrame, more_than: int) -> DataFrame:
     ranges = (
         holdings.withColumnRenamed("holding", "holding1")
         .join(matches, [*BUCKET, "holding1"])
-        .withColumn("is_capped", F.expr(is_capped))
-        .drop("holding1")
+        .where("low <= last_start2 AND high >= first_start2")
+        .selectExpr(*PARTY, "holding2", "low", "high", "pair_count", f"{is_capped} AS is_capped")
     )
     starts = holdings.selectExpr(*BUCKET, "holding AS holding2", "low AS at", "login AS partner")
     return (

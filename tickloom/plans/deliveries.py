@@ -1,7 +1,6 @@
 """Queries that check and load the CSV deliveries in a data folder, or write CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.jobs import rate_loads, rate_steps, trade_loads, trade_reports
 from tickloom.operators.joins import union_all
@@ -26,9 +25,8 @@ def trade_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiline_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read whole CSV files into typed records; of a malformed file, only its first bad record."""
-    files = read_input(spark, data_dir, "trade_csv_files").withColumn("delivery_no", F.lit(0))
-    folders = unpack_deliveries(files, scratch_path(spark, "landing")).values()
-    lines = [read_csv_delivery(spark, folder).lines for folder in folders]
+    folders = _landed_deliveries(spark, data_dir)
+    lines = in_parallel(spark, lambda folder: read_csv_delivery(spark, folder).lines, folders)
     nothing = spark.createDataFrame([], columns(CSV_LINES, file_id=BIGINT))
     parsed = materialize(delivery.parse_lines(union_all(lines or [nothing])), "records")
     return delivery.records_or_first_fault(parsed)
