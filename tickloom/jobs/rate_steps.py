@@ -45,7 +45,9 @@ def load_logged_quotes(store: RateStore) -> None:
     """Append the new hours of the quotes that the raw log has gained since the last load."""
 
     def load(logged: DataFrame, label: str) -> None:
-        append_new_hours(logged.where("quote IS NOT NULL").select("quote.*"), store, label)
+        parsed = "coalesce(quote, raise_error('a response was logged without being parsed')) quote"
+        quotes = logged.selectExpr(parsed).select("quote.*").where("date_time IS NOT NULL")
+        append_new_hours(quotes, store, label)
 
     _pass_on(store.raw, store.hourly, load)
 

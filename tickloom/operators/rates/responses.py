@@ -82,11 +82,11 @@ def quotes_with_defaults(parsed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
 def raw_log_rows(checked: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each accepted response verbatim, with its fetch time in whole seconds and its local day.
 
-    `parse_live` rows also keep their `quote` as an hourly row, or null, so that none is parsed
-    twice.
+    `parse_live` rows also keep their `quote` as an hourly row, so that no body is parsed twice. An
+    unusable quote has no `date_time`.
     """
-    hourly_row = F.struct(local_hour("quoted_at", zone).alias("date_time"), "currency_pair", "rate")
-    quote = F.when(F.isnull("reason"), hourly_row).alias("quote")
+    hour = F.when(F.isnull("reason"), local_hour("quoted_at", zone))
+    quote = F.struct(hour.alias("date_time"), "currency_pair", "rate").alias("quote")
     return checked.where("failure IS NULL").select(
         floor_instant("fetched_at", SECOND).alias("date_time"),
         F.col("body").alias("raw_response"),

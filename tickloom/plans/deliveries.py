@@ -6,7 +6,7 @@ from tickloom.jobs import rate_loads, rate_steps, trade_loads, trade_reports
 from tickloom.operators.joins import union_all
 from tickloom.operators.trades import delivery
 from tickloom.schemas import ANY_TRADE_ROW, BIGINT, CSV_LINES, TRADE_TABLES, columns
-from tickloom.session import spread
+from tickloom.session import in_parallel, spread
 from tickloom.sources.catalog import column_profiles
 from tickloom.sources.deliveries import read_csv_delivery, unpack_deliveries
 from tickloom.sources.inputs import read_input, read_trade_logs
