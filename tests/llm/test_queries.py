@@ -57,8 +57,18 @@ def empty_corpus(tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty-corpus"))
 
 
+@pytest.fixture
+def workers_without_the_library(spark, tmp_path_factory, monkeypatch):
+    """Python workers that find neither the working folder nor an installed copy of the library."""
+    folder = tmp_path_factory.getbasetemp() / "no-library"
+    folder.mkdir(exist_ok=True)
+    (folder / "tickloom.py").write_text("raise ImportError('not installed on this executor')")
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONPATH", str(folder))
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONSAFEPATH", "1")
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_every_odd_row_gets_one_result(spark, odd_corpus, query):
+def test_every_odd_row_gets_one_result(spark, odd_corpus, workers_without_the_library, query):
     assert sorted(row[0] for row in query(spark, odd_corpus).collect()) == list(range(21))
 
 

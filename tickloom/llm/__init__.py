@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its tasks, so executors need not have this package installed.
+# Task code travels with its tasks, so executors need not have this package installed. It must
+# therefore refer to functions and constants of this subpackage only, and never to a whole module.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

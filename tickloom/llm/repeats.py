@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm import anchors
+from tickloom.llm.anchors import SEND_BYTES, STRETCH, routes
 from tickloom.llm.batches import (
     changes,
     offsets_of,
@@ -74,7 +74,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_B
         f"doc_id IS NOT NULL AND length(content) >= {window}"
     )
     spark, batch_bytes = docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch"
-    with releasing_shuffles(spark), configured(spark, batch_bytes, str(anchors.SEND_BYTES // 2)):
+    with releasing_shuffles(spark), configured(spark, batch_bytes, str(SEND_BYTES // 2)):
         repeated = materialize(_repeated_spans(texts, window, shard_bytes), "repeated-spans")
 
     spans_type = "array<struct<start: long, end: long>>"
@@ -95,9 +95,9 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
     width = shuffle_width(texts.sparkSession)
     (size,) = texts.agg(F.sum(F.length("content"))).first()
     buckets = width * math.ceil((size or 1) / BUCKET_BYTES / width)
-    routes = materialize(anchors.routes(texts.drop("version"), window, buckets), "shard-routes")
+    routed = materialize(routes(texts.drop("version"), window, buckets), "shard-routes")
     findings = materialize(
-        texts.join(routes, "doc_id")
+        texts.join(routed, "doc_id")
         .mapInArrow(
             partial(_cut_stretches, window=window),
             "home long, doc_id long, version long, start long, split boolean, content binary",
@@ -136,7 +136,7 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
     for batch in batches:
         for rows in slices_of(pc.binary_length(batch["content"]).to_numpy(), 8 * SHARD_BYTES):
             docs = batch[rows]
-            per_doc = [np.frombuffer(own, anchors.STRETCH) for own in docs["stretches"].to_pylist()]
+            per_doc = [np.frombuffer(own, STRETCH) for own in docs["stretches"].to_pylist()]
             found, doc = np.concatenate(per_doc), owners([len(own) for own in per_doc])
             contents, starts = docs["content"].to_pylist(), found["start"].astype(np.int64)
             ends = starts + found["windows"] + window - 1
