@@ -116,6 +116,11 @@ def mirrors_in_five_news_trades(spark, logins):
     return mirrors.mirrored_accounts(as_trades(crowd)), 0
 
 
+def a_hub_that_mirrors_a_crowd(spark, logins):
+    crowd = generated_openings(spark, 2 * logins, "id % 2 * id", "id % 2", micros="id")
+    return mirrors.mirrored_accounts(as_trades(crowd)).where(f"trades1 = {logins}"), logins
+
+
 def similar_in_four_news_trades(spark, logins):
     bucket = "if(id % 6 < 4, id % 6, id)"
     crowd = generated_openings(spark, 6 * logins, "id div 6", 0, f"{bucket} * 30000000")
@@ -145,6 +150,7 @@ def one_position_on_both_sides(spark, deals):
     "crowded",
     [
         mirrors_in_five_news_trades,
+        a_hub_that_mirrors_a_crowd,
         similar_in_four_news_trades,
         crowds_just_a_window_apart,
         a_busy_login_with_active_partners,

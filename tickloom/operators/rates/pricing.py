@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import join_salted
 from tickloom.operators.rates.series import daily_values, per_pair
 from tickloom.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def with_known_rates(trades: DataFrame, history: DataFrame) -> DataFrame:
     )
     at_close = calendar.selectExpr("symbol", "day AS close_day", "rate AS close_rate")
     return (
-        trades.join(horizons, "symbol")
+        join_salted(trades, horizons, ["symbol"], spread_by="open_time")
         .selectExpr(
             "*",
             "if(open_time IS NOT NULL, least(date(open_time), horizon), NULL) AS open_day",

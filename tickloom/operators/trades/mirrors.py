@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_div, slots_between, to_micros
+from tickloom.functions.numbers import total
 from tickloom.operators.joins import join_summary, pairs_between_cells, suffixed
 from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR
 from tickloom.operators.trades.openings import market_trades, with_micros
@@ -26,6 +27,7 @@ from tickloom.sources.scratch import materialize
 _CELLS_PER_BLOCK = 8
 
 _TIMES = ("opened", "closed")
+_CELL_PAIR = ("cell1", "cell2", "size1", "size2")
 
 
 def mirrored_accounts(
@@ -89,19 +91,30 @@ def _facing_cells(points: DataFrame, reach: int) -> DataFrame:
         suffixed(buys, "1", block)
         .join(suffixed(sells, "2", block), block)
         .where(f"greatest({', '.join(gaps)}) <= {reach}")
-        .select("symbol", "cell1", "cell2", "size1", "size2")
     )
 
 
 def _with_crowd(points: DataFrame, reach: int) -> DataFrame:
-    """The points that face any others, with the number of those as `crowd`."""
+    """The points that face any others, with the number of those as `crowd`.
+
+    A login's points that mirror everything which their cell faces become copies of one point, so a
+    busy account's burst meets a crowd only once.
+    """
+    bounds = {f"{f.__name__}_{time}": f for time in _TIMES for f in (F.min, F.max)}
+    facts = ", ".join(f"{name}{{0}}" for name in ("size", *bounds)).format
     crowds = (
         _facing_cells(points, reach)
-        .selectExpr("symbol", "stack(2, cell1, size2, cell2, size1) AS (cell, size)")
+        .selectExpr("symbol", f"stack(2, cell1, {facts(2)}, cell2, {facts(1)}) (cell, {facts('')})")
         .groupBy("symbol", "cell")
-        .agg(F.sum("size").alias("crowd"))
+        .agg(F.sum("size").alias("crowd"), *(f(name).alias(name) for name, f in bounds.items()))
+    )
+    to_all = " AND ".join(f"{t} BETWEEN max_{t} - {reach} AND min_{t} + {reach}" for t in _TIMES)
+    return (
+        join_summary(points, crowds, ["symbol", "cell"], "inner")
+        .groupBy("symbol", "cell", "login", "crowd", F.expr(f"if({to_all}, NULL, ticket) own"))
+        .agg(total("copies"), *(F.min(name).alias(name) for name in ("ticket", *_TIMES)))
+        .drop("own")
     )
-    return join_summary(points, crowds, ["symbol", "cell"], "inner")
 
 
 def _most_crowded(points: DataFrame, reach: int, close_pairs: int) -> DataFrame:
@@ -129,7 +142,7 @@ def _neighbours(points: DataFrame, aside: DataFrame, reach: int) -> DataFrame:
         .drop("aside", "crowd")
     )
     facing = _facing_cells(members, reach).where("NOT (cell1.aside AND cell2.aside)")
-    return pairs_between_cells(members, facing, ["symbol"])
+    return pairs_between_cells(members, facing.select("symbol", *_CELL_PAIR), ["symbol"])
 
 
 def _among_aside(pairs: DataFrame, aside: DataFrame, reach: int) -> DataFrame:
