@@ -1,6 +1,7 @@
 """Folders of CSV files: reading, loading and reporting. All files are made up for the tests."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -91,9 +92,11 @@ def test_report_changes_equal_the_difference_of_both_reports(spark, request, tab
 
 def test_an_update_survives_a_stop_at_every_write(spark, awkward_dir, store, tmp_path):
     trade_loads.adopt_tables(read_trade_logs(spark, awkward_dir).by_name(), store)
-    files = read_input(spark, awkward_dir, "trade_csv_files").where("delivery_no = 7")
+    files = read_input(spark, awkward_dir, "trade_csv_files").where("delivery_no > 0")
     folders = unpack_deliveries(files, str(tmp_path / "in")).values()
-    run_with_stops(lambda: trade_reports.update_reports(folders, store, str(tmp_path / "out")))
+    update = partial(trade_reports.update_reports, folders, store, str(tmp_path / "out"))
+    run_with_stops(update)
+    update()
 
     (tmp_path / "before").mkdir()
     inputs = {name: rows_of(read_input(spark, awkward_dir, name)) for name in TRADE_TABLES}
@@ -102,7 +105,7 @@ def test_an_update_survives_a_stop_at_every_write(spark, awkward_dir, store, tmp
     assert store.outcomes.read().count() == files.count()
     for name, rows in plain_load(before)[1].items():
         assert_rows(store.tables[name].read(), rows)
-    landed = sorted(file.read_bytes() for file in (tmp_path / "in" / "7").glob("*.csv"))
+    landed = sorted(file.read_bytes() for file in tmp_path.glob("in/*/*.csv"))
     assert landed == sorted(row.content.encode() for row in files.collect())
 
 

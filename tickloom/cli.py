@@ -364,7 +364,7 @@ def _lines(spark: SparkSession, delivery: str, format: str):
 
 
 def _show_refused(store: TradeStore, deliveries: list[str]) -> None:
-    files = store.outcomes.read().drop("digest", "rows_loaded", "table_rows")
+    files = store.outcomes.read().drop("load", "digest", "rows_loaded", "table_rows")
     refused = files.where(files.delivery.isin(deliveries) & files.outcome.isin(*FILE_FAULTS))
     print("Refused files:")
     refused.orderBy("delivery", "file_id").show(truncate=60)

@@ -123,6 +123,7 @@ class TradeStore(Store):
                 self.intake_files.schema[:-1],
                 columns(outcome=TEXT, rows_loaded=BIGINT, table_rows=BIGINT),
                 first_bad,
+                load=TEXT,
             ),
         )
         counts = columns(file_name=TEXT, lines=BIGINT, bad_lines=BIGINT, refused=BOOLEAN)
