@@ -52,6 +52,14 @@ def odd_corpus(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def keyless_corpus(tmp_path_factory, odd_corpus) -> str:
+    """The odd tables with every row repeated, and two rows of nothing but nulls."""
+    tables = {name: rows_of(pq.read_table(input_path(odd_corpus, name))) for name in SCHEMAS}
+    doubled = {name: [*rows, ()] * 2 for name, rows in tables.items()}
+    return write_corpus(tmp_path_factory.mktemp("keyless-corpus"), **doubled)
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty-corpus"))
@@ -68,8 +76,9 @@ def workers_without_the_library(spark, tmp_path_factory, monkeypatch):
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_every_odd_row_gets_one_result(spark, odd_corpus, workers_without_the_library, query):
-    assert sorted(row[0] for row in query(spark, odd_corpus).collect()) == list(range(21))
+def test_every_odd_row_gets_one_result(spark, keyless_corpus, workers_without_the_library, query):
+    ids = Counter(row[0] for row in query(spark, keyless_corpus).collect())
+    assert ids == dict.fromkeys([*range(21), None], 2)
 
 
 @pytest.mark.parametrize("tables", ["regular_dir", "odd_corpus"])
@@ -140,7 +149,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(row.shard for row in docs.collect()) == dict.fromkeys(range(24), 15)
 
 
-@pytest.mark.parametrize("tables", ["odd_corpus", "empty_corpus"])
+@pytest.mark.parametrize("tables", ["keyless_corpus", "empty_corpus"])
 def test_the_pipeline_takes_odd_and_empty_tables(spark, request, tables):
     result = corpus_pipeline.run(spark, request.getfixturevalue(tables))
     assert result.columns == [*SCHEMAS["documents"], "shard", "slot"]

@@ -74,10 +74,12 @@ def pieces_of(segments: list[Segment], window: int) -> np.ndarray:
     doc_ids, skipped, contents = zip(*segments)
     data = np.frombuffer(b"".join(contents), np.uint8)
     starts = offsets_of(np.array([len(content) for content in contents]))
+    # Longer inner strings match less often by chance, but make more pieces.
     inner = (3 * window + 4) // 5
     hashes = _sliding(data.astype(np.uint64), inner, _joined_hash)
     anchors = _sliding(scrambled(hashes), window - inner + 1, lambda a, b, _: np.minimum(a, b))
 
+    # A piece also ends at intervals, to bound its length, and where windows leave its segment.
     first = np.append(changes(anchors), True)
     first[:: PAGE_BYTES * 16] = True
     first[starts[:-1]] = first[starts[1:] - window + 1] = True

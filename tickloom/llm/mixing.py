@@ -98,7 +98,7 @@ def fit_mix(
 
     `weights` has `source, weight`. The sources divide `share` times all words by weight. No target
     exceeds `max_copies` times its source's size; the excess goes to the others, again by weight.
-    The words taken from a source miss its target by at most half a document.
+    The words taken from a source miss its target by at most half a document, with its repeats.
 
     Null is a source like any other. A source without a positive weight gets no words. A document
     without words is bound by no target and is taken once. Repeated rows each count, and get equal

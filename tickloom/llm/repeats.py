@@ -115,8 +115,8 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
         runs = [np.frombuffer(run, _occurrence(window)) for run in table["run"].to_pylist()]
         return pa.table(_spans_of(_settle(runs)[1], window))
 
-    runs = findings.where("bucket IS NOT NULL").select("bucket", "run")
-    across_shards = per_bucket(runs, merge_bucket, _SPANS)
+    sent = findings.where("bucket IS NOT NULL").select("bucket", "run")
+    across_shards = per_bucket(sent, merge_bucket, _SPANS)
     return (
         findings.where("bucket IS NULL")
         .select(across_shards.columns)
