@@ -1,8 +1,8 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the `labels` and
-`benchmark` tables. All but the last return the columns that they were given. A stage that is given
-no rows returns none.
+`benchmark` tables. All but the last return the columns that they were given, whatever their names.
+Texts are read whole, and a null text counts as empty. A stage that is given no rows returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +18,39 @@ SHARDS = 24
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the labels that are not held out, finds toxic."""
+    """Drop what a classifier, fitted on the labels that are not held out, finds toxic.
+
+    Only the text counts, so repeated rows share a verdict, and empty texts score as the bias alone.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     return toxicity.drop_toxic(spread(docs), toxicity.fit_toxicity(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Texts without words are one group."""
+    """Keep the first document of each SimHash group.
+
+    Texts without words are one group. A repeated row stays once, and rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item. Empty texts stay; repeats fare alike."""
     items = decontamination.split_items(read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, items)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document 0 to 3 times, so that the sources, null last, weigh 1, 2, 3, 1, ..."""
+    """Take each document 0 to 3 times, so that the sources, null last, weigh 1, 2, 3, 1, ...
+
+    An empty text is taken once. Repeated rows each count towards their source's size.
+    """
     sized = mixing.document_sizes(docs)
     return mixing.mixed_documents(docs, mixing.fit_mix(sized, mixing.cyclic_weights(sized)))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, and every copy of it, its own `shard` and `slot`."""
+    """Give every row, and every copy of it, a `shard` and `slot`, replacing columns so named."""
     return sharding.shuffle_into_shards(docs, SHARDS)
 
 
