@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tickloom.llm import toxicity
-from tickloom.llm.sampling import collect_texts, sample_keys
+from tickloom.llm.sampling import bounded_texts, sample_keys
 
 LABELS = "doc_id long, toxic int"
 
@@ -62,7 +62,8 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     assert len(set(keys)) == 100
     assert sample_keys(spark.range(50_000).repartition(7), 100).collect() == keys
     texts = documents(spark, [f"{i:010}" for i in range(500)] + ["copy"] * 500)
-    sample = collect_texts(texts, "text", max_rows=100, max_bytes=10**6)
-    assert len(set(sample)) == 100
-    assert collect_texts(texts.repartition(7), "text", 100, 10**6) == sample
-    assert sum(map(len, collect_texts(texts, "text", 100, 255))) in range(245, 256)
+    sample = set(bounded_texts(texts, "text", max_rows=100, max_bytes=10**6).collect())
+    assert len(sample) == 100
+    assert set(bounded_texts(texts.repartition(7), "text", 100, 10**6).collect()) == sample
+    few = bounded_texts(texts, "text", max_rows=100, max_bytes=255).collect()
+    assert sum(len(row.text) for row in few) in range(245, 256)

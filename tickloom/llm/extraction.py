@@ -20,7 +20,7 @@ from tickloom.llm.batches import offsets_of, per_text, struct_of
 from tickloom.llm.columns import with_fields
 from tickloom.llm.html_blocks import BLOCK_TAGS, CUES, FURNITURE, NAME_SLOTS, Block, page_blocks
 from tickloom.llm.layouts import PageComposer, labelled_by_markup
-from tickloom.llm.sampling import collect_texts, sample_keys
+from tickloom.llm.sampling import bounded_texts, sample_keys
 from tickloom.llm.words import split_words
 from tickloom.sources.scratch import materialize
 
@@ -46,7 +46,8 @@ def fit_block_labeller(
     """
     drawn = F.broadcast(sample_keys(pages.select("page_id"), max_pages))
     sample = materialize(pages.join(drawn, "page_id", "left_semi").select("html"), "sampled-pages")
-    parsed = [page_blocks(html) for html in collect_texts(sample, "html", max_pages, max_bytes)]
+    htmls = bounded_texts(sample, "html", max_pages, max_bytes).select("ticket", "text").collect()
+    parsed = [page_blocks(html) for _, html in sorted(htmls)]
     composer = PageComposer([word for page in parsed for b in page for word in b.text.split()])
     labelled = [composer.page() for _ in range(COMPOSED_PAGES)]
     labelled += filter(None, map(labelled_by_markup, parsed))

@@ -24,10 +24,10 @@ def sample_keys(keys: DataFrame, max_rows: int) -> DataFrame:
     return thinned.distinct().orderBy(ticket, *keys.columns).limit(max_rows)
 
 
-def collect_texts(sample: DataFrame, text: str, max_rows: int, max_bytes: int) -> list[str]:
-    """Distinct whole texts of a stored sample, in a fixed random order and within both bounds.
+def bounded_texts(sample: DataFrame, text: str, max_rows: int, max_bytes: int) -> DataFrame:
+    """Distinct whole `text`s of a stored sample, within both bounds, each with a random `ticket`.
 
-    They are chosen on hashes and sizes alone, so no other text leaves the executors.
+    They are chosen on hashes and sizes alone, so no text is moved for that.
     """
     ticketed = sample.select(or_empty(text).alias("text")).withColumn("ticket", F.xxhash64("text"))
     sizes = ticketed.groupBy("ticket").agg(F.max(F.octet_length("text")))
@@ -36,7 +36,4 @@ def collect_texts(sample: DataFrame, text: str, max_rows: int, max_bytes: int) -
         if size <= room:
             chosen.append(f"{ticket}L")
             room -= size
-    if not chosen:
-        return []
-    rows = ticketed.where(f"ticket IN ({', '.join(chosen)})").distinct().collect()
-    return [row.text for row in sorted(rows, key=lambda row: row.ticket)]
+    return ticketed.where(f"ticket IN ({', '.join(chosen)})" if chosen else "false").distinct()

@@ -7,8 +7,9 @@ scan.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import CHUNK_BYTES, changes, per_text, slices_of
 from tickloom.llm.columns import carry, restore
-from tickloom.llm.sampling import collect_texts, sample_keys
+from tickloom.llm.sampling import bounded_texts, sample_keys
 from tickloom.llm.words import KeyIndex, combined, split_words
 from tickloom.operators.joins import union_all
 from tickloom.sources.scratch import materialize, materialize_measured
@@ -34,6 +35,11 @@ STEM_LENGTH = 5
 # Each feature starts out as if seen in this many examples of average toxicity.
 PRIOR_EXAMPLES = 10
 
+# The log-odds of every text when one of the labels has no example.
+UNTAUGHT_BIAS = -5.0
+
+_MODEL = "features array<long>, weights array<double>, bias double"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -76,8 +82,8 @@ def fit_toxicity(
     """Fit on a bounded sample of the `docs` that `labels` (`doc_id, toxic`) marks 0 or 1.
 
     Each label is sampled on its own, so that rare toxic texts all take part, and the bias is then
-    corrected for that. Of repeated labels the highest counts, and null ones are ignored. Without a
-    toxic example, no text is toxic.
+    corrected for that. Of repeated labels the highest counts, and null ones are ignored. Without
+    examples of both labels, no text is toxic.
     """
     known = (
         labels.where("toxic IN (0, 1)")
@@ -91,15 +97,19 @@ def fit_toxicity(
     drawn = (sample_keys(known.where(f"toxic = {mark}"), training.max_examples) for mark in (0, 1))
     texts = docs.select("doc_id", "text").join(F.broadcast(union_all(drawn)), "doc_id")
     texts = materialize(texts, "labelled-texts")
-    examples, marks, thinning = [], [], []
-    for label, total in enumerate(totals):
-        own = texts.where(f"toxic = {label}")
-        sample = collect_texts(own, "text", training.max_examples, training.max_bytes)
-        examples += feature_sets(sample)
-        marks += [label] * len(sample)
-        thinning.append(math.log((total + 1) / (len(sample) + 1)))
-    model = fit_examples(examples, marks, training)
-    return replace(model, bias=model.bias + thinning[1] - thinning[0])
+    bounds = training.max_examples, training.max_bytes
+    sample = union_all(
+        bounded_texts(texts.where(texts.toxic == mark), "text", *bounds).withColumn("toxic", mark)
+        for mark in map(F.lit, (0, 1))
+    )
+    fitted = (
+        sample.repartition(1)
+        .sortWithinPartitions("toxic", "ticket")
+        .mapInArrow(partial(_fit_sample, totals=totals, training=training), _MODEL)
+        .collect()
+    )
+    features, weights, bias = fitted[0] if fitted else ([], [], UNTAUGHT_BIAS)
+    return ToxicityModel(np.array(features, np.uint32), np.array(weights), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -130,9 +140,7 @@ def feature_sets(texts: Sequence[str]) -> list[np.ndarray]:
 def fit_examples(
     examples: Sequence[np.ndarray], labels: Sequence[int], training: Training = Training()
 ) -> ToxicityModel:
-    """Run FTRL-proximal over the `feature_sets` of a sample that fits in memory."""
-    if not any(labels):
-        return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -math.log(len(labels) + 2))
+    """Run FTRL-proximal over the `feature_sets` of a sample with at least one toxic text."""
     features, values = _telling_features(examples, labels)
     index, values = KeyIndex(features), np.append(values, 1.0)
     present = [np.append(index.find(own)[1], len(features)).astype(np.int32) for own in examples]
@@ -156,6 +164,26 @@ def fit_examples(
     return ToxicityModel(features[used], final[used], float(final[-1]))
 
 
+def _fit_sample(
+    batches: Iterator[pa.RecordBatch], totals: list[int], training: Training
+) -> Iterator[pa.RecordBatch]:
+    """Fit on `text, toxic` rows that were drawn from these `totals` of clean and toxic ones."""
+    examples, labels = [], []
+    for batch in batches:
+        examples += feature_sets(batch["text"].to_pylist())
+        labels += batch["toxic"].to_pylist()
+    if len(set(labels)) == 2:
+        model = fit_examples(examples, labels, training)
+        clean, toxic = ((total + 1) / (labels.count(mark) + 1) for mark, total in enumerate(totals))
+        yield pa.record_batch(
+            {
+                "features": pa.array([model.features.tolist()], pa.list_(pa.int64())),
+                "weights": pa.array([model.weights], pa.list_(pa.float64())),
+                "bias": [model.bias + math.log(toxic / clean)],
+            }
+        )
+
+
 def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash of every word, stem, word pair and skip-gram."""
     words = split_words(texts)
