@@ -4,10 +4,18 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tickloom.llm import bm25
-from tickloom.llm.decontamination import LeakRules, drop_contaminated, find_leaks, split_items
+from tickloom.llm.decontamination import (
+    LeakFinder,
+    LeakRules,
+    drop_contaminated,
+    find_leaks,
+    split_items,
+)
+from tickloom.llm.words import split_words
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -27,20 +35,24 @@ def plain_scores(items: list[list[int]], query: set[int]) -> list[float]:
     return scores
 
 
+def flat(lists):
+    numbers = np.repeat(np.arange(len(lists)), list(map(len, lists)))
+    return np.array([term for own in lists for term in own], np.uint64), numbers
+
+
+@pytest.mark.parametrize("common_share", [0, bm25.COMMON_SHARE, 0.99])
 @pytest.mark.parametrize("threshold", [0.05, 0.3, 0.7])
-def test_wand_retrieves_what_scoring_every_item_would(threshold):
+def test_wand_retrieves_what_scoring_every_item_would(threshold, common_share, monkeypatch):
+    monkeypatch.setattr(bm25, "COMMON_SHARE", common_share)
+    monkeypatch.setattr(bm25, "BOUND_BUDGET", 2000)
     random = np.random.default_rng(0)
     items = [(random.zipf(1.3, random.integers(1, 30)) % 300).tolist() for _ in range(90)]
     queries = [(random.zipf(1.3, random.integers(0, 80)) % 300).tolist() for _ in range(60)]
 
-    def flat(lists):
-        numbers = np.repeat(np.arange(len(lists)), list(map(len, lists)))
-        return np.array([term for own in lists for term in own], np.uint64), numbers
-
-    index = bm25.ItemIndex(*flat(items), len(items))
+    index = bm25.ItemIndex(bm25.weighted_postings(*flat(items), len(items)), threshold)
     hashes, passages = flat(queries)
     known, terms = index.terms.find(hashes)
-    found = {(p, item): score for p, item, score in index.search(passages[known], terms, threshold)}
+    found = {(p, item): score for p, item, score in index.search(passages[known], terms)}
     expected = {
         (p, item): score
         for p, query in enumerate(queries)
@@ -50,6 +62,28 @@ def test_wand_retrieves_what_scoring_every_item_would(threshold):
     assert expected and found == pytest.approx(expected)
 
 
+def test_words_that_all_items_share_are_never_scanned():
+    items = [[0, 1, 2, *range(10 * i, 10 * i + 6)] for i in range(1, 2000)]
+    index = bm25.ItemIndex(bm25.weighted_postings(*flat(items), len(items)), 0.5)
+    assert index.rare_lists.sizes.max() == 1
+
+
+def test_a_very_long_item_is_found_and_does_not_widen_the_passages_of_short_ones():
+    random = Random(16)
+    vocabulary = sorted(set(prose(random, 3000).replace(".", "").split()))
+
+    def text(words: int) -> str:
+        return " ".join(random.choices(vocabulary, k=words))
+
+    sizes = [*[30] * 50, 400, 8000]
+    items = [Row(item_id=i, question=text(n), answer=text(5)) for i, n in enumerate(sizes)]
+    finder = LeakFinder(items, LeakRules())
+    assert {hit[3] for hit in finder.retrieve(split_words([text(20_000)]))} <= {51}
+    leaked = [f"{text(5000)} {items[i].question} {items[i].answer} {text(9)}" for i in (7, 50, 51)]
+    found = [[leak["item_id"] for leak in leaks] for leaks in finder(leaked).to_pylist()]
+    assert found == [[7], [50], [51]]
+
+
 @pytest.mark.parametrize("index_bytes", [1 << 20, 4000])
 def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, index_bytes):
     random = Random(6)

@@ -4,10 +4,14 @@ Scores are divided by each item's score against itself, so one threshold suits i
 Blocks are ranges of item numbers, the same for all terms. That lets the block maxima be summed for
 many passages at once (Dimopoulos, Nepomnyachiy and Suel, 2013), and WAND's cursors enter only the
 blocks whose sum reaches the threshold. No item at or above the threshold is missed.
+
+Common words occur in nearly every block but weigh little. Their lists are never scanned: a block is
+first granted the most that they could add, and they are looked up only if it then has a chance.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,64 +22,104 @@ K1 = 1.2
 B = 0.75
 BLOCK_ITEMS = 4
 
+# An item's commonest words are looked up, not scanned, up to this share of the threshold in weight.
+# Any value below 1 gives the same results.
+COMMON_SHARE = 0.6
+
 # Block maxima summed in one vectorised step.
-BOUND_BUDGET = 1 << 20
+BOUND_BUDGET = 1 << 18
 
 # Upper bounds are compared with this much slack, for rounding.
 _SLACK = 1e-9
 
 
+class Postings(NamedTuple):
+    """Each distinct word of each item, sorted by word and item. An item's weights sum to 1."""
+
+    hashes: np.ndarray
+    items: np.ndarray
+    weights: np.ndarray
+
+    def of_items(self, is_chosen: np.ndarray) -> "Postings":
+        """The postings of some items, with the weights that they have among all."""
+        return Postings(*(column[is_chosen[self.items]] for column in self))
+
+
+def weighted_postings(word_hashes: np.ndarray, items: np.ndarray, n_items: int) -> Postings:
+    """Weigh the words of `n_items` items by BM25; `items` has the number of each word's item."""
+    vocabulary, terms = np.unique(word_hashes, return_inverse=True)
+    postings, frequency = np.unique(terms * n_items + items, return_counts=True)
+    term, item = np.divmod(postings, n_items)
+    holders = np.bincount(term)[term]
+    relative_length = np.bincount(items)[item] * n_items / max(len(items), 1)
+    saturated = frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_length))
+    weights = np.log1p((n_items - holders + 0.5) / (holders + 0.5)) * saturated
+    return Postings(vocabulary[term], item, weights / np.bincount(item, weights)[item])
+
+
 class ItemIndex:
-    """Postings sorted by term and item, with the largest weight of each term in each block."""
-
-    def __init__(self, word_hashes: np.ndarray, items: np.ndarray, n_items: int):
-        """Index the words of `n_items` items; `items` has the number of each word's item."""
-        vocabulary, terms = np.unique(word_hashes, return_inverse=True)
-        postings, frequency = np.unique(terms * n_items + items, return_counts=True)
-        term, self.items = np.divmod(postings, n_items)
-        holders = np.bincount(term)[term]
-        relative_length = np.bincount(items)[self.items] * n_items / max(len(items), 1)
-        saturated = frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_length))
-        weights = np.log1p((n_items - holders + 0.5) / (holders + 0.5)) * saturated
-        self.weights = weights / np.bincount(self.items, weights)[self.items]
+    """Retrieves items from a positive `threshold` up. A *list* is a term's postings in a block."""
+
+    def __init__(self, postings: Postings, threshold: float):
+        self.items, self.weights, self.threshold = postings.items, postings.weights, threshold
+        vocabulary, term = np.unique(postings.hashes, return_inverse=True)
+        members, member = np.unique(self.items, return_inverse=True)
         self.terms = KeyIndex(vocabulary)
 
-        self.n_blocks = n_items // BLOCK_ITEMS + 1
-        starts = run_starts(term, self.items // BLOCK_ITEMS)
-        self.blocks = self.items[starts] // BLOCK_ITEMS
+        self.n_blocks = len(members) // BLOCK_ITEMS + 1
+        starts = run_starts(term, member // BLOCK_ITEMS)
+        self.list_terms, self.blocks = term[starts], member[starts] // BLOCK_ITEMS
         self.block_maxima = np.maximum.reduceat(self.weights, starts)
         self.block_postings = np.append(starts, len(term))
-        self.blocks_per_term = np.bincount(term[starts])
-        self.first_block = offsets_of(self.blocks_per_term)
 
-    def search(
-        self, passages: np.ndarray, terms: np.ndarray, threshold: float
-    ) -> Iterator[tuple[int, int, float]]:
-        """Every `passage, item, score` from `threshold` up, for queries given as their terms."""
+        light = _weight_of_commoner_terms(term, member, self.weights) <= COMMON_SHARE * threshold
+        common = np.logical_and.reduceat(light, starts)
+        self.rare_lists = _Shelves(~common, self.list_terms, len(vocabulary))
+        self.common_lists = _Shelves(common, self.blocks, self.n_blocks)
+        unscanned = self.weights * np.repeat(common, np.diff(self.block_postings))
+        granted = np.bincount(member, unscanned, self.n_blocks * BLOCK_ITEMS)
+        self.needed = threshold - _SLACK - granted.reshape(-1, BLOCK_ITEMS).max(axis=1)
+
+    def search(self, passages: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every `passage, item, score` from the threshold up, for queries given as their terms."""
         pairs = np.sort(passages << 32 | terms)
         pairs = pairs[changes(pairs)]
         passages, terms = pairs >> 32, pairs & 0xFFFFFFFF
         starts = run_starts(passages)
         bounds, query = np.append(starts, len(terms)), np.cumsum(changes(passages)) - 1
-        spread = self.blocks_per_term[terms]
+        work = np.add.reduceat(self.rare_lists.sizes[terms], starts) + self.n_blocks
 
-        for chunk in slices_of(np.add.reduceat(spread, starts) + self.n_blocks, BOUND_BUDGET):
+        for chunk in slices_of(work, BOUND_BUDGET):
             own = slice(bounds[chunk.start], bounds[chunk.stop])
-            entries = ranges(self.first_block[terms[own]], spread[own])
-            cells = np.repeat((query[own] - chunk.start) * self.n_blocks, spread[own])
-            cells += self.blocks[entries]
-            live = np.bincount(cells, self.block_maxima[entries]) >= threshold - _SLACK
-            entered = np.flatnonzero(live[cells])
-            entered = entered[np.argsort(cells[entered], kind="stable")]
-            firsts = run_starts(cells[entered])
-            for cell, lists in zip(cells[entered[firsts]], np.split(entries[entered], firsts[1:])):
+            cells, lists = self._live_lists(query[own] - chunk.start, terms[own])
+            firsts = run_starts(cells)
+            for cell, own_lists in zip(cells[firsts], np.split(lists, firsts[1:])):
                 passage = int(passages[starts[chunk.start + cell // self.n_blocks]])
-                for item, score in self._wand(lists, threshold):
+                for item, score in self._wand(own_lists):
                     yield passage, item, score
 
-    def _wand(self, lists: Sequence[int], threshold: float) -> Iterator[tuple[int, float]]:
+    def _live_lists(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted cells of query by block whose maxima reach the threshold, with their lists."""
+        cells, lists = self.rare_lists.fetch(terms, queries * self.n_blocks)
+        blocks = self.blocks[lists]
+        cells += blocks
+        hopeful = np.bincount(cells, self.block_maxima[lists])[cells] >= self.needed[blocks]
+        distinct, slots = np.unique(cells[hopeful], return_inverse=True)
+
+        query, block = np.divmod(distinct, self.n_blocks)
+        probes, probed = self.common_lists.fetch(block, np.arange(len(distinct)))
+        asked, wanted = queries << 32 | terms, query[probes] << 32 | self.list_terms[probed]
+        held = asked.take(np.searchsorted(asked, wanted), mode="clip") == wanted
+        slots, lists = np.append(slots, probes[held]), np.append(lists[hopeful], probed[held])
+
+        live = np.bincount(slots, self.block_maxima[lists]) >= self.threshold - _SLACK
+        entered = np.flatnonzero(live[slots])
+        entered = entered[np.lexsort((lists[entered], slots[entered]))]
+        return distinct[slots[entered]], lists[entered]
+
+    def _wand(self, lists: np.ndarray) -> Iterator[tuple[int, float]]:
         """Walk one block's posting lists, scoring only items whose upper bound suffices."""
-        items, weights = self.items.data, self.weights.data
+        items, weights, threshold = self.items.data, self.weights.data, self.threshold
         cursors = list(
             zip(
                 self.block_postings[lists].tolist(),
@@ -100,3 +144,29 @@ class ItemIndex:
                 pivot += 1
             moved = ((bisect_left(items, pivot, at, end), end, most) for at, end, most in cursors)
             cursors = [cursor for cursor in moved if cursor[0] < cursor[1]]
+
+
+class _Shelves:
+    """The numbers of the chosen lists, filed under a key below `n_keys`."""
+
+    def __init__(self, is_chosen: np.ndarray, keys: np.ndarray, n_keys: int):
+        chosen = np.flatnonzero(is_chosen)
+        self.lists = chosen[np.argsort(keys[chosen], kind="stable")]
+        self.sizes = np.bincount(keys[chosen], minlength=n_keys)
+        self.starts = offsets_of(self.sizes)
+
+    def fetch(self, keys: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For all lists under these `keys`: the tag of the key, and the list's number."""
+        sizes = self.sizes[keys]
+        return np.repeat(tags, sizes), self.lists[ranges(self.starts[keys], sizes)]
+
+
+def _weight_of_commoner_terms(term: np.ndarray, item: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Each posting's running total of weight within its item, commonest term first.
+
+    Items are numbered without gaps and each weighs 1, so all before item i weigh i.
+    """
+    order = np.lexsort((-np.bincount(term)[term], item))
+    totals = np.empty(len(order))
+    totals[order] = np.cumsum(weight[order]) - item[order]
+    return totals

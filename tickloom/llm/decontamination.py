@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents.
 
-Every document is cut into overlapping passages, long enough that any item fits wholly into one.
-Each passage queries a BM25 index of the items. An item that scores high enough is then verified:
-how much of its question, and of its answer, does the passage hold in the same word order?
+Every document is cut into overlapping passages, long enough that an item fits wholly into one. Each
+passage queries a BM25 index of the items. An item that scores high enough is then verified: how
+much of its question, and of its answer, does the passage hold in the same word order? Items of very
+different lengths get passages of their own, as a long passage holds most words of any short item.
 
 The index is broadcast, so the corpus is scanned and never shuffled. A benchmark too large for one
 broadcast is indexed in parts, with one scan each.
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import offsets_of, per_text
-from tickloom.llm.bm25 import ItemIndex
+from tickloom.llm.bm25 import ItemIndex, weighted_postings
 from tickloom.llm.columns import WORD, carry, or_empty, restore
-from tickloom.llm.words import split_words
+from tickloom.llm.words import Words, split_words
 from tickloom.operators.joins import union_all
 from tickloom.sources.scratch import materialize
 
@@ -30,6 +31,9 @@ RUN_WORDS = 3
 # Passages start at least this many words apart, and are twice as long.
 MIN_STRIDE = 64
 
+# Items share passages up to this many times the stride that the shortest of them needs.
+LENGTH_RATIO = 3
+
 _LEAK = pa.struct(
     {
         "item_id": pa.int64(),
@@ -124,24 +128,16 @@ class LeakFinder:
         self.rules = rules
         self.item_ids = [item.item_id for item in items]
         self.words, self.parts = words.hashes, offsets_of(words.per_text)
-        self.index = ItemIndex(words.hashes, words.texts // 2, len(items))
-        self.stride = int(np.diff(self.parts[::2]).max(initial=MIN_STRIDE))
+        postings = weighted_postings(words.hashes, words.texts // 2, len(items))
+        self.indexes = {
+            stride: ItemIndex(postings.of_items(is_member), rules.min_score)
+            for stride, is_member in _length_classes(np.diff(self.parts[::2]))
+        }
 
     def __call__(self, texts: list[str]) -> pa.Array:
         words = split_words(texts)
-        first_word = offsets_of(words.per_text)
-        first_passage = offsets_of(words.per_text // self.stride + 2)
-        found, terms = self.index.terms.find(words.hashes)
-        text = words.texts[found]
-        passages = first_passage[text] + (found - first_word[text]) // self.stride
-        queries = np.concatenate([passages, passages + 1]), np.tile(terms, 2)
-
         best = [{} for _ in texts]
-        for passage, item, score in self.index.search(*queries, self.rules.min_score):
-            row = np.searchsorted(first_passage, passage, side="right") - 1
-            middle = first_word[row] + (passage - first_passage[row]) * self.stride
-            start = max(middle - self.stride, first_word[row])
-            stop = min(middle + self.stride, first_word[row + 1])
+        for row, start, stop, item, score in self.retrieve(words):
             if verified := self._verify(item, words.hashes[start:stop].tolist()):
                 matched, overlaps, first, last = verified
                 begin, end = words.starts[[start + first, start + last]] - words.text_starts[row]
@@ -151,6 +147,21 @@ class LeakFinder:
                     best[row][item] = matched, leak
         return pa.array([[leak for _, leak in own.values()] for own in best], pa.list_(_LEAK))
 
+    def retrieve(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
+        """For each hit: its text, where its passage starts and stops, the item and the score."""
+        first_word, texts = offsets_of(words.per_text), words.texts
+        for stride, index in self.indexes.items():
+            first_passage = offsets_of(words.per_text // stride + 2)
+            found, terms = index.terms.find(words.hashes)
+            text = texts[found]
+            passages = first_passage[text] + (found - first_word[text]) // stride
+            queries = np.concatenate([passages, passages + 1]), np.tile(terms, 2)
+            for passage, item, score in index.search(*queries):
+                row = np.searchsorted(first_passage, passage, side="right") - 1
+                middle = first_word[row] + (passage - first_passage[row]) * stride
+                start = max(middle - stride, first_word[row])
+                yield row, start, min(middle + stride, first_word[row + 1]), item, score
+
     def _verify(self, item: int, passage: list[int]) -> tuple | None:
         """For a leak: its matched words, both overlaps, and where it starts and ends."""
         counts, overlaps, places = [], [], []
@@ -169,6 +180,15 @@ class LeakFinder:
         return (sum(counts), overlaps, min(places), max(places)) if places else None
 
 
+def _length_classes(lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each stride with the items that use it, none of them longer. Empty items use none."""
+    stride = 0
+    while (left := lengths > stride).any():
+        is_member = left & (lengths <= LENGTH_RATIO * max(lengths[left].min(), MIN_STRIDE))
+        stride = int(lengths[is_member].max(initial=MIN_STRIDE))
+        yield stride, is_member
+
+
 def _runs(words: list[int], length: int) -> Iterator[tuple[int, tuple]]:
     return enumerate(zip(*(words[k:] for k in range(length))))
 
