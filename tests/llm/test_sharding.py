@@ -22,6 +22,13 @@ def test_every_row_gets_one_place_and_shards_are_even(spark, count, partitions):
     assert_even_and_gapless(rows, 24)
 
 
+@pytest.mark.parametrize("shards", [1, 2, 16, 17, 3000])
+def test_any_number_of_shards_is_filled_evenly(spark, shards):
+    rows = sharding.shuffle_into_shards(spark.range(0, 7001, 1, 3), shards).collect()
+    assert sorted(row.id for row in rows) == list(range(7001))
+    assert_even_and_gapless(rows, shards)
+
+
 def test_nulls_repeats_and_clashing_names_pass_through(spark):
     rows = [(None, text, "r", "p", "old") for text in ODD_TEXTS] * 20
     schema = "doc_id long, text string, rank string, `parti.tion` string, Shard string"

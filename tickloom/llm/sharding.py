@@ -33,19 +33,17 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     if shards < 1:
         raise ValueError("shards must be at least 1")
     fixed = checkpointed(carry(rows)).withColumn("partition", F.spark_partition_id())
-    matrix, (partitions, total) = materialize_measured(
-        communication_matrix(fixed.groupBy("partition").count(), shards, seed),
+    ends, (partitions, total) = materialize_measured(
+        _running_totals(communication_matrix(fixed.groupBy("partition").count(), shards, seed)),
         "communication-matrix",
-        F.array(F.count("*"), F.sum(_total(F.col("counts")))),
+        F.array(F.count("*"), F.sum(F.element_at("ends", -1))),
     )
     width = shuffle_width(rows.sparkSession)
     sections = math.ceil(max(4 * width, (total or 0) / SECTION_ROWS) / shards)
     section = F.pmod(F.xxhash64(F.lit(seed), F.lit("section"), "partition", "rank"), sections)
-    ends = matrix.select("partition", _running_totals(F.col("counts")).alias("ends"))
 
     def dealt(ranked: DataFrame) -> DataFrame:
-        shard = F.size(F.filter("ends", lambda end: end <= F.col("rank")))
-        return ranked.withColumns({"shard": shard, "section": section}).drop("ends")
+        return _with_shard(ranked, shards).withColumn("section", section)
 
     # A row's section follows from its partition and rank, so sizing sections reads no input row.
     ranks = F.explode(F.sequence(F.lit(0), F.element_at("ends", -1) - 1))
@@ -176,5 +174,22 @@ def _total(counts: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
-def _running_totals(counts: Column) -> Column:
-    return F.transform(counts, lambda _, i: _total(F.slice(counts, 1, i + 1)))
+def _running_totals(matrix: DataFrame) -> DataFrame:
+    """For each `partition`, the ranks at which its rows for each shard end."""
+    so_far = Window.partitionBy("partition").orderBy("shard")
+    return (
+        matrix.select("partition", F.posexplode("counts").alias("shard", "count"))
+        .withColumn("end", F.sum("count").over(so_far))
+        .groupBy("partition")
+        .agg(F.sort_array(F.collect_list("end")).alias("ends"))
+    )
+
+
+def _with_shard(ranked: DataFrame, shards: int) -> DataFrame:
+    """Find each `rank` among its `ends` by binary search, unrolled so that Spark compiles it."""
+    ranked = ranked.withColumn("shard", F.lit(0))
+    for bit in reversed(range((shards - 1).bit_length())):
+        further = F.col("shard") + (1 << bit)
+        is_past = F.get("ends", further - 1) <= F.col("rank")
+        ranked = ranked.withColumn("shard", F.when(is_past, further).otherwise(F.col("shard")))
+    return ranked.drop("ends")
