@@ -39,6 +39,21 @@ def test_em_recovers_the_accuracies_of_simulated_rules(spark):
     assert model.good_share == pytest.approx(0.7, abs=0.02)
 
 
+def test_em_steps_equal_those_over_single_documents(spark):
+    votes = np.random.default_rng(4).choice([-1, 0, 1], (500, 4), p=[0.2, 0.3, 0.5])
+    share, accuracies = 0.5, np.full(4, quality.PRIOR_ACCURACY)
+    for _ in range(3):
+        odds = share / (1 - share) * ((accuracies / (1 - accuracies)) ** votes).prod(axis=1)
+        good = odds / (1 + odds)
+        right = good @ (votes > 0) + (1 - good) @ (votes < 0)
+        right += quality.PRIOR_ACCURACY * quality.PRIOR_VOTES
+        accuracies = np.maximum(0.5, right / (np.abs(votes).sum(axis=0) + quality.PRIOR_VOTES))
+        share = (good.sum() + 1) / (len(votes) + 2)
+    voted = spark.createDataFrame([(row,) for row in votes.tolist()], "votes array<int>")
+    model = quality.fit_label_model(voted, 4, max_iterations=3)
+    assert [model.good_share, *model.accuracies] == pytest.approx([share, *accuracies])
+
+
 def test_junk_goes_but_one_failed_rule_does_not_condemn(spark):
     random = Random(15)
     good = [prose(random, random.randint(60, 900)) for _ in range(200)]

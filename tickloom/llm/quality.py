@@ -6,8 +6,7 @@ maximisation estimates how accurate each rule is from how the rules agree over t
 being good, so one failed rule does not condemn it.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -74,8 +73,7 @@ class LabelModel:
 
     def probability(self, votes: Column) -> Column:
         """The posterior probability that a document with this array of votes is good."""
-        evidence = (votes[i] * _logit(accuracy) for i, accuracy in enumerate(self.accuracies))
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(_logit(self.good_share)))))
+        return _posterior(votes, F.lit(self.good_share), list(map(F.lit, self.accuracies)))
 
 
 def score_quality(
@@ -134,29 +132,63 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit the model to the `votes` arrays of all rows.
 
-    Spark reduces the corpus to a count per vote pattern, which is all that the likelihood depends
-    on. Rules are taken to be no worse than chance, which fixes which class is the good one.
+    One aggregation reduces the corpus to a count per vote pattern, which is all that the likelihood
+    depends on. The same query then folds the EM steps over those counts, so only the fitted model
+    leaves Spark.
     """
-    patterns = sorted(voted.groupBy("votes").count().collect())
-    documents = sum(count for _, count in patterns)
-    model = LabelModel(0.5, (PRIOR_ACCURACY,) * n_rules)
-    for _ in range(max_iterations):
-        weights = [_logit(accuracy) for accuracy in model.accuracies]
-        good, right, cast = 0.0, [PRIOR_ACCURACY * PRIOR_VOTES] * n_rules, [PRIOR_VOTES] * n_rules
-        for votes, count in patterns:
-            log_odds = _logit(model.good_share) + sum(v * w for v, w in zip(votes, weights))
-            posterior = 1 / (1 + math.exp(-log_odds))
-            good += count * posterior
-            for rule, vote in enumerate(votes):
-                if vote:
-                    right[rule] += count * (posterior if vote > 0 else 1 - posterior)
-                    cast[rule] += count
-        accuracies = tuple(max(0.5, hits / total) for hits, total in zip(right, cast))
-        moved = math.dist(accuracies, model.accuracies)
-        model = LabelModel((good + 1) / (documents + 2), accuracies)
-        if moved < tolerance:
-            break
-    return model
+    patterns = F.sort_array(F.collect_list(F.struct("votes", "count"))).alias("patterns")
+    prior = _model(F.lit(0.5), F.array_repeat(F.lit(PRIOR_ACCURACY), n_rules), F.lit(float("inf")))
+
+    def step(model: Column, _: Column) -> Column:
+        improved = _em_step(F.col("patterns"), model, n_rules)
+        return F.when(model.moved < tolerance, model).otherwise(improved)
+
+    fitted = F.aggregate(F.array_repeat(F.lit(0), max_iterations), prior, step)
+    (model,) = voted.groupBy("votes").count().agg(patterns).select(fitted.alias("model")).first()
+    return LabelModel(model.good_share, tuple(model.accuracies))
+
+
+def _em_step(patterns: Column, model: Column, n_rules: int) -> Column:
+    """Weigh each pattern by its posterior, then re-estimate the model from those weights.
+
+    Rules are taken to be no worse than chance, which fixes which class is the good one.
+    """
+    accuracies = [model.accuracies[rule] for rule in range(n_rules)]
+
+    def expected(pattern: Column) -> Column:
+        return pattern.withField("good", _posterior(pattern.votes, model.good_share, accuracies))
+
+    def maximised(weighed: Column) -> Column:
+        def total(term: Callable[[Column], Column], prior: float) -> Column:
+            return F.aggregate(weighed, F.lit(float(prior)), lambda n, p: n + p["count"] * term(p))
+
+        def accuracy(_: Column, rule: Column) -> Column:
+            def right(p: Column) -> Column:
+                vote = p.votes[rule]
+                return F.when(vote > 0, p.good).when(vote < 0, 1 - p.good).otherwise(0)
+
+            cast = total(lambda p: F.abs(p.votes[rule]), PRIOR_VOTES)
+            return F.greatest(F.lit(0.5), total(right, PRIOR_ACCURACY * PRIOR_VOTES) / cast)
+
+        def with_accuracies(new: Column) -> Column:
+            moves = F.zip_with(new, model.accuracies, lambda now, before: F.abs(now - before))
+            good_share = total(lambda p: p.good, 1) / total(lambda _: F.lit(1), 2)
+            return _model(good_share, new, F.array_max(moves))
+
+        return let(F.transform(model.accuracies, accuracy), with_accuracies)
+
+    return let(F.transform(patterns, expected), maximised)
+
+
+def _model(good_share: Column, accuracies: Column, moved: Column) -> Column:
+    return F.struct(
+        good_share.alias("good_share"), accuracies.alias("accuracies"), moved.alias("moved")
+    )
+
+
+def _posterior(votes: Column, good_share: Column, accuracies: Sequence[Column]) -> Column:
+    evidence = (votes[rule] * _logit(accuracy) for rule, accuracy in enumerate(accuracies))
+    return 1 / (1 + F.exp(-sum(evidence, _logit(good_share))))
 
 
 def _words_in_repeats(words: Column) -> Column:
@@ -181,5 +213,5 @@ def _words_in_repeats(words: Column) -> Column:
     return F.when(count < 2, 0).otherwise(let(phrases, covered))
 
 
-def _logit(probability: float) -> float:
-    return math.log(probability / (1 - probability))
+def _logit(probability: Column) -> Column:
+    return F.log(probability / (1 - probability))
