@@ -62,6 +62,7 @@ def test_records_survive_export_and_import_byte_for_byte(spark, archive, tmp_pat
     warc.archive_records(read_warc_files(spark, str(tmp_path / "files")), str(tmp_path / "again"))
     original = records(spark, archive)
     assert records(spark, tmp_path / "again") == original
+    assert described(spark, tmp_path / "again") == described(spark, archive)
     files = (tmp_path / "files").glob("part-*")
     assert sum(len(gzip.decompress(f.read_bytes())) for f in files) == sum(map(len, original))
 
@@ -77,6 +78,20 @@ def test_foreign_headers_stay_exact_and_a_cut_file_fails(spark, tmp_path):
         read_warc_files(spark, str(tmp_path / "cut.warc")).collect()
 
 
+def test_an_imported_revisit_gets_a_payload_only_if_its_digest_names_one(spark, tmp_path):
+    # Made-up digests: "b" is claimed by two payloads, and "c" by none.
+    held = [("a", b"one"), ("b", b"two"), ("b", b"three"), ("", b"four")]
+    rows = [("response", *row) for row in held] + [("revisit", d, b"") for d in ("a", "b", "c", "")]
+    head = "WARC/1.1\r\nWARC-Type: {}\r\nWARC-Payload-Digest: {}\r\n\r\n".format
+    given = [(head(kind, digest).encode(), payload) for kind, digest, payload in rows]
+    frame = spark.createDataFrame([*given, (None, None)], "head binary, payload binary")
+    warc.archive_records(frame, str(tmp_path))
+    found = described(spark, tmp_path)
+    revisited = {digest: payload for _, kind, _, digest, payload in found if kind == "revisit"}
+    assert revisited == {"a": "one", "b": "", "c": "", None: ""}
+    assert len(found) == len(rows) + 1
+
+
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
     rows = [(1, "u", "ab", ""), (2, "u", "ab", ""), (3, "u", "abc", ""), (4, "u", "abc", "")]
     warc.archive_pages(spark.createDataFrame(rows, PAGES), str(tmp_path), min_revisit_bytes=3)

@@ -57,13 +57,33 @@ def archive_pages(
 
 
 def archive_records(records: DataFrame, path: str) -> None:
-    """Write a new archive of existing records, given as the binary columns `head` and `payload`."""
-    payload = F.coalesce("payload", F.lit(b""))
-    heads = records.select(
-        F.coalesce("head", F.lit(b"")).alias("head"),
-        _address(payload).alias("address"),
-        F.lit(True).alias("holds_payload"),
+    """Write a new archive of existing records, given as the binary columns `head` and `payload`.
+
+    Null counts as empty, and repeated records all stay. A revisit without a payload is linked to
+    that of the records which declare the same `WARC-Payload-Digest`. If there is none, or their
+    payloads differ, its payload stays empty.
+    """
+    head, payload = (F.coalesce(name, F.lit(b"")) for name in ("head", "payload"))
+    is_revisit = header(head, "WARC-Type").eqNullSafe("revisit") & (F.length(payload) == 0)
+    described = materialize(
+        records.select(
+            head.alias("head"),
+            _address(payload).alias("address"),
+            (~is_revisit).alias("holds_payload"),
+            F.coalesce(header(head, "WARC-Payload-Digest"), F.lit("")).alias("digest"),
+        ),
+        "record-heads",
+    )
+    holders, revisits = described.where("holds_payload"), described.where("NOT holds_payload")
+    originals = (
+        holders.where("digest != ''")
+        .groupBy("digest")
+        .agg(F.expr("if(min(address) = max(address), min(address), NULL) AS original"))
+    )
+    linked = join_salted(revisits, originals, ["digest"], "head", "left").selectExpr(
+        "head", "coalesce(original, address) AS address", "holds_payload"
     )
+    heads = holders.drop("digest").unionByName(linked)
     _write(heads, records.select(payload.alias("payload")), path)
 
 
