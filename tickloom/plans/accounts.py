@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import trade_reports, training
 from tickloom.models import anomalies
-from tickloom.operators.network import centrality, communities, distances, rings, triangles
+from tickloom.operators.network import centrality, communities, distances, flows, rings, triangles
 from tickloom.operators.trades import (
     account_pairs,
     marks,
@@ -84,6 +84,11 @@ def ring_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.camps(read_links(spark, data_dir))
 
 
+def ring_profit_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account of a ring receives and pays, to show where the ring's money ends up."""
+    return flows.net_flows(account_pair_profit_transfer(spark, data_dir))
+
+
 def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked account's PageRank in the opposite-trading network."""
     return centrality.page_rank(read_links(spark, data_dir))

@@ -171,3 +171,17 @@ SELECT login1, login2, episodes,
     CASE WHEN transferred_cents > 0 THEN if(profit1_cents > 0, login1, login2) END AS receiver
 FROM (SELECT login1, login2, count(*) AS episodes FROM episodes GROUP BY ALL)
 LEFT JOIN amounts USING (login1, login2) GROUP BY login1, login2, episodes"""
+
+RING_PROFIT_FLOWS = f"""WITH transfers AS MATERIALIZED ({ACCOUNT_PAIR_PROFIT_TRANSFER}),
+members AS MATERIALIZED ({ACCOUNT_RINGS}),
+received AS (SELECT receiver AS login, sum(transferred_cents) AS cents FROM transfers GROUP BY ALL),
+paid AS (
+    SELECT if(receiver = login1, login2, login1) AS login, sum(transferred_cents) AS cents
+    FROM transfers GROUP BY ALL),
+netted AS (
+    SELECT login, ring_id, ring_size, coalesce(received.cents, 0)::BIGINT AS received_cents,
+        coalesce(paid.cents, 0)::BIGINT AS paid_cents, received_cents - paid_cents AS net_cents
+    FROM members LEFT JOIN received USING (login) LEFT JOIN paid USING (login))
+SELECT *, greatest(net_cents, 0)
+    / nullif(sum(greatest(net_cents, 0)) OVER (PARTITION BY ring_id), 0) AS gain_share
+FROM netted"""
