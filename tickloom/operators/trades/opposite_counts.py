@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_div, slots_between, to_micros
 from tickloom.functions.numbers import total
+from tickloom.operators.partitions import in_small_tasks
 from tickloom.operators.trades.marks import excluded_keys
 from tickloom.operators.trades.openings import mt4_openings, mt5_openings, pairable, with_micros
 from tickloom.rules import MT4, MT5, PAIR_WINDOW_SECONDS
@@ -127,13 +128,15 @@ def _pairs_per_login(openings: DataFrame, rules: dict[str, PairRule]) -> DataFra
 def _in_slices(instants: DataFrame, keys: list[str], behind: int, ahead: int = 0) -> DataFrame:
     """Put each instant in its own slice (`at_home`) and in any neighbour that can reach it.
 
-    Most slices hold only one side. They can have no pair and are left out.
+    Most slices hold only one side. They can have no pair and are left out. The others are sorted
+    once for each kind of running sum, all in the same task, so the tasks are kept small.
     """
     width = max(_MIN_SLICE, _REACHES_PER_SLICE * (behind + ahead))
     whole = Window.partitionBy("slice", *keys)
     return (
         with_micros(instants, at="open_time")
         .withColumn("slice", slots_between(f"at - {ahead}", f"at + {behind}", width))
+        .transform(in_small_tasks, "slice", *keys)
         .withColumn("contested", F.min("action").over(whole) < F.max("action").over(whole))
         .where("contested")
         .withColumn("at_home", F.col("slice") == floor_div("at", width))
