@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.operators.joins import union_all
 from tickloom.schemas import DOUBLE
+from tickloom.session import in_parallel
 from tickloom.sources.files import Location
 
 
@@ -47,10 +48,27 @@ def column_profiles(spark: SparkSession, columns_by_table: Mapping[str, list[str
     """The type and the numbers of rows, nulls and distinct values of columns of named tables.
 
     Doubles get no distinct count, as their last digits depend on the order of summing.
+
+    The distinct values are counted right away, by one job per column. In a single aggregate Spark
+    would copy each row once per column, at the width of all of them, and keep every copy in the
+    same hash table.
     """
+    tables = {name: spark.table(name).select(*names) for name, names in columns_by_table.items()}
+    counted = [
+        (name, column.name)
+        for name, table in tables.items()
+        for column in table.schema
+        if column.dataType != DOUBLE
+    ]
+
+    def count_distinct(place: tuple[str, str]) -> int:
+        name, column = place
+        values = tables[name].selectExpr(f"`{column}` AS value")
+        return values.where("value IS NOT NULL").distinct().count()
+
+    distinct = dict(zip(counted, in_parallel(spark, count_distinct, counted)))
 
-    def profile(name: str, columns: list[str]) -> DataFrame:
-        table = spark.table(name)
+    def profile(name: str, table: DataFrame) -> DataFrame:
         figures = (
             f"""named_struct(
                 'table_name', '{name}',
@@ -58,15 +76,12 @@ def column_profiles(spark: SparkSession, columns_by_table: Mapping[str, list[str
                 'data_type', '{column.dataType.simpleString()}',
                 'row_count', count(*),
                 'null_count', count(*) - count(`{column.name}`),
-                'distinct_count', {distinct})"""
-            for column in table.select(*columns).schema
-            for distinct in [
-                "bigint(NULL)" if column.dataType == DOUBLE else f"count(DISTINCT `{column.name}`)"
-            ]
+                'distinct_count', bigint({distinct.get((name, column.name), "NULL")}))"""
+            for column in table.schema
         )
         return table.agg(F.array(*map(F.expr, figures)).alias("all")).select(F.inline("all"))
 
-    return union_all(profile(name, columns) for name, columns in columns_by_table.items())
+    return union_all(profile(name, table) for name, table in tables.items())
 
 
 def _partition(folder: str) -> str:
