@@ -8,23 +8,54 @@ from tickloom.operators.joins import join_in_range, join_summary, suffixed
 from tickloom.operators.trades.account_pairs import ACCOUNT_PAIR, BUCKET, contenders
 from tickloom.operators.trades.lopsided_windows import best_windows
 from tickloom.operators.trades.openings import pairable, with_micros, with_time_bucket
+from tickloom.operators.trades.quiet_windows import quiet_windows
 from tickloom.operators.trades.stretches import PARTY, capped, opposite_pairs_of, stretches_of
 from tickloom.rules import BUCKET_SECONDS, PAIR_THRESHOLD
 from tickloom.sources.scratch import materialize, materialize_measured
 
+# A bucket with more openings in one symbol is crowded, and its work is spread over many tasks.
+CROWDED_BUCKET = 1024
+
 
 def sliding_account_pairs(
     openings: DataFrame, seconds: float = BUCKET_SECONDS, more_than: int = PAIR_THRESHOLD
 ) -> DataFrame:
     """`login1 < login2` with `max_pairs`, the most opposite pairs in one symbol and one window.
 
+    Windows are grouped by the bucket in which they start. Spreading a bucket over many tasks takes
+    some twenty shuffles, so that is kept for windows that can touch a crowded one. The others take
+    a single shuffle. Both ways are exact.
+    """
+    width = to_micros(seconds)
+    opened = pairable(openings).select("symbol", "login", "action", "open_time")
+    bucketed = with_time_bucket(materialize(opened, "openings"), seconds)
+    crowds = bucketed.groupBy(*BUCKET).count().where(f"count > {CROWDED_BUCKET}").drop("count")
+    crowded, any_crowded = materialize_measured(
+        _by_window_start(crowds, seconds).distinct(), "crowded-buckets", F.count("*") > 0
+    )
+    activity = _by_window_start(bucketed, seconds)
+    counts = quiet_windows(activity.join(crowded, BUCKET, "left_anti"), width, more_than)
+    if any_crowded:
+        in_crowds = activity.join(crowded, BUCKET, "left_semi")
+        counts = counts.union(_crowded_windows(in_crowds, width, more_than))
+    return counts.groupBy(*ACCOUNT_PAIR).agg(F.max("pair_count").alias("max_pairs"))
+
+
+def _by_window_start(bucketed: DataFrame, seconds: float) -> DataFrame:
+    """A window that starts in a bucket reaches into the next, so each row counts for two."""
+    both = F.expr(f"explode(array(time_bucket, time_bucket - INTERVAL '{seconds}' SECOND))")
+    return bucketed.withColumn("time_bucket", both)
+
+
+def _crowded_windows(activity: DataFrame, width: int, more_than: int) -> DataFrame:
+    """Rows of `login1, login2, pair_count` whose maximum per pair is that of its best window.
+
     Two logins qualify where two of their stretches (see `stretches`) overlap, with holdings that
     make enough pairs. Counting a side beyond the threshold cannot change that verdict, so capped
     holdings are compared, of which a bucket has few kinds. Only qualifying overlaps are built. They
     give the count itself unless a side reached the cap; those pairs are measured in full.
     """
-    width = to_micros(seconds)
-    instants = materialize(_contending_instants(openings, seconds, more_than), "instants")
+    instants = materialize(_contending_instants(activity, more_than), "instants")
     stretches = materialize(stretches_of(instants, width), "stretches")
     holdings = capped(stretches, more_than + 1, width).where("size(holding) > 0")
     found, any_capped = materialize_measured(
@@ -37,19 +68,13 @@ def sliding_account_pairs(
     counts = found.select(*ACCOUNT_PAIR, "pair_count")
     if any_capped:
         counts = counts.union(best_windows(found.where("is_capped"), stretches))
-    return counts.groupBy(*ACCOUNT_PAIR).agg(F.max("pair_count").alias("max_pairs"))
-
+    return counts
 
-def _contending_instants(openings: DataFrame, seconds: float, more_than: int) -> DataFrame:
-    """The `openings` per side and moment `at` of each login that could qualify in a bucket.
 
-    A window that starts in a bucket reaches into the next, so each opening counts for two.
-    """
-    instants = pairable(openings).groupBy("symbol", "login", "action", "open_time").count()
-    both = F.expr(f"explode(array(time_bucket, time_bucket - INTERVAL '{seconds}' SECOND))")
-    activity = with_time_bucket(instants, seconds).withColumn("time_bucket", both)
-    activity = activity.withColumnRenamed("count", "openings")
-    involved = join_summary(activity, contenders(activity, more_than), PARTY, "left_semi")
+def _contending_instants(activity: DataFrame, more_than: int) -> DataFrame:
+    """The `openings` per side and moment `at` of each login that could qualify in a bucket."""
+    instants = activity.groupBy(*PARTY, "action", "open_time").agg(F.count("*").alias("openings"))
+    involved = join_summary(instants, contenders(instants, more_than), PARTY, "left_semi")
     return with_micros(involved, at="open_time").drop("open_time")
 
 
